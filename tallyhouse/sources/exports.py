@@ -1,0 +1,28 @@
+"""CSV downloads that keep every character and every digit."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.sources import folders
+
+# Quotes are doubled as in RFC 4180, so a backslash is an ordinary character.
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
+
+def export_csv(rows: DataFrame, folder: str, as_of: datetime, prefix: str = "orders") -> DataFrame:
+    """Replace the CSV folder ``<prefix>_<yyyyMMdd>`` and return its rows as read back.
+
+    Every part has a header. Null and empty text both become an empty field, which reads as null.
+    """
+    path = folders.child(folder, f"{prefix}_{as_of:%Y%m%d}")
+    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    return rows.sparkSession.read.options(**_DIALECT).csv(path, rows.schema, multiLine=True, mode="FAILFAST")
