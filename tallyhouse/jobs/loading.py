@@ -10,7 +10,7 @@ from tallyhouse.operators.ingest import LOAD_FAILED, LOADED
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.records import FileFormat, load_receipts, typed_records
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import is_complete, write_observed, write_table
+from tallyhouse.sources.parquet import is_complete, write_table
 from tallyhouse.sources.schemas import BIGINT, TEXT, columns
 from tallyhouse.sources.stage import numbered_lines, read_stage, staged_files
 
@@ -76,16 +76,15 @@ class LoadedTable:
         load, is_good = self._loads(), F.col("status") == LOADED
         with numbered_lines(raw, stage) as lines:
             receipts = self._unsettled(load_receipts(lines, self.file_format, by=["staged_at"]))
-            receipts, seen = write_observed(
-                receipts, f"{self.folder}/checked", tried=F.count("*"), failed=F.count_if(~is_good)
-            )
+            receipts = write_table(receipts, f"{self.folder}/checked")
             good = skew_safe_join(lines, receipts.where(is_good).select("file_name"), ["file_name"], "left_semi")
             write_table(typed_records(good, self.file_format).to(self.schema), f"{self.folder}/rows/load={load}")
         history = f"{self.folder}/history/load={load}"
         write_table(receipts.withColumn("last_load_time", F.current_timestamp()), history)
-        if seen["failed"]:
-            logger.warning("%d of %d files failed to load; see %s", seen["failed"], seen["tried"], history)
-        return seen["tried"]
+        tried, failed = receipts.agg(F.count("*"), F.count_if(~is_good)).first()
+        if failed:
+            logger.warning("%d of %d files failed to load; their receipts are in %s", failed, tried, history)
+        return tried
 
     def _unsettled(self, files: DataFrame) -> DataFrame:
         """The ``files`` that were neither loaded nor tried since they were staged."""

@@ -3,26 +3,31 @@
 An entity's normal is the median of its previous active days, on a logarithmic scale, so that
 a doubling weighs the same for a small pipe as for a large warehouse. Its normal spread is
 learned from the same days and leans on its service's typical spread while they are few.
+Windows run over daily totals, so none holds more than one row per calendar day.
 """
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.credits import daily_credits
+from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import credit_logs
 from tallyhouse.sources.parquet import materialize
 
-# Numbers of active days: that make up the normal, that it needs at least, that the service's
-# spread counts for, and that a new level must last.
+# The normal is made of up to this many active days, and needs at least so many.
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 4
+# The service's typical spread counts as this many of the entity's own days.
 PRIOR_DAYS = 7
+# A new level must hold for most of this many active days.
 LASTING_DAYS = 7
 
-# A finding is at least this many standard errors out, and off by at least this factor.
-MIN_SCORE = 3.0
+# How many standard errors from the normal make a spike or a lasting change.
+SPIKE_SCORE = 3.0
+CHANGE_SCORE = 4.0
+# A difference below this factor is not worth investigating, however unlikely it is.
 MIN_FACTOR = 2.0
 # Even a perfectly regular entity is allowed to vary by about a tenth.
 MIN_SPREAD = 0.1
@@ -32,85 +37,92 @@ MIN_SPREAD = 0.1
 _IQR_IN_DEVIATIONS = 1.349
 _MEDIAN_VARIANCE = 1.571
 
-_HISTORY = ("service_type", "entity_name")
 
-
-def detect_credit_anomalies(usage: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def detect_credit_anomalies(
+    usage: DataFrame, spike_score: float = SPIKE_SCORE, change_score: float = CHANGE_SCORE
+) -> DataFrame:
     """One row per finding, with the daily ``credits`` seen, the ``expected_credits`` and a ``score``.
 
     The ``kind`` is ``spike`` for a single costly day, ``step_up`` or ``step_down`` for the first
-    day of a new level, and ``stopped`` for a regular entity that has since been silent. Windows
-    run over daily totals, so none holds more than one row per calendar day.
+    day of a new level, and ``stopped`` for a regular entity that has been silent since.
     """
-    days = materialize(_with_baseline(usage), "credit-baselines")
-    services = days.groupBy("service_type").agg(
-        F.avg(F.when(F.col("known_days") >= LASTING_DAYS, F.col("own_spread"))).alias("service_spread"),
-        F.max("usage_date").alias("log_end"),
+    step, today = F.col("step"), F.col("usage_date")
+    days = _with_scores(_with_spread(_with_baseline(usage)))
+
+    def starts_level(direction: int) -> Column:
+        """All days around a change of level score as a step. The one with the sharpest jump is its first."""
+        jump = F.when(direction * step >= change_score, direction * F.col("jump"))
+        return jump == F.max(jump).over(_history().rowsBetween(-BASELINE_DAYS // 2, LASTING_DAYS))
+
+    # At its usual pace the entity would have been active on this many days since its last one.
+    missed_days = F.when(F.col("is_last"), F.datediff("log_end", today) * F.col("pace"))
+    is_spike = (F.col("spike") >= spike_score) & ~F.col("level_rose")
+    is_silent = (F.col("known_days") >= LASTING_DAYS) & (F.sqrt(missed_days) >= change_score)
+    findings = F.array(
+        _finding("spike", is_spike, today, F.col("credits"), F.col("spike")),
+        _finding("step_up", F.col("starts_higher"), today, F.exp("ahead"), step),
+        _finding("step_down", F.col("starts_lower"), today, F.exp("ahead"), -step),
+        _finding("stopped", is_silent, F.date_add(today, 1), F.lit(0), F.sqrt(missed_days)),
     )
-    # There is one row per kind of service, which AQE broadcasts once it has seen the size.
-    days = days.join(materialize(services, "service-spreads"), "service_type")
+    marked = days.withColumns({"starts_higher": starts_level(1), "starts_lower": starts_level(-1)})
+    return marked.select("service_type", "entity_name", F.inline(F.array_compact(findings)))
 
-    known, normal, level = F.col("known_days"), F.col("normal"), F.col("level")
-    own = F.col("own_spread")
-    pooled = (known * own**2 + PRIOR_DAYS * F.coalesce("service_spread", own) ** 2) / (known + PRIOR_DAYS)
-    spread = F.greatest(F.sqrt(pooled), F.lit(MIN_SPREAD))
 
-    def score(observed: Column, variance: float) -> Column:
-        """Signed standard errors from the normal; null unless the difference is worth reporting."""
-        errors = (observed - normal) / (spread * F.sqrt(variance + F.try_divide(F.lit(_MEDIAN_VARIANCE), known)))
-        is_large = (F.abs(errors) >= min_score) & (F.abs(observed - normal) >= log(MIN_FACTOR))
-        return F.when((known >= MIN_BASELINE_DAYS) & is_large, errors)
-
-    step, spike = F.col("step"), F.col("spike")
-    days = days.withColumns({"spike": score(level, 1), "step": score(F.col("ahead"), _MEDIAN_VARIANCE / LASTING_DAYS)})
-
-    # All days near a change of level score as a step. The one with the sharpest jump is its first.
-    jump = F.col("jump") * F.signum(step)
-    nearby = Window.partitionBy(*_HISTORY).orderBy("usage_date").rowsBetween(-BASELINE_DAYS // 2, LASTING_DAYS)
-    sharpest = {name: F.max(F.when(sign * step > 0, jump)).over(nearby) for name, sign in (("up", 1), ("down", -1))}
-    days = days.withColumn("starts_level", jump == F.when(step > 0, sharpest["up"]).otherwise(sharpest["down"]))
-
-    # At its usual pace the entity would have been active on ``missed`` days since its last.
-    missed = F.datediff("log_end", "usage_date") * F.col("pace")
-    is_silent = F.col("is_last") & (known >= LASTING_DAYS) & (missed >= max(min_score**2, LASTING_DAYS))
-    today = F.col("usage_date")
-    findings = [
-        _finding((spike > 0) & ~F.col("level_rose"), "spike", today, F.exp(level), spike),
-        _finding(F.col("starts_level") & (step > 0), "step_up", today, F.exp("ahead"), step),
-        _finding(F.col("starts_level") & (step < 0), "step_down", today, F.exp("ahead"), -step),
-        _finding(is_silent, "stopped", F.date_add(today, 1), F.lit(0.0), F.sqrt(missed)),
-    ]
-    days = days.withColumn("level_rose", F.coalesce(step > 0, F.lit(False)))
-    return days.select(*_HISTORY, F.inline(F.array_compact(F.array(*findings))))
+def _history() -> WindowSpec:
+    return Window.partitionBy("service_type", "entity_name").orderBy("usage_date")
 
 
 def _with_baseline(usage: DataFrame) -> DataFrame:
     """Each entity's active days with their log ``level``, and statistics of the days around them."""
     named = credit_logs(usage).where(F.col("entity_name").isNotNull())
     days = daily_credits(named, "entity_name").where(F.col("credits") > 0).withColumn("level", F.ln("credits"))
-    in_order = Window.partitionBy(*_HISTORY).orderBy("usage_date")
-    before, just_before = in_order.rowsBetween(-BASELINE_DAYS, -1), in_order.rowsBetween(-LASTING_DAYS, -1)
-    ahead = in_order.rowsBetween(0, LASTING_DAYS - 1)
-    quartiles, known_days = F.percentile("level", [0.25, 0.5, 0.75]).over(before), F.count("*").over(before)
-    return days.select(
-        *_HISTORY,
-        "usage_date",
-        "level",
-        known_days.alias("known_days"),
-        quartiles[1].alias("normal"),
-        ((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS).alias("own_spread"),
-        F.when(F.count("*").over(ahead) == LASTING_DAYS, F.percentile("level", 0.5).over(ahead)).alias("ahead"),
-        (F.avg("level").over(ahead) - F.avg("level").over(just_before)).alias("jump"),
-        F.try_divide(known_days, F.datediff("usage_date", F.min("usage_date").over(before))).alias("pace"),
-        F.lead("usage_date").over(in_order).isNull().alias("is_last"),
+    before, just_before = _history().rowsBetween(-BASELINE_DAYS, -1), _history().rowsBetween(-LASTING_DAYS, -1)
+    ahead = _history().rowsBetween(0, LASTING_DAYS - 1)
+    known_days = F.count("*").over(before)
+    return days.withColumns(
+        {
+            "known_days": known_days,
+            "quartiles": F.percentile("level", [0.25, 0.5, 0.75]).over(before),
+            "ahead": F.when(F.count("*").over(ahead) == LASTING_DAYS, F.percentile("level", 0.5).over(ahead)),
+            "jump": F.avg("level").over(ahead) - F.avg("level").over(just_before),
+            "pace": F.try_divide(known_days, F.datediff("usage_date", F.min("usage_date").over(before))),
+            "is_last": F.lead("usage_date").over(_history()).isNull(),
+        }
+    )
+
+
+def _with_spread(days: DataFrame) -> DataFrame:
+    """Add the ``normal`` level, its ``spread``, and ``log_end``, the service's last day."""
+    quartiles, known, own = F.col("quartiles"), F.col("known_days"), F.col("own_spread")
+    days = days.withColumns({"normal": quartiles[1], "own_spread": (quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS})
+    days = materialize(days.drop("quartiles"), "credit-baselines")
+    services = days.groupBy("service_type").agg(
+        F.avg(F.when(known >= PRIOR_DAYS, own)).alias("service_spread"), F.max("usage_date").alias("log_end")
     )
+    pooled = (known * own**2 + PRIOR_DAYS * F.coalesce("service_spread", own) ** 2) / (known + PRIOR_DAYS)
+    joined = skew_safe_join(days, materialize(services, "service-spreads"), ["service_type"])
+    return joined.withColumn("spread", F.greatest(F.sqrt(pooled), F.lit(MIN_SPREAD)))
+
+
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Add how far the day itself (``spike``) and the days from it on (``step``) lie from the normal."""
+    known, normal = F.col("known_days"), F.col("normal")
+
+    def score(observed: Column, variance: float) -> Column:
+        error = F.col("spread") * F.sqrt(variance + F.try_divide(F.lit(_MEDIAN_VARIANCE), known))
+        is_large = F.abs(observed - normal) >= log(MIN_FACTOR)
+        return F.when((known >= MIN_BASELINE_DAYS) & is_large, (observed - normal) / error)
+
+    step = score(F.col("ahead"), _MEDIAN_VARIANCE / LASTING_DAYS)
+    level_rose = F.coalesce(step > 0, F.lit(False))
+    return days.withColumns({"spike": score(F.col("level"), 1), "step": step, "level_rose": level_rose})
 
 
-def _finding(applies: Column, kind: str, day: Column, credits: Column, score: Column) -> Column:
+def _finding(kind: str, applies: Column, day: Column, credits: Column, score: Column) -> Column:
     fields = {
         "usage_date": day,
         "kind": F.lit(kind),
-        "credits": credits,
+        "credits": credits.cast("double"),
         "expected_credits": F.exp("normal"),
         "score": score,
     }

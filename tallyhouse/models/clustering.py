@@ -24,7 +24,10 @@ _COMMENT = r"--[^\n]*+|/\*.*?\*/"
 _NAME = r"[A-Z_][A-Z0-9_$]*+"
 _CLAUSES = "WHERE|JOIN|USING|ON|SET|INNER|LEFT|RIGHT|FULL|CROSS|GROUP|ORDER|LIMIT|UNION"
 # A table that is read (group 1) and its alias (2).
-_TABLE = rf"\b(?:FROM|JOIN|USING|UPDATE|MERGE INTO) ({_NAME}(?:\.{_NAME}){{0,2}})(?: (?:AS )?(?!(?:{_CLAUSES})\b)({_NAME}))?"
+_TABLE = (
+    rf"\b(?:FROM|JOIN|USING|UPDATE|MERGE INTO) ({_NAME}(?:\.{_NAME}){{0,2}})"
+    rf"(?: (?:AS )?(?!(?:{_CLAUSES})\b)({_NAME}))?"
+)
 # A filtered column's qualifier (1) and name (2), the operator (3), and another column it equals (4, 5).
 _FILTER = (
     rf"\b(?:WHERE|AND|ON)[ (]++(?:({_NAME})\.)?({_NAME}) ?(<=|>=|=|<(?!>)|>|IN\b|BETWEEN\b) ?(?:({_NAME})\.({_NAME}))?"
@@ -32,10 +35,11 @@ _FILTER = (
 
 
 def recommend_clustering_keys(
-    queries: DataFrame, usage: DataFrame, objects: DataFrame, as_of: datetime, days: int = 90
+    queries: DataFrame, usage: DataFrame, objects: DataFrame, as_of: datetime, days: int = 90, min_queries: int = 3
 ) -> DataFrame:
     """The best clustering column for each table whose recent scans could be pruned, largest saving first.
 
+    A column needs ``min_queries`` filters on it, since one-off scans do not repay clustering.
     ``avoidable_partitions`` is what the filters on that column read beyond what they would on a
     well-clustered table. ``avoidable_credits`` prices the time spent on those at the account's
     metered rate, and ``clustering_credits`` is what clustering the table cost in the same days.
@@ -55,6 +59,7 @@ def recommend_clustering_keys(
     saving, cost = F.col("avoidable_credits"), F.col("clustering_credits")
     return (
         _column_savings(queries)
+        .where(F.col("query_count") >= min_queries)
         .withColumns({"rank": F.row_number().over(best_first), "runner_up": F.lead("column_name").over(best_first)})
         .where(F.col("rank") == 1)
         .join(tables, "table_name", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.parquet import materialize_observed
+from tallyhouse.sources.parquet import materialize
 
 FEATURES = ("log_queries", "log_time", "log_bytes")
 # A feature whose standard deviation is below this is constant but for rounding.
@@ -29,14 +29,16 @@ def segment_user_workloads(queries: DataFrame, segments: int = 4, restarts: int
 
     K-means can settle on a poor split, so it runs from several seeds and the tightest result wins.
     """
-    moments = {f"mean_{name}": F.avg(name) for name in FEATURES}
-    moments |= {f"spread_{name}": F.stddev_pop(name) for name in FEATURES}
-    profiles, seen = materialize_observed(workload_profiles(queries), "workload-profiles", **moments)
-    varying = [name for name in FEATURES if (seen[f"spread_{name}"] or 0) > MIN_SPREAD]
-    if not varying:
+    profiles = materialize(workload_profiles(queries), "workload-profiles")
+    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    standardized = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(FEATURES, moments, strict=True)
+        if spread and spread > MIN_SPREAD
+    ]
+    if not standardized:
         return profiles.withColumn("segment", F.lit(0))
 
-    standardized = [(F.col(name) - seen[f"mean_{name}"]) / seen[f"spread_{name}"] for name in varying]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     models = run_concurrently(
         queries.sparkSession,

@@ -6,14 +6,15 @@ data than the warehouse can hold. The features describe those three things.
 
 from dataclasses import dataclass
 from datetime import datetime
+from math import log
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
-from tallyhouse.sources.parquet import materialize_observed
+from tallyhouse.sources.parquet import materialize
 
 # Warehouse sizes, smallest first. Each has twice the capacity of the one before.
 WAREHOUSE_SIZES = ("X-Small", "Small", "Medium", "Large", "X-Large", *(f"{n}X-Large" for n in range(2, 7)))
@@ -24,45 +25,44 @@ WRITING_TYPES = ("CREATE", "INSERT", "MERGE", "UPDATE", "DELETE")
 
 @dataclass(frozen=True)
 class SpillModel:
-    """A logistic regression, or just the base rate if history shows only one outcome."""
+    """A logistic regression. If history shows only one outcome, it has no weights and gives the base rate."""
 
-    base_rate: float
-    regression: LogisticRegressionModel | None
+    intercept: float
+    weights: tuple[float, ...] = ()
 
     @classmethod
     def fit(cls, queries: DataFrame) -> "SpillModel":
         """Learn from all queries whose spill is known."""
-        examples = queries.select(_spilled().cast("double").alias("label"), _features().alias("features")).dropna()
-        examples, seen = materialize_observed(
-            examples, "spill-examples", rows=F.count("*"), spills=F.count_if(F.col("label") == 1)
-        )
-        base_rate = (seen["spills"] + 1) / (seen["rows"] + 2)
-        if seen["spills"] in (0, seen["rows"]):
-            return cls(base_rate, None)
+        known = queries.where(_spilled().isNotNull())
+        examples = known.select(_spilled().cast("int").alias("label"), F.array(*_features()).alias("features"))
+        examples = materialize(examples, "spill-examples")
+        spills, others = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+        if not spills or not others:
+            return cls(intercept=log((spills + 1) / (others + 1)))
         learner = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-4)
-        return cls(base_rate, learner.fit(examples.withColumn("features", array_to_vector("features"))))
+        fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
+        return cls(fitted.intercept, tuple(map(float, fitted.coefficients.toArray())))
 
-    def score(self, queries: DataFrame) -> DataFrame:
-        """Add ``spill_probability``, which is never null. A query's own spill plays no part."""
-        if self.regression is None:
-            return queries.withColumn("spill_probability", F.lit(self.base_rate))
-        scored = self.regression.transform(queries.withColumn("features", array_to_vector(_features())))
-        return scored.select(*queries.columns, vector_to_array("probability")[1].alias("spill_probability"))
+    def probability(self) -> Column:
+        """The chance that a query spills. It is never null, and works on a table or a stream."""
+        log_odds = sum((weight * feature for weight, feature in zip(self.weights, _features())), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def predict_remote_spill(queries: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the queries before ``cutoff`` and score the later ones, beside what they really did."""
     is_history = F.col("start_time") < timestamp(cutoff)
-    scored = SpillModel.fit(queries.where(is_history)).score(queries.where(~is_history & _spilled().isNotNull()))
-    return scored.select("query_id", _spilled().alias("spilled"), "spill_probability")
+    model = SpillModel.fit(queries.where(is_history))
+    later = queries.where(~is_history & _spilled().isNotNull())
+    return later.select("query_id", _spilled().alias("spilled"), model.probability().alias("spill_probability"))
 
 
 def _spilled() -> Column:
     return F.col("bytes_spilled_to_remote_storage") > 0
 
 
-def _features() -> Column:
-    """An array of doubles in which anything unknown is 0."""
+def _features() -> list[Column]:
+    """Doubles, with 0 for anything unknown."""
     size = F.array_position(F.lit(list(WAREHOUSE_SIZES)), F.col("warehouse_size"))
     amounts = [F.col(name) for name in ("bytes_scanned", "partitions_scanned", "partitions_total")]
     features = [
@@ -73,4 +73,4 @@ def _features() -> Column:
         *(F.col("query_text").rlike(rf"(?i)\b{keyword}\b") for keyword in HOLDING_OPERATIONS),
         *(F.col("query_type").startswith(prefix) for prefix in WRITING_TYPES),
     ]
-    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
+    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.sources.parquet import materialize, materialize_observed
+from tallyhouse.sources.parquet import materialize
 
 # ``reachable`` builds shortcuts only while a step stays within this many rows.
 SHORTCUTS_PER_EDGE = 16
@@ -62,11 +62,9 @@ def components(edges: DataFrame) -> DataFrame:
     links = materialize(links.distinct(), "links")
     step, following, idle_steps = _large_star, _small_star, 0
     while idle_steps < 2:
-        relinked = step(links).groupBy("node", "other").agg(F.max("moved").alias("moved"))
-        links, seen = materialize_observed(relinked, "links", moved=F.count_if("moved"))
-        links = links.drop("moved")
-        idle_steps = 0 if seen["moved"] else idle_steps + 1
-        step, following = following, step
+        relinked = materialize(step(links).groupBy("node", "other").agg(F.max("moved").alias("moved")), "links")
+        idle_steps = idle_steps + 1 if relinked.where("moved").isEmpty() else 0
+        links, step, following = relinked.drop("moved"), following, step
     return links.toDF("node", "component")
 
 
@@ -125,8 +123,9 @@ def _extend(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
 
 def _store(paths: DataFrame) -> tuple[DataFrame, int, int]:
     """Write ``paths``; also return their number and greatest depth."""
-    stored, seen = materialize_observed(paths, "paths", count=F.count("*"), depth=F.max("depth"))
-    return stored, seen["count"], seen["depth"] or 0
+    stored = materialize(paths, "paths")
+    count, depth = stored.agg(F.count("*"), F.max("depth")).first()
+    return stored, count, depth or 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import literal_table, write_observed, write_once, write_table
+from tallyhouse.sources.parquet import literal_table, write_once, write_table
 
 # Takes the stored rows of the touched partitions and a delivery's changes; returns their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -96,8 +96,9 @@ class MergedTable:
             write_table(rows.limit(0), self._partition_folder(number))
 
     def _save(self, rows: DataFrame, name: str, partition: Column) -> tuple[DataFrame, set[int]]:
-        stored, seen = write_observed(rows, f"{self.path}/{name}", partitions=F.collect_set(partition))
-        return stored, set(seen["partitions"])
+        """Store ``rows``, and also return the partitions they fall in, which are as few as the table's."""
+        stored = write_table(rows, f"{self.path}/{name}")
+        return stored, set(stored.agg(F.collect_set(partition)).first()[0])
 
     def _was_merged(self, delivery: int) -> bool:
         return folders.exists(self.spark, f"{self.path}/merged/{delivery}")
