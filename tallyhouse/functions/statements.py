@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 FULL_SCAN_SHARE = 0.95
 HEAVY_SPILL_FACTOR = 2
 
+# How the types of statements that change data begin.
+WRITING_TYPES = ("COPY", "CREATE", "DELETE", "INSERT", "MERGE", "UPDATE")
+
 # The rewrites that turn a statement into its shape, in order: quoted text, whole numbers,
 # white space, and lists of placeholders.
 _SHAPE_REWRITES = (
@@ -35,6 +38,11 @@ def is_heavy_spill(factor: float = HEAVY_SPILL_FACTOR) -> Column:
     return F.col("bytes_spilled_to_remote_storage") > F.col("bytes_scanned") * _exactly(factor)
 
 
+def is_write() -> Column:
+    """Whether a query loads or changes data."""
+    return F.col("query_type").rlike(f"^({'|'.join(WRITING_TYPES)})")
+
+
 def query_shape(text: Column) -> Column:
     """A statement with ``?`` for its literals and uniform spacing and case, so that reruns compare equal."""
     for pattern, replacement in _SHAPE_REWRITES:

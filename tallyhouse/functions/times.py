@@ -87,6 +87,11 @@ def whole_units(micros: Column, unit: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
+def clock_hour(moment: Column) -> Column:
+    """The number of the clock hour that holds ``moment``, counted from 1970."""
+    return whole_units(epoch_micros(moment), MICROS_PER_HOUR)
+
+
 def seconds_crossed(start: Column, end: Column) -> Column:
     """The second boundaries between two timestamps, so 0.9 s to 1.1 s counts as 1."""
     return whole_units(epoch_micros(end), MICROS_PER_SECOND) - whole_units(epoch_micros(start), MICROS_PER_SECOND)

@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY_TOTAL, sum_money
+from tallyhouse.functions.bitmaps import count_ids, id_bitmap, id_block
 from tallyhouse.sources.incremental import Ledger, MergedTable, accumulate, by_month
 from tallyhouse.sources.parquet import union_all
 
 
 class DailyRevenueTable:
-    """Revenue and distinct orders per day and the text columns ``by``, which must not be null.
+    """Revenue and distinct orders per day and the text columns ``by``.
 
     Revenue simply adds up. Order counts do not, because an id may be sent again, so a ledger
-    remembers the ids already counted for each day and group.
+    keeps bitmaps of the ids that each day and group has seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str]):
         self.keys = ["order_date", *by]
-        schema = ", ".join(["order_date date", *(f"{name} string" for name in by), f"daily_revenue {MONEY_TOTAL}"])
-        schema += ", daily_orders bigint, first_delivery bigint, last_delivery bigint"
-        self._table = MergedTable(spark, f"{folder}/table", schema, by_month("order_date"))
-        self._counted = Ledger(spark, f"{folder}/counted_orders", locality="order_date")
+        columns = [
+            "order_date date",
+            *(f"{name} string" for name in by),
+            f"daily_revenue {MONEY_TOTAL}",
+            "daily_orders bigint",
+            "first_delivery bigint",
+            "last_delivery bigint",
+        ]
+        self._table = MergedTable(spark, f"{folder}/table", ", ".join(columns), by_month("order_date"))
+        self._seen = Ledger(spark, f"{folder}/seen_orders", key="order_date")
 
     def merge(self, orders: DataFrame, delivery: int) -> None:
         """Add a delivery of orders. Merging it again changes nothing, or completes a stopped merge."""
-        dated = orders.where(F.col("order_ts").isNotNull()).withColumn("order_date", F.to_date("order_ts"))
-        uncounted = self._counted.first_seen(dated.select(*self.keys, "order_id"), delivery)
-        revenue = dated.groupBy(*self.keys).agg(sum_money("order_total").alias("daily_revenue"))
-        counts = uncounted.groupBy(*self.keys).agg(F.count("*").alias("daily_orders"))
-        number = F.lit(delivery).cast("bigint")
-        changes = union_all([revenue, counts]).withColumns({"first_delivery": number, "last_delivery": number})
+        if not self._table.is_due(delivery):
+            return
         add_up = accumulate(
             self.keys,
             daily_revenue=sum_money("daily_revenue"),
@@ -39,7 +42,7 @@ class DailyRevenueTable:
             first_delivery=F.min("first_delivery"),
             last_delivery=F.max("last_delivery"),
         )
-        self._table.merge(changes, delivery, add_up)
+        self._table.merge(self._additions(orders, delivery), delivery, add_up)
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -50,3 +53,25 @@ class DailyRevenueTable:
         action = F.when(F.col("last_delivery") < since, "kept").when(F.col("first_delivery") < since, "updated")
         rows = self._table.read().withColumn("merge_action", action.otherwise("inserted"))
         return rows.drop("first_delivery", "last_delivery")
+
+    def _additions(self, orders: DataFrame, delivery: int) -> DataFrame:
+        """Per day and group of a delivery: its revenue, and how many of its ids no earlier delivery had."""
+        order_id, block = F.col("order_id"), [*self.keys, "block"]
+        blocks = (
+            orders.where(F.col("order_ts").isNotNull())
+            .withColumns({"order_date": F.to_date("order_ts"), "block": id_block(order_id)})
+            .groupBy(*block)
+            .agg(id_bitmap(order_id).alias("ids"), sum_money("order_total").alias("revenue"))
+        )
+        new = self._seen.record(blocks, delivery)
+        old = self._seen.earlier(delivery, new).select(*block, F.col("ids").alias("old_ids"))
+        unseen = F.bit_or("ids").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("old_ids"), F.lit(0))))
+        return (
+            union_all([new, old])
+            .groupBy(*block)
+            .agg(unseen.alias("unseen"), sum_money("revenue").alias("revenue"))
+            .where(F.col("unseen").isNotNull())
+            .groupBy(*self.keys)
+            .agg(sum_money("revenue").alias("daily_revenue"), count_ids("unseen").alias("daily_orders"))
+            .withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
+        )

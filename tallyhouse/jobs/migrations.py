@@ -1,5 +1,6 @@
 """Versioned changes to a catalog database, and those of the employee table."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
 
-VERSION_PROPERTY = "schema_version"
+logger = logging.getLogger(__name__)
+
+VERSION_VIEW = "schema_version"
 
 EMPLOYEE_TABLE = "employee"
 EMPLOYEE_VIEW = "employee_vw"
@@ -25,19 +28,26 @@ class Migration:
     apply: Callable[[Database], None]
 
 
+def schema_version(database: Database) -> int:
+    """The last migration that was applied; 0 for a new database."""
+    return database.read(VERSION_VIEW).first().version if database.has(VERSION_VIEW) else 0
+
+
 def migrate(database: Database, migrations: Sequence[Migration]) -> list[int]:
     """Apply, in order, the migrations newer than the database, and return their versions.
 
-    The version is kept in the catalog, beside the definitions that it describes.
+    The version is kept as a view, so it lasts exactly as long as the definitions that it describes.
     """
-    if len({migration.version for migration in migrations}) < len(migrations):
+    by_version = {migration.version: migration for migration in migrations}
+    if len(by_version) < len(migrations):
         raise ValueError("two migrations have the same version")
-    current = int(database.get_property(VERSION_PROPERTY) or 0)
-    due = sorted((migration for migration in migrations if migration.version > current), key=lambda m: m.version)
-    for migration in due:
-        migration.apply(database)
-        database.set_property(VERSION_PROPERTY, str(migration.version))
-    return [migration.version for migration in due]
+    current = schema_version(database)
+    due = sorted(version for version in by_version if version > current)
+    for version in due:
+        logger.info("migrating %s to version %d", database.name, version)
+        by_version[version].apply(database)
+        database.replace_view(VERSION_VIEW, f"SELECT {version:d} AS version")
+    return due
 
 
 def migrate_employee_schema(database: Database, first_hires: DataFrame, later_hires: DataFrame) -> DataFrame:

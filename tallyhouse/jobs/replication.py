@@ -18,7 +18,7 @@ class IncompleteGroupError(ValueError):
 
 
 class ReplicaMismatchError(RuntimeError):
-    """Two sites differ although they were just made equal."""
+    """Two sites that should hold the same table do not."""
 
 
 class _Refresh(NamedTuple):
@@ -62,30 +62,37 @@ def refresh_replica(primary: Site, replica: Site, members: Sequence[str]) -> Dat
 
 
 def fail_back(standby: Site, primary: Site, table_name: str, by: Column) -> DataFrame:
-    """After an outage, make the old primary's table equal to the standby's, and account for the change.
+    """After an outage, refresh the old primary's table from the standby, and account for the change.
 
     Returns a row per value of ``by`` with the primary's ``rows_before``, ``rows_gained``,
-    ``rows_lost`` (writes that never reached the standby) and ``rows_after``.
+    ``rows_lost`` (writes that never reached the standby) and ``rows_after``. One comparison
+    serves both the account and the refresh; a second verifies that the sites ended equal.
     """
     current, before = standby.read(table_name), primary.read(table_name)
-    label = before.select(by).columns[0]
     changes = replica_diff(current, before).groupBy(by)
     changes = changes.agg(changed_copies(INSERT).alias("rows_gained"), changed_copies(DELETE).alias("rows_lost"))
     account = materialize(union_all([before.groupBy(by).agg(F.count("*").alias("rows_before")), changes]), "failback")
 
-    refresh_replica(standby, primary, [table_name])
-    after = primary.read(table_name)
-    if not replica_diff(current, after).isEmpty():
-        raise ReplicaMismatchError(f"{table_name} still differs between {standby.path} and {primary.path}")
+    after = before
+    if not account.where(F.col("rows_gained") + F.col("rows_lost") > 0).isEmpty():
+        after = primary.table(table_name).replace(current)
+        verify_replica(standby, primary, table_name)
 
     counts = ("rows_before", "rows_gained", "rows_lost", "rows_after")
     return (
         union_all([account, after.groupBy(by).agg(F.count("*").alias("rows_after"))])
-        .groupBy(label)
+        .groupBy(account.columns[0])
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
     )
 
 
+def verify_replica(primary: Site, replica: Site, table_name: str) -> None:
+    """Raise an error unless both sites hold the same columns and the same rows, equally often."""
+    original, copy = primary.read(table_name), replica.read(table_name)
+    if original.dtypes != copy.dtypes or not replica_diff(original, copy).isEmpty():
+        raise ReplicaMismatchError(f"{table_name} differs between {primary.path} and {replica.path}")
+
+
 def _refresh_table(primary: Site, replica: Site, name: str) -> _Refresh:
     rows, target = primary.read(name), replica.table(name)
     if not target.exists():

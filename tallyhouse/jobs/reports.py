@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators import audit, credits, ingest, sales, workload
 from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.operators.star import STAR_COLUMNS, SalesStar
-from tallyhouse.sources.exports import export_csv
+from tallyhouse.session import cached
+from tallyhouse.sources.delimited import export_csv
 from tallyhouse.sources.parquet import require_columns, write_table, write_tables
 
 _AUDITED_COLUMNS = {
@@ -39,8 +40,7 @@ def refresh_sales_dashboard(star: SalesStar, selection: OrderSelection, folder:
     reports by name.
     """
     header = star.order_header_fact.select(*STAR_COLUMNS["order_header_fact"])
-    everywhere = OrderSelection(selection.as_of, selection.period).orders(header, star.location_dim).persist()
-    try:
+    with cached(OrderSelection(selection.as_of, selection.period).orders(header, star.location_dim)) as everywhere:
         everywhere.count()
         orders = sales.filter_location(everywhere, selection.city, selection.country)
         reports = {
@@ -55,8 +55,6 @@ def refresh_sales_dashboard(star: SalesStar, selection: OrderSelection, folder:
             "location_options": sales.location_options(everywhere),
         }
         stored = write_tables(header.sparkSession, reports, folder)
-    finally:
-        everywhere.unpersist()
     export_csv(stored["recent_orders"], folder, selection.as_of)
     return stored
 

@@ -28,6 +28,8 @@ def segment_user_workloads(queries: DataFrame, segments: int = 4, restarts: int
     """Each workload profile with its ``segment``, from k-means on the standardized features.
 
     K-means can settle on a poor split, so it runs from several seeds and the tightest result wins.
+    Segments are numbered from the lightest workload to the heaviest, so they keep their meaning
+    from run to run.
     """
     profiles = materialize(workload_profiles(queries), "workload-profiles")
     moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
@@ -40,9 +42,10 @@ def segment_user_workloads(queries: DataFrame, segments: int = 4, restarts: int
         return profiles.withColumn("segment", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    models = run_concurrently(
-        queries.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points),
-        range(restarts),
-    )
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    learners = [KMeans(k=segments, seed=seed, tol=1e-2) for seed in range(restarts)]
+    models = run_concurrently(queries.sparkSession, lambda learner: learner.fit(points), learners)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    weights = [float(center.sum()) for center in best.clusterCenters()]
+    lightest_first = sorted(range(len(weights)), key=weights.__getitem__)
+    segment = F.array_position(F.lit(lightest_first), F.col("prediction")).cast("int") - 1
+    return best.transform(points).select(*profiles.columns, segment.alias("segment"))

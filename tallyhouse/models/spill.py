@@ -13,14 +13,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.statements import WRITING_TYPES
 from tallyhouse.functions.times import timestamp
 from tallyhouse.sources.parquet import materialize
 
 # Warehouse sizes, smallest first. Each has twice the capacity of the one before.
 WAREHOUSE_SIZES = ("X-Small", "Small", "Medium", "Large", "X-Large", *(f"{n}X-Large" for n in range(2, 7)))
 # Statement keywords that announce an operation which holds its input.
-HOLDING_OPERATIONS = ("JOIN", "MERGE", "DISTINCT", "OVER", r"GROUP\s+BY", r"ORDER\s+BY", "UNION")
-WRITING_TYPES = ("CREATE", "INSERT", "MERGE", "UPDATE", "DELETE")
+HOLDING_OPERATIONS = ("JOIN", "MERGE", "DISTINCT", "OVER", "GROUP", "ORDER", "UNION")
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,13 @@ def _features() -> list[Column]:
         size > 0,
         *(F.log1p(F.greatest(amount, F.lit(0))) for amount in amounts),
         *(amount > 0 for amount in amounts),
-        *(F.col("query_text").rlike(rf"(?i)\b{keyword}\b") for keyword in HOLDING_OPERATIONS),
+        *map(_mentions, HOLDING_OPERATIONS),
         *(F.col("query_type").startswith(prefix) for prefix in WRITING_TYPES),
     ]
     return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+
+
+def _mentions(keyword: str) -> Column:
+    """Whether the statement holds a word. The plain search comes first because it is much the faster."""
+    text = F.upper("query_text")
+    return text.contains(keyword) & text.rlike(rf"\b{keyword}\b")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import month_ago
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.objects import sensitive_tables, undeleted
+from tallyhouse.operators.objects import marks_sensitive_data, masked_columns, sensitive_tables, undeleted
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.parquet import materialize
 
 # Every user holds this role without a grant.
@@ -25,66 +26,27 @@ def role_closure(grants: DataFrame) -> DataFrame:
     return graph.shortest_paths(_inheritance(grants)).toDF("role_name", "inherited_role", "depth")
 
 
-def held_roles(users: DataFrame, grants: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Each ``user_name`` with every ``role_name`` they hold: granted, inherited or public.
-
-    The hierarchy is resolved once per granted role, not once per user. ``among`` narrows the
-    result to the roles in its ``role_name`` column before users are attached.
-    """
-    names = users.select(F.col("object_name").alias("user_name")).distinct()
-    granted = role_grants(grants, "USER").select("grantee_name", "target_name").toDF("user_name", "origin").distinct()
-    direct = skew_safe_join(granted, names, ["user_name"], "left_semi")
-    direct = materialize(direct.union(names.withColumn("origin", F.lit(PUBLIC_ROLE))), "memberships")
-
-    inherited = graph.reachable(direct.select("origin", F.col("origin").alias("node")), _inheritance(grants))
-    inherited = inherited.select("origin", F.col("node").alias("role_name"))
-    if among is not None:
-        inherited = skew_safe_join(inherited, among.select("role_name").distinct(), ["role_name"], "left_semi")
-    held = skew_safe_join(direct, inherited, ["origin"], many_to_many=True)
-    return held.select("user_name", "role_name").distinct()
+def held_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each ``user_name`` with every ``role_name`` they hold: granted, inherited or public."""
+    names = users.select(F.col("object_name").alias("origin"))
+    granted = role_grants(grants, "USER").select("grantee_name", "target_name").toDF("origin", "node")
+    public = names.withColumn("node", F.lit(PUBLIC_ROLE))
+    direct = skew_safe_join(granted, names, ["origin"], "left_semi").union(public)
+    return graph.reachable(direct, _inheritance(grants)).select("origin", "node").toDF("user_name", "role_name")
 
 
 def expand_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per role, privilege and object that the role's own grants cover.
 
     A DIRECT grant names its object. ALL covers the objects that a schema or database held when
-    it was granted, and FUTURE those created later. Of repeated grants only the latest ALL and
-    the earliest FUTURE matter, so they are collapsed before any object is attached.
+    it was granted, and FUTURE those created later.
     """
-    scope, granted_at, created_at = F.col("grant_scope"), F.col("granted_at"), F.col("created_at")
-    target = ["object_type", "target_name", "is_direct"]
-    rules = (
-        grants.where((F.col("grantee_type") == "ROLE") & (F.col("object_type") != "ROLE"))
-        .withColumn("item", F.explode(F.split("privilege_list", ",")))
-        .withColumns({"privilege": F.upper(F.trim("item")), "is_direct": scope == "DIRECT"})
-        .where(F.col("privilege") != "")
-        .groupBy(F.col("grantee_name").alias("role_name"), "privilege", *target)
-        .agg(
-            F.max(F.when(scope == "ALL", granted_at)).alias("created_by"),
-            F.min(F.when(scope == "FUTURE", granted_at)).alias("created_after"),
-        )
-    )
-    names = F.array("object_name", "parent_name", F.nullif(F.col("root_name"), F.col("parent_name")))
-    targets = (
-        undeleted(objects)
-        .select("object_type", "object_name", created_at, F.posexplode(names).alias("level", "target_name"))
-        .where(F.col("target_name").isNotNull())
-        .withColumn("is_direct", F.col("level") == 0)
-    )
-    return (
-        skew_safe_join(targets, rules, target, many_to_many=True)
-        .where(F.col("is_direct") | (created_at <= F.col("created_by")) | (created_at > F.col("created_after")))
-        .select("role_name", "privilege", "object_type", "object_name")
-        .distinct()
-    )
+    return _privileges(grants, objects, "ROLE").withColumnRenamed("grantee_name", "role_name")
 
 
 def effective_privileges(grants: DataFrame, objects: DataFrame) -> DataFrame:
     """What each undeleted user may do on each object, through any role they hold."""
-    privileges = materialize(expand_grants(grants, objects), "role-privileges")
-    held = held_roles(undeleted(objects, "USER"), grants, among=privileges)
-    joined = skew_safe_join(held, privileges, ["role_name"], many_to_many=True)
-    return joined.select("user_name", "privilege", "object_type", "object_name").distinct()
+    return _through_roles(undeleted(objects, "USER"), grants, expand_grants(grants, objects)).distinct()
 
 
 def inactive_users_with_sensitive_access(objects: DataFrame, grants: DataFrame, as_of: datetime) -> DataFrame:
@@ -92,9 +54,8 @@ def inactive_users_with_sensitive_access(objects: DataFrame, grants: DataFrame,
     login = F.col("last_success_login")
     inactive = undeleted(objects, "USER").where(login.isNull() | (login < month_ago(as_of)))
     readers = expand_grants(grants, sensitive_tables(objects)).where(F.col("privilege") == "SELECT")
-    readers = materialize(readers.select("role_name", F.col("object_name").alias("table_name")), "sensitive-readers")
-    joined = skew_safe_join(held_roles(inactive, grants, among=readers), readers, ["role_name"], many_to_many=True)
-    return joined.groupBy("user_name", "table_name").agg(F.count("*").alias("granting_roles"))
+    readable = _through_roles(inactive, grants, readers.select("role_name", F.col("object_name").alias("table_name")))
+    return readable.groupBy("user_name", "table_name").agg(F.count("*").alias("granting_roles"))
 
 
 def unused_role_memberships(grants: DataFrame, queries: DataFrame, as_of: datetime) -> DataFrame:
@@ -110,5 +71,76 @@ def unused_role_memberships(grants: DataFrame, queries: DataFrame, as_of: dateti
     )
 
 
+def share_exposure(grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """The tables that each share lets outsiders select, and the personal data in them.
+
+    ``unmasked_columns`` counts a table's sensitive columns that have no mask. ``is_reachable`` is
+    false where the share lacks USAGE on the table's database, so that consumers cannot open it yet.
+    """
+    privileges = materialize(_privileges(grants, undeleted(objects, "DATABASE", "TABLE"), "SHARE"), "shared")
+
+    def granted(privilege: str, object_type: str, name: str) -> DataFrame:
+        chosen = privileges.where((F.col("privilege") == privilege) & (F.col("object_type") == object_type))
+        return chosen.select("grantee_name", "object_name").toDF("share_name", name)
+
+    sensitive = F.coalesce(F.filter("tags", marks_sensitive_data)["column_name"], F.array())
+    unmasked = F.array_except(F.array_compact(sensitive), F.coalesce(masked_columns(), F.array()))
+    tables = undeleted(objects, "TABLE").select(
+        "object_id",
+        F.col("object_name").alias("table_name"),
+        "root_name",
+        (F.size(sensitive) > 0).alias("is_sensitive"),
+        F.size(unmasked).alias("unmasked_columns"),
+    )
+    shared = skew_safe_join(tables, granted("SELECT", "TABLE", "table_name"), ["table_name"], many_to_many=True)
+    usable = granted("USAGE", "DATABASE", "root_name").withColumn("is_reachable", F.lit(True))
+    return (
+        skew_safe_join(shared, usable, ["share_name", "root_name"], "left")
+        .fillna(False, ["is_reachable"])
+        .select("share_name", "object_id", "table_name", "is_reachable", "is_sensitive", "unmasked_columns")
+    )
+
+
+def _privileges(grants: DataFrame, objects: DataFrame, grantee_type: str) -> DataFrame:
+    """The distinct ``grantee_name``, ``privilege``, ``object_type`` and ``object_name`` that grants cover.
+
+    Of repeated grants only the latest ALL and the earliest FUTURE matter, so they are collapsed
+    before any object is attached.
+    """
+    scope, granted_at, created_at = F.col("grant_scope"), F.col("granted_at"), F.col("created_at")
+    target = ["object_type", "target_name", "is_direct"]
+    rules = (
+        grants.where((F.col("grantee_type") == grantee_type) & (F.col("object_type") != "ROLE"))
+        .withColumn("item", F.explode(F.split("privilege_list", ",")))
+        .withColumns({"privilege": F.upper(F.trim("item")), "is_direct": scope == "DIRECT"})
+        .where(F.col("privilege") != "")
+        .groupBy("grantee_name", "privilege", *target)
+        .agg(
+            F.max(F.when(scope == "ALL", granted_at)).alias("created_by"),
+            F.min(F.when(scope == "FUTURE", granted_at)).alias("created_after"),
+        )
+    )
+    names = F.array("object_name", "parent_name", F.nullif(F.col("root_name"), F.col("parent_name")))
+    targets = (
+        undeleted(objects)
+        .select("object_type", "object_name", created_at, F.posexplode(names).alias("level", "target_name"))
+        .where(F.col("target_name").isNotNull())
+        .withColumn("is_direct", F.col("level") == 0)
+    )
+    return (
+        skew_safe_join(targets, rules, target, many_to_many=True)
+        .where(F.col("is_direct") | (created_at <= F.col("created_by")) | (created_at > F.col("created_after")))
+        .select("grantee_name", "privilege", "object_type", "object_name")
+        .distinct()
+    )
+
+
 def _inheritance(grants: DataFrame) -> DataFrame:
     return role_grants(grants, "ROLE").select(F.col("grantee_name").alias("src"), F.col("target_name").alias("dst"))
+
+
+def _through_roles(users: DataFrame, grants: DataFrame, privileges: DataFrame) -> DataFrame:
+    """Each row of ``privileges`` for every user who holds its role, with ``user_name`` in place of ``role_name``."""
+    sides = [lambda: held_roles(users, grants), lambda: privileges]
+    held, privileges = run_concurrently(users.sparkSession, lambda side: materialize(side(), "access"), sides)
+    return skew_safe_join(held, privileges, ["role_name"], many_to_many=True).drop("role_name")

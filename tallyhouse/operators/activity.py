@@ -1,17 +1,22 @@
-"""When warehouses are busy: cold starts, peak concurrency and periods of activity."""
+"""When warehouses are busy: cold starts, suspend delays, peak concurrency and periods of activity."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros
+from tallyhouse.functions.statements import is_write, query_shape
+from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros, whole_units
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import undeleted
 from tallyhouse.operators.timeline import Timeline
 
 DEFAULT_AUTO_SUSPEND = timedelta(seconds=180)
 
+# The suspend delay, in seconds, that suits each kind of work. Loads gain nothing from a warm
+# cache and suspend at once (0 would mean never); recurring reports gain most.
+SUSPEND_SECONDS = {"loading": 1, "ad_hoc": 300, "reporting": 600}
+
 
 def with_idle_seconds(queries: DataFrame) -> DataFrame:
     """Add ``idle_seconds``: how long the warehouse had run nothing when each finished query began.
@@ -53,52 +58,107 @@ def warehouse_cold_starts(queries: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_workloads(queries: DataFrame) -> DataFrame:
+    """Each warehouse's kind of ``workload``.
+
+    It is ``loading`` if most queries write, ``reporting`` if at least half of them repeat the
+    shape of an earlier one, and otherwise ``ad_hoc``.
+    """
+    runs = F.count("*")
+    repeats = F.count("query_text") - F.count_distinct(query_shape(F.col("query_text")))
+    workload = F.when(2 * F.count_if(is_write()) > runs, "loading").when(2 * repeats >= runs, "reporting")
+    named = queries.where(F.col("warehouse_name").isNotNull())
+    return named.groupBy("warehouse_name").agg(workload.otherwise("ad_hoc").alias("workload"))
+
+
+def recommend_auto_suspend(queries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The suspend delay that suits each used warehouse's workload, and what changing to it would have done.
+
+    For the present delay and the recommended one, ``idle_hours`` is the time between logged
+    queries that the warehouse stays up and bills, and ``resumes`` counts the gaps long enough for
+    it to suspend and lose its cache.
+    """
+    delays = F.create_map(*(F.lit(part) for entry in SUSPEND_SECONDS.items() for part in entry))
+    warehouses = undeleted(objects, "WAREHOUSE").withColumnRenamed("object_name", "warehouse_name")
+    advised = warehouses.join(warehouse_workloads(queries), "warehouse_name").select(
+        "object_id", "warehouse_name", "workload", "auto_suspend", delays[F.col("workload")].alias("new_auto_suspend")
+    )
+    gap = F.greatest("idle_seconds", F.lit(0.0))
+
+    def effects(delay: Column, prefix: str) -> list[Column]:
+        idle_hours = F.sum(F.least(gap, delay)) / 3600
+        return [idle_hours.alias(f"{prefix}idle_hours"), F.count_if(gap > delay).alias(f"{prefix}resumes")]
+
+    present_delay = F.when(F.col("auto_suspend") > 0, F.col("auto_suspend"))
+    gaps = with_idle_seconds(queries).select("warehouse_name", "idle_seconds")
+    return (
+        skew_safe_join(gaps, advised, ["warehouse_name"], keys_like=queries)
+        .groupBy(*advised.columns)
+        .agg(*effects(present_delay, ""), *effects(F.col("new_auto_suspend"), "new_"))
+    )
+
+
 def warehouse_peak_concurrency(queries: DataFrame) -> DataFrame:
     """The most queries in flight per warehouse and day, and when that was first reached.
 
     A query is in flight from its start up to, but not at, its end. The count is a running sum
-    of starts minus ends, so queries are never paired with one another.
+    of +1 per start and -1 per end, so queries are never paired with one another. At one instant
+    the ends come first, and the last of the starts sees the full count.
     """
     timed = queries.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") > F.col("start_time")))
-    events = timed.select("warehouse_name", F.posexplode(F.array("end_time", "start_time")).alias("starts", "instant"))
-    instants = events.groupBy("warehouse_name", "instant").agg(
-        F.sum("starts").alias("started"), F.sum(1 - F.col("starts")).alias("ended")
+    events = timed.select(
+        "warehouse_name",
+        F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("instant", "change"),
+        # Lets the timeline cut through a crowd of queries that share an instant.
+        F.hash("query_id").alias("tie_break"),
     )
-    timeline = Timeline(events, ["warehouse_name"], ["instant"])
-    counted = timeline.running(instants, "in_flight", "sum", F.col("started") - F.col("ended"), "through")
+    timeline = Timeline(events, ["warehouse_name"], ["instant", "change", "tie_break"])
+    starts = timeline.running(events, "in_flight", "sum", F.col("change"), "through").where(F.col("change") > 0)
     return (
-        counted.where(F.col("started") > 0)
-        .groupBy("warehouse_name", F.to_date("instant").alias("start_date"))
+        starts.groupBy("warehouse_name", F.to_date("instant").alias("start_date"), "in_flight")
+        .agg(F.count("*").alias("started"), F.min("instant").alias("first_at"))
+        .groupBy("warehouse_name", "start_date")
         .agg(
             F.sum("started").alias("queries_started"),
             F.max("in_flight").alias("peak_concurrency"),
-            F.min_by("instant", F.struct(-F.col("in_flight"), "instant")).alias("peak_at"),
+            F.max_by("first_at", "in_flight").alias("peak_at"),
         )
     )
 
 
 def awake_spans(queries: DataFrame, auto_suspend: timedelta = DEFAULT_AUTO_SUSPEND) -> DataFrame:
-    """Each query as a session of its own: from its start until ``auto_suspend`` after its end."""
-    timed = queries.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") >= F.col("start_time")))
-    return timed.select(
-        "warehouse_name",
-        F.col("start_time").alias("session_start"),
-        (F.col("end_time") + F.lit(auto_suspend)).alias("session_end"),
-        F.lit(1).cast("bigint").alias("query_count"),
+    """Stretches in which a warehouse is awake: from a query's start until ``auto_suspend`` after its end.
+
+    Queries that start within the same interval of that length always overlap, so they are combined
+    before the shuffle. However busy a warehouse is, it yields at most one span per interval.
+    """
+    if auto_suspend < timedelta(seconds=1):
+        raise ValueError(f"auto_suspend must be at least one second, got {auto_suspend}")
+    interval = whole_units(epoch_micros(F.col("start_time")), auto_suspend // timedelta(microseconds=1))
+    return (
+        queries.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") >= F.col("start_time")))
+        .groupBy("warehouse_name", interval.alias("interval"))
+        .agg(
+            F.min("start_time").alias("session_start"),
+            (F.max("end_time") + F.lit(auto_suspend)).alias("session_end"),
+            F.count("*").alias("query_count"),
+        )
+        .drop("interval")
     )
 
 
-def merge_sessions(sessions: DataFrame) -> DataFrame:
-    """Merge each warehouse's sessions that overlap or touch, adding up their ``query_count``.
+def merge_sessions(spans: DataFrame) -> DataFrame:
+    """Merge each warehouse's ``awake_spans`` that overlap or touch, adding up their ``query_count``.
 
-    The result has the columns of the input, so stored sessions can be merged with new ones.
+    The clock bounds a warehouse's window, at 480 spans a day under the default delay. The result
+    has the columns of the input, so stored sessions can be merged with new spans.
     """
     start, end = F.col("session_start"), F.col("session_end")
-    totals = [F.max(end).alias("session_end"), F.sum("query_count").alias("query_count")]
-    timeline = Timeline(sessions, ["warehouse_name"], ["session_start"])
-
-    spans = sessions.groupBy("warehouse_name", start).agg(*totals)
-    spans = timeline.running(spans, "awake_until", "max", end, "before")
-    wakes_up = F.coalesce(start > F.col("awake_until"), F.lit(True))
-    spans = timeline.running(spans, "awake_since", "max", F.when(wakes_up, start), "through")
-    return spans.groupBy("warehouse_name", F.col("awake_since").alias("session_start")).agg(*totals)
+    history = Window.partitionBy("warehouse_name").orderBy(start)
+    awake_until = F.max(end).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("wakes_up", F.coalesce(start > awake_until, F.lit(True)))
+        .withColumn("awake_since", F.max(F.when(F.col("wakes_up"), start)).over(history))
+        .groupBy("warehouse_name", F.col("awake_since").alias("session_start"))
+        .agg(F.max(end).alias("session_end"), F.sum("query_count").alias("query_count"))
+    )

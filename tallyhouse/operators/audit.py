@@ -20,6 +20,10 @@ from tallyhouse.sources.parquet import union_all
 PARAMETER_LEVELS = ("ACCOUNT", "WAREHOUSE", "USER")
 TIMEOUT_PARAMETER = "STATEMENT_TIMEOUT_IN_SECONDS"
 
+# How the listing spells an option that is off and a monitor that is not set. A real null means neither.
+SWITCHED_OFF = "false"
+NO_MONITOR = "null"
+
 
 def warehouse_settings_audit(objects: DataFrame) -> DataFrame:
     """Every warehouse's suspend delay, longest first, with a flag for each risky setting."""
@@ -38,7 +42,7 @@ def warehouses_without_auto_suspend(objects: DataFrame) -> DataFrame:
 
 def warehouses_without_monitor(objects: DataFrame) -> DataFrame:
     """Warehouses whose spending no resource monitor limits."""
-    return _flagged_warehouses(objects, "no_monitor")
+    return _flagged_warehouses(objects, "no_monitor").withColumn("resource_monitor_name", F.lit(NO_MONITOR))
 
 
 def warehouse_suspend_settings(objects: DataFrame, min_seconds: int | None = None) -> DataFrame:
@@ -80,7 +84,7 @@ def idle_roles(objects: DataFrame, queries: DataFrame, as_of: datetime) -> DataF
     """Roles under whose own name no query started in the last month."""
     used = queries.where(F.col("start_time") > month_ago(as_of)).select("role_name").distinct()
     roles = undeleted(objects, "ROLE").withColumnRenamed("object_name", "role_name")
-    return roles.join(used, "role_name", "left_anti").select("object_id", "role_name", "created_at")
+    return skew_safe_join(roles, used, ["role_name"], "left_anti").select("object_id", "role_name", "created_at")
 
 
 def idle_warehouses(objects: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
@@ -88,7 +92,7 @@ def idle_warehouses(objects: DataFrame, usage: DataFrame, as_of: datetime) -> Da
     metered = service_log(usage, WAREHOUSE_METERING).where(F.col("start_time") > month_ago(as_of))
     used = metered.select(F.col("entity_name").alias("warehouse_name")).distinct()
     warehouses = undeleted(objects, "WAREHOUSE").withColumnRenamed("object_name", "warehouse_name")
-    return warehouses.join(used, "warehouse_name", "left_anti").select(
+    return skew_safe_join(warehouses, used, ["warehouse_name"], "left_anti").select(
         "object_id", "warehouse_name", "warehouse_size", "auto_resume", "auto_suspend", "resource_monitor"
     )
 
@@ -141,10 +145,7 @@ def with_timeout(rows: DataFrame, objects: DataFrame) -> DataFrame:
     The lower of the two applies. The account's value is only a fallback, and zero or
     malformed values count as not set.
     """
-    seconds = F.when(F.col("setting_value").rlike(r"\A[0-9]{1,9}\z"), F.col("setting_value").try_cast("bigint"))
-    timeouts = _parameters(objects).where(F.col("setting_key") == TIMEOUT_PARAMETER).withColumn("seconds", seconds)
-    timeouts = timeouts.where(F.col("seconds") > 0)
-
+    timeouts = _timeouts(objects)
     joined = rows
     for level in ("user", "warehouse"):
         lowest = timeouts.where(F.col("level") == level.upper()).groupBy("object_name").agg(F.min("seconds"))
@@ -162,14 +163,14 @@ def effective_timeouts(queries: DataFrame, objects: DataFrame) -> DataFrame:
 def queries_over_timeout(queries: DataFrame, objects: DataFrame) -> DataFrame:
     """Past queries that today's timeouts would have cancelled, and by how many milliseconds."""
     elapsed = F.col("total_elapsed_time")
-    # No timeout is shorter than a second, so quicker queries need not reach the joins.
-    slow = queries.where(elapsed > 1000).select("query_id", "user_name", "warehouse_name", elapsed)
+    # Queries within the shortest timeout of all, which is most of them, need not reach the joins.
+    shortest = _timeouts(objects).agg(F.min("seconds") * 1000).scalar()
+    slow = queries.where(elapsed > shortest).select("query_id", "user_name", "warehouse_name", elapsed)
     judged = with_timeout(slow, objects).withColumn("excess_ms", elapsed - 1000 * F.col("timeout_seconds"))
     return judged.where(F.col("excess_ms") > 0)
 
 
 def _warehouse_settings(objects: DataFrame) -> DataFrame:
-    """The listing spells flags as text: only 'false' turns auto-resume off, and only 'null' means no monitor."""
     delay = F.col("auto_suspend")
     return undeleted(objects, "WAREHOUSE").select(
         "object_id",
@@ -177,9 +178,9 @@ def _warehouse_settings(objects: DataFrame) -> DataFrame:
         "warehouse_size",
         delay.alias("auto_suspend_sec"),
         F.round(delay.cast("decimal(20,0)") / 60).cast("bigint").alias("auto_suspend_min"),
-        F.col("auto_resume").eqNullSafe("false").alias("no_auto_resume"),
+        F.col("auto_resume").eqNullSafe(SWITCHED_OFF).alias("no_auto_resume"),
         (F.coalesce(delay, F.lit(0)) == 0).alias("no_auto_suspend"),
-        F.col("resource_monitor").eqNullSafe("null").alias("no_monitor"),
+        F.col("resource_monitor").eqNullSafe(NO_MONITOR).alias("no_monitor"),
     )
 
 
@@ -190,3 +191,10 @@ def _flagged_warehouses(objects: DataFrame, flag: str) -> DataFrame:
 def _parameters(objects: DataFrame) -> DataFrame:
     holders = undeleted(objects, *PARAMETER_LEVELS)
     return holders.select("object_id", F.col("object_type").alias("level"), "object_name", F.inline("settings"))
+
+
+def _timeouts(objects: DataFrame) -> DataFrame:
+    value = F.col("setting_value")
+    seconds = F.when(value.rlike(r"\A[0-9]{1,9}\z"), value.try_cast("bigint"))
+    timeouts = _parameters(objects).where(F.col("setting_key") == TIMEOUT_PARAMETER).withColumn("seconds", seconds)
+    return timeouts.where(F.col("seconds") > 0)

@@ -33,11 +33,14 @@ def redate_latest_orders(orders: DataFrame, as_of: datetime) -> DataFrame:
     return update_where(orders, F.col("o_orderdate") == latest, {"o_orderdate": yesterday(as_of)})
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
-    """All rows, as one delivery before the first cutoff and one from each cutoff on.
+def delivery_number(arrival: str, cutoffs: Sequence[datetime]) -> Column:
+    """How many of the ``cutoffs`` had passed when a row arrived; 0 without an arrival time."""
+    passed = (F.when(F.col(arrival) >= timestamp(cutoff), 1).otherwise(0) for cutoff in cutoffs)
+    return sum(passed, F.lit(0))
 
-    Rows without an arrival time come with the first delivery.
-    """
+
+def split_by_arrival(rows: DataFrame, arrival: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
+    """All rows, as one DataFrame per ``delivery_number``. The bounds of each reach the scan."""
     deliveries = []
     for cutoff in map(timestamp, sorted(cutoffs)):
         deliveries.append(rows.where((F.col(arrival) < cutoff) | F.col(arrival).isNull()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_credits
-from tallyhouse.functions.times import MICROS_PER_HOUR, epoch_micros, month_start, whole_units, year_ago
+from tallyhouse.functions.times import MICROS_PER_HOUR, clock_hour, epoch_micros, month_start, whole_units, year_ago
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import (
     BACKGROUND_SERVICES,
@@ -17,7 +17,6 @@ from tallyhouse.operators.objects import (
     service_log,
     undeleted,
 )
-from tallyhouse.operators.timeline import Timeline
 
 
 def daily_credits(usage: DataFrame, *by: str) -> DataFrame:
@@ -61,11 +60,7 @@ def credits_by_role(usage: DataFrame, queries: DataFrame) -> DataFrame:
     """
     hour = ["warehouse_name", "hour"]
     metered = service_log(usage, WAREHOUSE_METERING).where(F.col("entity_name").isNotNull())
-    metered = metered.select(
-        F.col("entity_name").alias("warehouse_name"),
-        whole_units(epoch_micros(F.col("start_time")), MICROS_PER_HOUR).alias("hour"),
-        "credits_used",
-    )
+    metered = metered.withColumns({"warehouse_name": F.col("entity_name"), "hour": clock_hour(F.col("start_time"))})
     bill = metered.groupBy(*hour).agg(F.coalesce(F.sum("credits_used").cast("double"), F.lit(0.0)).alias("credits"))
     share = F.col("micros") / F.sum("micros").over(Window.partitionBy(*hour))
     return (
@@ -100,21 +95,24 @@ def credits_by_cost_center(usage: DataFrame, objects: DataFrame) -> DataFrame:
 def quota_alerts(metering: DataFrame, objects: DataFrame) -> DataFrame:
     """The months in which each resource monitor's warehouses reached its quota, and when.
 
-    ``metering`` holds the ``entity_name``, ``start_time`` and ``credits_used`` of warehouses.
+    ``metering`` holds the ``entity_name``, ``start_time`` and ``credits_used`` of warehouses. They
+    are summed per monitor first, so a running total has one row per metered hour of one month.
     """
-    watched = undeleted(objects, "WAREHOUSE").select("object_name", "resource_monitor").distinct()
+    watched = undeleted(objects, "WAREHOUSE").select("object_name", "resource_monitor").dropna().distinct()
     monitors = undeleted(objects, "RESOURCE_MONITOR").where(F.col("credit_quota").isNotNull())
     monitors = monitors.select("object_id", F.col("object_name").alias("monitor_name"), "credit_quota")
-    month = ["monitor_name", "month_start"]
 
-    charged = skew_safe_join(metering, watched.toDF("entity_name", "monitor_name").dropna(), ["entity_name"])
-    charged = charged.withColumn("month_start", month_start("start_time"))
-    instants = charged.groupBy(*month, "start_time").agg(F.coalesce(F.sum("credits_used"), F.lit(0)).alias("credits"))
-    totals = Timeline(charged, month, ["start_time"]).running(instants, "total", "sum", F.col("credits"), "through")
+    month_so_far = Window.partitionBy("monitor_name", "month_start").orderBy("start_time")
+    hours = (
+        skew_safe_join(metering, watched.toDF("entity_name", "monitor_name"), ["entity_name"])
+        .groupBy("monitor_name", month_start("start_time").alias("month_start"), "start_time")
+        .agg(F.coalesce(sum_credits("credits_used"), F.lit(0)).alias("credits"))
+        .withColumn("total", F.sum("credits").over(month_so_far))
+    )
     reached_at = F.min(F.when(F.col("total") >= F.col("credit_quota"), F.col("start_time")))
     return (
-        skew_safe_join(totals, monitors, ["monitor_name"], keys_like=charged)
-        .groupBy("object_id", *month, "credit_quota")
+        hours.join(monitors, "monitor_name")
+        .groupBy("object_id", "monitor_name", "month_start", "credit_quota")
         .agg(reached_at.alias("reached_at"), sum_credits("credits").alias("month_credits"))
         .where(F.col("reached_at").isNotNull())
     )

@@ -3,14 +3,20 @@
 Dropped objects are ignored throughout.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import clock_hour, timestamp
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.objects import undeleted
+from tallyhouse.operators.objects import REPLICATION, service_log, undeleted
 from tallyhouse.sources.parquet import materialize
 
+# How often a group is meant to be refreshed.
+REPLICATION_SCHEDULE = timedelta(minutes=180)
+
 
 def replication_members(objects: DataFrame) -> DataFrame:
     """The objects of each group.
@@ -28,7 +34,7 @@ def dangling_references(objects: DataFrame) -> DataFrame:
     inside = members.select("group_name", F.col("object_name").alias("referenced_name"))
     existing = undeleted(objects).select(F.col("object_name").alias("referenced_name")).distinct()
 
-    dangling = skew_safe_join(references, inside.distinct(), ["group_name", "referenced_name"], "left_anti")
+    dangling = skew_safe_join(references, inside, ["group_name", "referenced_name"], "left_anti")
     checked = skew_safe_join(
         dangling, existing.withColumn("found", F.lit(True)), ["referenced_name"], "left", keys_like=references
     )
@@ -64,12 +70,9 @@ def database_dependency_clusters(objects: DataFrame) -> DataFrame:
     A cluster is named after its first database.
     """
     databases = undeleted(objects, "DATABASE").select("object_name").distinct()
-    needs = materialize(database_needs(objects).distinct(), "database-needs")
-    linked = needs
-    for end in ("src", "dst"):
-        linked = skew_safe_join(linked, databases.toDF(end), [end], "left_semi", keys_like=needs)
+    contents = skew_safe_join(objects, databases.toDF("root_name"), ["root_name"], "left_semi")
+    labels = graph.components(database_needs(contents)).toDF("database_name", "cluster_name")
 
-    labels = graph.components(linked).toDF("database_name", "cluster_name")
     sizes = labels.groupBy("cluster_name").agg(F.count("*").alias("others"))
     labelled = databases.toDF("database_name").join(labels, "database_name", "left")
     labelled = labelled.withColumn("cluster_name", F.coalesce("cluster_name", "database_name"))
@@ -78,6 +81,36 @@ def database_dependency_clusters(objects: DataFrame) -> DataFrame:
     )
 
 
+def replication_lag(
+    usage: DataFrame, objects: DataFrame, as_of: datetime, schedule: timedelta = REPLICATION_SCHEDULE
+) -> DataFrame:
+    """How much each group would lose in an outage now, and how often it went unrefreshed beyond its schedule.
+
+    The usage log shows refreshes by the hour, so a group's window holds one row per hour at most.
+    A group that was never refreshed is overdue, with a null lag.
+    """
+    hour, allowed = F.col("hour"), schedule / timedelta(hours=1)
+    refreshes = service_log(usage, REPLICATION).where(F.col("start_time") <= timestamp(as_of))
+    histories = (
+        refreshes.groupBy(F.col("entity_name").alias("group_name"), clock_hour(F.col("start_time")).alias("hour"))
+        .agg(F.max("start_time").alias("refreshed_at"))
+        .withColumn("gap", hour - F.lag(hour).over(Window.partitionBy("group_name").orderBy(hour)))
+        .groupBy("group_name")
+        .agg(
+            F.max("refreshed_at").alias("last_refresh_at"),
+            (clock_hour(timestamp(as_of)) - F.max(hour)).alias("lag_hours"),
+            F.max("gap").alias("longest_gap_hours"),
+            F.count_if(F.col("gap") > allowed).alias("late_refreshes"),
+        )
+    )
+    groups = undeleted(objects, "FAILOVER_GROUP").select(F.col("object_name").alias("group_name")).distinct()
+    return (
+        groups.join(histories, "group_name", "left")
+        .fillna(0, ["late_refreshes"])
+        .withColumn("is_overdue", F.coalesce(F.col("lag_hours") > allowed, F.lit(True)))
+    )
+
+
 def _members(objects: DataFrame) -> DataFrame:
     """Member objects with their ``group_name``. One that several rules admit comes several times."""
     columns = ["group_name", "object_type", "object_name", "depends_on"]
@@ -89,7 +122,7 @@ def _members(objects: DataFrame) -> DataFrame:
         .distinct()
     )
     whole_types = rules.where(F.col("object_name").isNull()).drop("object_name")
-    by_name = skew_safe_join(rules, candidates, ["object_type", "object_name"])
+    by_name = skew_safe_join(candidates, rules, ["object_type", "object_name"])
     by_type = skew_safe_join(candidates, whole_types, ["object_type"])
     admitted = by_name.select(columns).union(by_type.select(columns))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.masks import EXEMPT_ROLES, MASKS, is_one_of
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.objects import sensitive_tables, undeleted
+from tallyhouse.operators.objects import masked_columns, sensitive_tables, undeleted
 from tallyhouse.sources.parquet import require_columns, union_all
 
 
@@ -128,10 +128,9 @@ def tag_inventory(objects: DataFrame) -> DataFrame:
     """Every tag in use, whether its definition allows the value, and whether the column has a mask."""
     tag = ["tag_name", "tag_value"]
     allowed = undeleted(objects, "TAG").select("object_name", F.explode("allowed_values")).toDF(*tag).distinct()
-    masked_columns = F.filter("masks", lambda mask: mask["policy_name"].isNotNull())["column_name"]
     in_use = (
         undeleted(objects)
-        .withColumn("masked_columns", masked_columns)
+        .withColumn("masked_columns", masked_columns())
         .select("object_id", "object_name", "masked_columns", F.inline(F.array_distinct("tags")))
         .where(F.col("tag_name").isNotNull())
         .withColumn("is_masked", F.array_contains("masked_columns", F.col("column_name")))

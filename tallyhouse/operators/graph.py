@@ -1,8 +1,8 @@
 """Reachability and connected components over edge tables with the columns ``src`` and ``dst``.
 
 Every step is a join and a partial aggregate, so no node's neighbours are gathered in one
-place. Each step is written to the shared folder, which keeps plans short and lets a lost
-executor resume from the last step.
+place. Each step is written to the shared folder, which keeps plans short and lets the job
+survive a lost executor. There is no depth limit: the loops end when nothing new is found.
 """
 
 from dataclasses import dataclass
@@ -13,40 +13,33 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.parquet import materialize
 
-# ``reachable`` builds shortcuts only while a step stays within this many rows.
-SHORTCUTS_PER_EDGE = 16
-MIN_SHORTCUT_BUDGET = 5_000_000
+# Shortcuts are doubled in length only while that joins at most so many rows. This affects
+# the number of steps, never the result.
+SHORTCUT_ROWS_PER_EDGE = 16
+MIN_SHORTCUT_ROWS = 20_000_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` that a path connects, with the fewest edges as ``depth``.
 
-    A node is not paired with itself. Takes a number of steps logarithmic in the greatest depth.
+    A node is not paired with itself.
     """
-    paths = _Paths.of(edges)
-    while not paths.complete:
-        paths = paths.doubled()
-    return paths.rows
+    shortcuts = _shortcuts(edges)
+    return _walk(shortcuts, shortcuts).where(F.col("src") != F.col("dst"))
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that each ``origin`` reaches from its seed nodes, with the fewest edges as ``depth``.
 
-    ``seeds`` has the columns ``origin`` and ``node``, and comes back with depth 0. The search
-    crosses many edges at a time through shortcuts. Where a hub would make the shortcuts much
-    larger than the graph, it takes more and shorter steps instead; the result is the same.
+    ``seeds`` has the columns ``origin`` and ``node``, and comes back with depth 0.
     """
-    shortcuts = _Paths.of(edges)
-    budget = max(SHORTCUTS_PER_EDGE * shortcuts.count, MIN_SHORTCUT_BUDGET)
-    while not shortcuts.complete and shortcuts.can_double_within(budget):
-        shortcuts = shortcuts.doubled()
-
-    reached = seeds.select(F.col("origin").alias("src"), F.col("node").alias("dst")).dropna().distinct()
-    reached = reached.withColumn("depth", F.lit(0))
-    if shortcuts.complete:
-        reached = _extend(reached, reached, shortcuts.rows)
+    starts = seeds.select("origin", "node", F.lit(0)).toDF("src", "dst", "depth").dropna().distinct()
+    shortcuts = _shortcuts(edges)
+    if shortcuts.is_complete:
+        starts = materialize(starts, "seeds")
+        reached = _extend(starts, starts, shortcuts.rows)
     else:
-        reached = _walk(materialize(reached, "seeds"), shortcuts)
+        reached = _walk(_Paths.store(starts, length=0), shortcuts)
     return reached.toDF("origin", "node", "depth")
 
 
@@ -60,57 +53,69 @@ def components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst"))
     links = links.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
     links = materialize(links.distinct(), "links")
-    step, following, idle_steps = _large_star, _small_star, 0
-    while idle_steps < 2:
-        relinked = materialize(step(links).groupBy("node", "other").agg(F.max("moved").alias("moved")), "links")
-        idle_steps = idle_steps + 1 if relinked.where("moved").isEmpty() else 0
-        links, step, following = relinked.drop("moved"), following, step
-    return links.toDF("node", "component")
+    while True:
+        relinked = _small_star(_large_star(links), keys_like=links)
+        relinked = materialize(relinked.groupBy("node", "other").agg(F.max("moved").alias("moved")), "links")
+        links = relinked.drop("moved")
+        if relinked.where("moved").isEmpty():
+            return links.toDF("node", "component")
 
 
 @dataclass(frozen=True)
 class _Paths:
-    """All shortest paths of at most ``length`` edges; ``complete`` if there are no longer ones."""
+    """The shortest paths of at most ``length`` edges, of which ``longest_count`` have exactly that many."""
 
     rows: DataFrame
-    count: int
     length: int
-    complete: bool
+    count: int
+    longest_count: int
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "_Paths":
-        distinct = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-        rows, count, _ = _store(distinct.withColumn("depth", F.lit(1)))
-        return cls(rows, count, length=1, complete=count == 0)
+    def store(cls, rows: DataFrame, length: int) -> "_Paths":
+        stored = materialize(rows, "paths")
+        return cls(stored, length, *stored.agg(F.count("*"), F.count_if(F.col("depth") == length)).first())
 
     @property
     def longest(self) -> DataFrame:
+        """The only paths that can be the beginning of a shortest path not yet known."""
         return self.rows.where(F.col("depth") == self.length)
 
-    def doubled(self) -> "_Paths":
-        """Any longer shortest path is one of the longest known paths followed by a known one."""
-        is_new = (F.col("depth") > self.length) & (F.col("src") != F.col("dst"))
-        longer, count, depth = _store(_extend(self.rows, self.longest, self.rows).where(is_new))
-        return _Paths(self.rows.union(longer), self.count + count, 2 * self.length, depth < 2 * self.length)
+    @property
+    def is_complete(self) -> bool:
+        return self.longest_count == 0
 
-    def can_double_within(self, budget: int) -> bool:
-        """Count the rows of the next join from the degrees at each node, without making them."""
-        if self.count**2 <= budget:
-            return True
-        arriving = self.longest.select(F.col("dst").alias("node"), F.lit(True).alias("arrives"))
-        ends = arriving.union(self.rows.select("src", F.lit(False)))
-        pairs = ends.groupBy("node").agg((F.count_if("arrives") * F.count_if(~F.col("arrives"))).alias("pairs"))
-        return (pairs.agg(F.sum("pairs")).first()[0] or 0) <= budget
 
+def _shortcuts(edges: DataFrame) -> _Paths:
+    """Paths that cross many edges at once, so that a chain of n edges takes about log n steps.
 
-def _walk(reached: DataFrame, shortcuts: _Paths) -> DataFrame:
-    frontier, horizon = reached, 0
-    while True:
-        found, _, depth = _store(_extend(reached, frontier, shortcuts.rows).where(F.col("depth") > horizon))
-        reached, horizon = reached.union(found), horizon + shortcuts.length
-        if depth < horizon:
-            return reached
-        frontier = found.where(F.col("depth") == horizon)
+    Around a hub, or in a large cycle, they can be far more numerous than the edges. They then
+    stay shorter, and the search takes more steps instead.
+    """
+    distinct = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    paths = _Paths.store(distinct.withColumn("depth", F.lit(1)), length=1)
+    budget = max(SHORTCUT_ROWS_PER_EDGE * paths.count, MIN_SHORTCUT_ROWS)
+    while not paths.is_complete and _can_double(paths, budget):
+        doubled = _extend(paths.rows, paths.longest, paths.rows).where(F.col("src") != F.col("dst"))
+        paths = _Paths.store(doubled, 2 * paths.length)
+    return paths
+
+
+def _can_double(paths: _Paths, budget: int) -> bool:
+    """Count the rows of the next join from the degrees at each node, without making them."""
+    if paths.longest_count * paths.count <= budget:
+        return True
+    arriving = paths.longest.select(F.col("dst").alias("node"), F.lit(True).alias("arrives"))
+    ends = arriving.union(paths.rows.select("src", F.lit(False)))
+    pairs = F.count_if("arrives").cast("double") * F.count_if(~F.col("arrives"))
+    return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] <= budget
+
+
+def _walk(reached: _Paths, shortcuts: _Paths) -> DataFrame:
+    """A breadth-first search that advances by the length of the shortcuts in each step."""
+    while not reached.is_complete:
+        further = _extend(reached.rows, reached.longest, shortcuts.rows)
+        reached = _Paths.store(further, reached.length + shortcuts.length)
+    return reached.rows
 
 
 def _extend(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
@@ -121,13 +126,6 @@ def _extend(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
     return known.union(continued).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
 
 
-def _store(paths: DataFrame) -> tuple[DataFrame, int, int]:
-    """Write ``paths``; also return their number and greatest depth."""
-    stored = materialize(paths, "paths")
-    count, depth = stored.agg(F.count("*"), F.max("depth")).first()
-    return stored, count, depth or 0
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour. In a link, ``node`` is the higher end."""
     lowest = links.groupBy("node").agg(F.min("other")).toDF("other", "lowest")
@@ -136,12 +134,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
-    moved = F.col("other") != F.col("lowest")
-    return skew_safe_join(links, lowest, ["node"]).select(
-        F.when(moved, F.col("other")).otherwise(F.col("node")).alias("node"),
+    is_lowest = F.col("other") == F.col("lowest")
+    return skew_safe_join(links, lowest, ["node"], keys_like=keys_like).select(
+        F.when(is_lowest, F.col("node")).otherwise(F.col("other")).alias("node"),
         F.col("lowest").alias("other"),
-        moved.alias("moved"),
+        (F.col("moved") | ~is_lowest).alias("moved"),
     )

@@ -1,4 +1,4 @@
-"""Reports on the file load log: volume per table, and what piped loads cost."""
+"""Reports on the file load log: volume per table, files still missing, and what piped loads cost."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,27 @@ def ingest_volume(loads: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_files(loads: DataFrame) -> DataFrame:
+    """Files that failed or loaded only in part, and that no attempt has loaded whole into their table.
+
+    ``missing_rows`` is the most rows that any attempt parsed, less the most that any loaded.
+    """
+    status, loaded_rows = F.col("status"), F.coalesce(F.max("row_count"), F.lit(0))
+    return (
+        loads.where(status.isin(LOADED, LOAD_FAILED, PARTIALLY_LOADED))
+        .groupBy(*loaded_table(), "file_name")
+        .agg(
+            F.bool_or(status == LOADED).alias("is_loaded"),
+            F.count("*").alias("attempts"),
+            F.min("last_load_time").alias("first_failed_at"),
+            F.max("last_load_time").alias("last_failed_at"),
+            (F.max("row_parsed") - loaded_rows).alias("missing_rows"),
+        )
+        .where(~F.col("is_loaded"))
+        .drop("is_loaded")
+    )
+
+
 def ingest_credits_per_tb(loads: DataFrame, usage: DataFrame) -> DataFrame:
     """Pipe credits per table and per terabyte. A pipe's credits are split by the bytes it loaded."""
     routes = (

@@ -1,4 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+nothing after the join relies on its partitioning. Most joins here have an aggregate on one
+side or above them, so their hot keys are salted explicitly.
+"""
 
 from collections.abc import Sequence
 from math import ceil
@@ -6,13 +11,15 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import is_small, shuffle_partitions
 from tallyhouse.sources.parquet import literal_table
 
 # Hot keys are found in a sample. It only steers where rows go; every row is joined.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
+
 
 def skew_safe_join(
     left: DataFrame,
@@ -25,80 +32,81 @@ def skew_safe_join(
 ) -> DataFrame:
     """``left.join(right, on, how)`` without sending a hot key of ``left`` to one task.
 
-    A side whose size is under the session's broadcast threshold is left for Spark to
-    broadcast. Beyond that size, one extra pass over the keys of ``left`` finds those that
-    would overfill a task. Their rows are salted across several tasks, and the matching rows
-    of ``right`` are copied to each. With ``many_to_many``, the hot keys of ``right`` are
-    split too. When ``left`` is costly to compute, ``keys_like`` names a cheaper table with
-    about the same spread of keys to look in.
+    A side under the session's broadcast threshold is left for Spark to broadcast, and nothing
+    runs yet. Beyond that size, one extra pass over the keys of ``left`` finds those that would
+    overfill a task. Their rows are salted across several tasks, and the matching rows of
+    ``right`` are copied to each.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        many_to_many: split the hot keys of ``right`` too. Only for inner joins.
+        keys_like: where to look for hot keys when ``left`` is costly to compute: a cheaper
+            table with about the same spread of keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
+    if how not in ("inner", "left", *_FILTERING_JOINS) or (many_to_many and how != "inner"):
         raise ValueError(f"cannot split the hot keys of this {how} join")
     keys = list(on)
-    if _is_small(right) or (how == "inner" and _is_small(left)):
+    if is_small(right) or (how == "inner" and is_small(left)):
         return left.join(right, keys, how)
 
+    if how in _FILTERING_JOINS:
+        right = right.select(keys).distinct()
     left_hot = _hot_keys(left if keys_like is None else keys_like, keys)
     right_hot = _hot_keys(right, keys) if many_to_many else None
     salts = []
     if left_hot is not None:
+        left, right = _salt(left, right, keys, left_hot, "_left_salt")
         salts.append("_left_salt")
-        left, right = _scatter(left, keys, left_hot, salts[-1]), _replicate(right, keys, left_hot, salts[-1])
     if right_hot is not None:
+        right, left = _salt(right, left, keys, right_hot, "_right_salt")
         salts.append("_right_salt")
-        right, left = _scatter(right, keys, right_hot, salts[-1]), _replicate(left, keys, right_hot, salts[-1])
     return left.join(right, keys + salts, how).drop(*salts)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether ``rows``, or else all that it reads, is within the broadcast threshold.
+def within_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Before joining large ``rows`` to ``other``, skip those whose ``key`` is outside its range.
 
-    The planner's estimate multiplies at every join, so the size of the inputs is the better
-    guide for derived rows. Spark checks the real size again before it broadcasts them.
+    The two bounds become literals and reach the Parquet scan. Where keys grow with time, as
+    order numbers do, old row groups are then neither read nor shuffled.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    if _estimated_bytes(plan) <= threshold:
-        return True
-    inputs = plan.collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())) <= threshold
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+    if is_small(rows):
+        return rows
+    # As text, a bound passes through Python without meeting the machine's time zone.
+    bounds = other.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(other.schema[key].dataType) for bound in bounds)
+    return rows.where(F.col(key).between(lowest, highest))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hashes of the keys that exceed one task's share, with the tasks each one needs.
 
-    There are fewer such keys than shuffle partitions, which bounds what is broadcast.
+    There are fewer such keys than shuffle partitions, which bounds what is fetched and broadcast.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("_key_hash")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("_key_hash"))
-        .take(partitions + 1)
-    )
-    if not counts:
+    sample = rows.select(keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("_key_hash"))
+    counts = sample.rollup("_key_hash").count()
+    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("_key_hash")).take(partitions + 1)
+    if not largest:
         return None
-    task_share = max(counts[0]["count"] / partitions, MIN_SAMPLED_ROWS)
-    hot = [(key_hash, ceil(2 * count / task_share)) for key_hash, count in counts[1:] if count > task_share]
+    total, *candidates = largest
+    task_share = max(total["count"] / partitions, MIN_SAMPLED_ROWS)
+    hot = [(key_hash, ceil(2 * count / task_share)) for key_hash, count in candidates if count > task_share]
     return literal_table(rows.sparkSession, hot, "_key_hash bigint, _tasks int") if hot else None
 
 
-def _with_tasks(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    matched = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
-    return matched.withColumn("_tasks", F.coalesce("_tasks", F.lit(1))).drop("_key_hash")
-
+def _salt(
+    scattered: DataFrame, copied: DataFrame, keys: list[str], hot: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``scattered`` one of its key's salts, and each of ``copied`` all of them.
 
-def _scatter(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
-    """Salt by input partition: that separates identical rows and repeats when a task is retried."""
-    return _with_tasks(rows, keys, hot).withColumn(salt, F.spark_partition_id() % F.col("_tasks")).drop("_tasks")
+    The salt follows the input partition. That separates identical rows, and it comes out the
+    same when a lost task runs again.
+    """
 
+    def with_tasks(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
 
-def _replicate(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-    return _with_tasks(rows, keys, hot).withColumn(salt, every_salt).drop("_tasks")
+    tasks = F.coalesce("_tasks", F.lit(1))
+    scattered = with_tasks(scattered).withColumn(salt, F.spark_partition_id() % tasks)
+    copied = with_tasks(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return scattered.drop(*hot.columns), copied.drop(*hot.columns)

@@ -30,6 +30,11 @@ def marks_sensitive_data(tag: Column) -> Column:
     return (tag["tag_name"] == CLASSIFICATION_TAG) & tag["tag_value"].isin(*SENSITIVE_CLASSES)
 
 
+def masked_columns() -> Column:
+    """The names of an object's columns that have a masking policy."""
+    return F.filter("masks", lambda mask: mask["policy_name"].isNotNull())["column_name"]
+
+
 def sensitive_tables(objects: DataFrame) -> DataFrame:
     """The undeleted tables that are classified as personal data, whole or in any column."""
     return undeleted(objects, "TABLE").where(F.exists("tags", marks_sensitive_data))

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import mean_money, sum_money
+from tallyhouse.functions.bitmaps import count_ids, id_bitmap, id_block
 from tallyhouse.functions.times import midnight, months_before, timestamp
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import skew_safe_join, within_range
 from tallyhouse.sources.parquet import literal_table, union_all
 
-# The periods a reader can choose, shortest first. Each contains those before it.
+# The periods that a reader can choose.
 PERIODS = ("7d", "30d", "90d", "1y", "all")
 
 # The headline counts, with the column whose distinct values each one counts.
@@ -35,6 +36,7 @@ KPI_COLUMNS = (
     "active_locations",
     "active_trucks",
 )
+PLACE = ("city", "country")
 UNKNOWN_CHANNEL = "Unknown"
 
 
@@ -49,10 +51,15 @@ def period_start(as_of: datetime, period: str) -> datetime | None:
     return midnight(as_of) - timedelta(days=int(period.removesuffix("d")))
 
 
-def filter_period(orders: DataFrame, as_of: datetime, period: str = "30d") -> DataFrame:
-    """The orders of a period. Only all time includes orders without a time."""
+def in_period(as_of: datetime, period: str) -> Column:
+    """Whether an order belongs to a period. Only all time includes orders without a time."""
     start = period_start(as_of, period)
-    return orders if start is None else orders.where(F.col("order_ts") >= timestamp(start))
+    return F.lit(True) if start is None else F.col("order_ts") >= timestamp(start)
+
+
+def filter_period(orders: DataFrame, as_of: datetime, period: str = "30d") -> DataFrame:
+    """The orders of a period."""
+    return orders.where(in_period(as_of, period))
 
 
 def filter_location(rows: DataFrame, city: str | None = None, country: str | None = None) -> DataFrame:
@@ -74,15 +81,15 @@ def fold_locations(location: DataFrame, city: DataFrame, country: DataFrame) ->
     return folded.select("location_id", "city_id", "city", "country_id", "country")
 
 
-def known_places(location: DataFrame) -> DataFrame:
-    """The locations that have both a city and a country."""
-    places = location.select("location_id", "city", "country")
-    return places.where(F.col("city").isNotNull() & F.col("country").isNotNull())
+def has_place() -> Column:
+    """Whether a location has both a city and a country."""
+    return F.col("city").isNotNull() & F.col("country").isNotNull()
 
 
 def orders_with_geography(header: DataFrame, location: DataFrame) -> DataFrame:
     """Attach city and country to each order. Orders without a known place drop out."""
-    return skew_safe_join(header, known_places(location), ["location_id"]).select(*header.columns, "city", "country")
+    places = location.select("location_id", *PLACE).where(has_place())
+    return skew_safe_join(header, places, ["location_id"]).select(*header.columns, *PLACE)
 
 
 @dataclass(frozen=True)
@@ -103,24 +110,42 @@ class OrderSelection:
 
 def location_options(orders: DataFrame) -> DataFrame:
     """The places that have orders, labelled for the location filter."""
-    return orders.select("city", "country").distinct().select("*", _place_label()).orderBy("country", "city")
+    return orders.select(*PLACE).distinct().select("*", _place_label()).orderBy("country", "city")
 
 
 def sales_kpis(orders: DataFrame) -> DataFrame:
     """One row of headline figures. Without orders the counts are 0 and the amounts null."""
-    counts = [F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()]
-    return orders.agg(*counts, _revenue().alias("total_revenue"), _average_order()).select(*KPI_COLUMNS)
+    ids = orders.unpivot("order_total", list(DISTINCT_COUNTS.values()), "counted", "id")
+    # Every order now comes once per counted column, so only one of those rows keeps its amount.
+    amount = F.when(F.col("counted") == "order_id", F.col("order_total"))
+    blocks = ids.groupBy("counted", id_block(F.col("id"))).agg(id_bitmap(F.col("id")).alias("ids"), *_subtotals(amount))
+    counts = [
+        count_ids(F.when(F.col("counted") == column, F.col("ids"))).alias(name)
+        for name, column in DISTINCT_COUNTS.items()
+    ]
+    return blocks.agg(*counts, *_totals()).select(*KPI_COLUMNS)
+
+
+def order_totals(orders: DataFrame, *by: str) -> DataFrame:
+    """The exact ``order_count``, the ``total_revenue`` and the ``avg_order_value`` of each group."""
+    order_id = F.col("order_id")
+    blocks = orders.groupBy(*by, id_block(order_id))
+    blocks = blocks.agg(id_bitmap(order_id).alias("ids"), *_subtotals(F.col("order_total")))
+    return blocks.groupBy(*by).agg(count_ids("ids").alias("order_count"), *_totals())
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Revenue and orders for each day that has any, oldest first."""
-    days = orders.groupBy(F.to_date("order_ts").alias("order_date"))
-    return days.agg(_revenue().alias("daily_revenue"), _order_count().alias("daily_orders")).orderBy("order_date")
+    days = order_totals(orders.withColumn("order_date", F.to_date("order_ts")), "order_date")
+    return days.select(
+        "order_date", F.col("total_revenue").alias("daily_revenue"), F.col("order_count").alias("daily_orders")
+    ).orderBy("order_date")
 
 
 def revenue_by_country(orders: DataFrame) -> DataFrame:
     """Revenue, orders and share of all revenue per country, highest revenue first."""
-    countries = orders.groupBy("country").agg(_revenue().alias("total_revenue"), _order_count().alias("total_orders"))
+    countries = order_totals(orders, "country")
+    countries = countries.select("country", "total_revenue", F.col("order_count").alias("total_orders"))
     shared = countries.withColumn("revenue_share", _share(countries, "total_revenue"))
     return shared.orderBy(F.desc_nulls_last("total_revenue"), "country")
 
@@ -128,24 +153,23 @@ def revenue_by_country(orders: DataFrame) -> DataFrame:
 def top_cities(orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` cities with the highest revenue."""
     return (
-        orders.groupBy("city", "country")
-        .agg(_revenue().alias("total_revenue"), _order_count().alias("total_orders"))
-        .select("*", _place_label())
-        .orderBy(F.desc_nulls_last("total_revenue"), "city", "country")
+        order_totals(orders, *PLACE)
+        .select(*PLACE, "total_revenue", F.col("order_count").alias("total_orders"), _place_label())
+        .orderBy(F.desc_nulls_last("total_revenue"), *PLACE)
         .limit(n)
     )
 
 
 def orders_by_hour(orders: DataFrame) -> DataFrame:
     """Orders and average order value for each hour of the day that has any."""
-    hours = orders.groupBy(F.hour("order_ts").alias("hour_of_day"))
-    return hours.agg(_order_count().alias("order_count"), _average_order()).orderBy("hour_of_day")
+    hours = order_totals(orders.withColumn("hour_of_day", F.hour("order_ts")), "hour_of_day")
+    return hours.select("hour_of_day", "order_count", "avg_order_value").orderBy("hour_of_day")
 
 
 def orders_by_channel(orders: DataFrame) -> DataFrame:
     """Orders, revenue and share of orders per sales channel, most orders first."""
-    channels = orders.groupBy(F.coalesce("order_channel", F.lit(UNKNOWN_CHANNEL)).alias("channel"))
-    channels = channels.agg(_order_count().alias("order_count"), _revenue().alias("total_revenue"))
+    labelled = orders.withColumn("channel", F.coalesce("order_channel", F.lit(UNKNOWN_CHANNEL)))
+    channels = order_totals(labelled, "channel").select("channel", "order_count", "total_revenue")
     shared = channels.withColumn("order_share", _share(channels, "order_count"))
     return shared.orderBy(F.desc("order_count"), "channel")
 
@@ -199,68 +223,74 @@ def menu_item_sales(matches: DataFrame, detail: DataFrame, menu_item: DataFrame,
 
 
 def top_menu_items(orders: DataFrame, detail: DataFrame, menu_item: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` menu items with the highest revenue."""
-    return menu_item_sales(header_matches(orders), detail, menu_item).orderBy(*_best_selling_first()).limit(n)
+    """The ``n`` menu items with the highest revenue. Lines outside the orders' range of ids are not read."""
+    items = menu_item_sales(header_matches(orders), within_range(detail, orders, "order_id"), menu_item)
+    return items.orderBy(*_best_selling_first()).limit(n)
 
 
 def top_menu_items_per_city(orders: DataFrame, detail: DataFrame, menu_item: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` menu items with the highest revenue in each city, ranked from 1."""
-    place = ["city", "country"]
-    items = menu_item_sales(header_matches(orders, place), detail, menu_item, place)
-    rank = F.row_number().over(Window.partitionBy(*place).orderBy(*_best_selling_first()))
-    ranked = items.select(*place, rank.alias("item_rank"), "menu_item_name", "total_revenue", "total_quantity")
+    """The ``n`` menu items with the highest revenue in each city, ranked from 1.
+
+    Ranking comes after summing, so a city's window holds at most one row per item of the menu.
+    """
+    items = menu_item_sales(header_matches(orders, PLACE), detail, menu_item, PLACE)
+    rank = F.row_number().over(Window.partitionBy(*PLACE).orderBy(*_best_selling_first()))
+    ranked = items.select(*PLACE, rank.alias("item_rank"), "menu_item_name", "total_revenue", "total_quantity")
     return ranked.where(F.col("item_rank") <= n)
 
 
 def sales_kpis_all_filters(orders: DataFrame, as_of: datetime) -> DataFrame:
     """The headline figures for every period, per place and for all places (null city and country).
 
-    Periods are nested, so an id belongs to all of them from the shortest one it occurs in.
-    Each id is counted once, there, and the counts add up through the longer periods. That
-    takes one distinct count instead of one per period.
+    The periods are aggregated side by side, as columns, and become rows only at the end. An order
+    is therefore shuffled once, not once for each period that it belongs to.
     """
-    place = ["city", "country"]
-    starts = [timestamp(period_start(as_of, period)) for period in PERIODS[:-1]]
-    within = [F.when(F.col("order_ts") >= start, index) for index, start in enumerate(starts)]
-    orders = orders.withColumn("shortest", F.coalesce(*within, F.lit(len(starts))))
-
-    ids = orders.unpivot([*place, "shortest"], list(DISTINCT_COUNTS.values()), "counted", "id")
-    counts = (
-        ids.where(F.col("id").isNotNull())
-        .groupingSets([[*place, "counted", "id"], ["counted", "id"]], *place, "counted", "id")
-        .agg(F.min("shortest").alias("shortest"))
-        .groupBy(*place, "shortest")
-        .agg(*(F.count_if(F.col("counted") == column).alias(name) for name, column in DISTINCT_COUNTS.items()))
-    )
-    amounts = orders.groupingSets([[*place, "shortest"], ["shortest"]], *place, "shortest").agg(
-        _revenue().alias("revenue"), F.count("order_total").alias("priced_rows")
+    orders = orders.withColumns({period: in_period(as_of, period) for period in PERIODS})
+    always_present = literal_table(orders.sparkSession, [(period,) for period in PERIODS], "period string")
+    counts = [
+        F.coalesce(F.sum(F.when(F.col("counted") == column, F.col("id_count"))), F.lit(0)).alias(name)
+        for name, column in DISTINCT_COUNTS.items()
+    ]
+    return (
+        union_all([_id_counts_per_filter(orders), _subtotals_per_filter(orders), always_present])
+        .groupBy("period", *PLACE)
+        .agg(*counts, *_totals())
+        .select("period", *PLACE, *KPI_COLUMNS)
     )
-    always_present = literal_table(orders.sparkSession, [(0,)], "shortest int")
 
-    longer_periods = F.slice(F.lit(list(PERIODS)), F.col("shortest") + 1, len(PERIODS))
+
+def _id_counts_per_filter(orders: DataFrame) -> DataFrame:
+    """The ``id_count`` of each period, place and ``counted`` column. ``orders`` has a flag per period."""
+    ids = orders.unpivot([*PLACE, *PERIODS], list(DISTINCT_COUNTS.values()), "counted", "id")
     return (
-        union_all([counts, amounts, always_present])
-        .withColumn("period", F.explode(longer_periods))
-        .groupBy("period", *place)
-        .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in DISTINCT_COUNTS),
-            sum_money("revenue").alias("total_revenue"),
-            mean_money(sum_money("revenue"), F.sum("priced_rows")).alias("avg_order_value"),
-        )
-        .select("period", *place, *KPI_COLUMNS)
+        ids.withColumn("block", id_block(F.col("id")))
+        .groupingSets([[*PLACE, "counted", "block"], ["counted", "block"]], *PLACE, "counted", "block")
+        .agg(*(id_bitmap(F.when(F.col(period), F.col("id"))).alias(period) for period in PERIODS))
+        .groupBy(*PLACE, "counted")
+        .agg(*(count_ids(period).alias(period) for period in PERIODS))
+        .unpivot([*PLACE, "counted"], list(PERIODS), "period", "id_count")
+        .where(F.col("id_count") > 0)
     )
 
 
-def _revenue() -> Column:
-    return sum_money("order_total")
+def _subtotals_per_filter(orders: DataFrame) -> DataFrame:
+    """Subtotals that add up to the amounts of each period and place. ``orders`` has a flag per period."""
+    return (
+        orders.groupingSets([[*PLACE, *PERIODS], list(PERIODS)], *PLACE, *PERIODS)
+        .agg(*_subtotals(F.col("order_total")))
+        .unpivot([*PLACE, "revenue", "priced_rows"], list(PERIODS), "period", "is_within")
+        .where("is_within")
+    )
 
 
-def _order_count() -> Column:
-    return F.count_distinct("order_id")
+def _subtotals(amount: Column) -> list[Column]:
+    return [sum_money(amount).alias("revenue"), F.count(amount).alias("priced_rows")]
 
 
-def _average_order() -> Column:
-    return mean_money(_revenue(), F.count("order_total")).alias("avg_order_value")
+def _totals() -> list[Column]:
+    """Aggregates over ``_subtotals``."""
+    revenue = sum_money("revenue")
+    return [revenue.alias("total_revenue"), mean_money(revenue, F.sum("priced_rows")).alias("avg_order_value")]
 
 
 def _place_label() -> Column:

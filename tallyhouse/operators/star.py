@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sales import known_places
+from tallyhouse.operators.sales import has_place
 from tallyhouse.sources.parquet import require_columns, union_all
 
-# The columns that the sales reports read from each table.
+# The columns that the sales reports read from each table, its key first.
 STAR_COLUMNS = {
     "order_header_fact": (
         "order_id",
@@ -44,40 +44,47 @@ class SalesStar:
 def validate_sales_star(star: SalesStar) -> DataFrame:
     """Count the rows that the reports' joins would drop, multiply or leave without a name.
 
-    One row per table and problem, with ``bad_rows`` and the table's ``total_rows``. Each check
-    reads one column and counts rows per key before any join.
+    One row per table and problem, with ``bad_rows`` and the table's ``total_rows``.
     """
-    header, detail = star.order_header_fact, star.order_detail_fact
-    checks = {
-        ("order_header_fact", "repeated_key"): _repeated(header, "order_id"),
-        ("order_header_fact", "no_time"): _tally(header.withColumn("count", F.lit(1)), F.col("order_ts").isNull()),
-        ("order_header_fact", "no_place"): _unmatched(header, known_places(star.location_dim), "location_id"),
-        ("order_header_fact", "unknown_customer"): _unmatched(header, star.customer_dim, "customer_id", optional=True),
-        ("order_detail_fact", "no_header"): _unmatched(detail, header, "order_id"),
-        ("order_detail_fact", "no_menu_item"): _unmatched(detail, star.menu_item_dim, "menu_item_id"),
-        ("location_dim", "repeated_key"): _repeated(star.location_dim, "location_id"),
-        ("menu_item_dim", "repeated_key"): _repeated(star.menu_item_dim, "menu_item_id"),
-        ("customer_dim", "repeated_key"): _repeated(star.customer_dim, "customer_id"),
-    }
+    header, detail = "order_header_fact", "order_detail_fact"
+    timeless = _finding(header, "no_time", F.count_if(F.col("order_ts").isNull()), F.count("*"))
     return union_all(
-        counts.select(F.lit(table_name).alias("table_name"), F.lit(problem).alias("problem"), "*")
-        for (table_name, problem), counts in checks.items()
+        [
+            star.order_header_fact.agg(timeless.alias("finding")).select("finding.*"),
+            _check_link(star, header, "location_dim", "no_place", usable=has_place()),
+            _check_link(star, header, "customer_dim", "unknown_customer", optional=True),
+            _check_link(star, detail, header, "no_header"),
+            _check_link(star, detail, "menu_item_dim", "no_menu_item"),
+        ]
     )
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return _tally(rows.groupBy(key).count(), F.col("count") > 1)
+def _check_link(
+    star: SalesStar, source: str, target: str, problem: str, usable: Column | bool = True, optional: bool = False
+) -> DataFrame:
+    """Two findings: rows of ``source`` without a ``usable`` match in ``target``, and repeated keys in ``target``.
 
-
-def _unmatched(rows: DataFrame, target: DataFrame, key: str, optional: bool = False) -> DataFrame:
-    """Rows whose ``key`` is not in ``target``. A null key is fine only if it is ``optional``."""
-    known = target.select(key).distinct().withColumn("known", F.lit(True))
-    is_bad = F.col("known").isNull() & (F.col(key).isNotNull() | F.lit(not optional))
-    return _tally(rows.groupBy(key).count().join(known, key, "left"), is_bad)
+    Both come from one count of both tables per key, so nothing is joined and a hot key collapses
+    before the shuffle. A null key is fine only if the link is ``optional``.
+    """
+    key = STAR_COLUMNS[target][0]
+    uses = getattr(star, source).select(key, F.lit(True).alias("use"))
+    definitions = getattr(star, target).select(key, F.lit(usable).alias("usable"))
+    keys = union_all([uses, definitions]).groupBy(key)
+    keys = keys.agg(F.count("use").alias("uses"), F.count("usable").alias("rows"), F.count_if("usable").alias("usable"))
+
+    is_unmatched = F.when(F.col(key).isNull(), not optional).otherwise(F.col("usable") == 0)
+    findings = F.array(
+        _finding(source, problem, F.sum(F.when(is_unmatched, F.col("uses"))), F.sum("uses")),
+        _finding(target, "repeated_key", F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.sum("rows")),
+    )
+    return keys.agg(findings.alias("findings")).select(F.inline("findings"))
 
 
-def _tally(counts: DataFrame, is_bad: Column) -> DataFrame:
-    return counts.agg(
-        F.coalesce(F.sum(F.when(is_bad, F.col("count"))), F.lit(0)).alias("bad_rows"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total_rows"),
+def _finding(table_name: str, problem: str, bad_rows: Column, total_rows: Column) -> Column:
+    return F.struct(
+        F.lit(table_name).alias("table_name"),
+        F.lit(problem).alias("problem"),
+        F.coalesce(bad_rows, F.lit(0)).alias("bad_rows"),
+        F.coalesce(total_rows, F.lit(0)).alias("total_rows"),
     )

@@ -74,6 +74,32 @@ def task_schedule_overruns(runs: DataFrame) -> DataFrame:
     )
 
 
+def task_status(runs: DataFrame) -> DataFrame:
+    """Each task's latest run, run counts and last success. ``runs`` must hold each run once."""
+    state = F.col("state")
+    single_runs = runs.select(
+        "task_name",
+        F.col("run_id").alias("last_run_id"),
+        state.alias("last_state"),
+        F.col("scheduled_time").alias("last_scheduled_time"),
+        F.lit(1).alias("runs"),
+        (state == FAILED).cast("int").alias("failed_runs"),
+        F.when(state == SUCCEEDED, F.col("scheduled_time")).alias("last_success_at"),
+    )
+    return combine_statuses(single_runs)
+
+
+def combine_statuses(statuses: DataFrame) -> DataFrame:
+    """One ``task_status`` per task from several that cover different runs, whatever their order."""
+    latest = F.max(F.struct("last_scheduled_time", "last_run_id", "last_state"))
+    return statuses.groupBy("task_name").agg(
+        *(latest[name].alias(name) for name in ("last_run_id", "last_state", "last_scheduled_time")),
+        F.sum("runs").alias("runs"),
+        F.sum("failed_runs").alias("failed_runs"),
+        F.max("last_success_at").alias("last_success_at"),
+    )
+
+
 def _recent(runs: DataFrame, state: str, as_of: datetime, days: int) -> DataFrame:
     since = timestamp(as_of - timedelta(days=days))
     return runs.where((F.col("state") == state) & (F.col("query_start_time") >= since))

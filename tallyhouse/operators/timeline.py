@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
 
-SAMPLES_PER_SLICE = 20
+# Slices are hashed to tasks, so several to a task spread more evenly than one.
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 10
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -27,16 +29,16 @@ _AGGREGATES = {"sum": (F.sum, _add), "max": (F.max, F.greatest), "min": (F.min,
 class Timeline:
     """An ordering of rows within each key, with the cuts that balance it across tasks.
 
-    The cuts come from a sample of ``rows`` and affect only speed. ``running`` is exact for
-    any DataFrame with the same ``keys`` and ``order`` columns, so cuts taken from a raw log
-    also serve its aggregates. Neither keys nor order columns may be null, and the order must
-    not tie within a key.
+    The cuts come from a sample of ``rows``, as those of a range partitioning do, and affect only
+    speed. ``running`` is exact for any DataFrame with the same ``keys`` and ``order`` columns,
+    so cuts taken from a raw log also serve what is derived from it. Neither keys nor order
+    columns may be null. Rows that tie share a slice and follow each other in any order.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._slices = shuffle_partitions(rows.sparkSession)
+        self._max_cuts = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) - 1
         self._cuts = self._choose_cuts(rows.select(*self.keys, *self.order))
 
     def running(
@@ -74,19 +76,20 @@ class Timeline:
         )
 
     def _choose_cuts(self, positions: DataFrame) -> DataFrame:
-        """Evenly spaced positions of a fixed-size sample, at most two per shuffle partition."""
-        wanted = self._slices * SAMPLES_PER_SLICE
+        """Evenly spaced positions of a sample, listed per key. Neither grows with the number of rows."""
+        wanted = self._max_cuts * SAMPLES_PER_SLICE
         fraction = min(1.0, wanted / max(positions.count(), 1))
         sample = positions.sample(fraction, seed=0).orderBy(*positions.columns).limit(2 * wanted).toArrow()
-        is_cut = [index % SAMPLES_PER_SLICE == SAMPLES_PER_SLICE // 2 for index in range(sample.num_rows)]
-        cuts = positions.sparkSession.createDataFrame(sample.filter(is_cut) if is_cut else sample, positions.schema)
+        if sample.num_rows > self._max_cuts:
+            sample = sample.take([cut * sample.num_rows // self._max_cuts for cut in range(self._max_cuts)])
+        cuts = positions.sparkSession.createDataFrame(sample, positions.schema)
         return cuts.groupBy(*self.keys).agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("_cuts"))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search among the cuts of its key."""
         position = F.struct(*self.order)
         sliced = rows.join(F.broadcast(self._cuts), self.keys, "left").withColumn("_slice", F.lit(0))
-        for power in reversed(range(self._slices.bit_length())):
+        for power in reversed(range(self._max_cuts.bit_length())):
             step = 1 << power
             passed = F.get("_cuts", F.col("_slice") + (step - 1)) <= position
             sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))

@@ -45,6 +45,17 @@ def queued_warehouse_days(usage: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def load_windows(usage: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Running and queued load per warehouse and sliding window. Works on a table or a stream."""
+    return (
+        service_log(usage, WAREHOUSE_LOAD)
+        .where(F.col("entity_name").isNotNull())
+        .groupBy(F.col("entity_name").alias("warehouse_name"), F.window("start_time", length, slide))
+        .agg(F.sum("avg_running").alias("sum_running"), F.sum("avg_queued_load").alias("sum_queued"))
+        .select("warehouse_name", F.col("window.start").alias("window_start"), "sum_running", "sum_queued")
+    )
+
+
 def spill_heavy_queries(queries: DataFrame, factor: float = HEAVY_SPILL_FACTOR) -> DataFrame:
     """Queries that spilled more than ``factor`` times what they read, worst ratio first.
 

@@ -22,7 +22,11 @@ ORDER BY auto_suspend DESC, object_id
 
 WAREHOUSES_WITHOUT_AUTO_RESUME = f"{_WAREHOUSES} WHERE auto_resume = 'false'"
 WAREHOUSES_WITHOUT_AUTO_SUSPEND = f"{_WAREHOUSES} WHERE auto_suspend IS NULL OR auto_suspend = 0"
-WAREHOUSES_WITHOUT_MONITOR = f"{_WAREHOUSES} WHERE resource_monitor = 'null'"
+
+WAREHOUSES_WITHOUT_MONITOR = f"""
+SELECT object_id, object_name AS warehouse_name, warehouse_size, resource_monitor AS resource_monitor_name
+FROM {live("WAREHOUSE")} WHERE resource_monitor = 'null'
+"""
 
 WAREHOUSE_SUSPEND_SETTINGS = f"""
 SELECT * EXCLUDE (no_auto_resume, no_auto_suspend, no_monitor) FROM ({WAREHOUSE_SETTINGS_AUDIT})

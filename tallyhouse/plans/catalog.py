@@ -1,0 +1,32 @@
+"""Looking up the named queries, for the command line and for schedulers."""
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.plans import audit, credits, failover, governance, loading, models, sales, streams, workload
+
+Query = Callable[..., DataFrame]
+
+TOPICS = (sales, audit, workload, credits, loading, governance, failover, streams, models)
+
+
+def queries_in(topic: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, in its order."""
+    return {
+        name: value
+        for name, value in vars(topic).items()
+        if inspect.isfunction(value) and value.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    return {name: query for topic in TOPICS for name, query in queries_in(topic).items()}
+
+
+def purpose(documented: Query | ModuleType) -> str:
+    """What a query or topic is for, in one line."""
+    return inspect.getdoc(documented).splitlines()[0]

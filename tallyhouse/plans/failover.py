@@ -1,6 +1,7 @@
 """Named queries on replication and disaster recovery."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.jobs.provisioning import reset_segment_mapping, snapshot_tables
 from tallyhouse.jobs.replication import refresh_replica
 from tallyhouse.operators import failover
 from tallyhouse.operators.governance import for_each_role
+from tallyhouse.plans import AS_OF
 from tallyhouse.policies import (
     CUSTOMER_POLICY,
     EMPLOYEE_POLICY,
@@ -42,6 +44,11 @@ def database_dependency_clusters(spark: SparkSession, data_dir: str) -> DataFram
     return failover.database_dependency_clusters(read_table(spark, data_dir, "account_objects"))
 
 
+def replication_lag(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many hours of changes each failover group would lose in an outage, now and at its worst."""
+    return failover.replication_lag(*read_tables(spark, data_dir, "usage_history", "account_objects"), as_of)
+
+
 def recover_governed_tables(
     spark: SparkSession,
     data_dir: str,

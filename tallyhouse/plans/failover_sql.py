@@ -53,6 +53,18 @@ connected(database_name, other) AS (
 SELECT database_name, min(other) AS cluster_name, count(*) AS cluster_size FROM connected GROUP BY ALL
 """
 
+REPLICATION_LAG = f"""
+WITH refreshes AS (
+    SELECT entity_name AS object_name, start_time,
+           date_diff('hour', lag(start_time) OVER (PARTITION BY entity_name ORDER BY start_time), start_time) AS gap
+    FROM usage_history WHERE service_type = 'REPLICATION' AND start_time <= TIMESTAMP '2025-06-18 12:00:00'
+)
+SELECT object_name AS group_name, max(start_time) AS last_refresh_at,
+       date_diff('hour', last_refresh_at, TIMESTAMP '2025-06-18 12:00:00') AS lag_hours, max(gap) AS longest_gap_hours,
+       count(*) FILTER (gap > 3) AS late_refreshes, (lag_hours <= 3) IS NOT TRUE AS is_overdue
+FROM (SELECT DISTINCT object_name FROM {live("FAILOVER_GROUP")}) LEFT JOIN refreshes USING (object_name) GROUP BY 1
+"""
+
 RECOVER_GOVERNED_TABLES = " UNION ALL ".join(
     f"""
     SELECT '{role}' AS reader_role, 'employee_detail' AS table_name, count(*) AS visible_rows,

@@ -87,6 +87,11 @@ def publish_sales_share(
     return count_rows(published, "table_name", measures)
 
 
+def share_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that shares open to outsiders, and whether they hold personal data without a mask."""
+    return access.share_exposure(*read_tables(spark, data_dir, "account_grants", "account_objects"))
+
+
 def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag in the account, checked against its allowed values and against the masks."""
     return governance.tag_inventory(read_table(spark, data_dir, "account_objects"))

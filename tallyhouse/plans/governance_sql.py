@@ -98,11 +98,11 @@ FROM {walk(f"SELECT *, 1 FROM ({_INHERITS})", _INHERITS)} WHERE origin <> node
 """
 
 
-def _privileges_on(objects: str) -> str:
+def _privileges_on(objects: str, grantee_type: str = "ROLE") -> str:
     return f"""
     WITH items AS (
         SELECT *, upper(trim(unnest(string_split(privilege_list, ',')), ' ')) AS privilege
-        FROM account_grants WHERE grantee_type = 'ROLE' AND object_type <> 'ROLE'
+        FROM account_grants WHERE grantee_type = '{grantee_type}' AND object_type <> 'ROLE'
     ), named AS (SELECT *, unnest([object_name, parent_name, root_name]) AS target_name FROM {objects})
     SELECT DISTINCT grantee_name AS role_name, privilege, object_type, object_name
     FROM items JOIN named USING (object_type, target_name)
@@ -127,7 +127,23 @@ def _roles_of(users: str) -> str:
     """
 
 
-EXPAND_GRANTS = _privileges_on("(FROM account_objects WHERE deleted_on IS NULL)")
+_UNDELETED = "(FROM account_objects WHERE deleted_on IS NULL)"
+
+EXPAND_GRANTS = _privileges_on(_UNDELETED)
+
+SHARE_EXPOSURE = f"""
+WITH granted(share_name, privilege, kind, name) AS ({_privileges_on(_UNDELETED, "SHARE")}),
+personal AS (FROM ({TAG_INVENTORY}) WHERE {_IS_SENSITIVE})
+SELECT share_name, object_id, name AS table_name,
+       EXISTS (
+           FROM granted u
+           WHERE u.share_name = s.share_name AND u.privilege = 'USAGE' AND u.kind = 'DATABASE' AND u.name = t.root_name
+       ) AS is_reachable,
+       object_id IN (SELECT object_id FROM personal) AS is_sensitive,
+       (SELECT count(DISTINCT column_name) FROM personal p WHERE p.object_id = t.object_id AND NOT is_masked)::INTEGER
+           AS unmasked_columns
+FROM granted s JOIN {live("TABLE")} t ON object_name = name WHERE privilege = 'SELECT' AND kind = 'TABLE'
+"""
 
 EFFECTIVE_PRIVILEGES = f"""
 SELECT DISTINCT user_name, privilege, object_type, object_name

@@ -12,7 +12,7 @@ from tallyhouse.operators import estimates, sales, star
 from tallyhouse.operators.changes import split_by_arrival
 from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.plans import AS_OF
-from tallyhouse.sources.exports import export_csv
+from tallyhouse.sources.delimited import export_csv
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import read_table, read_tables, union_all
 

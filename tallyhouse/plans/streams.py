@@ -5,9 +5,7 @@ History is fed through the job in order of arrival: first all that arrived befor
 where it can go on with live files.
 """
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +17,8 @@ from tallyhouse.policies import EMPLOYEE_FILES, EMPLOYEE_TABLE
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.stage import stage_files
-from tallyhouse.streaming import monitoring, sales
-from tallyhouse.streaming.base import StreamJob
 from tallyhouse.streaming.files import load_new_files
+from tallyhouse.streaming.registry import open_stream_job
 
 
 def stream_employee_files(
@@ -41,68 +38,59 @@ def stream_daily_revenue(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Revenue and orders per day and country, kept current from the order stream."""
-    job = partial(sales.DailyRevenueStream, location=read_table(spark, data_dir, "location_dim"))
-    return _backfill(job, spark, data_dir, as_of, output_dir)
+    return _backfill("daily_revenue", spark, data_dir, as_of, output_dir)
 
 
 def stream_menu_item_revenue(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Monthly revenue per menu item, kept current from the streams of headers and lines."""
-    job = partial(sales.MenuItemRevenueStream, menu_item=read_table(spark, data_dir, "menu_item_dim"))
-    return _backfill(job, spark, data_dir, as_of, output_dir)
+    return _backfill("menu_item_revenue", spark, data_dir, as_of, output_dir)
 
 
 def stream_ingest_volume(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Loads, failures and bytes per day and table, kept current from the load log."""
-    return _backfill(monitoring.IngestVolumeStream, spark, data_dir, as_of, output_dir)
+    return _backfill("ingest_volume", spark, data_dir, as_of, output_dir)
 
 
 def stream_queue_windows(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """The hours, sliding by 15 minutes, in which each warehouse queued queries."""
-    return _backfill(monitoring.QueueWindowStream, spark, data_dir, as_of, output_dir)
+    return _backfill("queue_windows", spark, data_dir, as_of, output_dir)
 
 
 def stream_task_status(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Each task's latest state and failure count, kept current from the task log."""
-    return _backfill(monitoring.TaskStatusStream, spark, data_dir, as_of, output_dir)
+    return _backfill("task_status", spark, data_dir, as_of, output_dir)
 
 
 def stream_query_alerts(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """An alert for every full scan and heavy spill, raised as the query is logged."""
-    return _backfill(monitoring.QueryAlertStream, spark, data_dir, as_of, output_dir)
+    return _backfill("query_alerts", spark, data_dir, as_of, output_dir)
 
 
 def stream_warehouse_sessions(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """The periods in which each warehouse is awake if it suspends after three idle minutes."""
-    return _backfill(monitoring.WarehouseSessionStream, spark, data_dir, as_of, output_dir)
+    return _backfill("warehouse_sessions", spark, data_dir, as_of, output_dir)
 
 
 def stream_credit_quota_alerts(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """When each resource monitor used up a month's quota, corrected as late metering arrives."""
-    job = partial(monitoring.CreditQuotaStream, objects=read_table(spark, data_dir, "account_objects"))
-    return _backfill(job, spark, data_dir, as_of, output_dir)
+    return _backfill("credit_quota_alerts", spark, data_dir, as_of, output_dir)
 
 
-def _backfill(
-    make_job: Callable[[SparkSession, str], StreamJob],
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime,
-    output_dir: str | None,
-) -> DataFrame:
-    job = make_job(spark, output_dir or scratch_folder(spark, "stream"))
-    history = {table: read_table(spark, data_dir, table) for table in job.inputs}
+def _backfill(name: str, spark: SparkSession, data_dir: str, as_of: datetime, output_dir: str | None) -> DataFrame:
+    job = open_stream_job(name, spark, data_dir, output_dir or scratch_folder(spark, "stream"))
+    history = dict(zip(job.inputs, read_tables(spark, data_dir, *job.inputs), strict=True))
     return job.backfill(history, f"{job.folder}/landing", [start_of_month(as_of)])

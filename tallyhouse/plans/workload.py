@@ -74,6 +74,11 @@ def warehouse_cold_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.warehouse_cold_starts(*read_tables(spark, data_dir, "query_history", "account_objects"))
 
 
+def recommend_auto_suspend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suspend delay that suits each warehouse's kind of work, with the idle hours before and after."""
+    return activity.recommend_auto_suspend(*read_tables(spark, data_dir, "query_history", "account_objects"))
+
+
 def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's busiest moment of every day."""
     return activity.warehouse_peak_concurrency(read_table(spark, data_dir, "query_history"))
@@ -89,6 +94,11 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_summary(read_table(spark, data_dir, "copy_history"))
 
 
+def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose rows are still missing from their table because no attempt loaded them whole."""
+    return ingest.unloaded_files(read_table(spark, data_dir, "copy_history"))
+
+
 def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10th, 50th and 90th percentile of file size per table, to spot files too small or too big."""
     return estimates.approx_file_size_quantiles(read_table(spark, data_dir, "copy_history"))

@@ -60,15 +60,17 @@ FROM {_FULL_SCANS}
 ORDER BY partitions_scanned DESC, query_id LIMIT 50
 """
 
-FULL_SCAN_QUERY_SHAPES = rf"""
-SELECT query_text
-           .regexp_replace('''[^'']*''', '?', 'g')
-           .regexp_replace('\b[0-9]+\b', '?', 'g')
-           .regexp_replace('[\s\v]+', ' ', 'g')
-           .trim(' ')
-           .regexp_replace('\?[?, ]*\?', '?', 'g')
-           .translate('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS query_shape,
-       count(*) AS query_count, count(DISTINCT user_name) AS user_count,
+_SHAPE = r"""query_text
+    .regexp_replace('''[^'']*''', '?', 'g')
+    .regexp_replace('\b[0-9]+\b', '?', 'g')
+    .regexp_replace('[\s\v]+', ' ', 'g')
+    .trim(' ')
+    .regexp_replace('\?[?, ]*\?', '?', 'g')
+    .translate('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""
+
+FULL_SCAN_QUERY_SHAPES = f"""
+SELECT {_SHAPE} AS query_shape, count(*) AS query_count, count(DISTINCT user_name) AS user_count,
        sum(partitions_scanned)::BIGINT AS partitions_scanned
 FROM query_history WHERE {IS_FULL_SCAN} AND query_text IS NOT NULL GROUP BY 1
 """
@@ -108,6 +110,31 @@ SELECT object_id, warehouse_name, auto_suspend, count(*) AS query_count, count(*
 FROM arrivals GROUP BY ALL
 """
 
+RECOMMEND_AUTO_SUSPEND = f"""
+WITH kinds AS (
+    SELECT warehouse_name, CASE
+        WHEN avg((query_type ~ '(COPY|CREATE|DELETE|INSERT|MERGE|UPDATE).*' IS TRUE)::INTEGER) > 0.5 THEN 'loading'
+        WHEN (count(query_text) - count(DISTINCT {_SHAPE})) / count(*) >= 0.5 THEN 'reporting'
+        ELSE 'ad_hoc'
+    END AS workload
+    FROM query_history GROUP BY 1
+), gaps AS (
+    SELECT warehouse_name, greatest((epoch_us(start_time) - epoch_us(max(end_time) OVER earlier)) / 1e6, 0) AS gap
+    FROM query_history WHERE end_time IS NOT NULL
+    WINDOW earlier AS (
+        PARTITION BY warehouse_name ORDER BY start_time, query_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT object_id, warehouse_name, workload, auto_suspend, new_auto_suspend,
+       sum(if(auto_suspend > 0 AND gap > auto_suspend, auto_suspend, gap)) / 3600 AS idle_hours,
+       count(*) FILTER (auto_suspend > 0 AND gap > auto_suspend) AS resumes,
+       sum(least(gap, new_auto_suspend)) / 3600 AS new_idle_hours,
+       count(*) FILTER (gap > new_auto_suspend) AS new_resumes
+FROM gaps JOIN kinds USING (warehouse_name) JOIN {live("WAREHOUSE")} ON object_name = warehouse_name
+JOIN (VALUES ('loading', 1), ('ad_hoc', 300), ('reporting', 600)) advice(workload, new_auto_suspend) USING (workload)
+GROUP BY ALL
+"""
+
 WAREHOUSE_PEAK_CONCURRENCY = """
 WITH timed AS (FROM query_history WHERE warehouse_name IS NOT NULL AND end_time > start_time),
 counted AS (
@@ -134,6 +161,15 @@ FROM totals
 ORDER BY database_name, schema_name, table_name, load_date, status, ingest_method
 """
 
+UNLOADED_FILES = """
+SELECT table_catalog_name AS database_name, table_schema_name AS schema_name, table_name, file_name,
+       count(*) AS attempts, min(last_load_time) AS first_failed_at, max(last_load_time) AS last_failed_at,
+       max(row_parsed) - coalesce(max(row_count), 0) AS missing_rows
+FROM copy_history ANTI JOIN (FROM copy_history WHERE status = 'LOADED')
+     USING (table_catalog_name, table_schema_name, table_name, file_name)
+WHERE status IN ('LOAD_FAILED', 'PARTIALLY_LOADED') GROUP BY ALL
+"""
+
 REVIEW_WORKLOAD = " UNION ALL ".join(
     f"SELECT '{report}' AS report, count(*) AS row_count FROM ({rows})"
     for report, rows in {

@@ -1,6 +1,5 @@
 """Tables and views in the Spark catalog, with changes that are safe to repeat."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,10 @@ class Database:
         self.location = location
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_text(location)}")
 
+    def has(self, name: str) -> bool:
+        """Whether the database holds a table or view of this name."""
+        return self.spark.catalog.tableExists(self._qualified(name))
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
         return self.spark.table(self._qualified(name))
@@ -52,18 +55,11 @@ class Database:
         """Create or replace a view of ``columns`` in which every reader sees a constant for some."""
         values = {name: _text(constants[name]) if name in constants else _identifier(name) for name in columns}
         shown = ", ".join(f"{value} AS {_identifier(name)}" for name, value in values.items())
-        query = f"SELECT {shown} FROM {self._qualified(table)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(view)} AS {query}")
+        self.replace_view(view, f"SELECT {shown} FROM {self._qualified(table)}")
 
-    def get_property(self, key: str) -> str | None:
-        """A property that ``set_property`` stored with the database."""
-        described = dict(self.spark.sql(f"DESCRIBE DATABASE EXTENDED {_identifier(self.name)}").collect())
-        found = re.search(rf"\({re.escape(key)},([^)]*)\)", described.get("Properties", ""))
-        return found and found.group(1)
-
-    def set_property(self, key: str, value: str) -> None:
-        """Store a short text without parentheses with the database."""
-        self.spark.sql(f"ALTER DATABASE {_identifier(self.name)} SET DBPROPERTIES ({_text(key)} = {_text(value)})")
+    def replace_view(self, view: str, query: str) -> None:
+        """Create or replace a view of a SQL query."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(view)} AS {query}")
 
     def _qualified(self, name: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(name)}"

@@ -68,6 +68,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
+    file_system.mkdirs(target.getParent())
     if not file_system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {path}")
 

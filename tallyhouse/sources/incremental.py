@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered deliveries and take each delivery exactly once.
 
-A delivery is a micro-batch of a stream or one run of an incremental job. One writer per
-table is assumed.
+A delivery is a micro-batch of a stream or one run of an incremental job. Deliveries are
+numbered from 0 without gaps, and a table has one writer at a time.
 """
 
 import json
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.operators.joins import within_range
+from tallyhouse.session import cached, is_small
 from tallyhouse.sources import folders
 from tallyhouse.sources.parquet import literal_table, write_once, write_table
 
@@ -18,6 +20,10 @@ from tallyhouse.sources.parquet import literal_table, write_once, write_table
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class DeliveryOrderError(ValueError):
+    """A delivery was offered before the one ahead of it had been merged."""
+
+
 def by_month(column: str) -> Column:
     """A partition per calendar month, numbered like 202506."""
     return F.year(column) * 100 + F.month(column)
@@ -34,26 +40,54 @@ def accumulate(keys: Sequence[str], **aggregates: Column) -> Combine:
     return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*named)
 
 
-class MergedTable:
-    """A result table in which a delivery rewrites only the partitions that it touches.
+class PartitionedTable:
+    """Ordinary Parquet under ``<path>/rows``, in one ``part`` folder per value of the integer ``partition``."""
 
-    ``<path>/rows`` is ordinary Parquet, partitioned by the integer ``partition`` of each row.
-    Rewritten partitions are first saved whole under ``<path>/pending``. If the job stops while
-    they replace the old ones, the next merge finishes that from the saved copy.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.partition = partition
 
+    def partitions(self) -> set[int]:
+        """The partitions that are stored."""
+        names = folders.list_names(self.spark, f"{self.path}/rows")
+        return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those given."""
-        chosen = [number for number in self._partitions() if partitions is None or number in partitions]
+        chosen = [number for number in self.partitions() if partitions is None or number in partitions]
         if not chosen:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._partition_folder, chosen))
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, chosen))
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
+        old_files = {folder: folders.list_names(self.spark, folder) for folder in map(self._folder, partitions)}
+        clustered = rows.to(self.schema).withColumn("part", self.partition).hint("rebalance", "part")
+        writer = clustered.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/rows", mode="overwrite")
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
+        for folder, names in old_files.items():
+            if names and names == folders.list_names(self.spark, folder):
+                write_table(self.read(partitions=[]), folder)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/rows/part={number}"
+
+
+class MergedTable(PartitionedTable):
+    """A result table in which a delivery rewrites only the partitions that it touches.
+
+    Plain Parquet has no transactions, so those partitions are first copied to ``<path>/before``.
+    A merge that stopped halfway starts again from that copy when its delivery is offered again.
+    """
+
+    def is_due(self, delivery: int) -> bool:
+        """Whether ``delivery`` has yet to be merged. Refuses one that would skip another."""
+        if delivery != 0 and not folders.exists(self.spark, f"{self.path}/merged/{delivery - 1}"):
+            raise DeliveryOrderError(f"{self.path} needs delivery {delivery - 1} before delivery {delivery}")
+        return not folders.exists(self.spark, f"{self.path}/merged/{delivery}")
 
     def merge(self, changes: DataFrame, delivery: int, combine: Combine, onward_from: Column | None = None) -> None:
         """Combine ``changes`` with the partitions they fall in, unless ``delivery`` was merged before.
@@ -61,83 +95,58 @@ class MergedTable:
         If a change can affect rows outside its own partition, ``onward_from`` gives the first
         partition that it can reach, and all from there on take part.
         """
-        self._finish_pending()
-        if self._was_merged(delivery):
+        if not self.is_due(delivery):
             return
-        changes, touched = self._save(changes, "changes", self.partition if onward_from is None else onward_from)
-        if onward_from is not None and touched:
-            touched |= {number for number in self._partitions() if number > min(touched)}
-        self._stage(combine(self.read(touched), changes), delivery, touched)
-
-    def replace(self, rows: DataFrame, delivery: int, partitions: Collection[int]) -> None:
-        """Make ``rows`` the contents of ``partitions``, unless ``delivery`` was merged before."""
-        self._finish_pending()
-        if not self._was_merged(delivery):
-            self._stage(rows, delivery, set(partitions))
-
-    def _stage(self, rows: DataFrame, delivery: int, touched: set[int]) -> None:
-        clustered = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        _, filled = self._save(clustered.to(self.schema), "pending", self.partition)
-        note = json.dumps({"delivery": delivery, "emptied": sorted(touched - filled)})
-        folders.write_marker(self.spark, f"{self.path}/pending/_delivery", note)
-        self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        note = json.loads(folders.read_marker(self.spark, f"{self.path}/pending/_delivery") or "{}")
-        if note and not self._was_merged(note["delivery"]):
-            self._overwrite(self.spark.read.schema(self.schema).parquet(f"{self.path}/pending"), note["emptied"])
-            folders.write_marker(self.spark, f"{self.path}/merged/{note['delivery']}")
-
-    def _overwrite(self, rows: DataFrame, emptied: Collection[int]) -> None:
-        writer = rows.withColumn("part", self.partition).write.partitionBy("part")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows", mode="overwrite")
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for number in set(emptied).intersection(self._partitions()):
-            write_table(rows.limit(0), self._partition_folder(number))
-
-    def _save(self, rows: DataFrame, name: str, partition: Column) -> tuple[DataFrame, set[int]]:
-        """Store ``rows``, and also return the partitions they fall in, which are as few as the table's."""
-        stored = write_table(rows, f"{self.path}/{name}")
-        return stored, set(stored.agg(F.collect_set(partition)).first()[0])
-
-    def _was_merged(self, delivery: int) -> bool:
-        return folders.exists(self.spark, f"{self.path}/merged/{delivery}")
-
-    def _partitions(self) -> list[int]:
-        names = folders.list_names(self.spark, f"{self.path}/rows")
-        return [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
-
-    def _partition_folder(self, number: int) -> str:
-        return f"{self.path}/rows/part={number}"
+        begun, copy = f"{self.path}/begun/{delivery}", f"{self.path}/before"
+        with cached(changes):
+            if not folders.exists(self.spark, begun):
+                if touched := self._touched(changes, onward_from):
+                    write_table(self.read(touched), copy)
+                folders.write_marker(self.spark, begun, json.dumps(touched))
+            touched = json.loads(folders.read_marker(self.spark, begun))
+            stored = self.spark.read.schema(self.schema).parquet(copy) if touched else self.read(partitions=[])
+            self.overwrite(combine(stored, changes), touched)
+        folders.write_marker(self.spark, f"{self.path}/merged/{delivery}")
+
+    def _touched(self, changes: DataFrame, onward_from: Column | None) -> list[int]:
+        """The stored partitions that ``changes`` can affect."""
+        stored = sorted(self.partitions())
+        if not stored:
+            return []
+        if onward_from is None:
+            changed = changes.agg(F.collect_set(self.partition)).first()[0]
+            return [number for number in stored if number in changed]
+        first = changes.agg(F.min(onward_from)).first()[0]
+        return [number for number in stored if first is not None and number >= first]
 
 
 class Ledger:
     """What each delivery brought, kept for matching rows that arrive any time later.
 
     It takes the place of streaming state that could never be evicted. Rows are stored sorted by
-    ``locality``, a column in which related rows are equal, such as a date or a growing id. A
-    lookup then reads only the row groups within the delivery's range of that column.
+    ``key``, a column that grows with time and in which matching rows are equal, such as a date
+    or an order number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, locality: str):
+    def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark = spark
         self.path = path
-        self.locality = locality
+        self.key = key
 
     def record(self, rows: DataFrame, delivery: int) -> DataFrame:
         """Store a delivery's rows unless they are stored already, and return them."""
-        return write_once(rows.sortWithinPartitions(self.locality), f"{self.path}/delivery={delivery}")
-
-    def others(self, delivery: int, like: DataFrame) -> DataFrame:
-        """The rows of all other deliveries that lie within the range of ``like``, with its columns."""
-        if not folders.exists(self.spark, self.path):
-            return like.limit(0)
-        schema = StructType([*like.schema, StructField("delivery", LongType())])
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        lowest, highest = (like.agg(bound(self.locality)).scalar() for bound in (F.min, F.max))
-        is_near = F.col(self.locality).between(lowest, highest)
-        return stored.where((F.col("delivery") != delivery) & is_near).drop("delivery")
-
-    def first_seen(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Record and return the distinct ``rows`` that no other delivery held. They must have no nulls."""
-        return self.record(rows.distinct().join(self.others(delivery, rows), rows.columns, "left_anti"), delivery)
+        return write_once(rows.sortWithinPartitions(self.key), f"{self.path}/delivery={delivery}")
+
+    def earlier(self, delivery: int, recorded: DataFrame) -> DataFrame:
+        """The rows from before ``delivery`` that share a key with its ``recorded`` rows, and maybe others.
+
+        Only row groups within the delivery's range of keys are read. If the delivery is small
+        enough to broadcast, the rest is dropped before any shuffle.
+        """
+        if delivery == 0:
+            return recorded.limit(0)
+        schema = StructType([*recorded.schema, StructField("delivery", LongType())])
+        stored = self.spark.read.schema(schema).parquet(self.path).where(F.col("delivery") < delivery)
+        near = within_range(stored, recorded, self.key)
+        keys = recorded.select(self.key)
+        return (near.join(keys, self.key, "left_semi") if is_small(keys) else near).select(recorded.columns)

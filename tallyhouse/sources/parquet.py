@@ -82,9 +82,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return folders.exists(spark, f"{path}/_SUCCESS")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` and return it as stored. An empty table keeps its schema."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

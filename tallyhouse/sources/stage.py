@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.records import FileFormat
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import cached, shuffle_partitions
 from tallyhouse.sources import folders
 
 LINES_PER_PIECE = 1_000_000
@@ -75,17 +75,13 @@ def numbered_lines(raw: DataFrame, stage: str) -> Iterator[DataFrame]:
     If a name was staged more than once, the newest file counts. The lines are cached until the
     block ends.
     """
-    positioned = raw.withColumn("position", F.monotonically_increasing_id()).persist(StorageLevel.DISK_ONLY)
-    offsets = _line_offsets(positioned, stage).persist()
-    try:
+    positioned = raw.withColumn("position", F.monotonically_increasing_id())
+    with cached(positioned, StorageLevel.DISK_ONLY), cached(_line_offsets(positioned, stage)) as offsets:
         offsets.count()
         lines = skew_safe_join(positioned.drop("staged_at"), offsets, ["path", "split"])
         yield lines.where(F.col("position") >= F.col("first")).select(
             "file_name", "staged_at", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
         )
-    finally:
-        offsets.unpersist()
-        positioned.unpersist()
 
 
 def _line_offsets(positioned: DataFrame, stage: str) -> DataFrame:

@@ -12,9 +12,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.changes import split_by_arrival
+from tallyhouse.operators.changes import delivery_number
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import folders, schemas
-from tallyhouse.sources.parquet import require_columns, write_once
+from tallyhouse.sources.incremental import Combine, MergedTable
+from tallyhouse.sources.parquet import is_complete, require_columns, write_table
 
 # The file source forgets files older than this, and would then ignore one that lands with an old date.
 MAX_FILE_AGE = "36500d"
@@ -26,6 +28,19 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> Stre
     return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def store_updates(aggregate: DataFrame, table: MergedTable, combine: Combine) -> DataStreamWriter:
+    """Merge into ``table`` the rows of a streaming aggregate that each batch changed."""
+
+    def merge(changed: DataFrame, batch: int) -> None:
+        if table.is_due(batch):
+            table.merge(changed, batch, combine)
+        else:
+            # A repeated batch must still be computed, or Spark would not save the aggregate's state.
+            changed.write.format("noop").mode("append").save()
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(merge)
+
+
 class StreamJob(ABC):
     """Follows Parquet files that land in ``<landing>/<table>`` and keeps a result under ``folder``.
 
@@ -35,6 +50,8 @@ class StreamJob(ABC):
 
     # The tables that the job follows, with the columns that it reads.
     inputs: ClassVar[Mapping[str, Sequence[str]]]
+    # The static tables that its constructor takes after ``folder``.
+    lookups: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -67,13 +84,20 @@ class StreamJob(ABC):
         landed. Afterwards ``start`` continues from the same checkpoint with live files. To resume
         a stopped backfill, call it again with the same arguments.
         """
-        deliveries = {}
-        for table, columns in self.inputs.items():
-            arrival = schemas.STREAMED_TABLES[table].names[-1]
-            history = require_columns(tables[table], table, [*columns, arrival])
-            deliveries[table] = [rows.select(*columns) for rows in split_by_arrival(history, arrival, cutoffs)]
+        run_concurrently(self.spark, lambda name: self._cut(tables[name], name, landing, cutoffs), self.inputs)
         for number in range(len(cutoffs) + 1):
-            for table, parts in deliveries.items():
-                write_once(parts[number], f"{landing}/{table}/backfill-{number}")
+            for table in self.inputs:
+                waiting = f"{landing}/waiting/{table}/delivery={number}"
+                if folders.exists(self.spark, waiting):
+                    folders.publish(self.spark, waiting, f"{landing}/{table}/backfill-{number}")
             self.start(landing).awaitTermination()
         return self.result()
+
+    def _cut(self, history: DataFrame, table: str, landing: str, cutoffs: Sequence[datetime]) -> None:
+        """Write a table's deliveries in one pass, to where the stream does not see them yet."""
+        columns, arrival = self.inputs[table], schemas.STREAMED_TABLES[table].names[-1]
+        require_columns(history, table, [*columns, arrival])
+        waiting = f"{landing}/waiting/{table}"
+        if not is_complete(self.spark, waiting):
+            numbered = history.select(*columns, delivery_number(arrival, cutoffs).alias("delivery"))
+            write_table(numbered, waiting, partition_by=["delivery"])

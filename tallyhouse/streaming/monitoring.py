@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,12 +10,12 @@ from tallyhouse.functions.amounts import CREDIT_TOTAL, sum_credits
 from tallyhouse.operators.activity import DEFAULT_AUTO_SUSPEND, awake_spans, merge_sessions
 from tallyhouse.operators.credits import quota_alerts
 from tallyhouse.operators.ingest import TABLE_KEY, ingest_volume
-from tallyhouse.operators.objects import WAREHOUSE_LOAD, WAREHOUSE_METERING, service_log
-from tallyhouse.operators.tasks import FAILED, SUCCEEDED
-from tallyhouse.operators.workload import query_alerts
+from tallyhouse.operators.objects import WAREHOUSE_METERING, service_log
+from tallyhouse.operators.tasks import combine_statuses, task_status
+from tallyhouse.operators.workload import load_windows, query_alerts
 from tallyhouse.sources import folders
-from tallyhouse.sources.incremental import Ledger, MergedTable, accumulate, by_month, upsert
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.sources.incremental import Ledger, MergedTable, PartitionedTable, by_month, upsert
+from tallyhouse.streaming.base import StreamJob, store_updates
 
 
 class IngestVolumeStream(StreamJob):
@@ -46,14 +46,11 @@ class IngestVolumeStream(StreamJob):
         self.table = MergedTable(spark, f"{folder}/table", schema, by_month("load_date"))
 
     def writer(self, loads: DataFrame) -> DataStreamWriter:
-        return ingest_volume(loads).writeStream.outputMode("update").foreachBatch(self._merge)
+        return store_updates(ingest_volume(loads), self.table, upsert(["load_date", *TABLE_KEY]))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, changed: DataFrame, batch: int) -> None:
-        self.table.merge(changed, batch, upsert(["load_date", *TABLE_KEY]))
-
 
 class QueueWindowStream(StreamJob):
     """The sliding hours in which queries had to wait, per warehouse.
@@ -63,31 +60,20 @@ class QueueWindowStream(StreamJob):
 
     inputs = {"usage_history": ("service_type", "entity_name", "start_time", "avg_running", "avg_queued_load")}
 
-    def __init__(self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.window = F.window("start_time", length, slide)
         schema = "warehouse_name string, window_start timestamp_ntz, sum_running double, sum_queued double"
         self.table = MergedTable(spark, f"{folder}/table", schema, by_month("window_start"))
 
     def writer(self, usage: DataFrame) -> DataStreamWriter:
-        windows = (
-            service_log(usage, WAREHOUSE_LOAD)
-            .where(F.col("entity_name").isNotNull())
-            .groupBy("entity_name", self.window)
-            .agg(F.sum("avg_running").alias("sum_running"), F.sum("avg_queued_load").alias("sum_queued"))
-            .select("entity_name", "window.start", "sum_running", "sum_queued")
-        )
-        return windows.toDF(*self.table.schema.names).writeStream.outputMode("update").foreachBatch(self._merge)
+        def keep_queued(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return upsert(["warehouse_name", "window_start"])(stored, changed).where(F.col("sum_queued") > 0)
+
+        return store_updates(load_windows(usage), self.table, keep_queued)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, changed: DataFrame, batch: int) -> None:
-        def keep_queued(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return upsert(["warehouse_name", "window_start"])(stored, changes).where(F.col("sum_queued") > 0)
-
-        self.table.merge(changed, batch, keep_queued)
-
 
 class TaskStatusStream(StreamJob):
     """Each task's latest run, run counts and last success, from a log that repeats and reorders runs.
@@ -99,7 +85,7 @@ class TaskStatusStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
         super().__init__(spark, folder)
-        self.counted = Ledger(spark, f"{folder}/counted_runs", locality="scheduled_time")
+        self.seen = Ledger(spark, f"{folder}/seen_runs", key="scheduled_time")
         schema = (
             "task_name string, last_run_id bigint, last_state string, last_scheduled_time timestamp_ntz, "
             "runs bigint, failed_runs bigint, last_success_at timestamp_ntz"
@@ -113,31 +99,9 @@ class TaskStatusStream(StreamJob):
         return self.table.read()
 
     def _merge(self, runs: DataFrame, batch: int) -> None:
-        """Treat each new run as the status of a task that ran once, and add the statuses up."""
-        state = F.col("state")
-        statuses = self.counted.first_seen(runs, batch).select(
-            "task_name",
-            F.col("run_id").alias("last_run_id"),
-            state.alias("last_state"),
-            F.col("scheduled_time").alias("last_scheduled_time"),
-            F.lit(1).alias("runs"),
-            (state == FAILED).cast("int").alias("failed_runs"),
-            F.when(state == SUCCEEDED, F.col("scheduled_time")).alias("last_success_at"),
-        )
-
-        def of_latest_run(column: str) -> Column:
-            return F.max_by(column, F.struct("last_scheduled_time", "last_run_id"))
-
-        add_up = accumulate(
-            ["task_name"],
-            last_run_id=of_latest_run("last_run_id"),
-            last_state=of_latest_run("last_state"),
-            last_scheduled_time=F.max("last_scheduled_time"),
-            runs=F.sum("runs"),
-            failed_runs=F.sum("failed_runs"),
-            last_success_at=F.max("last_success_at"),
-        )
-        self.table.merge(statuses, batch, add_up)
+        delivered = self.seen.record(runs.distinct(), batch)
+        unseen = delivered.join(self.seen.earlier(batch, delivered), "run_id", "left_anti")
+        self.table.merge(task_status(unseen), batch, lambda stored, new: combine_statuses(stored.unionByName(new)))
 
 
 class QueryAlertStream(StreamJob):
@@ -182,16 +146,16 @@ class WarehouseSessionStream(StreamJob):
         self.table = MergedTable(spark, f"{folder}/table", schema, by_month("session_end"))
 
     def writer(self, queries: DataFrame) -> DataStreamWriter:
-        return awake_spans(queries, self.auto_suspend).writeStream.foreachBatch(self._merge)
+        return queries.writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, spans: DataFrame, batch: int) -> None:
+    def _merge(self, queries: DataFrame, batch: int) -> None:
         def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
             return merge_sessions(stored.unionByName(new))
 
-        self.table.merge(spans, batch, merged, onward_from=by_month("session_start"))
+        self.table.merge(awake_spans(queries, self.auto_suspend), batch, merged, onward_from=by_month("session_start"))
 
 
 class CreditQuotaStream(StreamJob):
@@ -202,16 +166,17 @@ class CreditQuotaStream(StreamJob):
     """
 
     inputs = {"usage_history": ("service_type", "entity_name", "start_time", "credits_used")}
+    lookups = ("account_objects",)
 
     def __init__(self, spark: SparkSession, folder: str, objects: DataFrame):
         super().__init__(spark, folder)
         self.objects = objects
-        self.metering = Ledger(spark, f"{folder}/metering", locality="month")
+        self.metering = Ledger(spark, f"{folder}/metering", key="month")
         schema = (
             "object_id bigint, monitor_name string, month_start date, credit_quota bigint, "
             f"reached_at timestamp_ntz, month_credits {CREDIT_TOTAL}"
         )
-        self.table = MergedTable(spark, f"{folder}/table", schema, by_month("month_start"))
+        self.table = PartitionedTable(spark, f"{folder}/table", schema, by_month("month_start"))
 
     def writer(self, usage: DataFrame) -> DataStreamWriter:
         return service_log(usage, WAREHOUSE_METERING).writeStream.foreachBatch(self._merge)
@@ -223,5 +188,5 @@ class CreditQuotaStream(StreamJob):
         intervals = metered.groupBy(by_month("start_time").alias("month"), "entity_name", "start_time")
         new = self.metering.record(intervals.agg(sum_credits("credits_used").alias("credits_used")), batch)
         months = new.agg(F.collect_set("month")).first()[0]
-        known = new.union(self.metering.others(batch, new).where(F.col("month").isin(months)))
-        self.table.replace(quota_alerts(known, self.objects), batch, months)
+        known = new.union(self.metering.earlier(batch, new).where(F.col("month").isin(months)))
+        self.table.overwrite(quota_alerts(known, self.objects), months)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.amounts import MONEY_TOTAL, sum_money
 from tallyhouse.functions.times import month_start
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
-from tallyhouse.operators.sales import menu_item_sales, orders_with_geography
+from tallyhouse.operators.sales import header_matches, menu_item_sales, orders_with_geography
 from tallyhouse.sources.incremental import Ledger, MergedTable, accumulate
 from tallyhouse.sources.parquet import union_all
 from tallyhouse.streaming.base import StreamJob
@@ -17,6 +17,7 @@ class DailyRevenueStream(StreamJob):
     """Revenue and exact order counts per day and country."""
 
     inputs = {"order_header_fact": ("order_id", "order_ts", "location_id", "order_total")}
+    lookups = ("location_dim",)
 
     def __init__(self, spark: SparkSession, folder: str, location: DataFrame):
         super().__init__(spark, folder)
@@ -37,38 +38,34 @@ class MenuItemRevenueStream(StreamJob):
     """Monthly revenue and quantity per menu item, from headers and lines that arrive in any order.
 
     Either side may wait for the other without limit, and a later copy of either matches again.
-    So both are kept in a ledger, summed per order, rather than row by row in join state. A batch
-    adds only the matches in which it has a part.
+    A stream-stream join would have to hold both tables in its state for ever, so they go to a
+    ledger instead. A batch adds only the matches in which it has a part.
     """
 
     inputs = {
         "order_header_fact": ("order_id", "order_ts"),
         "order_detail_fact": ("order_id", "menu_item_id", "quantity", "total_revenue_usd"),
     }
+    lookups = ("menu_item_dim",)
 
     def __init__(self, spark: SparkSession, folder: str, menu_item: DataFrame):
         super().__init__(spark, folder)
         self.menu_item = menu_item
-        self.arrivals = Ledger(spark, f"{folder}/arrivals", locality="order_id")
+        self.arrivals = Ledger(spark, f"{folder}/arrivals", key="order_id")
         schema = f"month_start date, menu_item_name string, total_revenue {MONEY_TOTAL}, total_quantity bigint"
         self.table = MergedTable(spark, f"{folder}/table", schema, F.year("month_start"))
 
     def writer(self, header: DataFrame, detail: DataFrame) -> DataStreamWriter:
         headers = header.select("order_id", month_start("order_ts").alias("month_start")).dropna()
-        lines = detail.where(F.col("menu_item_id").isNotNull())
+        lines = detail.select(*self.inputs["order_detail_fact"]).where(F.col("menu_item_id").isNotNull())
         return union_all([headers, lines]).writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _merge(self, rows: DataFrame, batch: int) -> None:
-        summed = rows.groupBy("order_id", "month_start", "menu_item_id").agg(
-            F.count("*").alias("copies"),
-            sum_money("total_revenue_usd").alias("total_revenue_usd"),
-            F.sum("quantity").alias("quantity"),
-        )
-        new = self.arrivals.record(summed, batch)
-        old = self.arrivals.others(batch, new)
+        new = self.arrivals.record(rows, batch)
+        old = self.arrivals.earlier(batch, new)
         changes = self._sales(headers=new, lines=old.union(new)).union(self._sales(headers=old, lines=new))
         add_up = accumulate(
             ["month_start", "menu_item_name"],
@@ -79,5 +76,5 @@ class MenuItemRevenueStream(StreamJob):
 
     def _sales(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         """Match ledger rows: those with a month are headers, and those with an item are lines."""
-        matches = headers.where(F.col("month_start").isNotNull()).select("order_id", "month_start", "copies")
+        matches = header_matches(headers.where(F.col("month_start").isNotNull()), ["month_start"])
         return menu_item_sales(matches, lines.where(F.col("menu_item_id").isNotNull()), self.menu_item, ["month_start"])
