@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import last_days
-from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import AUTO_CLUSTERING, WAREHOUSE_METERING, service_log, undeleted
 
 # The share of a well-clustered table that each kind of filter is assumed to read.

@@ -9,9 +9,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A stream forgets files older than this, and would then ignore one that lands with an old date.
+MAX_FILE_AGE = "36500d"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share and that outlives any one of them."""
@@ -63,6 +67,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def watch(spark: SparkSession, folder: str, max_files: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear anywhere under ``folder``, at most ``max_files`` to a batch."""
+    make_folder(spark, folder)
+    reader = spark.readStream.options(path=folder, recursiveFileLookup="true", maxFileAge=MAX_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one step. Never replaces anything."""
     file_system, target = _resolve(spark, path)

@@ -57,13 +57,15 @@ def staged_files(spark: SparkSession, stage: str) -> DataFrame:
     return _named(listing.select(*_file_columns()), stage).select("file_name", "staged_at")
 
 
-def read_stage(spark: SparkSession, stage: str, streaming: bool = False) -> DataFrame:
-    """The raw lines of the stage, now or as they arrive, for ``numbered_lines``."""
+def read_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """The raw lines of all files in the stage, for ``numbered_lines``."""
     folders.make_folder(spark, stage)
-    reader = spark.readStream if streaming else spark.read
-    text = reader.option("recursiveFileLookup", "true").text(stage)
-    split = F.col("_metadata.file_block_start").alias("split")
-    return text.select(*_file_columns(), split, F.col("value").alias("line_text"))
+    return _raw_lines(spark.read.text(stage, recursiveFileLookup=True))
+
+
+def watch_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """``read_stage`` as a stream. Batches are not limited in size, so none holds only some pieces of a file."""
+    return _raw_lines(folders.watch(spark, stage).load(format="text"))
 
 
 @contextmanager
@@ -101,6 +103,11 @@ def _line_offsets(positioned: DataFrame, stage: str) -> DataFrame:
     )
 
 
+def _raw_lines(text: DataFrame) -> DataFrame:
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(*_file_columns(), split, F.col("value").alias("line_text"))
+
+
 def _file_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("staged_at")]
 

@@ -18,9 +18,6 @@ from tallyhouse.sources import folders, schemas
 from tallyhouse.sources.incremental import Combine, MergedTable
 from tallyhouse.sources.parquet import is_complete, require_columns, write_table
 
-# The file source forgets files older than this, and would then ignore one that lands with an old date.
-MAX_FILE_AGE = "36500d"
-
 
 def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start from the checkpoint in ``folder``: on the interval ``every``, or once over what has arrived."""
@@ -69,12 +66,8 @@ class StreamJob(ABC):
         """Follow the landing folders, taking at most ``max_files`` files of each per batch."""
         streams = []
         for table, columns in self.inputs.items():
-            folders.make_folder(self.spark, f"{landing}/{table}")
-            reader = self.spark.readStream.schema(schemas.only(schemas.STREAMED_TABLES[table], columns))
-            reader = reader.options(recursiveFileLookup="true", maxFileAge=MAX_FILE_AGE)
-            if max_files:
-                reader = reader.option("maxFilesPerTrigger", max_files)
-            streams.append(reader.parquet(f"{landing}/{table}"))
+            reader = folders.watch(self.spark, f"{landing}/{table}", max_files)
+            streams.append(reader.load(format="parquet", schema=schemas.only(schemas.STREAMED_TABLES[table], columns)))
         return run_stream(self.writer(*streams), self.folder, every)
 
     def backfill(self, tables: Mapping[str, DataFrame], landing: str, cutoffs: Sequence[datetime] = ()) -> DataFrame:

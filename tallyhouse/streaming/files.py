@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.loading import LoadedTable
-from tallyhouse.sources.stage import read_stage
+from tallyhouse.sources.stage import watch_stage
 from tallyhouse.streaming.base import run_stream
 
 
@@ -13,6 +13,6 @@ def load_new_files(table: LoadedTable, stage: str, every: str | None = None) ->
     The checkpoint remembers which files were read. If a batch is repeated after a stop, the
     table's receipts keep its files from loading twice.
     """
-    arrivals = read_stage(table.spark, stage, streaming=True)
+    arrivals = watch_stage(table.spark, stage)
     writer = arrivals.writeStream.foreachBatch(lambda raw, _: table.load_lines(raw, stage))
     return run_stream(writer, table.folder, every)

@@ -2,18 +2,29 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+# Makes every table too large to broadcast, as on a big cluster.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stopped(Exception):
+    """Raised by a test in the middle of a job, in place of a crash."""
+
 
 def data_dir(name: str) -> str:
     """One set of sample tables."""
@@ -24,6 +35,19 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @cache
 def arrow_schema(table_name: str) -> pa.Schema:
     return pq.read_schema(f"{data_dir('sf0.001')}/{table_name}.parquet")
@@ -37,6 +61,40 @@ def make_table(spark: SparkSession, table_name: str, records: Iterable[dict]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, schema), from_arrow_schema(schema, True))
 
 
+def make_rows(spark: SparkSession, table_name: str, columns: str, *rows: Sequence, **shared) -> DataFrame:
+    """``make_table`` from tuples of the blank-separated ``columns``, and values ``shared`` by all rows."""
+    return make_table(spark, table_name, (shared | dict(zip(columns.split(), row, strict=True)) for row in rows))
+
+
+@contextmanager
+def stopping_after(owner, method: str) -> Iterator[None]:
+    """Expect the block to be cut short right after its first call of a method or module function."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        original(*arguments, **options)
+        raise Stopped("stopped by the test")
+
+    with patch.object(owner, method, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def failing_at(rows: DataFrame, column: str, value) -> DataFrame:
+    """The same rows, except that computing the one with ``value`` in ``column`` fails its job."""
+    return rows.withColumn(column, F.when(F.col(column) == value, F.raise_error("stopped")).otherwise(F.col(column)))
+
+
+def data_files(folder: str) -> set[Path]:
+    """The files that Spark wrote under a folder. Each write gives its files new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run ``rows`` and return the physical plan that was executed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def listed(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
