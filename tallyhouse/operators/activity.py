@@ -23,7 +23,7 @@ def with_idle_seconds(queries: DataFrame) -> DataFrame:
 
     It is negative while earlier queries are still running, and null for a warehouse's first.
     """
-    queries = queries.where(F.col("warehouse_name").isNotNull() & F.col("end_time").isNotNull())
+    queries = queries.where(F.col("end_time").isNotNull())
     timeline = Timeline(queries, ["warehouse_name"], ["start_time", "query_id"])
     followed = timeline.running(queries, "busy_until", "max", F.col("end_time"), "before")
     idle = epoch_micros(F.col("start_time")) - epoch_micros(F.col("busy_until"))
@@ -105,7 +105,7 @@ def warehouse_peak_concurrency(queries: DataFrame) -> DataFrame:
     of +1 per start and -1 per end, so queries are never paired with one another. At one instant
     the ends come first, and the last of the starts sees the full count.
     """
-    timed = queries.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") > F.col("start_time")))
+    timed = queries.where(F.col("end_time") > F.col("start_time"))
     events = timed.select(
         "warehouse_name",
         F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("instant", "change"),

@@ -83,18 +83,18 @@ def users_never_logged_in(objects: DataFrame) -> DataFrame:
 def idle_roles(objects: DataFrame, queries: DataFrame, as_of: datetime) -> DataFrame:
     """Roles under whose own name no query started in the last month."""
     used = queries.where(F.col("start_time") > month_ago(as_of)).select("role_name").distinct()
-    roles = undeleted(objects, "ROLE").withColumnRenamed("object_name", "role_name")
-    return skew_safe_join(roles, used, ["role_name"], "left_anti").select("object_id", "role_name", "created_at")
+    roles = undeleted(objects, "ROLE").select("object_id", F.col("object_name").alias("role_name"), "created_at")
+    return skew_safe_join(roles, used, ["role_name"], "left_anti").select(roles.columns)
 
 
 def idle_warehouses(objects: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
     """Warehouses without any metering row in the last month."""
     metered = service_log(usage, WAREHOUSE_METERING).where(F.col("start_time") > month_ago(as_of))
     used = metered.select(F.col("entity_name").alias("warehouse_name")).distinct()
-    warehouses = undeleted(objects, "WAREHOUSE").withColumnRenamed("object_name", "warehouse_name")
-    return skew_safe_join(warehouses, used, ["warehouse_name"], "left_anti").select(
-        "object_id", "warehouse_name", "warehouse_size", "auto_resume", "auto_suspend", "resource_monitor"
-    )
+    settings = ["warehouse_size", "auto_resume", "auto_suspend", "resource_monitor"]
+    warehouses = undeleted(objects, "WAREHOUSE")
+    warehouses = warehouses.select("object_id", F.col("object_name").alias("warehouse_name"), *settings)
+    return skew_safe_join(warehouses, used, ["warehouse_name"], "left_anti").select(warehouses.columns)
 
 
 def stale_streams(objects: DataFrame) -> DataFrame:

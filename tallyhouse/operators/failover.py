@@ -70,7 +70,8 @@ def database_dependency_clusters(objects: DataFrame) -> DataFrame:
     A cluster is named after its first database.
     """
     databases = undeleted(objects, "DATABASE").select("object_name").distinct()
-    contents = skew_safe_join(objects, databases.toDF("root_name"), ["root_name"], "left_semi")
+    contents = objects.select("root_name", "object_name", "depends_on", "deleted_on")
+    contents = skew_safe_join(contents, databases.toDF("root_name"), ["root_name"], "left_semi")
     labels = graph.components(database_needs(contents)).toDF("database_name", "cluster_name")
 
     sizes = labels.groupBy("cluster_name").agg(F.count("*").alias("others"))

@@ -6,9 +6,8 @@ side or above them, so their hot keys are salted explicitly.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import is_small, shuffle_partitions
@@ -16,7 +15,10 @@ from tallyhouse.sources.parquet import literal_table
 
 # Hot keys are found in a sample. It only steers where rows go; every row is joined.
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
+# A key that was counted no more often than this is never hot.
+MIN_HOT_ROWS = 10
+# Salts are hashed to tasks, so several to a task spread more evenly than one.
+SALTS_PER_TASK = 3
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
@@ -33,13 +35,13 @@ def skew_safe_join(
     """``left.join(right, on, how)`` without sending a hot key of ``left`` to one task.
 
     A side under the session's broadcast threshold is left for Spark to broadcast, and nothing
-    runs yet. Beyond that size, one extra pass over the keys of ``left`` finds those that would
-    overfill a task. Their rows are salted across several tasks, and the matching rows of
-    ``right`` are copied to each.
+    runs yet. Beyond that size, one extra pass over the keys finds those that would overfill a
+    task. Their rows are salted across several tasks, and their matches are copied to each.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        many_to_many: split the hot keys of ``right`` too. Only for inner joins.
+        many_to_many: keys repeat on both sides. A key is then judged by the rows that it
+            produces, and split on whichever side has more of it. Only for inner joins.
         keys_like: where to look for hot keys when ``left`` is costly to compute: a cheaper
             table with about the same spread of keys.
     """
@@ -51,14 +53,20 @@ def skew_safe_join(
 
     if how in _FILTERING_JOINS:
         right = right.select(keys).distinct()
-    left_hot = _hot_keys(left if keys_like is None else keys_like, keys)
-    right_hot = _hot_keys(right, keys) if many_to_many else None
+    # Equal keys hash alike only in the same type, so both sides use that of the left.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in left.select(keys).dtypes)).alias("_key_hash")
+    counted = (left if keys_like is None else keys_like).select(key_hash, F.lit(True).alias("_is_left"))
+    if many_to_many:
+        hot_left, hot_right = _hot_keys(counted.union(right.select(key_hash, F.lit(False))))
+    else:
+        hot_left, hot_right = _hot_keys(counted.sample(SAMPLE_FRACTION, seed=0))
+
     salts = []
-    if left_hot is not None:
-        left, right = _salt(left, right, keys, left_hot, "_left_salt")
+    if hot_left:
+        left, right = _salt(left, right, key_hash, hot_left, "_left_salt")
         salts.append("_left_salt")
-    if right_hot is not None:
-        right, left = _salt(right, left, keys, right_hot, "_right_salt")
+    if hot_right:
+        right, left = _salt(right, left, key_hash, hot_right, "_right_salt")
         salts.append("_right_salt")
     return left.join(right, keys + salts, how).drop(*salts)
 
@@ -77,36 +85,39 @@ def within_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(lowest, highest))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hashes of the keys that exceed one task's share, with the tasks each one needs.
+def _hot_keys(counted: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The number of salts by key hash, for the keys to split on the left and those to split on the right.
 
-    There are fewer such keys than shuffle partitions, which bounds what is fetched and broadcast.
+    A hot key has more than one task's share of the work, so there are fewer of them than shuffle
+    partitions. That bounds what is fetched here and broadcast later.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("_key_hash"))
-    counts = sample.rollup("_key_hash").count()
-    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("_key_hash")).take(partitions + 1)
-    if not largest:
-        return None
-    total, *candidates = largest
-    task_share = max(total["count"] / partitions, MIN_SAMPLED_ROWS)
-    hot = [(key_hash, ceil(2 * count / task_share)) for key_hash, count in candidates if count > task_share]
-    return literal_table(rows.sparkSession, hot, "_key_hash bigint, _tasks int") if hot else None
+    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    rows_in_and_out = on_left + on_right + on_left.cast("double") * on_right
+    loads = counted.groupBy("_key_hash").agg(rows_in_and_out.alias("load"), (on_left >= on_right).alias("is_left"))
+
+    fair_share = F.sum("load") / shuffle_partitions(counted.sparkSession)
+    tasks = F.ceil(F.col("load") / loads.agg(F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).scalar())
+    hot_left, hot_right = {}, {}
+    for key_hash, is_left, needed in loads.where(tasks > 1).select("_key_hash", "is_left", tasks).collect():
+        (hot_left if is_left else hot_right)[key_hash] = SALTS_PER_TASK * needed
+    return hot_left, hot_right
 
 
 def _salt(
-    scattered: DataFrame, copied: DataFrame, keys: list[str], hot: DataFrame, salt: str
+    scattered: DataFrame, copied: DataFrame, key_hash: Column, hot: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of ``scattered`` one of its key's salts, and each of ``copied`` all of them.
 
-    The salt follows the input partition. That separates identical rows, and it comes out the
-    same when a lost task runs again.
+    The salt is a hash of the row and its input partition. Unlike a random number it comes out
+    the same when a lost task runs again, and copies of one row stay as spread out as they were.
     """
+    lookup = F.broadcast(literal_table(scattered.sparkSession, hot.items(), "_key_hash bigint, _salts int"))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def with_tasks(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
+    def salted(rows: DataFrame, value: Column) -> DataFrame:
+        looked_up = rows.select("*", key_hash).join(lookup, "_key_hash", "left")
+        return looked_up.withColumn(salt, value).drop(*lookup.columns)
 
-    tasks = F.coalesce("_tasks", F.lit(1))
-    scattered = with_tasks(scattered).withColumn(salt, F.spark_partition_id() % tasks)
-    copied = with_tasks(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return scattered.drop(*hot.columns), copied.drop(*hot.columns)
+    hashable = [name for name, kind in scattered.dtypes if "map<" not in kind and "variant" not in kind]
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
+    return salted(scattered, one_salt), salted(copied, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros, seconds_crossed, timestamp
@@ -14,14 +14,14 @@ SUCCEEDED = "SUCCEEDED"
 
 def failed_tasks(runs: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """The runs that failed in the last ``days`` days, newest first."""
-    return _recent(runs, FAILED, as_of, days).orderBy(F.desc("query_start_time"), "run_id")
+    return _recent(runs, FAILED, as_of, days).orderBy(F.desc("query_start_time"), *_tie_breaks())
 
 
 def long_running_tasks(runs: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """The successful runs of the last ``days`` days with their duration, longest first."""
     duration = seconds_crossed(F.col("query_start_time"), F.col("completed_time")).alias("duration_seconds")
     timed = _recent(runs, SUCCEEDED, as_of, days).select(duration, "*")
-    return timed.orderBy(F.desc_nulls_last("duration_seconds"), "run_id")
+    return timed.orderBy(F.desc_nulls_last("duration_seconds"), *_tie_breaks())
 
 
 def task_failure_streaks(runs: DataFrame) -> DataFrame:
@@ -103,3 +103,8 @@ def combine_statuses(statuses: DataFrame) -> DataFrame:
 def _recent(runs: DataFrame, state: str, as_of: datetime, days: int) -> DataFrame:
     since = timestamp(as_of - timedelta(days=days))
     return runs.where((F.col("state") == state) & (F.col("query_start_time") >= since))
+
+
+def _tie_breaks() -> list[Column]:
+    """A sort gives equal keys to one task, so the copies of a run are told apart by their input partition."""
+    return [F.col("run_id"), F.spark_partition_id()]

@@ -31,15 +31,15 @@ class Timeline:
 
     The cuts come from a sample of ``rows``, as those of a range partitioning do, and affect only
     speed. ``running`` is exact for any DataFrame with the same ``keys`` and ``order`` columns,
-    so cuts taken from a raw log also serve what is derived from it. Neither keys nor order
-    columns may be null. Rows that tie share a slice and follow each other in any order.
+    so cuts taken from a raw log also serve what is derived from it. Rows with a null key belong
+    to no history and are left out. Rows that tie share a slice and follow each other in any order.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
         self._max_cuts = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) - 1
-        self._cuts = self._choose_cuts(rows.select(*self.keys, *self.order))
+        self._cuts = self._choose_cuts(self._keyed(rows).select(*self.keys, *self.order))
 
     def running(
         self,
@@ -55,7 +55,7 @@ class Timeline:
         """
         compute, combine = _AGGREGATES[aggregate]
         direction = F.desc if over == "after" else F.asc
-        sliced = self._with_slice(rows)
+        sliced = self._with_slice(self._keyed(rows))
 
         passed_slices = Window.partitionBy(*self.keys).orderBy(direction("_slice"))
         passed_slices = passed_slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -75,6 +75,11 @@ class Timeline:
             .select(*rows.columns, combine(F.col("_carried"), F.col("_local")).alias(name))
         )
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        for key in self.keys:
+            rows = rows.where(F.col(key).isNotNull())
+        return rows
+
     def _choose_cuts(self, positions: DataFrame) -> DataFrame:
         """Evenly spaced positions of a sample, listed per key. Neither grows with the number of rows."""
         wanted = self._max_cuts * SAMPLES_PER_SLICE

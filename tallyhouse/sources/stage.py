@@ -17,10 +17,13 @@ from tallyhouse.operators.records import FileFormat
 from tallyhouse.session import cached, shuffle_partitions
 from tallyhouse.sources import folders
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
+# Pieces are spread over at least this many folders. Spark then lists a delivery with one task
+# per folder instead of one per piece.
+MIN_SHARDS = 64
 
 # The path of a piece: its delivery's folder, its number and the escaped name of its file.
-_PIECE_PATH = r"\A(.*)/piece=([0-9]+)-([^/]+)/[^/]+\z"
+_PIECE_PATH = r"\A(.*)/shard=[0-9]+/piece=([0-9]+)-([^/]+)/[^/]+\z"
 
 
 def stage_files(
@@ -39,13 +42,16 @@ def stage_files(
     pieces = lines.select(F.concat_ws("-", number, "file_name").alias("piece"), "line_no", "line_text")
     continuations = pieces.where((F.col("line_no") > 1) & ((F.col("line_no") - 1) % lines_per_piece == 0))
     headers = continuations.select("piece", F.lit(0), F.lit(file_format.separator.join(file_format.schema.names)))
+    tasks = shuffle_partitions(spark)
     (
         pieces.union(headers)
-        .repartition(shuffle_partitions(spark), "piece")
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line_text")
+        .withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(max(tasks, MIN_SHARDS))))
+        .repartition(tasks, "shard")
+        .sortWithinPartitions("shard", "piece", "line_no")
+        .select("shard", "piece", "line_text")
         .write.mode("overwrite")
-        .partitionBy("piece")
+        .option("maxRecordsPerFile", 0)
+        .partitionBy("shard", "piece")
         .text(draft, compression="gzip")
     )
     folders.publish(spark, draft, target)

@@ -49,6 +49,19 @@ def test_no_task_gets_the_whole_hot_key(spark, no_broadcast, skewed, lookup):
     assert largest < ROWS / 3 / 4
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_split(spark, no_broadcast):
+    rows = spark.range(ROWS).select(F.greatest(F.col("id"), F.lit(299)).alias("key"), F.col("id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = skew_safe_join(rows, rows.toDF("key", "other"), ["key"], many_to_many=True).where("key = 299")
+        sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 300 and max(sizes) < sum(sizes) / 2
+
+
+def test_keys_of_different_widths_still_match(no_broadcast, skewed, lookup):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    assert_rows(skew_safe_join(skewed, narrow, ["key"]), skewed.join(narrow, "key"))
+
+
 def test_a_small_side_is_broadcast_without_salting(skewed, lookup):
     assert is_small(lookup)
     plan = final_plan(skew_safe_join(skewed, lookup, ["key"]))
