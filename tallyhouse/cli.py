@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import datetime, timezone
 
+from tallyhouse.jobs.loading import employee_table
 from tallyhouse.operators.sales import PERIODS, OrderSelection
 from tallyhouse.plans import catalog
 from tallyhouse.session import build_session
-from tallyhouse.sources.parquet import write_table
+from tallyhouse.streaming.files import load_new_files
 from tallyhouse.streaming.registry import STREAM_JOBS, open_stream_job
 
 _QUERY_OPTIONS = ("as_of", "period", "city", "country", "role", "roles", "output_dir")
@@ -55,7 +56,7 @@ def _run(options: argparse.Namespace) -> None:
     arguments = query_arguments(query, {name: getattr(options, name) for name in _QUERY_OPTIONS})
     result = query(build_session(), options.data_dir, **arguments)
     if options.save:
-        write_table(result, options.save)
+        result.write.parquet(options.save)
     else:
         result.show(truncate=False)
 
@@ -65,6 +66,11 @@ def _follow(options: argparse.Namespace) -> None:
     job.start(f"{options.output_dir}/landing", options.every, options.max_files).awaitTermination()
 
 
+def _follow_stage(options: argparse.Namespace) -> None:
+    table = employee_table(build_session(), options.output_dir)
+    load_new_files(table, f"{options.output_dir}/stage", options.every).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -75,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=catalog.named_queries(), metavar="QUERY")
     run.add_argument("--data-dir", required=True, help="the folder that holds each <table>.parquet")
     run.add_argument("--output-dir", help="where a job keeps what it stores; give the same one to resume or rerun")
-    run.add_argument("--save", metavar="PATH", help="replace the Parquet table at PATH with the result")
+    run.add_argument("--save", metavar="PATH", help="write the result as Parquet; PATH must not exist yet")
     run.add_argument("--as-of", type=utc_time, help="the time that look-backs count from: ISO 8601, or 'now'")
     run.add_argument("--period", choices=PERIODS, help="the period of a sales report")
     run.add_argument("--city", help="the city of a sales report")
@@ -83,11 +89,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--role", help="the role that reads governed data")
     run.add_argument("--roles", nargs="+", help="the roles whose views of governed data are compared")
 
-    follow = commands.add_parser("follow", help="process the files that land in OUTPUT_DIR/landing/<table>")
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--output-dir", required=True, help="holds the job's input files, checkpoint and result")
+    streaming.add_argument("--every", help="a trigger interval such as '15 minutes'; without it, stop when caught up")
+
+    follow = commands.add_parser("follow", parents=[streaming], help="process the files in OUTPUT_DIR/landing/<table>")
     follow.set_defaults(command=_follow)
     follow.add_argument("job", choices=STREAM_JOBS)
     follow.add_argument("--data-dir", required=True, help="the folder that holds the static tables")
-    follow.add_argument("--output-dir", required=True, help="the job's checkpoint, result and landing folder")
-    follow.add_argument("--every", help="a trigger interval such as '5 minutes'; without it, stop when caught up")
     follow.add_argument("--max-files", type=int, help="the most files of each table to take in one batch")
+
+    stage = commands.add_parser("follow-stage", parents=[streaming], help="load the employee files in OUTPUT_DIR/stage")
+    stage.set_defaults(command=_follow_stage)
     return parser

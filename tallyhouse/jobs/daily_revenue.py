@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.amounts import MONEY_TOTAL, sum_money
 from tallyhouse.functions.bitmaps import count_ids, id_bitmap, id_block
 from tallyhouse.sources.incremental import Ledger, MergedTable, accumulate, by_month
-from tallyhouse.sources.parquet import union_all
 
 
 class DailyRevenueTable:

@@ -5,10 +5,11 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row
 
+from tallyhouse.frames import literal_table
 from tallyhouse.operators.governance import ColumnMask, RowPolicy, TablePolicy, Tag, apply_policy
 from tallyhouse.policies import ALLOWED_TAG_VALUES
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import literal_table, write_table, write_tables
+from tallyhouse.sources.parquet import write_table, write_tables
 from tallyhouse.sources.site import Site
 
 # One row per governed table. It is an ordinary table of the site, so it replicates like any other.
@@ -50,6 +51,7 @@ class GovernedReader:
         self.policies = stored_policies(site)
 
     def read_as(self, table_name: str, role: str | None) -> DataFrame:
+        """The table's visible rows with its masks applied. A table without a policy is open to all."""
         policy = self.policies.get(table_name, TablePolicy())
         return apply_policy(self.site.read(table_name), policy, role, self.site.read)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 from tallyhouse.operators.ingest import LOAD_FAILED, LOADED
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.records import FileFormat, load_receipts, typed_records
+from tallyhouse.policies import EMPLOYEE_FILES, EMPLOYEE_TABLE
 from tallyhouse.sources import folders
 from tallyhouse.sources.parquet import is_complete, write_table
 from tallyhouse.sources.schemas import BIGINT, TEXT, columns
@@ -106,3 +107,8 @@ class LoadedTable:
         folders.make_folder(self.spark, path)
         stored = self.spark.read.schema(StructType([*schema, StructField("load", IntegerType())])).parquet(path)
         return stored.where(F.col("load") < self._loads()).drop("load")
+
+
+def employee_table(spark: SparkSession, folder: str) -> LoadedTable:
+    """The table under ``folder`` that the staged employee files are loaded into."""
+    return LoadedTable(spark, f"{folder}/{EMPLOYEE_TABLE}", EMPLOYEE_FILES)

@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.frames import literal_table, require_columns
 from tallyhouse.operators.changes import redate_latest_orders
 from tallyhouse.policies import SEGMENT_MAPPING_SCHEMA, SEGMENT_MAPPING_TABLE, SEGMENTS_BY_ROLE
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.parquet import literal_table, require_columns
 from tallyhouse.sources.site import Site
 
 # The retail tables, with the columns that later jobs rely on.

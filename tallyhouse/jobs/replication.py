@@ -1,17 +1,21 @@
 """Keeping a second site equal to the first, and syncing back after a failover."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table, union_all
 from tallyhouse.jobs.governance import POLICY_TABLE, stored_policies
 from tallyhouse.operators.changes import DELETE, INSERT, changed_copies, replica_diff
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.parquet import literal_table, materialize, union_all
+from tallyhouse.sources.parquet import materialize
 from tallyhouse.sources.site import Site
 
+logger = logging.getLogger(__name__)
+
 
 class IncompleteGroupError(ValueError):
     """A group leaves out a table that the policies of its members need."""
@@ -53,7 +57,9 @@ def refresh_replica(primary: Site, replica: Site, members: Sequence[str]) -> Dat
     check_group(primary, members)
 
     def refresh(name: str) -> _Refresh:
-        return _refresh_table(primary, replica, name)
+        result = _refresh_table(primary, replica, name)
+        logger.info("refreshed %s at %s: %d rows in, %d out", name, replica.path, result.inserted, result.deleted)
+        return result
 
     results = [refresh(name) for name in members if name == POLICY_TABLE]
     results += run_concurrently(primary.spark, refresh, [name for name in members if name != POLICY_TABLE])

@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.frames import require_columns
 from tallyhouse.operators import audit, credits, ingest, sales, workload
 from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.operators.star import STAR_COLUMNS, SalesStar
 from tallyhouse.session import cached
 from tallyhouse.sources.delimited import export_csv
-from tallyhouse.sources.parquet import require_columns, write_table, write_tables
+from tallyhouse.sources.parquet import write_table, write_tables
 
 _AUDITED_COLUMNS = {
     "account_objects": (

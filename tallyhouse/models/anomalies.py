@@ -23,8 +23,10 @@ MIN_BASELINE_DAYS = 4
 PRIOR_DAYS = 7
 # A new level must hold for most of this many active days.
 LASTING_DAYS = 7
+# A surge needs at least this many entities of a service above their normal.
+MIN_SURGING_ENTITIES = 3
 
-# How many standard errors from the normal make a spike or a lasting change.
+# How many standard errors from the normal make a spike, and a lasting or service-wide change.
 SPIKE_SCORE = 3.0
 CHANGE_SCORE = 4.0
 # A difference below this factor is not worth investigating, however unlikely it is.
@@ -43,29 +45,16 @@ def detect_credit_anomalies(
 ) -> DataFrame:
     """One row per finding, with the daily ``credits`` seen, the ``expected_credits`` and a ``score``.
 
-    The ``kind`` is ``spike`` for a single costly day, ``step_up`` or ``step_down`` for the first
-    day of a new level, and ``stopped`` for a regular entity that has been silent since.
-    """
-    step, today = F.col("step"), F.col("usage_date")
-    days = _with_scores(_with_spread(_with_baseline(usage)))
+    The ``kind`` of a finding is one of:
 
-    def starts_level(direction: int) -> Column:
-        """All days around a change of level score as a step. The one with the sharpest jump is its first."""
-        jump = F.when(direction * step >= change_score, direction * F.col("jump"))
-        return jump == F.max(jump).over(_history().rowsBetween(-BASELINE_DAYS // 2, LASTING_DAYS))
-
-    # At its usual pace the entity would have been active on this many days since its last one.
-    missed_days = F.when(F.col("is_last"), F.datediff("log_end", today) * F.col("pace"))
-    is_spike = (F.col("spike") >= spike_score) & ~F.col("level_rose")
-    is_silent = (F.col("known_days") >= LASTING_DAYS) & (F.sqrt(missed_days) >= change_score)
-    findings = F.array(
-        _finding("spike", is_spike, today, F.col("credits"), F.col("spike")),
-        _finding("step_up", F.col("starts_higher"), today, F.exp("ahead"), step),
-        _finding("step_down", F.col("starts_lower"), today, F.exp("ahead"), -step),
-        _finding("stopped", is_silent, F.date_add(today, 1), F.lit(0), F.sqrt(missed_days)),
-    )
-    marked = days.withColumns({"starts_higher": starts_level(1), "starts_lower": starts_level(-1)})
-    return marked.select("service_type", "entity_name", F.inline(F.array_compact(findings)))
+    - ``spike``: a single costly day of one entity;
+    - ``step_up`` or ``step_down``: the first day of an entity's new level;
+    - ``stopped``: the first day of a regular entity's silence;
+    - ``surge``: a day on which a service's entities were high together. It names no entity.
+    """
+    days = _with_spread(_with_baseline(usage)).where(F.col("known_days") >= MIN_BASELINE_DAYS)
+    findings = _entity_findings(days, spike_score, change_score)
+    return findings.unionByName(_surges(days, change_score), allowMissingColumns=True)
 
 
 def _history() -> WindowSpec:
@@ -104,26 +93,61 @@ def _with_spread(days: DataFrame) -> DataFrame:
     return joined.withColumn("spread", F.greatest(F.sqrt(pooled), F.lit(MIN_SPREAD)))
 
 
-def _with_scores(days: DataFrame) -> DataFrame:
-    """Add how far the day itself (``spike``) and the days from it on (``step``) lie from the normal."""
-    known, normal = F.col("known_days"), F.col("normal")
+def _score(observed: str, variance: float = 1) -> Column:
+    """Standard errors from the normal to a level that varies ``variance`` times as much as one day's."""
+    error = F.col("spread") * F.sqrt(variance + F.try_divide(F.lit(_MEDIAN_VARIANCE), "known_days"))
+    return (F.col(observed) - F.col("normal")) / error
+
 
-    def score(observed: Column, variance: float) -> Column:
-        error = F.col("spread") * F.sqrt(variance + F.try_divide(F.lit(_MEDIAN_VARIANCE), known))
-        is_large = F.abs(observed - normal) >= log(MIN_FACTOR)
-        return F.when((known >= MIN_BASELINE_DAYS) & is_large, (observed - normal) / error)
+def _is_far(observed: str) -> Column:
+    return F.abs(F.col(observed) - F.col("normal")) >= log(MIN_FACTOR)
 
-    step = score(F.col("ahead"), _MEDIAN_VARIANCE / LASTING_DAYS)
-    level_rose = F.coalesce(step > 0, F.lit(False))
-    return days.withColumns({"spike": score(F.col("level"), 1), "step": step, "level_rose": level_rose})
 
+def _entity_findings(days: DataFrame, spike_score: float, change_score: float) -> DataFrame:
+    today = F.col("usage_date")
+    spike = F.when(_is_far("level"), _score("level"))
+    step = F.when(_is_far("ahead"), _score("ahead", _MEDIAN_VARIANCE / LASTING_DAYS))
 
-def _finding(kind: str, applies: Column, day: Column, credits: Column, score: Column) -> Column:
-    fields = {
-        "usage_date": day,
-        "kind": F.lit(kind),
-        "credits": credits.cast("double"),
-        "expected_credits": F.exp("normal"),
-        "score": score,
-    }
-    return F.when(applies, F.struct(*(value.alias(name) for name, value in fields.items())))
+    def starts_level(direction: int) -> Column:
+        """All days around a change of level score as a step. The one with the sharpest jump is its first."""
+        jump = F.when(direction * step >= change_score, direction * F.col("jump"))
+        return jump == F.max(jump).over(_history().rowsBetween(-BASELINE_DAYS // 2, LASTING_DAYS))
+
+    # At its usual pace the entity would have been active on this many days since its last one.
+    missed_days = F.when(F.col("is_last"), F.datediff("log_end", today) * F.col("pace"))
+    is_spike = (spike >= spike_score) & F.coalesce(step <= 0, F.lit(True))
+    is_silent = (F.col("known_days") >= LASTING_DAYS) & (F.sqrt(missed_days) >= change_score)
+    findings = F.array(
+        F.when(is_spike, _finding("spike", today, F.col("credits"), spike)),
+        F.when(F.col("starts_higher"), _finding("step_up", today, F.exp("ahead"), step)),
+        F.when(F.col("starts_lower"), _finding("step_down", today, F.exp("ahead"), -step)),
+        F.when(is_silent, _finding("stopped", F.date_add(today, 1), F.lit(0), F.sqrt(missed_days))),
+    )
+    marked = days.withColumns({"starts_higher": starts_level(1), "starts_lower": starts_level(-1)})
+    return marked.select("service_type", "entity_name", F.inline(F.array_compact(findings)))
+
+
+def _finding(kind: str, day: Column, credits: Column, score: Column) -> Column:
+    return F.struct(
+        day.alias("usage_date"),
+        F.lit(kind).alias("kind"),
+        credits.cast("double").alias("credits"),
+        F.exp("normal").alias("expected_credits"),
+        score.alias("score"),
+    )
+
+
+def _surges(days: DataFrame, min_score: float) -> DataFrame:
+    """Pooling a day's scores reveals a rise that is within the noise of each entity alone."""
+    rise = F.col("level") - F.col("normal")
+    is_broad = (F.avg(rise) >= log(MIN_FACTOR)) & (F.count_if(rise >= log(MIN_FACTOR)) >= MIN_SURGING_ENTITIES)
+    return (
+        days.groupBy("service_type", "usage_date")
+        .agg(
+            F.when(is_broad, "surge").alias("kind"),
+            F.sum("credits").cast("double").alias("credits"),
+            F.sum(F.exp("normal")).alias("expected_credits"),
+            (F.sum(_score("level")) / F.sqrt(F.count("*"))).alias("score"),
+        )
+        .where(F.col("kind").isNotNull() & (F.col("score") >= min_score))
+    )

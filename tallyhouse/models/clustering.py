@@ -5,12 +5,9 @@ column is credited to a table only where that is certain: through an alias, or b
 statement reads just one table.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import last_days
 from tallyhouse.operators.objects import AUTO_CLUSTERING, WAREHOUSE_METERING, service_log, undeleted
 
 # The share of a well-clustered table that each kind of filter is assumed to read.
@@ -34,19 +31,19 @@ _FILTER = (
 
 
 def recommend_clustering_keys(
-    queries: DataFrame, usage: DataFrame, objects: DataFrame, as_of: datetime, days: int = 90, min_queries: int = 3
+    queries: DataFrame, usage: DataFrame, objects: DataFrame, min_queries: int = 3
 ) -> DataFrame:
-    """The best clustering column for each table whose recent scans could be pruned, largest saving first.
+    """The best clustering column for each table whose scans could be pruned, largest saving first.
 
     A column needs ``min_queries`` filters on it, since one-off scans do not repay clustering.
     ``avoidable_partitions`` is what the filters on that column read beyond what they would on a
     well-clustered table. ``avoidable_credits`` prices the time spent on those at the account's
-    metered rate, and ``clustering_credits`` is what clustering the table cost in the same days.
+    metered rate, and ``clustering_credits`` is what clustering the table has cost. Give both logs
+    the same span of time.
+
     The ``advice`` is ``cluster`` for a table without such costs, ``change_key`` where the saving
     exceeds them, and ``review_cost`` where it does not.
     """
-    is_recent = F.col("start_time") >= last_days(as_of, days)
-    queries, usage = queries.where(is_recent), usage.where(is_recent)
     metered = service_log(usage, WAREHOUSE_METERING).agg(F.sum("credits_used").cast("double")).scalar()
     credits_per_ms = F.try_divide(metered, queries.agg(F.sum(F.col("execution_time").cast("double"))).scalar())
 

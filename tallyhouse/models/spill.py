@@ -32,14 +32,18 @@ class SpillModel:
 
     @classmethod
     def fit(cls, queries: DataFrame) -> "SpillModel":
-        """Learn from all queries whose spill is known."""
+        """Learn from all queries whose spill is known.
+
+        Queries with equal features become one weighted example. The log is therefore read once,
+        and the iterations run over a table whose size hardly depends on the log's.
+        """
         known = queries.where(_spilled().isNotNull())
-        examples = known.select(_spilled().cast("int").alias("label"), F.array(*_features()).alias("features"))
+        examples = known.groupBy(_spilled().cast("int").alias("label"), F.array(*_features()).alias("features")).count()
         examples = materialize(examples, "spill-examples")
-        spills, others = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        if not spills or not others:
-            return cls(intercept=log((spills + 1) / (others + 1)))
-        learner = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-4)
+        outcomes = dict(examples.groupBy("label").sum("count").collect())
+        if len(outcomes) < 2:
+            return cls(intercept=log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))
+        learner = LogisticRegression(weightCol="count", maxIter=30, regParam=1e-3, tol=1e-4)
         fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
         return cls(fitted.intercept, tuple(map(float, fitted.coefficients.toArray())))
 
@@ -62,13 +66,13 @@ def _spilled() -> Column:
 
 
 def _features() -> list[Column]:
-    """Doubles, with 0 for anything unknown."""
+    """Doubles with few distinct values, and 0 for anything unknown. Amounts count in doublings, as sizes do."""
     size = F.array_position(F.lit(list(WAREHOUSE_SIZES)), F.col("warehouse_size"))
     amounts = [F.col(name) for name in ("bytes_scanned", "partitions_scanned", "partitions_total")]
     features = [
         size,
         size > 0,
-        *(F.log1p(F.greatest(amount, F.lit(0))) for amount in amounts),
+        *(F.floor(F.log2(F.greatest(amount, F.lit(1)))) for amount in amounts),
         *(amount > 0 for amount in amounts),
         *map(_mentions, HOLDING_OPERATIONS),
         *(F.col("query_type").startswith(prefix) for prefix in WRITING_TYPES),

@@ -12,10 +12,10 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import since, union_all
 from tallyhouse.functions.times import month_ago
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import WAREHOUSE_METERING, service_log, undeleted
-from tallyhouse.sources.parquet import union_all
 
 PARAMETER_LEVELS = ("ACCOUNT", "WAREHOUSE", "USER")
 TIMEOUT_PARAMETER = "STATEMENT_TIMEOUT_IN_SECONDS"
@@ -82,14 +82,14 @@ def users_never_logged_in(objects: DataFrame) -> DataFrame:
 
 def idle_roles(objects: DataFrame, queries: DataFrame, as_of: datetime) -> DataFrame:
     """Roles under whose own name no query started in the last month."""
-    used = queries.where(F.col("start_time") > month_ago(as_of)).select("role_name").distinct()
+    used = since(queries, "start_time", month_ago(as_of), inclusive=False).select("role_name").distinct()
     roles = undeleted(objects, "ROLE").select("object_id", F.col("object_name").alias("role_name"), "created_at")
     return skew_safe_join(roles, used, ["role_name"], "left_anti").select(roles.columns)
 
 
 def idle_warehouses(objects: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
     """Warehouses without any metering row in the last month."""
-    metered = service_log(usage, WAREHOUSE_METERING).where(F.col("start_time") > month_ago(as_of))
+    metered = since(service_log(usage, WAREHOUSE_METERING), "start_time", month_ago(as_of), inclusive=False)
     used = metered.select(F.col("entity_name").alias("warehouse_name")).distinct()
     settings = ["warehouse_size", "auto_resume", "auto_suspend", "resource_monitor"]
     warehouses = undeleted(objects, "WAREHOUSE")

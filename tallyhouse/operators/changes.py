@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import require_columns
 from tallyhouse.functions.times import timestamp, yesterday
-from tallyhouse.sources.parquet import require_columns
 
 INSERT = "insert"
 DELETE = "delete"

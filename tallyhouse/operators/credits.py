@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import since
 from tallyhouse.functions.amounts import sum_credits
 from tallyhouse.functions.times import MICROS_PER_HOUR, clock_hour, epoch_micros, month_start, whole_units, year_ago
 from tallyhouse.operators.joins import skew_safe_join
@@ -32,7 +33,7 @@ def weekly_service_credits(
 
     The mean is over the days that have credits, not over seven.
     """
-    days = daily_credits(service_log(usage, *services).where(F.col("start_time") >= year_ago(as_of)))
+    days = daily_credits(since(service_log(usage, *services), "start_time", year_ago(as_of)))
     return (
         days.groupBy("service_type", F.trunc("usage_date", "week").alias("week_start"))
         .agg(F.try_divide(F.sum("credits").cast("double"), F.count("credits")).alias("avg_daily_credits"))
@@ -45,7 +46,7 @@ def rolling_service_credits(usage: DataFrame, as_of: datetime, days: int = 7) ->
 
     The window runs over daily totals, so it holds one row per calendar day.
     """
-    billed = credit_logs(usage).where(F.col("credits_used").isNotNull() & (F.col("start_time") >= year_ago(as_of)))
+    billed = since(credit_logs(usage), "start_time", year_ago(as_of)).where(F.col("credits_used").isNotNull())
     before = Window.partitionBy("service_type").orderBy(F.unix_date("usage_date")).rangeBetween(-days, -1)
     prior_avg = F.try_divide(F.sum("credits").over(before).cast("double"), F.count("credits").over(before))
     compared = daily_credits(billed).withColumn("prior_avg", prior_avg)

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import require_columns, union_all
 from tallyhouse.functions.masks import EXEMPT_ROLES, MASKS, is_one_of
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import masked_columns, sensitive_tables, undeleted
-from tallyhouse.sources.parquet import require_columns, union_all
 
 
 @dataclass(frozen=True)

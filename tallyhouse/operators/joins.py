@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table
 from tallyhouse.session import is_small, shuffle_partitions
-from tallyhouse.sources.parquet import literal_table
 
 # Hot keys are found in a sample. It only steers where rows go; every row is joined.
 SAMPLE_FRACTION = 0.01

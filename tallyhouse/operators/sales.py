@@ -12,11 +12,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table, since, union_all
 from tallyhouse.functions.amounts import mean_money, sum_money
 from tallyhouse.functions.bitmaps import count_ids, id_bitmap, id_block
 from tallyhouse.functions.times import midnight, months_before, timestamp
 from tallyhouse.operators.joins import skew_safe_join, within_range
-from tallyhouse.sources.parquet import literal_table, union_all
 
 # The periods that a reader can choose.
 PERIODS = ("7d", "30d", "90d", "1y", "all")
@@ -51,15 +51,10 @@ def period_start(as_of: datetime, period: str) -> datetime | None:
     return midnight(as_of) - timedelta(days=int(period.removesuffix("d")))
 
 
-def in_period(as_of: datetime, period: str) -> Column:
-    """Whether an order belongs to a period. Only all time includes orders without a time."""
-    start = period_start(as_of, period)
-    return F.lit(True) if start is None else F.col("order_ts") >= timestamp(start)
-
-
 def filter_period(orders: DataFrame, as_of: datetime, period: str = "30d") -> DataFrame:
-    """The orders of a period."""
-    return orders.where(in_period(as_of, period))
+    """The orders of a period. Only all time includes orders without a time."""
+    start = period_start(as_of, period)
+    return orders if start is None else since(orders, "order_ts", timestamp(start))
 
 
 def filter_location(rows: DataFrame, city: str | None = None, country: str | None = None) -> DataFrame:
@@ -245,7 +240,9 @@ def sales_kpis_all_filters(orders: DataFrame, as_of: datetime) -> DataFrame:
     The periods are aggregated side by side, as columns, and become rows only at the end. An order
     is therefore shuffled once, not once for each period that it belongs to.
     """
-    orders = orders.withColumns({period: in_period(as_of, period) for period in PERIODS})
+    for period in PERIODS:
+        start = period_start(as_of, period)
+        orders = orders.withColumn(period, F.lit(True) if start is None else F.col("order_ts") >= timestamp(start))
     always_present = literal_table(orders.sparkSession, [(period,) for period in PERIODS], "period string")
     counts = [
         F.coalesce(F.sum(F.when(F.col("counted") == column, F.col("id_count"))), F.lit(0)).alias(name)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import require_columns, union_all
 from tallyhouse.operators.sales import has_place
-from tallyhouse.sources.parquet import require_columns, union_all
 
 # The columns that the sales reports read from each table, its key first.
 STAR_COLUMNS = {

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import since
 from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros, seconds_crossed, timestamp
 from tallyhouse.operators.timeline import Timeline
 
@@ -101,8 +102,7 @@ def combine_statuses(statuses: DataFrame) -> DataFrame:
 
 
 def _recent(runs: DataFrame, state: str, as_of: datetime, days: int) -> DataFrame:
-    since = timestamp(as_of - timedelta(days=days))
-    return runs.where((F.col("state") == state) & (F.col("query_start_time") >= since))
+    return since(runs, "query_start_time", timestamp(as_of - timedelta(days=days))).where(F.col("state") == state)
 
 
 def _tie_breaks() -> list[Column]:

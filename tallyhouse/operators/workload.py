@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import since
 from tallyhouse.functions.statements import (
     FULL_SCAN_SHARE,
     HEAVY_SPILL_FACTOR,
@@ -23,7 +24,7 @@ def multi_role_warehouses(queries: DataFrame, as_of: datetime) -> DataFrame:
     Queries without a role are shown but do not count as a role.
     """
     roles = (
-        queries.where(F.col("start_time") >= month_ago_whole_days(as_of))
+        since(queries, "start_time", month_ago_whole_days(as_of))
         .groupBy("warehouse_name", "role_name")
         .agg(F.avg("execution_time").alias("average_execution_time"), F.count("*").alias("count_of_queries"))
     )
@@ -37,8 +38,7 @@ def multi_role_warehouses(queries: DataFrame, as_of: datetime) -> DataFrame:
 def queued_warehouse_days(usage: DataFrame, as_of: datetime) -> DataFrame:
     """The warehouses and days of the last month on which queries had to wait."""
     return (
-        service_log(usage, WAREHOUSE_LOAD)
-        .where(F.col("start_time") >= month_ago_whole_days(as_of))
+        since(service_log(usage, WAREHOUSE_LOAD), "start_time", month_ago_whole_days(as_of))
         .groupBy(F.to_date("start_time").alias("date"), F.col("entity_name").alias("warehouse_name"))
         .agg(F.sum("avg_running").alias("sum_running"), F.sum("avg_queued_load").alias("sum_queued"))
         .where(F.col("sum_queued") > 0)
@@ -74,7 +74,8 @@ def warehouse_cache_usage(queries: DataFrame, as_of: datetime) -> DataFrame:
     """The fraction of last month's scanned bytes that each warehouse had cached, lowest first."""
     scanned = F.col("bytes_scanned")
     return (
-        queries.where((F.col("start_time") >= month_ago(as_of)) & (scanned > 0))
+        since(queries, "start_time", month_ago(as_of))
+        .where(scanned > 0)
         .groupBy("warehouse_name")
         .agg(
             F.count("*").alias("query_count"),
@@ -93,7 +94,7 @@ def heavy_scanners(queries: DataFrame, as_of: datetime, days: int = 45) -> DataF
     """
     total = F.col("partitions_total")
     return (
-        queries.where(F.col("start_time") >= last_days(as_of, days))
+        since(queries, "start_time", last_days(as_of, days))
         .groupBy("user_name", "warehouse_name")
         .agg(F.avg(F.when(total > 0, F.col("partitions_scanned") / total).otherwise(0.0)).alias("avg_pct_scanned"))
         .orderBy(F.desc_nulls_last("avg_pct_scanned"), "user_name", "warehouse_name")
@@ -115,7 +116,8 @@ def top_remote_spillers(queries: DataFrame, as_of: datetime, days: int = 45, n:
     """The ``n`` recent queries that spilled most, with a preview of their text and their time in seconds."""
     spilled = F.col("bytes_spilled_to_remote_storage")
     return (
-        queries.where((F.col("start_time") >= last_days(as_of, days)) & (spilled > 0))
+        since(queries, "start_time", last_days(as_of, days))
+        .where(spilled > 0)
         .select(
             "query_id",
             F.substring("query_text", 1, 50).alias("partial_query_text"),
@@ -135,7 +137,7 @@ def top_remote_spillers(queries: DataFrame, as_of: datetime, days: int = 45, n:
 def warehouse_scaling_advice(usage: DataFrame, queries: DataFrame, as_of: datetime) -> DataFrame:
     """Whether last month's symptoms call for more clusters (queueing), a larger size (spilling) or both."""
     queued = queued_warehouse_days(usage, as_of).select("warehouse_name", F.lit(True).alias("queued"))
-    spills = queries.where((F.col("start_time") >= month_ago_whole_days(as_of)) & is_heavy_spill())
+    spills = since(queries, "start_time", month_ago_whole_days(as_of)).where(is_heavy_spill())
     advice = F.when(F.col("spill_heavy_queries") == 0, "scale_out").when(F.col("queued_days") == 0, "scale_up")
     return (
         queued.union(spills.select("warehouse_name", F.lit(False)))
@@ -168,4 +170,4 @@ def query_alerts(queries: DataFrame) -> DataFrame:
 
 
 def _full_scans_of_month(queries: DataFrame, as_of: datetime, threshold: float) -> DataFrame:
-    return queries.where((F.col("start_time") >= month_ago(as_of)) & is_full_scan(threshold))
+    return since(queries, "start_time", month_ago(as_of)).where(is_full_scan(threshold))

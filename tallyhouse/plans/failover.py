@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import count_rows
 from tallyhouse.jobs.governance import POLICY_TABLE, GovernedReader, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping, snapshot_tables
 from tallyhouse.jobs.replication import refresh_replica
@@ -20,7 +21,7 @@ from tallyhouse.policies import (
     employee_records,
 )
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.parquet import count_rows, read_table, read_tables
+from tallyhouse.sources.parquet import read_table, read_tables
 from tallyhouse.sources.site import Site
 
 

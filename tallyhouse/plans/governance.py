@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import count_rows
 from tallyhouse.jobs.governance import GovernedReader, publish_share, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping, segment_mapping
 from tallyhouse.operators import access, governance
@@ -19,7 +20,7 @@ from tallyhouse.policies import (
     employee_records,
 )
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.parquet import count_rows, read_table, read_tables, write_table
+from tallyhouse.sources.parquet import read_table, read_tables, write_table
 from tallyhouse.sources.site import Site
 
 

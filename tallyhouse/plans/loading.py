@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import count_rows
 from tallyhouse.functions.times import yesterday
 from tallyhouse.jobs import provisioning
-from tallyhouse.jobs.loading import LoadedTable
+from tallyhouse.jobs.loading import employee_table
 from tallyhouse.operators import changes, records
 from tallyhouse.plans import AS_OF
-from tallyhouse.policies import EMPLOYEE_FILES, EMPLOYEE_TABLE
+from tallyhouse.policies import EMPLOYEE_FILES
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.parquet import count_rows, read_table, read_tables, write_table
+from tallyhouse.sources.parquet import read_table, read_tables, write_table
 from tallyhouse.sources.site import Site
 from tallyhouse.sources.stage import stage_files
 
@@ -26,7 +27,7 @@ def load_employee_files(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_dir or scratch_folder(spark, "employee-load")
     stage = f"{folder}/stage"
     stage_files(read_table(spark, data_dir, "employee_stage"), stage, "employee_stage", EMPLOYEE_FILES)
-    table = LoadedTable(spark, f"{folder}/{EMPLOYEE_TABLE}", EMPLOYEE_FILES)
+    table = employee_table(spark, folder)
     while table.load_files(stage):
         continue
     return table.rows().drop("file_name")

@@ -31,7 +31,7 @@ def detect_credit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.detect_credit_anomalies(read_table(spark, data_dir, "usage_history"))
 
 
-def recommend_clustering_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def recommend_clustering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables worth clustering and the column to cluster each by, against what clustering costs."""
     queries, usage, objects = read_tables(spark, data_dir, "query_history", "usage_history", "account_objects")
-    return clustering.recommend_clustering_keys(queries, usage, objects, as_of)
+    return clustering.recommend_clustering_keys(queries, usage, objects)

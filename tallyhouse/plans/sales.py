@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.times import start_of_month
 from tallyhouse.jobs import reports
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
@@ -14,7 +15,7 @@ from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.plans import AS_OF
 from tallyhouse.sources.delimited import export_csv
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.parquet import read_table, read_tables, union_all
+from tallyhouse.sources.parquet import read_table, read_tables
 
 LAST_30_DAYS = OrderSelection(AS_OF, "30d")
 LAST_YEAR = OrderSelection(AS_OF, "1y")

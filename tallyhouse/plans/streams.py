@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import start_of_month
-from tallyhouse.jobs.loading import LoadedTable
+from tallyhouse.jobs.loading import employee_table
 from tallyhouse.operators.changes import split_by_arrival
 from tallyhouse.plans import AS_OF
-from tallyhouse.policies import EMPLOYEE_FILES, EMPLOYEE_TABLE
+from tallyhouse.policies import EMPLOYEE_FILES
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import read_table, read_tables
 from tallyhouse.sources.stage import stage_files
@@ -26,7 +26,7 @@ def stream_employee_files(
 ) -> DataFrame:
     """Load employee files as they are staged, each once, and return the table with each row's file."""
     folder = output_dir or scratch_folder(spark, "stream")
-    stage, table = f"{folder}/stage", LoadedTable(spark, f"{folder}/{EMPLOYEE_TABLE}", EMPLOYEE_FILES)
+    stage, table = f"{folder}/stage", employee_table(spark, folder)
     lines = read_table(spark, data_dir, "employee_stage")
     for number, arrived in enumerate(split_by_arrival(lines, "staged_at", [start_of_month(as_of)])):
         stage_files(arrived, stage, f"backfill-{number}", EMPLOYEE_FILES)

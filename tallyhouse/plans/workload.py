@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.frames import count_rows
 from tallyhouse.jobs import reports
 from tallyhouse.operators import activity, estimates, ingest, workload
 from tallyhouse.plans import AS_OF
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.parquet import count_rows, read_table, read_tables
+from tallyhouse.sources.parquet import read_table, read_tables
 
 
 def review_workload(

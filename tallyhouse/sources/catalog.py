@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import conform
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import conform, write_once
+from tallyhouse.sources.parquet import write_once
 
 
 class Database:

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import conform
 from tallyhouse.operators.records import FileFormat
 from tallyhouse.sources import folders, schemas
-from tallyhouse.sources.parquet import conform
 
 # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character.
 _EXPORT_DIALECT = {

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.frames import literal_table
 from tallyhouse.operators.joins import within_range
 from tallyhouse.session import cached, is_small
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import literal_table, write_once, write_table
+from tallyhouse.sources.parquet import write_once, write_table
 
 # Takes the stored rows of the touched partitions and a delivery's changes; returns their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]

@@ -1,10 +1,13 @@
 """A site: a folder of Parquet tables that can be replaced without a moment of loss."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import conform
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import conform, write_once, write_table
+from tallyhouse.sources.parquet import write_once, write_table
 
 _SLOTS = ("blue", "green")
 
@@ -12,7 +15,7 @@ _SLOTS = ("blue", "green")
 class SiteTable:
     """A table kept in two folders that take turns.
 
-    New contents go to the idle folder, and an empty marker file then makes it the current one.
+    New contents go to the idle folder, and a marker file with their schema then makes it current.
     A write that fails therefore leaves the table as it was, and the new contents may be computed
     from the old. One writer at a time is assumed.
     """
@@ -28,17 +31,22 @@ class SiteTable:
         return max((int(name) for name in markers if name.isdigit()), default=0)
 
     def exists(self) -> bool:
+        """Whether a write of the table has ever finished."""
         return self.version > 0
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable until the table has been replaced twice."""
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(self._current_folder())
+        version = self.version
+        if not version:
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(json.loads(folders.read_marker(self.spark, f"{self.path}/versions/{version}")))
+        return self.spark.read.schema(schema).parquet(self._folder(version), recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents and schema, and return them as stored."""
         version = self.version + 1
         stored = write_table(rows, self._folder(version))
-        folders.write_marker(self.spark, f"{self.path}/versions/{version}")
+        folders.write_marker(self.spark, f"{self.path}/versions/{version}", stored.schema.json())
         return stored
 
     def create_if_missing(self, rows: DataFrame) -> DataFrame:
@@ -51,13 +59,7 @@ class SiteTable:
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows by column name. Appending the same ``delivery`` to a version again adds nothing."""
-        write_once(conform(rows, self.read().schema), folders.child(self._current_folder(), delivery))
-
-    def _current_folder(self) -> str:
-        version = self.version
-        if not version:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._folder(version)
+        write_once(conform(rows, self.read().schema), folders.child(self._folder(self.version), delivery))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_SLOTS[version % 2]}"
@@ -71,6 +73,7 @@ class Site:
         self.path = path
 
     def table(self, name: str) -> SiteTable:
+        """The table of this name, whether or not it exists yet."""
         return SiteTable(self.spark, folders.child(self.path, name))
 
     def read(self, name: str) -> DataFrame:

@@ -12,11 +12,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.frames import require_columns
 from tallyhouse.operators.changes import delivery_number
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import folders, schemas
 from tallyhouse.sources.incremental import Combine, MergedTable
-from tallyhouse.sources.parquet import is_complete, require_columns, write_table
+from tallyhouse.sources.parquet import is_complete, write_table
 
 
 def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

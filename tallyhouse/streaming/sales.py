@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.amounts import MONEY_TOTAL, sum_money
 from tallyhouse.functions.times import month_start
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
 from tallyhouse.operators.sales import header_matches, menu_item_sales, orders_with_geography
 from tallyhouse.sources.incremental import Ledger, MergedTable, accumulate
-from tallyhouse.sources.parquet import union_all
 from tallyhouse.streaming.base import StreamJob
 
 

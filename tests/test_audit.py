@@ -2,10 +2,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from tallyhouse.frames import MissingColumnsError
 from tallyhouse.jobs.reports import audit_account
 from tallyhouse.operators import audit
 from tallyhouse.plans import AS_OF
-from tallyhouse.sources.parquet import MissingColumnsError
 from tests.support import assert_rows, at, make_rows, make_table
 
 CUTOFF = at("2025-05-18 12:00")

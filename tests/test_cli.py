@@ -1,6 +1,7 @@
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.jobs.loading import employee_table
 from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.plans import catalog, sales
 from tallyhouse.streaming.registry import open_stream_job
@@ -18,11 +19,13 @@ def test_list_gives_every_query_its_purpose(capsys):
     assert all(f"  {name}: " in listing for name in catalog.named_queries())
 
 
-def test_run_passes_the_readers_choices_and_saves_the_result(spark, sample_dir, folder):
-    choices = ["--as-of", "2025-06-01T01:00+02:00", "--period", "7d", "--country", "Ostrevia"]
-    cli.main(["run", "daily_revenue", "--data-dir", sample_dir, "--save", folder, *choices])
+def test_run_passes_the_readers_choices_and_saves_without_replacing(spark, sample_dir, folder):
+    command = ["run", "daily_revenue", "--data-dir", sample_dir, "--save", f"{folder}/daily"]
+    cli.main([*command, "--as-of", "2025-06-01T01:00+02:00", "--period", "7d", "--country", "Ostrevia"])
+    with pytest.raises(Exception, match="already exists"):
+        cli.main(command)
     selection = OrderSelection(at("2025-05-31 23:00"), "7d", country="Ostrevia")
-    assert_rows(spark.read.parquet(folder), sales.daily_revenue(spark, sample_dir, selection))
+    assert_rows(spark.read.parquet(f"{folder}/daily"), sales.daily_revenue(spark, sample_dir, selection))
 
 
 def test_run_refuses_options_that_the_query_would_ignore(sample_dir):
@@ -38,3 +41,11 @@ def test_follow_continues_where_a_backfill_ended(spark, empty_dir, folder):
     cli.main(["follow", "query_alerts", *places])
     alerts = open_stream_job("query_alerts", spark, empty_dir, folder).result()
     assert_rows(alerts.select("query_id", "alert"), [("q", "heavy_spill")])
+
+
+def test_follow_stage_loads_the_files_that_are_waiting(spark, tmp_path):
+    (tmp_path / "stage").mkdir()
+    # A record made up for the test, with a first name and 20 empty fields.
+    (tmp_path / "stage" / "hires.csv").write_text("header\nAnn" + "," * 20)
+    cli.main(["follow-stage", "--output-dir", str(tmp_path)])
+    assert_rows(employee_table(spark, str(tmp_path)).rows().select("file_name", "first_name"), [("hires.csv", "Ann")])

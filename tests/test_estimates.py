@@ -1,35 +1,16 @@
-"""Sketch-based estimates against exact counts and sorted values."""
+"""Sketch-based estimates against sets and sorted lists built row by row."""
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import estimates
 from tallyhouse.plans import sales, workload
-from tallyhouse.plans.sales_sql import ALL_ORDERS
-from tests.support import listed, run_sql
-
-EXACT_KPIS = f"""
-SELECT country, sum(order_total), count(DISTINCT order_id), count(DISTINCT customer_id),
-       count(DISTINCT location_id), count(DISTINCT truck_id)
-FROM {ALL_ORDERS} GROUP BY ROLLUP (country)
-"""
-EXACT_ROLLING_CUSTOMERS = f"""
-WITH visits AS (SELECT country, order_ts::DATE AS visited, customer_id FROM {ALL_ORDERS})
-SELECT country, day, count(DISTINCT customer_id) FILTER (day - visited <= 7),
-       count(DISTINCT customer_id) FILTER (day - visited <= 30), count(DISTINCT customer_id)
-FROM (SELECT DISTINCT country, visited AS day FROM visits) JOIN visits USING (country)
-WHERE day - visited BETWEEN 0 AND 90 GROUP BY ALL
-"""
-SORTED_TIMES = """
-SELECT warehouse_name, role_name, list(execution_time ORDER BY execution_time)
-FROM query_history WHERE execution_time IS NOT NULL GROUP BY ALL
-"""
-SORTED_SIZES = """
-SELECT table_catalog_name, table_schema_name, table_name, pipe_name IS NOT NULL, list(file_size ORDER BY file_size)
-FROM copy_history WHERE file_size IS NOT NULL GROUP BY ALL
-"""
+from tests.support import listed
 
 
 @pytest.fixture(params=["sample", "rough", "empty"])
@@ -37,6 +18,28 @@ def tables(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+def rows_of(tables: str, name: str) -> list[dict]:
+    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+
+def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def values_of(rows: Iterable[dict], column: str) -> list:
+    return [row[column] for row in rows if row[column] is not None]
+
+
+def orders_by_country(tables: str) -> dict[str, list[dict]]:
+    known = (row for row in rows_of(tables, "location_dim") if None not in (row["city"], row["country"]))
+    places = grouped(known, lambda row: row["location_id"])
+    orders = (order | place for order in rows_of(tables, "order_header_fact") for place in places[order["location_id"]])
+    return grouped(orders, lambda order: order["country"])
+
+
 def is_near(estimate: int, count: int) -> bool:
     return abs(estimate - count) <= max(0.05 * count, 2)
 
@@ -46,36 +49,55 @@ def is_quantile(estimate: int, fraction: float, values: list[int]) -> bool:
     return below < through and below / len(values) <= fraction + 0.01 and through / len(values) >= fraction - 0.01
 
 
-@pytest.mark.parametrize(
-    "query, exact_sql",
-    [(sales.approx_sales_kpis, EXACT_KPIS), (sales.approx_rolling_customers, EXACT_ROLLING_CUSTOMERS)],
-    ids=["kpis", "rolling"],
-)
-def test_distinct_counts_are_within_five_percent(spark, tables, query, exact_sql):
-    estimated = {row[:2]: row[2:] for row in listed(query(spark, tables))}
-    exact = {row[:2]: row[2:] for row in listed(run_sql(exact_sql, tables))}
+def assert_quantiles(result, groups: dict[tuple, list[dict]], column: str, fractions: tuple[float, ...]) -> None:
+    estimated = {row[:-4]: row[-4:] for row in listed(result)}
+    exact = {key: values for key, rows in groups.items() if (values := sorted(values_of(rows, column)))}
     assert estimated.keys() == exact.keys()
-    assert all(is_near(*pair) for key in exact for pair in zip(estimated[key], exact[key], strict=True))
-
-
-@pytest.mark.parametrize(
-    "query, values_sql, fractions",
-    [
-        (workload.approx_execution_time_quantiles, SORTED_TIMES, (0.5, 0.95, 0.99)),
-        (workload.approx_file_size_quantiles, SORTED_SIZES, (0.1, 0.5, 0.9)),
-    ],
-    ids=["times", "sizes"],
-)
-def test_quantiles_are_within_one_percent_of_their_rank(spark, tables, query, values_sql, fractions):
-    estimated = {row[:-4]: row[-4:] for row in listed(query(spark, tables))}
-    groups = {row[:-1]: row[-1] for row in listed(run_sql(values_sql, tables))}
-    assert estimated.keys() == groups.keys()
-    for key, values in groups.items():
+    for key, values in exact.items():
         count, *quantiles = estimated[key]
         assert count == len(values) and quantiles == sorted(quantiles)
         assert all(is_quantile(*pair, values) for pair in zip(quantiles, fractions, strict=True))
 
 
+def test_headline_counts_are_within_five_percent_and_revenue_is_exact(spark, tables):
+    countries = orders_by_country(tables)
+    countries[None] = [order for orders in countries.values() for order in orders]
+    estimated = {country: figures for country, *figures in listed(sales.approx_sales_kpis(spark, tables))}
+    assert estimated.keys() == countries.keys()
+    for country, (revenue, *counts) in estimated.items():
+        totals = values_of(countries[country], "order_total")
+        assert revenue == (sum(totals) if totals else None)
+        for count, column in zip(counts, ("order_id", "customer_id", "location_id", "truck_id"), strict=True):
+            assert is_near(count, len(set(values_of(countries[country], column))))
+
+
+def test_rolling_customers_are_within_five_percent(spark, tables):
+    visitors = {
+        country: grouped((order for order in orders if order["order_ts"]), lambda order: order["order_ts"].date())
+        for country, orders in orders_by_country(tables).items()
+    }
+    estimated = {row[:2]: row[2:] for row in listed(sales.approx_rolling_customers(spark, tables))}
+    assert estimated.keys() == {(country, day) for country in visitors for day in visitors[country]}
+    for (country, last), counts in estimated.items():
+        for count, look_back in zip(counts, (7, 30, 90), strict=True):
+            days = (orders for day, orders in visitors[country].items() if 0 <= (last - day).days <= look_back)
+            assert is_near(count, len({customer for orders in days for customer in values_of(orders, "customer_id")}))
+
+
+def test_execution_time_quantiles_are_within_one_percent_of_their_rank(spark, tables):
+    groups = grouped(rows_of(tables, "query_history"), lambda row: (row["warehouse_name"], row["role_name"]))
+    result = workload.approx_execution_time_quantiles(spark, tables)
+    assert_quantiles(result, groups, "execution_time", (0.5, 0.95, 0.99))
+
+
+def test_file_size_quantiles_are_within_one_percent_of_their_rank(spark, tables):
+    def route(row: dict) -> tuple:
+        return row["table_catalog_name"], row["table_schema_name"], row["table_name"], row["pipe_name"] is not None
+
+    groups = grouped(rows_of(tables, "copy_history"), route)
+    assert_quantiles(workload.approx_file_size_quantiles(spark, tables), groups, "file_size", (0.1, 0.5, 0.9))
+
+
 def test_bounds_hold_once_the_sketches_are_full(spark):
     size, number = 300_000, F.col("id")
     ids = {"order_id": number, "customer_id": number % 40_000, "location_id": number % 900, "truck_id": number % 3}

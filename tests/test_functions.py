@@ -6,11 +6,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table
 from tallyhouse.functions import times
 from tallyhouse.functions.amounts import mean_money
 from tallyhouse.functions.bitmaps import count_ids, id_bitmap, id_block
 from tallyhouse.functions.statements import is_full_scan, is_heavy_spill, query_shape
-from tallyhouse.sources.parquet import literal_table
 from tests.support import assert_rows, at
 
 LARGEST = 2**63 - 1

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import MissingColumnsError, literal_table
 from tallyhouse.functions.masks import mask_email
 from tallyhouse.jobs.governance import GovernedReader, publish_share, store_policies, stored_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping, segment_mapping
@@ -12,7 +13,6 @@ from tallyhouse.operators import governance
 from tallyhouse.operators.governance import ColumnMask, TablePolicy, Tag
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import CUSTOMER_POLICY, EMPLOYEE_POLICY, SEGMENT_MAPPING_TABLE, SEGMENT_POLICY
-from tallyhouse.sources.parquet import MissingColumnsError, literal_table
 from tallyhouse.sources.site import Site
 from tests.support import assert_rows, make_rows
 

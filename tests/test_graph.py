@@ -2,8 +2,8 @@ import random
 
 import pytest
 
+from tallyhouse.frames import literal_table
 from tallyhouse.operators import graph
-from tallyhouse.sources.parquet import literal_table
 from tests.support import assert_rows
 
 

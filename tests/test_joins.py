@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table
 from tallyhouse.operators.joins import skew_safe_join, within_range
 from tallyhouse.session import is_small
-from tallyhouse.sources.parquet import literal_table, write_table
+from tallyhouse.sources.parquet import write_table
 from tests.support import assert_rows, at, final_plan, settings
 
 ROWS = 30_000

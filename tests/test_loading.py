@@ -9,12 +9,12 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.frames import literal_table
 from tallyhouse.jobs import loading
 from tallyhouse.jobs.loading import LoadedTable
 from tallyhouse.operators import records
 from tallyhouse.operators.records import FileFormat
 from tallyhouse.sources.delimited import read_delimited
-from tallyhouse.sources.parquet import literal_table
 from tallyhouse.sources.schemas import DATE, NUMBER, TEXT, columns
 from tallyhouse.sources.stage import numbered_lines, read_stage, stage_files
 from tallyhouse.streaming.files import load_new_files

@@ -129,6 +129,17 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
     )
 
 
+def test_a_rise_shared_by_noisy_entities_is_one_surge(spark):
+    noise = random.Random(2)
+
+    def credits_on(number: int) -> float:
+        return noise.lognormvariate(0, 0.7) * (3 if number == 45 else 1)
+
+    usage = usage_of(spark, 60, **{f"P{index}": credits_on for index in range(30)})
+    surges = anomalies.detect_credit_anomalies(usage).where("kind = 'surge'")
+    assert_rows(surges.select("service_type", "entity_name", "usage_date"), [("PIPE", None, day(45))])
+
+
 def test_clustering_advice_follows_the_filters_that_scan_most(spark):
     scans = [
         *[("select * from d.s.sales where day = '2025-01-01' -- and note = 1", 100)] * 3,
@@ -144,7 +155,7 @@ def test_clustering_advice_follows_the_filters_that_scan_most(spark):
     names = [(f"D.S.{name}",) for name in ("SALES", "STOCK", "PRUNED", "ONCE")]
     objects = make_rows(spark, "account_objects", "object_name", *names, object_type="TABLE")
 
-    advice = clustering.recommend_clustering_keys(queries, usage, objects, AS_OF)
+    advice = clustering.recommend_clustering_keys(queries, usage, objects)
     assert_rows(
         advice.select("table_name", "column_name", "runner_up", "avoidable_credits", "advice"),
         [("D.S.SALES", "DAY", "SHOP", 2.94, "cluster"), ("D.S.STOCK", "ITEM", None, 0.75, "review_cost")],

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import audit, credits, sales, workload
-from tests.support import final_plan
+from tallyhouse.sources.parquet import read_table, write_table
+from tests.support import assert_rows, final_plan
 
 
 def executed(query, spark, tables: str) -> str:
@@ -27,6 +29,14 @@ def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
     assert pushed in executed(query, spark, sample_dir)
 
 
+def test_a_log_partitioned_by_date_is_pruned_to_the_look_back(spark, rough_dir, folder):
+    queries = read_table(spark, rough_dir, "query_history").withColumn("start_time_date", F.to_date("start_time"))
+    write_table(queries.where("start_time_date > '2025-05-10'"), f"{folder}/query_history.parquet", ["start_time_date"])
+    pruned = workload.warehouse_cache_usage(spark, folder)
+    assert re.search(r"PartitionFilters: \[[^]]*start_time_date#\d+ >= 2025-05-18", final_plan(pruned))
+    assert_rows(pruned, workload.warehouse_cache_usage(spark, rough_dir))
+
+
 def test_lines_of_older_orders_are_skipped_at_the_scan(spark, no_broadcast, sample_dir):
     assert "GreaterThanOrEqual(order_id," in executed(sales.top_menu_items, spark, sample_dir)
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table
 from tallyhouse.jobs import replication
 from tallyhouse.jobs.governance import POLICY_TABLE, GovernedReader, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping
@@ -9,7 +10,6 @@ from tallyhouse.operators.changes import replica_diff
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import CUSTOMER_POLICY, SEGMENT_MAPPING_TABLE
 from tallyhouse.sources import site
-from tallyhouse.sources.parquet import literal_table
 from tallyhouse.sources.site import Site
 from tests.support import assert_rows, at, data_files, make_rows, make_table, stopping_after
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.frames import MissingColumnsError, literal_table
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
 from tallyhouse.jobs.reports import refresh_sales_dashboard
 from tallyhouse.operators import sales
@@ -13,7 +14,6 @@ from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.operators.star import SalesStar, validate_sales_star
 from tallyhouse.plans import AS_OF
 from tallyhouse.sources.incremental import DeliveryOrderError, PartitionedTable
-from tallyhouse.sources.parquet import MissingColumnsError, literal_table
 from tests.support import assert_rows, at, listed, make_rows, stopping_after
 
 HEADER = "order_id order_ts customer_id location_id order_channel order_total"

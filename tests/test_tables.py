@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import MissingColumnsError, conform, literal_table
 from tallyhouse.jobs import migrations, provisioning
 from tallyhouse.operators.changes import delivery_number, redate_latest_orders, split_by_arrival, update_where
 from tallyhouse.plans import AS_OF
@@ -17,7 +18,7 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.delimited import export_csv
 from tallyhouse.sources.incremental import MergedTable, PartitionedTable, accumulate
-from tallyhouse.sources.parquet import MissingColumnsError, conform, literal_table, materialize, scan_table
+from tallyhouse.sources.parquet import materialize, scan_table
 from tallyhouse.sources.schemas import BIGINT, DATE, columns
 from tallyhouse.sources.site import Site
 from tests.support import assert_rows, at, data_files, failing_at, make_rows, make_table, stopping_after

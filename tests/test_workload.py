@@ -2,10 +2,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallyhouse.frames import MissingColumnsError
 from tallyhouse.jobs.reports import review_workload
 from tallyhouse.operators import activity, ingest, workload
 from tallyhouse.plans import AS_OF
-from tallyhouse.sources.parquet import MissingColumnsError, read_tables
+from tallyhouse.sources.parquet import read_tables
 from tests.support import assert_rows, at, make_rows, make_table
 
 
