@@ -16,7 +16,7 @@ from tallyhouse.sources.parquet import materialize
 # Shortcuts are doubled in length only while that joins at most so many rows. This affects
 # the number of steps, never the result.
 SHORTCUT_ROWS_PER_EDGE = 16
-MIN_SHORTCUT_ROWS = 20_000_000
+MIN_SHORTCUT_ROWS = 200_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     A node is not paired with itself.
     """
-    shortcuts = _shortcuts(edges)
-    return _walk(shortcuts, shortcuts).where(F.col("src") != F.col("dst"))
+    shortcuts = _find_shortcuts(edges)
+    if shortcuts.is_complete:
+        return shortcuts.paths
+    return _walk(shortcuts.paths, shortcuts.length, shortcuts).where(F.col("src") != F.col("dst"))
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -33,13 +35,10 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``seeds`` has the columns ``origin`` and ``node``, and comes back with depth 0.
     """
-    starts = seeds.select("origin", "node", F.lit(0)).toDF("src", "dst", "depth").dropna().distinct()
-    shortcuts = _shortcuts(edges)
-    if shortcuts.is_complete:
-        starts = materialize(starts, "seeds")
-        reached = _extend(starts, starts, shortcuts.rows)
-    else:
-        reached = _walk(_Paths.store(starts, length=0), shortcuts)
+    starts = seeds.select("origin", "node", F.lit(0)).toDF("src", "dst", "depth")
+    starts = materialize(starts.dropna().distinct(), "seeds")
+    shortcuts = _find_shortcuts(edges)
+    reached = _extend(starts, 0, shortcuts.paths) if shortcuts.is_complete else _walk(starts, 0, shortcuts)
     return reached.toDF("origin", "node", "depth")
 
 
@@ -62,68 +61,66 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Paths:
-    """The shortest paths of at most ``length`` edges, of which ``longest_count`` have exactly that many."""
+class _Shortcuts:
+    """All ``count`` shortest paths of at most ``length`` edges. Doubling that would join ``next_join`` rows."""
 
-    rows: DataFrame
+    paths: DataFrame
     length: int
     count: int
-    longest_count: int
+    next_join: float
 
     @classmethod
-    def store(cls, rows: DataFrame, length: int) -> "_Paths":
-        stored = materialize(rows, "paths")
-        return cls(stored, length, *stored.agg(F.count("*"), F.count_if(F.col("depth") == length)).first())
-
-    @property
-    def longest(self) -> DataFrame:
-        """The only paths that can be the beginning of a shortest path not yet known."""
-        return self.rows.where(F.col("depth") == self.length)
+    def store(cls, paths: DataFrame, length: int) -> "_Shortcuts":
+        """Write the paths, and size the next join from the degrees at each node without making its rows."""
+        paths = materialize(paths.where(F.col("src") != F.col("dst")), "shortcuts")
+        arriving = paths.where(F.col("depth") == length).select("dst", F.lit(True)).toDF("node", "arrives")
+        degrees = (
+            arriving.union(paths.select("src", F.lit(False)))
+            .groupBy("node")
+            .agg(F.count_if("arrives").cast("double").alias("heads"), F.count_if(~F.col("arrives")).alias("tails"))
+        )
+        count, next_join = degrees.agg(F.sum("tails"), F.sum(F.col("heads") * F.col("tails"))).first()
+        return cls(paths, length, count or 0, next_join or 0)
 
     @property
     def is_complete(self) -> bool:
-        return self.longest_count == 0
+        """Whether no shortest path is longer."""
+        return self.next_join == 0
 
 
-def _shortcuts(edges: DataFrame) -> _Paths:
+def _find_shortcuts(edges: DataFrame) -> _Shortcuts:
     """Paths that cross many edges at once, so that a chain of n edges takes about log n steps.
 
     Around a hub, or in a large cycle, they can be far more numerous than the edges. They then
     stay shorter, and the search takes more steps instead.
     """
-    distinct = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    paths = _Paths.store(distinct.withColumn("depth", F.lit(1)), length=1)
-    budget = max(SHORTCUT_ROWS_PER_EDGE * paths.count, MIN_SHORTCUT_ROWS)
-    while not paths.is_complete and _can_double(paths, budget):
-        doubled = _extend(paths.rows, paths.longest, paths.rows).where(F.col("src") != F.col("dst"))
-        paths = _Paths.store(doubled, 2 * paths.length)
+    shortcuts = _Shortcuts.store(edges.select("src", "dst", F.lit(1).alias("depth")).distinct(), length=1)
+    budget = max(SHORTCUT_ROWS_PER_EDGE * shortcuts.count, MIN_SHORTCUT_ROWS)
+    while not shortcuts.is_complete and shortcuts.next_join <= budget:
+        balance = shortcuts.count + shortcuts.next_join > MIN_SHORTCUT_ROWS
+        doubled = _extend(shortcuts.paths, shortcuts.length, shortcuts.paths, balance)
+        shortcuts = _Shortcuts.store(doubled, 2 * shortcuts.length)
+    return shortcuts
+
+
+def _walk(paths: DataFrame, length: int, shortcuts: _Shortcuts) -> DataFrame:
+    """Continue the shortest ``paths`` of at most ``length`` edges breadth first, one shortcut to a step."""
+    while not paths.where(F.col("depth") == length).isEmpty():
+        paths = materialize(_extend(paths, length, shortcuts.paths), "paths")
+        length += shortcuts.length
     return paths
 
 
-def _can_double(paths: _Paths, budget: int) -> bool:
-    """Count the rows of the next join from the degrees at each node, without making them."""
-    if paths.longest_count * paths.count <= budget:
-        return True
-    arriving = paths.longest.select(F.col("dst").alias("node"), F.lit(True).alias("arrives"))
-    ends = arriving.union(paths.rows.select("src", F.lit(False)))
-    pairs = F.count_if("arrives").cast("double") * F.count_if(~F.col("arrives"))
-    return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] <= budget
+def _extend(paths: DataFrame, length: int, tails: DataFrame, balance: bool = True) -> DataFrame:
+    """Add each path of exactly ``length`` edges continued by each tail, keeping the shortest per pair.
 
-
-def _walk(reached: _Paths, shortcuts: _Paths) -> DataFrame:
-    """A breadth-first search that advances by the length of the shortcuts in each step."""
-    while not reached.is_complete:
-        further = _extend(reached.rows, reached.longest, shortcuts.rows)
-        reached = _Paths.store(further, reached.length + shortcuts.length)
-    return reached.rows
-
-
-def _extend(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """The ``known`` paths and each head continued by each tail, keeping the shortest per pair."""
-    continued = skew_safe_join(
-        heads.toDF("src", "via", "head"), tails.toDF("via", "dst", "tail"), ["via"], many_to_many=True
-    ).select("src", "dst", F.col("head") + F.col("tail"))
-    return known.union(continued).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+    Every longer shortest path begins with one of those. A join known to be small needs no ``balance``.
+    """
+    heads = paths.where(F.col("depth") == length).toDF("src", "via", "head")
+    tails = tails.toDF("via", "dst", "tail")
+    joined = skew_safe_join(heads, tails, ["via"], many_to_many=True) if balance else heads.join(tails, "via")
+    continued = joined.select("src", "dst", F.col("head") + F.col("tail"))
+    return paths.union(continued).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.frames import literal_table
 from tallyhouse.operators import graph
+from tallyhouse.sources.parquet import materialize
 from tests.support import assert_rows
 
 
@@ -59,6 +60,19 @@ def test_results_stay_whole_when_shortcuts_would_be_too_many(spark, monkeypatch,
     assert_rows(reached, [("a", node, node) for node in range(6)])
 
 
+def test_a_hub_does_not_pair_up_its_neighbours(spark, monkeypatch):
+    spokes, stored = range(1, 1001), []
+
+    def record(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(graph, "materialize", record)
+    edges = edge_table(spark, [(0, node) for node in spokes] + [(node, 0) for node in spokes])
+    assert graph.reachable(literal_table(spark, [("a", 1)], "origin string, node int"), edges).count() == 1001
+    assert max(rows.count() for rows in stored) == 2000
+
+
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_are_named_after_their_lowest_node(spark, shape):
     edges = GRAPHS[shape]
