@@ -15,10 +15,10 @@ HEAVY_SPILL_FACTOR = 2
 WRITING_TYPES = ("COPY", "CREATE", "DELETE", "INSERT", "MERGE", "UPDATE")
 
 # The rewrites that turn a statement into its shape, in order: quoted text, whole numbers,
-# white space, and lists of placeholders.
+# white space, and lists of placeholders. In Java, \d, \w and \s match only ASCII.
 _SHAPE_REWRITES = (
     (r"'[^']*+'", "?"),
-    (r"(?<![A-Za-z0-9_])[0-9]++(?![A-Za-z0-9_])", "?"),
+    (r"\d(?<!\w\d)\d*+(?!\w)", "?"),
     (r"\s++", " "),
     (r"\?[?, ]*\?", "?"),
 )

@@ -25,6 +25,14 @@ class ReplicaMismatchError(RuntimeError):
     """Two sites that should hold the same table do not."""
 
 
+class Outage(NamedTuple):
+    """A table's rows by when they were written: before the last refresh, after it, and after the failover."""
+
+    replicated: DataFrame
+    stranded: DataFrame
+    diverted: DataFrame
+
+
 class _Refresh(NamedTuple):
     table_name: str
     inserted: int
@@ -92,6 +100,18 @@ def fail_back(standby: Site, primary: Site, table_name: str, by: Column) -> Data
     )
 
 
+def rehearse_failover(primary: Site, standby: Site, table_name: str, outage: Outage, by: Column) -> DataFrame:
+    """Take a table through an outage at two spare sites, and return the account from ``fail_back``.
+
+    A drill with real rows shows what a gap between refreshes costs, and that the way back works.
+    """
+    primary.table(table_name).replace(outage.replicated)
+    refresh_replica(primary, standby, [table_name])
+    primary.table(table_name).append(outage.stranded, "before-outage")
+    standby.table(table_name).append(outage.diverted, "after-outage")
+    return fail_back(standby, primary, table_name, by)
+
+
 def verify_replica(primary: Site, replica: Site, table_name: str) -> None:
     """Raise an error unless both sites hold the same columns and the same rows, equally often."""
     original, copy = primary.read(table_name), replica.read(table_name)

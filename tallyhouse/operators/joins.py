@@ -50,7 +50,7 @@ def skew_safe_join(
     keys = list(on)
     if many_to_many and is_small(left) and is_small(right):
         # Two small tables are read by few tasks, yet may pair into very many rows.
-        tasks = shuffle_partitions(left.sparkSession)
+        tasks = left.sparkSession.sparkContext.defaultParallelism
         return left.repartition(tasks).join(right.repartition(tasks), keys)
     if is_small(right) or (how == "inner" and is_small(left)):
         return left.join(right, keys, how)

@@ -55,14 +55,19 @@ def load_receipts(lines: DataFrame, file_format: FileFormat, by: Sequence[str] =
     )
 
 
-def accepted_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """The typed records of the files without a bad line.
+def accepted_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The lines of the files without a bad line.
 
     The failed files are listed first. The planner then knows how few they are and need not
     shuffle the lines.
     """
     failed = materialize(rejected_lines(lines, file_format).select("file_name").distinct(), "failed-files")
-    return typed_records(skew_safe_join(lines, failed, ["file_name"], "left_anti"), file_format)
+    return skew_safe_join(lines, failed, ["file_name"], "left_anti")
+
+
+def accepted_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The typed records of the files without a bad line."""
+    return typed_records(accepted_lines(lines, file_format), file_format)
 
 
 def typed_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:

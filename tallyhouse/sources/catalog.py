@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.frames import conform
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import write_once
+from tallyhouse.sources.parquet import append_once
 
 
 class Database:
@@ -43,13 +43,16 @@ class Database:
         if missing.names:
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD COLUMNS ({missing.toDDL()})")
 
-    def append_rows(self, table: str, rows: DataFrame, delivery: str) -> None:
+    def append_rows(self, table: str, rows: DataFrame, delivery: str, schema: StructType | None = None) -> None:
         """Insert by column name, casting values and leaving omitted columns null.
 
-        Each ``delivery`` has a folder of its own, so repeating one adds nothing.
+        Repeating a ``delivery`` adds nothing. With a ``schema``, the table is first created if it
+        is missing, or given the columns that it lacks.
         """
-        folder = folders.child(folders.child(self.location, table), delivery)
-        write_once(conform(rows, self.read(table).schema), folder)
+        if schema is not None:
+            self.create_table(table, schema)
+            self.add_columns(table, schema)
+        append_once(conform(rows, self._declared_schema(table)), folders.child(self.location, table), delivery)
         self.spark.catalog.refreshTable(self._qualified(table))
 
     def redacted_view(self, view: str, table: str, columns: Sequence[str], constants: Mapping[str, str]) -> None:
@@ -62,6 +65,11 @@ class Database:
         """Create or replace a view of a SQL query."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(view)} AS {query}")
 
+    def _declared_schema(self, table: str) -> StructType:
+        """Unlike the schema of the table's rows, this keeps the length of a ``varchar``."""
+        described = self.spark.sql(f"DESCRIBE TABLE {self._qualified(table)}").collect()
+        return StructType.fromDDL(", ".join(f"{_identifier(row.col_name)} {row.data_type}" for row in described))
+
     def _qualified(self, name: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(name)}"
 

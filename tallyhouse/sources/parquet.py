@@ -43,6 +43,14 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path) if is_complete(spark, path) else write_table(rows, path)
 
 
+def append_once(rows: DataFrame, path: str, delivery: str) -> None:
+    """Add ``rows`` to the table at ``path`` all at once, as the folder ``delivery``, unless that is there."""
+    spark, target, draft = rows.sparkSession, folders.child(path, delivery), f"{path}/_{delivery}"
+    if not folders.exists(spark, target):
+        rows.write.parquet(draft, mode="overwrite")
+        folders.publish(spark, draft, target)
+
+
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace ``<folder>/<name>`` for every table, side by side, and return them as stored."""
     stored = run_concurrently(spark, lambda name: write_table(tables[name], folders.child(folder, name)), tables)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.frames import conform
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import write_once, write_table
+from tallyhouse.sources.parquet import append_once, write_table
 
 _SLOTS = ("blue", "green")
 
@@ -59,7 +59,7 @@ class SiteTable:
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows by column name. Appending the same ``delivery`` to a version again adds nothing."""
-        write_once(conform(rows, self.read().schema), folders.child(self._folder(self.version), delivery))
+        append_once(conform(rows, self.read().schema), self._folder(self.version), delivery)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_SLOTS[version % 2]}"

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import VarcharType
 
 from tallyhouse.frames import MissingColumnsError, conform, literal_table
 from tallyhouse.jobs import migrations, provisioning
@@ -133,6 +134,25 @@ def test_csv_export_keeps_every_character_and_digit(spark, folder):
     assert [path.name for path in Path(folder).iterdir()] == ["orders_20250618"]
 
 
+def test_append_creates_and_widens_a_table_without_rewriting_it(spark, folder):
+    database = Database(spark, f"people_{uuid.uuid4().hex}", folder)
+    database.append_rows("people", spark.range(1), "first", columns(id=BIGINT))
+    first_files = data_files(folder)
+    later = literal_table(spark, [("2000-02-29", 7)], "BORN string, id int")
+    for _ in range(2):
+        database.append_rows("people", later, "second", columns(id=BIGINT, born=DATE))
+    assert_rows(database.read("people"), [(0, None), (7, date(2000, 2, 29))])
+    assert first_files < data_files(folder)
+
+
+def test_append_holds_text_to_its_declared_length(spark, folder):
+    database = Database(spark, f"codes_{uuid.uuid4().hex}", folder)
+    database.create_table("codes", columns(code=VarcharType(2)))
+    with pytest.raises(Exception, match=r"code does not fit varchar\(2\)"):
+        database.append_rows("codes", literal_table(spark, [("ab",), ("abc",)], "code string"), "first")
+    assert database.read("codes").isEmpty()
+
+
 def test_migrations_apply_once_across_stops_and_the_view_hides_the_ssn(spark, folder):
     first = literal_table(spark, [("1990-01-31", 1, "000-00-0001")], "dob string, id int, ssn string")
     later = literal_table(spark, [("Bo", 2)], "name string, id int")
