@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import literal_table, union_all
 from tallyhouse.jobs.governance import POLICY_TABLE, stored_policies
-from tallyhouse.operators.changes import DELETE, INSERT, changed_copies, replica_diff
+from tallyhouse.operators.changes import DELETE, INSERT, changed_copies, count_changes, replica_diff
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.parquet import materialize
 from tallyhouse.sources.site import Site
@@ -115,7 +115,7 @@ def rehearse_failover(primary: Site, standby: Site, table_name: str, outage: Out
 def verify_replica(primary: Site, replica: Site, table_name: str) -> None:
     """Raise an error unless both sites hold the same columns and the same rows, equally often."""
     original, copy = primary.read(table_name), replica.read(table_name)
-    if original.dtypes != copy.dtypes or not replica_diff(original, copy).isEmpty():
+    if original.dtypes != copy.dtypes or any(count_changes(original, copy)):
         raise ReplicaMismatchError(f"{table_name} differs between {primary.path} and {replica.path}")
 
 
@@ -126,12 +126,8 @@ def _refresh_table(primary: Site, replica: Site, name: str) -> _Refresh:
         return _Refresh(name, inserted=count, deleted=0, row_count=count, rewritten=True)
 
     stored = target.read()
-    same_schema = stored.dtypes == rows.dtypes
-    if same_schema:
-        inserted, deleted = replica_diff(rows, stored).agg(changed_copies(INSERT), changed_copies(DELETE)).first()
-    else:
-        inserted, deleted = rows.count(), stored.count()
-    differs = not same_schema or inserted + deleted > 0
+    inserted, deleted = count_changes(rows, stored)
+    differs = inserted + deleted > 0 or rows.dtypes != stored.dtypes
     if differs:
         stored = target.replace(rows)
     return _Refresh(name, inserted, deleted, stored.count(), rewritten=differs)

@@ -9,12 +9,15 @@ from tallyhouse.functions.times import month_ago
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import marks_sensitive_data, masked_columns, sensitive_tables, undeleted
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.parquet import materialize
 
 # Every user holds this role without a grant.
 PUBLIC_ROLE = "PUBLIC"
 
+# What a grant is on: an object itself, or the objects of a type in a schema or database.
+_TARGET = ("object_type", "target_name", "is_direct")
+
 
 def role_grants(grants: DataFrame, grantee_type: str) -> DataFrame:
     """The grants that give the role ``target_name`` to a user or to another role."""
@@ -102,36 +105,44 @@ def share_exposure(grants: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def _privileges(grants: DataFrame, objects: DataFrame, grantee_type: str) -> DataFrame:
-    """The distinct ``grantee_name``, ``privilege``, ``object_type`` and ``object_name`` that grants cover.
+    """The distinct ``grantee_name``, ``privilege``, ``object_type`` and ``object_name`` that grants cover."""
+    on_objects = grants.where((F.col("grantee_type") == grantee_type) & (F.col("object_type") != "ROLE"))
+    existed = F.col("first_created_at") <= F.col("all_granted_at")
+    came_later = F.col("last_created_at") > F.col("future_granted_at")
+    return (
+        skew_safe_join(_grant_targets(objects), _single_grants(on_objects), _TARGET, many_to_many=True)
+        .where(F.col("is_direct") | existed | came_later)
+        .select("grantee_name", "privilege", "object_type", "object_name")
+        .distinct()
+    )
 
-    Of repeated grants only the latest ALL and the earliest FUTURE matter, so they are collapsed
-    before any object is attached.
-    """
-    scope, granted_at, created_at = F.col("grant_scope"), F.col("granted_at"), F.col("created_at")
-    target = ["object_type", "target_name", "is_direct"]
-    rules = (
-        grants.where((F.col("grantee_type") == grantee_type) & (F.col("object_type") != "ROLE"))
-        .withColumn("item", F.explode(F.split("privilege_list", ",")))
+
+def _single_grants(grants: DataFrame) -> DataFrame:
+    """One row per grantee, privilege and target. Of repeats, the latest ALL and the earliest FUTURE cover most."""
+    scope, granted_at = F.col("grant_scope"), F.col("granted_at")
+    return (
+        grants.withColumn("item", F.explode(F.split("privilege_list", ",")))
         .withColumns({"privilege": F.upper(F.trim("item")), "is_direct": scope == "DIRECT"})
         .where(F.col("privilege") != "")
-        .groupBy("grantee_name", "privilege", *target)
+        .groupBy("grantee_name", "privilege", *_TARGET)
         .agg(
-            F.max(F.when(scope == "ALL", granted_at)).alias("created_by"),
-            F.min(F.when(scope == "FUTURE", granted_at)).alias("created_after"),
+            F.max(F.when(scope == "ALL", granted_at)).alias("all_granted_at"),
+            F.min(F.when(scope == "FUTURE", granted_at)).alias("future_granted_at"),
         )
     )
+
+
+def _grant_targets(objects: DataFrame) -> DataFrame:
+    """Each object under every name by which a grant reaches it: its own, its schema's and its database's."""
     names = F.array("object_name", "parent_name", F.nullif(F.col("root_name"), F.col("parent_name")))
-    targets = (
+    return (
         undeleted(objects)
-        .select("object_type", "object_name", created_at, F.posexplode(names).alias("level", "target_name"))
+        .groupBy("object_type", "object_name", "parent_name", "root_name")
+        .agg(F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at"))
+        .select("*", F.posexplode(names).alias("level", "target_name"))
         .where(F.col("target_name").isNotNull())
         .withColumn("is_direct", F.col("level") == 0)
-    )
-    return (
-        skew_safe_join(targets, rules, target, many_to_many=True)
-        .where(F.col("is_direct") | (created_at <= F.col("created_by")) | (created_at > F.col("created_after")))
-        .select("grantee_name", "privilege", "object_type", "object_name")
-        .distinct()
+        .drop("parent_name", "root_name", "level")
     )
 
 
@@ -141,6 +152,9 @@ def _inheritance(grants: DataFrame) -> DataFrame:
 
 def _through_roles(users: DataFrame, grants: DataFrame, privileges: DataFrame) -> DataFrame:
     """Each row of ``privileges`` for every user who holds its role, with ``user_name`` in place of ``role_name``."""
-    sides = [lambda: held_roles(users, grants), lambda: privileges]
-    held, privileges = run_concurrently(users.sparkSession, lambda side: materialize(side(), "access"), sides)
-    return skew_safe_join(held, privileges, ["role_name"], many_to_many=True).drop("role_name")
+    held, granted = side_by_side(
+        users.sparkSession,
+        lambda: materialize(held_roles(users, grants), "held-roles"),
+        lambda: materialize(privileges, "role-privileges"),
+    )
+    return skew_safe_join(held, granted, ["role_name"], many_to_many=True).drop("role_name")

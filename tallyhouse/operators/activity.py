@@ -47,9 +47,11 @@ def warehouse_cold_starts(queries: DataFrame, objects: DataFrame) -> DataFrame:
         return F.sum(weight * cached) / F.sum(weight)
 
     arrivals = with_idle_seconds(queries).select("warehouse_name", "idle_seconds", cached, scanned)
-    return (
-        skew_safe_join(arrivals, warehouses, ["warehouse_name"], keys_like=queries)
-        .groupBy("object_id", "warehouse_name", "auto_suspend")
+    # Queries meet each distinct delay once, however many warehouses share a name.
+    delays = warehouses.drop("object_id").distinct()
+    starts = (
+        skew_safe_join(arrivals, delays, ["warehouse_name"], keys_like=queries)
+        .groupBy(*delays.columns)
         .agg(
             F.count("*").alias("query_count"),
             F.count_if(is_cold).alias("cold_starts"),
@@ -57,6 +59,7 @@ def warehouse_cold_starts(queries: DataFrame, objects: DataFrame) -> DataFrame:
             cache_share(~is_cold).alias("warm_cache_share"),
         )
     )
+    return skew_safe_join(warehouses, starts, delays.columns).select("object_id", *starts.columns)
 
 
 def warehouse_workloads(queries: DataFrame) -> DataFrame:

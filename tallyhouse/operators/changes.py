@@ -71,3 +71,13 @@ def replica_diff(primary: DataFrame, replica: DataFrame) -> DataFrame:
 def changed_copies(change: str) -> Column:
     """Aggregate for the result of ``replica_diff``: the number of rows with the given change."""
     return F.coalesce(F.sum(F.when(F.col("change") == change, F.col("copies"))), F.lit(0))
+
+
+def count_changes(primary: DataFrame, replica: DataFrame) -> tuple[int, int]:
+    """How many rows ``replica`` lacks and how many it has in excess. Under another schema, all rows differ."""
+    if primary.dtypes != replica.dtypes:
+        return primary.count(), replica.count()
+    # Neutral names keep a table's own columns from clashing with ``change`` and ``copies``.
+    names = [f"column_{index}" for index in range(len(primary.columns))]
+    diff = replica_diff(primary.toDF(*names), replica.toDF(*names))
+    return tuple(diff.agg(changed_copies(INSERT), changed_copies(DELETE)).first())

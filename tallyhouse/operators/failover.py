@@ -46,7 +46,8 @@ def database_needs(objects: DataFrame) -> DataFrame:
     contents = undeleted(objects).where(F.col("root_name").isNotNull())
     references = contents.select(F.col("root_name").alias("src"), F.explode("depends_on").alias("object_name"))
     homes = contents.select("object_name", F.col("root_name").alias("dst")).distinct()
-    return skew_safe_join(references, homes, ["object_name"]).select("src", "dst").where(F.col("src") != F.col("dst"))
+    needs = skew_safe_join(references.distinct(), homes, ["object_name"], many_to_many=True)
+    return needs.select("src", "dst").where(F.col("src") != F.col("dst"))
 
 
 def failover_missing_databases(objects: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.parquet import materialize
 
 # Shortcuts are doubled in length only while that joins at most so many rows. This affects
@@ -35,9 +36,10 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``seeds`` has the columns ``origin`` and ``node``, and comes back with depth 0.
     """
-    starts = seeds.select("origin", "node", F.lit(0)).toDF("src", "dst", "depth")
-    starts = materialize(starts.dropna().distinct(), "seeds")
-    shortcuts = _find_shortcuts(edges)
+    seeds = seeds.select("origin", "node", F.lit(0)).toDF("src", "dst", "depth").dropna().distinct()
+    starts, shortcuts = side_by_side(
+        edges.sparkSession, lambda: materialize(seeds, "seeds"), lambda: _find_shortcuts(edges)
+    )
     reached = _extend(starts, 0, shortcuts.paths) if shortcuts.is_complete else _walk(starts, 0, shortcuts)
     return reached.toDF("origin", "node", "depth")
 

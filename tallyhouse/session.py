@@ -11,21 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every Column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where neither the caller nor the cluster has chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state is never evicted, so it belongs on the executors' disks rather than in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. The library works without them too."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session with the recommended settings. Results are the same without them."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,5 +80,10 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for a few different jobs."""
+    return run_concurrently(spark, lambda job: job(), jobs)
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -17,6 +17,8 @@ from tallyhouse.session import cached, is_small
 from tallyhouse.sources import folders
 from tallyhouse.sources.parquet import write_once, write_table
 
+# Turns the name of a time column into partition numbers that rise with time.
+Partitioning = Callable[[str], Column]
 # Takes the stored rows of the touched partitions and a delivery's changes; returns their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -30,6 +32,11 @@ def by_month(column: str) -> Column:
     return F.year(column) * 100 + F.month(column)
 
 
+def by_day(column: str) -> Column:
+    """A partition per day, numbered like 20250618. For tables whose months are too large to rewrite often."""
+    return by_month(column) * 100 + F.dayofmonth(column)
+
+
 def upsert(keys: Sequence[str]) -> Combine:
     """Changed rows replace the stored rows with the same non-null keys."""
     return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)

@@ -1,4 +1,8 @@
-"""Monitors that follow the load, usage, task and query logs."""
+"""Monitors that follow the load, usage, task and query logs.
+
+A batch rewrites the partitions of the result that it touches. Where a job takes a
+``partitioning``, choose it for the size of the table before the first run and then keep it.
+"""
 
 from datetime import timedelta
 
@@ -14,7 +18,7 @@ from tallyhouse.operators.objects import WAREHOUSE_METERING, service_log
 from tallyhouse.operators.tasks import combine_statuses, task_status
 from tallyhouse.operators.workload import load_windows, query_alerts
 from tallyhouse.sources import folders
-from tallyhouse.sources.incremental import Ledger, MergedTable, PartitionedTable, by_month, upsert
+from tallyhouse.sources.incremental import Ledger, MergedTable, PartitionedTable, Partitioning, by_month, upsert
 from tallyhouse.streaming.base import StreamJob, store_updates
 
 
@@ -37,13 +41,13 @@ class IngestVolumeStream(StreamJob):
         )
     }
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning = by_month):
         super().__init__(spark, folder)
         schema = (
             "load_date date, database_name string, schema_name string, table_name string, attempts bigint, "
             "failed_attempts bigint, piped_attempts bigint, row_count bigint, total_bytes bigint"
         )
-        self.table = MergedTable(spark, f"{folder}/table", schema, by_month("load_date"))
+        self.table = MergedTable(spark, f"{folder}/table", schema, partitioning("load_date"))
 
     def writer(self, loads: DataFrame) -> DataStreamWriter:
         return store_updates(ingest_volume(loads), self.table, upsert(["load_date", *TABLE_KEY]))
@@ -60,10 +64,10 @@ class QueueWindowStream(StreamJob):
 
     inputs = {"usage_history": ("service_type", "entity_name", "start_time", "avg_running", "avg_queued_load")}
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning = by_month):
         super().__init__(spark, folder)
         schema = "warehouse_name string, window_start timestamp_ntz, sum_running double, sum_queued double"
-        self.table = MergedTable(spark, f"{folder}/table", schema, by_month("window_start"))
+        self.table = MergedTable(spark, f"{folder}/table", schema, partitioning("window_start"))
 
     def writer(self, usage: DataFrame) -> DataStreamWriter:
         def keep_queued(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -133,17 +137,24 @@ class QueryAlertStream(StreamJob):
 class WarehouseSessionStream(StreamJob):
     """Each warehouse's periods of activity. A late query can extend sessions or join them.
 
-    Sessions are partitioned by the month in which they end. A new query can only touch those that
-    end at or after its start, so earlier months are neither read nor rewritten.
+    Sessions are partitioned by when they end. A new query can only touch those that end at or
+    after its start, so earlier partitions are neither read nor rewritten.
     """
 
     inputs = {"query_history": ("warehouse_name", "start_time", "end_time")}
 
-    def __init__(self, spark: SparkSession, folder: str, auto_suspend: timedelta = DEFAULT_AUTO_SUSPEND):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partitioning: Partitioning = by_month,
+        auto_suspend: timedelta = DEFAULT_AUTO_SUSPEND,
+    ):
         super().__init__(spark, folder)
         self.auto_suspend = auto_suspend
+        self.first_touched = partitioning("session_start")
         schema = "warehouse_name string, session_start timestamp_ntz, session_end timestamp_ntz, query_count bigint"
-        self.table = MergedTable(spark, f"{folder}/table", schema, by_month("session_end"))
+        self.table = MergedTable(spark, f"{folder}/table", schema, partitioning("session_end"))
 
     def writer(self, queries: DataFrame) -> DataStreamWriter:
         return queries.writeStream.foreachBatch(self._merge)
@@ -155,7 +166,7 @@ class WarehouseSessionStream(StreamJob):
         def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
             return merge_sessions(stored.unionByName(new))
 
-        self.table.merge(awake_spans(queries, self.auto_suspend), batch, merged, onward_from=by_month("session_start"))
+        self.table.merge(awake_spans(queries, self.auto_suspend), batch, merged, onward_from=self.first_touched)
 
 
 class CreditQuotaStream(StreamJob):

@@ -6,7 +6,7 @@ from tallyhouse.jobs import replication
 from tallyhouse.jobs.governance import POLICY_TABLE, GovernedReader, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping
 from tallyhouse.operators import failover
-from tallyhouse.operators.changes import replica_diff
+from tallyhouse.operators.changes import count_changes, replica_diff
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import CUSTOMER_POLICY, SEGMENT_MAPPING_TABLE
 from tallyhouse.sources import site
@@ -86,6 +86,12 @@ def test_tables_are_compared_as_bags_of_whole_rows(spark):
     assert_rows(diff, [*inserts, (None, "a", "delete", 1), ("b", None, "delete", 1)])
 
 
+def test_changes_are_counted_whatever_the_columns_are_called(spark):
+    schema = "change int, copies int, `a.b` map<string,int>"
+    ours, theirs = ([(1, 2, {"k": value}) for value in values] for values in ([1, 1, 2], [1, 3]))
+    assert count_changes(literal_table(spark, ours, schema), literal_table(spark, theirs, schema)) == (2, 1)
+
+
 def test_refresh_rewrites_only_members_that_differ(spark, primary, replica):
     members = ["same", "grown", "retyped"]
     for name in [*members, "private"]:

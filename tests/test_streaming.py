@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import streams_sql
+from tallyhouse.sources.incremental import by_day, by_month
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.streaming import monitoring, sales
 from tallyhouse.streaming.base import StreamJob
@@ -69,7 +70,8 @@ def test_lines_wait_for_their_header_and_match_each_copy_of_it(spark, folder):
     assert_rows(job.result(), [(date(2020, 2, 1), "Soup", None, 12)])
 
 
-def test_a_late_query_joins_sessions_across_a_month_boundary(spark, folder):
+@pytest.mark.parametrize("partitioning", [by_month, by_day])
+def test_a_late_query_joins_sessions_across_partitions(spark, folder, partitioning):
     def minute(number: int):
         return at("2025-06-01") + timedelta(minutes=number)
 
@@ -77,7 +79,7 @@ def test_a_late_query_joins_sessions_across_a_month_boundary(spark, folder):
         rows = [("BI", minute(start), minute(end)) for start, end in spans]
         return make_rows(spark, "query_history", "warehouse_name start_time end_time", *rows)
 
-    job = monitoring.WarehouseSessionStream(spark, folder)
+    job = monitoring.WarehouseSessionStream(spark, folder, partitioning)
     deliver(job, query_history=queries((-20, -10), (10, 20)))
     assert job.result().count() == 2
     deliver(job, query_history=queries((-7, 7)))
