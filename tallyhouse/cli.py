@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from tallyhouse.jobs.loading import employee_table
 from tallyhouse.operators.sales import PERIODS, OrderSelection
-from tallyhouse.plans import catalog
+from tallyhouse.plans import registry
 from tallyhouse.session import build_session
 from tallyhouse.streaming.files import load_new_files
 from tallyhouse.streaming.registry import STREAM_JOBS, open_stream_job
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def query_arguments(query: catalog.Query, chosen: dict) -> dict:
+def query_arguments(query: registry.Query, chosen: dict) -> dict:
     """Turn command line options into keyword arguments, refusing those that ``query`` does not take."""
     parameters = inspect.signature(query).parameters
     arguments = {name: value for name, value in chosen.items() if value is not None}
@@ -45,14 +45,14 @@ def utc_time(text: str) -> datetime:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for topic in catalog.TOPICS:
-        print(catalog.purpose(topic))
-        for name, query in catalog.queries_in(topic).items():
-            print(f"  {name}: {catalog.purpose(query)}")
+    for topic in registry.TOPICS:
+        print(registry.purpose(topic))
+        for name, query in registry.queries_in(topic).items():
+            print(f"  {name}: {registry.purpose(query)}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    query = catalog.named_queries()[options.query]
+    query = registry.named_queries()[options.query]
     arguments = query_arguments(query, {name: getattr(options, name) for name in _QUERY_OPTIONS})
     result = query(build_session(), options.data_dir, **arguments)
     if options.save:
@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one query, and show its first rows or save all of them")
     run.set_defaults(command=_run)
-    run.add_argument("query", choices=catalog.named_queries(), metavar="QUERY")
+    run.add_argument("query", choices=registry.named_queries(), metavar="QUERY")
     run.add_argument("--data-dir", required=True, help="the folder that holds each <table>.parquet")
     run.add_argument("--output-dir", help="where a job keeps what it stores; give the same one to resume or rerun")
     run.add_argument("--save", metavar="PATH", help="write the result as Parquet; PATH must not exist yet")

@@ -41,8 +41,9 @@ def recommend_clustering_keys(
     metered rate, and ``clustering_credits`` is what clustering the table has cost. Give both logs
     the same span of time.
 
-    The ``advice`` is ``cluster`` for a table without such costs, ``change_key`` where the saving
-    exceeds them, and ``review_cost`` where it does not.
+    A table that is not clustered yet gets the ``advice`` ``cluster`` if the saving exceeds the
+    median cost of those that are, and otherwise ``leave``. A clustered one gets ``change_key`` if
+    the saving exceeds its own cost, and otherwise ``review_cost``.
     """
     metered = service_log(usage, WAREHOUSE_METERING).agg(F.sum("credits_used").cast("double")).scalar()
     credits_per_ms = F.try_divide(metered, queries.agg(F.sum(F.col("execution_time").cast("double"))).scalar())
@@ -51,23 +52,29 @@ def recommend_clustering_keys(
     upkeep = service_log(usage, AUTO_CLUSTERING).groupBy(F.col("entity_name").alias("table_name"))
     upkeep = upkeep.agg(F.sum("credits_used").cast("double").alias("clustering_credits"))
 
-    best_first = Window.partitionBy("table_name").orderBy(F.desc("avoidable_partitions"), "column_name")
     saving, cost = F.col("avoidable_credits"), F.col("clustering_credits")
+    typical_cost = F.coalesce(upkeep.agg(F.percentile_approx(cost, 0.5)).scalar(), F.lit(0.0))
+    for_new = F.when(saving > typical_cost, "cluster").otherwise("leave")
+    for_clustered = F.when(saving > cost, "change_key").otherwise("review_cost")
     return (
-        _column_savings(queries)
-        .where(F.col("query_count") >= min_queries)
-        .withColumns({"rank": F.row_number().over(best_first), "runner_up": F.lead("column_name").over(best_first)})
-        .where(F.col("rank") == 1)
+        _best_columns(_column_savings(queries).where(F.col("query_count") >= min_queries))
         .join(tables, "table_name", "left_semi")
         .withColumn("avoidable_credits", F.col("avoidable_ms") * credits_per_ms)
+        .drop("avoidable_ms")
         .join(upkeep, "table_name", "left")
         .fillna(0.0, ["avoidable_credits", "clustering_credits"])
-        .withColumn("advice", F.when(cost <= 0, "cluster").when(saving > cost, "change_key").otherwise("review_cost"))
-        .drop("rank", "avoidable_ms")
+        .withColumn("advice", F.when(cost > 0, for_clustered).otherwise(for_new))
         .orderBy(saving.desc(), "table_name")
     )
 
 
+def _best_columns(savings: DataFrame) -> DataFrame:
+    """Each table's column with the greatest saving, and the name of the ``runner_up``."""
+    best_first = Window.partitionBy("table_name").orderBy(F.desc("avoidable_partitions"), "column_name")
+    rank, runner_up = F.row_number().over(best_first), F.lead("column_name").over(best_first)
+    return savings.withColumns({"rank": rank, "runner_up": runner_up}).where(F.col("rank") == 1).drop("rank")
+
+
 def _column_savings(queries: DataFrame) -> DataFrame:
     """Per table and filter column: its queries, and the partitions and time that clustering could save."""
     kinds = {"equality": EQUALITY_SHARE, "range": RANGE_SHARE, "join": JOIN_SHARE}
@@ -107,28 +114,36 @@ def _bare_statement(text: Column) -> Column:
     return F.upper(F.regexp_replace(F.regexp_replace(text, f"(?s){_LITERAL}|{_COMMENT}", " "), r"[\s,]++", " "))
 
 
-def _filters(statements: DataFrame) -> DataFrame:
-    """One row per filter of each statement, with its ``table_name``, ``column_name`` and ``kind``."""
+def _found(pattern: str, group: int) -> Column:
+    return F.regexp_extract_all("statement", F.lit(pattern), group)
 
-    def found(pattern: str, group: int) -> Column:
-        return F.regexp_extract_all("statement", F.lit(pattern), group)
 
-    parts = ("qualifier", "column", "operator", "other_qualifier", "other_column")
-    filters = F.arrays_zip(*(found(_FILTER, group).alias(name) for group, name in enumerate(parts, start=1)))
-    aliases = F.zip_with(
-        found(_TABLE, 1),
-        found(_TABLE, 2),
-        lambda table, alias: F.when(alias != "", alias).otherwise(F.substring_index(table, ".", -1)),
+def _with_tables(statements: DataFrame) -> DataFrame:
+    """Add the ``tables`` that a statement reads, their ``aliases`` in the same order, and ``table_count``."""
+
+    def alias_or_own_name(table: Column, alias: Column) -> Column:
+        return F.when(alias != "", alias).otherwise(F.substring_index(table, ".", -1))
+
+    return (
+        statements.withColumn("tables", _found(_TABLE, 1))
+        .withColumn("aliases", F.zip_with("tables", _found(_TABLE, 2), alias_or_own_name))
+        .withColumn("table_count", F.size(F.array_distinct("tables")))
     )
+
+
+def _filters(statements: DataFrame) -> DataFrame:
+    """One row per filtered column of each statement, with its ``table_name``, ``column_name`` and ``kind``."""
+    parts = ("qualifier", "column", "operator", "other_qualifier", "other_column")
+    filters = F.arrays_zip(*(_found(_FILTER, group).alias(name) for group, name in enumerate(parts, start=1)))
     kind = F.when(F.col("other_column") != "", "join").when(F.col("operator").isin("=", "IN"), "equality")
-    sides = F.stack(F.lit(2), "qualifier", "column", "other_qualifier", "other_column")
+    both_sides = F.stack(F.lit(2), "qualifier", "column", "other_qualifier", "other_column")
+
     only_table = F.when((F.col("alias") == "") & (F.col("table_count") == 1), F.get("tables", 0))
     aliased_table = F.get("tables", F.array_position("aliases", F.col("alias")).cast("int") - 1)
     return (
-        statements.withColumns({"tables": found(_TABLE, 1), "aliases": aliases})
+        _with_tables(statements)
         .select("*", F.inline(F.array_distinct(filters)))
-        .select("*", kind.otherwise("range").alias("kind"), sides.alias("alias", "column_name"))
-        .withColumn("table_count", F.size(F.array_distinct("tables")))
+        .select("*", kind.otherwise("range").alias("kind"), both_sides.alias("alias", "column_name"))
         .withColumn("table_name", F.coalesce(only_table, aliased_table))
         .where(F.col("table_name").isNotNull() & (F.col("column_name") != ""))
     )

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.statements import WRITING_TYPES
 from tallyhouse.functions.times import timestamp
+from tallyhouse.operators.objects import WAREHOUSE_SIZES
 from tallyhouse.sources.parquet import materialize
 
-# Warehouse sizes, smallest first. Each has twice the capacity of the one before.
-WAREHOUSE_SIZES = ("X-Small", "Small", "Medium", "Large", "X-Large", *(f"{n}X-Large" for n in range(2, 7)))
 # Statement keywords that announce an operation which holds its input.
 HOLDING_OPERATIONS = ("JOIN", "MERGE", "DISTINCT", "OVER", "GROUP", "ORDER", "UNION")
 

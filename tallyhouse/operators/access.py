@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_ago
 from tallyhouse.operators import graph
+from tallyhouse.operators.grants import PUBLIC_ROLE, expand_grants
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.objects import marks_sensitive_data, masked_columns, sensitive_tables, undeleted
+from tallyhouse.operators.objects import sensitive_tables, undeleted
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.parquet import materialize
 
-# Every user holds this role without a grant.
-PUBLIC_ROLE = "PUBLIC"
-
-# What a grant is on: an object itself, or the objects of a type in a schema or database.
-_TARGET = ("object_type", "target_name", "is_direct")
+_CONTAINER = ("container_type", "container_name")
 
 
 def role_grants(grants: DataFrame, grantee_type: str) -> DataFrame:
@@ -38,15 +35,6 @@ def held_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
     return graph.reachable(direct, _inheritance(grants)).select("origin", "node").toDF("user_name", "role_name")
 
 
-def expand_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
-    """One row per role, privilege and object that the role's own grants cover.
-
-    A DIRECT grant names its object. ALL covers the objects that a schema or database held when
-    it was granted, and FUTURE those created later.
-    """
-    return _privileges(grants, objects, "ROLE").withColumnRenamed("grantee_name", "role_name")
-
-
 def effective_privileges(grants: DataFrame, objects: DataFrame) -> DataFrame:
     """What each undeleted user may do on each object, through any role they hold."""
     return _through_roles(undeleted(objects, "USER"), grants, expand_grants(grants, objects)).distinct()
@@ -74,76 +62,25 @@ def unused_role_memberships(grants: DataFrame, queries: DataFrame, as_of: dateti
     )
 
 
-def share_exposure(grants: DataFrame, objects: DataFrame) -> DataFrame:
-    """The tables that each share lets outsiders select, and the personal data in them.
+def unusable_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """Tables and views on which a role has privileges that it cannot use for lack of USAGE above them.
 
-    ``unmasked_columns`` counts a table's sensitive columns that have no mask. ``is_reachable`` is
-    false where the share lacks USAGE on the table's database, so that consumers cannot open it yet.
+    One row per role, object and the database or schema that blocks it. USAGE counts whether it is
+    the role's own, inherited or public.
     """
-    privileges = materialize(_privileges(grants, undeleted(objects, "DATABASE", "TABLE"), "SHARE"), "shared")
-
-    def granted(privilege: str, object_type: str, name: str) -> DataFrame:
-        chosen = privileges.where((F.col("privilege") == privilege) & (F.col("object_type") == object_type))
-        return chosen.select("grantee_name", "object_name").toDF("share_name", name)
-
-    sensitive = F.coalesce(F.filter("tags", marks_sensitive_data)["column_name"], F.array())
-    unmasked = F.array_except(F.array_compact(sensitive), F.coalesce(masked_columns(), F.array()))
-    tables = undeleted(objects, "TABLE").select(
-        "object_id",
-        F.col("object_name").alias("table_name"),
-        "root_name",
-        (F.size(sensitive) > 0).alias("is_sensitive"),
-        F.size(unmasked).alias("unmasked_columns"),
-    )
-    shared = skew_safe_join(tables, granted("SELECT", "TABLE", "table_name"), ["table_name"], many_to_many=True)
-    usable = granted("USAGE", "DATABASE", "root_name").withColumn("is_reachable", F.lit(True))
-    return (
-        skew_safe_join(shared, usable, ["share_name", "root_name"], "left")
-        .fillna(False, ["is_reachable"])
-        .select("share_name", "object_id", "table_name", "is_reachable", "is_sensitive", "unmasked_columns")
-    )
-
-
-def _privileges(grants: DataFrame, objects: DataFrame, grantee_type: str) -> DataFrame:
-    """The distinct ``grantee_name``, ``privilege``, ``object_type`` and ``object_name`` that grants cover."""
-    on_objects = grants.where((F.col("grantee_type") == grantee_type) & (F.col("object_type") != "ROLE"))
-    existed = F.col("first_created_at") <= F.col("all_granted_at")
-    came_later = F.col("last_created_at") > F.col("future_granted_at")
-    return (
-        skew_safe_join(_grant_targets(objects), _single_grants(on_objects), _TARGET, many_to_many=True)
-        .where(F.col("is_direct") | existed | came_later)
-        .select("grantee_name", "privilege", "object_type", "object_name")
-        .distinct()
-    )
-
-
-def _single_grants(grants: DataFrame) -> DataFrame:
-    """One row per grantee, privilege and target. Of repeats, the latest ALL and the earliest FUTURE cover most."""
-    scope, granted_at = F.col("grant_scope"), F.col("granted_at")
-    return (
-        grants.withColumn("item", F.explode(F.split("privilege_list", ",")))
-        .withColumns({"privilege": F.upper(F.trim("item")), "is_direct": scope == "DIRECT"})
-        .where(F.col("privilege") != "")
-        .groupBy("grantee_name", "privilege", *_TARGET)
-        .agg(
-            F.max(F.when(scope == "ALL", granted_at)).alias("all_granted_at"),
-            F.min(F.when(scope == "FUTURE", granted_at)).alias("future_granted_at"),
-        )
-    )
-
-
-def _grant_targets(objects: DataFrame) -> DataFrame:
-    """Each object under every name by which a grant reaches it: its own, its schema's and its database's."""
-    names = F.array("object_name", "parent_name", F.nullif(F.col("root_name"), F.col("parent_name")))
-    return (
-        undeleted(objects)
-        .groupBy("object_type", "object_name", "parent_name", "root_name")
-        .agg(F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at"))
-        .select("*", F.posexplode(names).alias("level", "target_name"))
-        .where(F.col("target_name").isNotNull())
-        .withColumn("is_direct", F.col("level") == 0)
-        .drop("parent_name", "root_name", "level")
-    )
+    privileges = materialize(expand_grants(grants, objects), "role-privileges")
+    granted = privileges.where(F.col("object_type").isin("TABLE", "VIEW")).drop("privilege")
+    above = F.stack(F.lit(2), F.lit("DATABASE"), "root_name", F.lit("SCHEMA"), "parent_name")
+    containers = undeleted(objects, "TABLE", "VIEW").select("object_type", "object_name", above.alias(*_CONTAINER))
+    needs = skew_safe_join(granted, containers.dropna().distinct(), ["object_type", "object_name"])
+
+    seeds = granted.select("role_name", F.explode(F.array("role_name", F.lit(PUBLIC_ROLE)))).toDF("origin", "node")
+    held = materialize(graph.reachable(seeds, _inheritance(grants)), "held-roles")
+    usage = privileges.where(F.col("privilege") == "USAGE").drop("privilege").toDF("node", *_CONTAINER)
+    usable = skew_safe_join(held, usage, ["node"], many_to_many=True).withColumnRenamed("origin", "role_name")
+
+    blocked = skew_safe_join(needs, usable, ["role_name", *_CONTAINER], "left_anti")
+    return blocked.select(*granted.columns, *_CONTAINER).distinct()
 
 
 def _inheritance(grants: DataFrame) -> DataFrame:

@@ -166,8 +166,8 @@ def queries_over_timeout(queries: DataFrame, objects: DataFrame) -> DataFrame:
     # Queries within the shortest timeout of all, which is most of them, need not reach the joins.
     shortest = _timeouts(objects).agg(F.min("seconds") * 1000).scalar()
     slow = queries.where(elapsed > shortest).select("query_id", "user_name", "warehouse_name", elapsed)
-    judged = with_timeout(slow, objects).withColumn("excess_ms", elapsed - 1000 * F.col("timeout_seconds"))
-    return judged.where(F.col("excess_ms") > 0)
+    timed = with_timeout(slow, objects).withColumn("excess_ms", elapsed - 1000 * F.col("timeout_seconds"))
+    return timed.where(F.col("excess_ms") > 0)
 
 
 def _warehouse_settings(objects: DataFrame) -> DataFrame:

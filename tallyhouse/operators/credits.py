@@ -57,7 +57,7 @@ def credits_by_role(usage: DataFrame, queries: DataFrame) -> DataFrame:
     """Split each warehouse's metered hours among roles by how long their queries ran in each.
 
     Hours in which nothing ran go to a row with ``idle`` set, so that a warehouse's rows add up
-    to its bill. Queries are reduced to one row per role and hour before they meet the bill.
+    to its bill. Queries are summed per role and hour before they meet the bill.
     """
     hour = ["warehouse_name", "hour"]
     metered = service_log(usage, WAREHOUSE_METERING).where(F.col("entity_name").isNotNull())
@@ -120,24 +120,48 @@ def quota_alerts(metering: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def _hourly_run_time(queries: DataFrame, metered: DataFrame) -> DataFrame:
-    """Microseconds run per warehouse, clock hour and role.
-
-    Only hours within the metered span can be charged. Cutting to it keeps a query with a
-    wild timestamp from expanding into centuries of hours.
-    """
-    span = metered.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
-    start, end = F.col("start"), F.col("end")
-    runs = queries.where(F.col("warehouse_name").isNotNull() & span["first"].isNotNull()).select(
+    """At most two rows per warehouse, role and clock hour, which add up to the ``micros`` run in it."""
+    start, end = epoch_micros(F.col("start_time")), epoch_micros(F.col("end_time"))
+    runs = queries.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") > F.col("start_time"))).select(
         "warehouse_name",
         "role_name",
-        F.greatest(epoch_micros(F.col("start_time")), span["first"] * MICROS_PER_HOUR).alias("start"),
-        F.least(epoch_micros(F.coalesce("end_time", "start_time")), (span["last"] + 1) * MICROS_PER_HOUR).alias("end"),
+        start.alias("start"),
+        end.alias("end"),
+        whole_units(start, MICROS_PER_HOUR).alias("first_hour"),
+        whole_units(end - 1, MICROS_PER_HOUR).alias("last_hour"),
     )
-    hours = F.when(end > start, F.sequence(whole_units(start, MICROS_PER_HOUR), whole_units(end - 1, MICROS_PER_HOUR)))
+    return _first_and_last_hours(runs).unionByName(_hours_between(runs, metered))
+
+
+def _first_and_last_hours(runs: DataFrame) -> DataFrame:
     hour_start = F.col("hour") * MICROS_PER_HOUR
-    inside = F.least(end, hour_start + MICROS_PER_HOUR) - F.greatest(start, hour_start)
+    inside = F.least("end", hour_start + MICROS_PER_HOUR) - F.greatest("start", hour_start)
     return (
-        runs.withColumn("hour", F.explode(hours))
-        .groupBy("warehouse_name", "hour", "role_name")
+        runs.withColumn("hour", F.explode(F.array("first_hour", F.nullif("last_hour", "first_hour"))))
+        .where(F.col("hour").isNotNull())
+        .groupBy("warehouse_name", "role_name", "hour")
         .agg(F.sum(inside.cast("double")).alias("micros"))
     )
+
+
+def _hours_between(runs: DataFrame, metered: DataFrame) -> DataFrame:
+    """The whole hours inside long queries, from a running count per role rather than query by query.
+
+    Only the metered span can be charged. Cutting to it keeps a wild timestamp from expanding
+    into centuries of hours.
+    """
+    role, first, last = ["warehouse_name", "role_name"], F.col("first_hour"), F.col("last_hour")
+    changes = (
+        runs.where(last - first > 1)
+        .select(*role, F.stack(F.lit(2), first + 1, F.lit(1), last, F.lit(-1)).alias("hour", "change"))
+        .groupBy(*role, "hour")
+        .agg(F.sum("change").alias("change"))
+    )
+    in_order = Window.partitionBy(*role).orderBy("hour")
+    stretches = changes.withColumns({"running": F.sum("change").over(in_order), "until": F.lead("hour").over(in_order)})
+
+    span = metered.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+    overlaps = (F.col("hour") <= span["last"]) & (F.col("until") > span["first"])
+    hours = F.when(overlaps, F.sequence(F.greatest("hour", span["first"]), F.least(F.col("until") - 1, span["last"])))
+    micros = F.col("running").cast("double") * MICROS_PER_HOUR
+    return stretches.where(F.col("running") > 0).select(*role, F.explode(hours).alias("hour"), micros.alias("micros"))

@@ -88,7 +88,7 @@ def replication_lag(
 ) -> DataFrame:
     """How much each group would lose in an outage now, and how often it went unrefreshed beyond its schedule.
 
-    The usage log shows refreshes by the hour, so a group's window holds one row per hour at most.
+    Usage within one clock hour counts as one refresh, so a group's window holds a row per hour at most.
     A group that was never refreshed is overdue, with a null lag.
     """
     hour, allowed = F.col("hour"), schedule / timedelta(hours=1)

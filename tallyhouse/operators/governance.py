@@ -80,7 +80,7 @@ def apply_row_policy(rows: DataFrame, policy: RowPolicy, mapping: DataFrame, rol
 def apply_policy(
     rows: DataFrame, policy: TablePolicy, role: str | None, lookup: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """The table as ``role`` sees it: the row policy judges true values, and then the masks apply.
+    """The table as ``role`` sees it: the row policy sees true values, and then the masks apply.
 
     ``lookup`` returns a mapping table by its name.
     """

@@ -40,7 +40,7 @@ def skew_safe_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        many_to_many: keys repeat on both sides. A key is then judged by the rows that it
+        many_to_many: keys repeat on both sides. A key is then weighed by the rows that it
             produces, and split on whichever side has more of it. Only for inner joins.
         keys_like: where to look for hot keys when ``left`` is costly to compute: a cheaper
             table with about the same spread of keys.

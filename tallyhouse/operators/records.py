@@ -32,7 +32,7 @@ def rejected_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """Every bad line with its ``reason``: ``field_count``, or the first column that does not parse."""
     # Exploding, unlike filtering, is not pushed below the split, which would repeat it per field.
     reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
-    return _judged(lines, file_format).select("file_name", "line_no", reason, "line_text")
+    return _with_reason(lines, file_format).select("file_name", "line_no", reason, "line_text")
 
 
 def load_receipts(lines: DataFrame, file_format: FileFormat, by: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +42,7 @@ def load_receipts(lines: DataFrame, file_format: FileFormat, by: Sequence[str] =
     """
     is_good = F.col("errors_seen") == 0
     return (
-        _judged(lines, file_format)
+        _with_reason(lines, file_format)
         .groupBy("file_name", *by)
         .agg(
             F.sum(F.octet_length("line_text") + 1).alias("file_size"),
@@ -93,7 +93,7 @@ def _field(index: int, file_format: FileFormat) -> Column:
     return F.when(~text.isin(*file_format.null_tokens), text)
 
 
-def _judged(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+def _with_reason(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """Add ``reason``, which is null for headers and good lines."""
     reason = F.when(~_is_record(file_format), None).when(F.size("_fields") != len(file_format.schema), "field_count")
     for index, column in enumerate(file_format.schema):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import require_columns, union_all
+from tallyhouse.functions.amounts import MONEY_TOTAL, sum_money
 from tallyhouse.operators.sales import has_place
 
 # The columns that the sales reports read from each table, its key first.
@@ -59,6 +60,35 @@ def validate_sales_star(star: SalesStar) -> DataFrame:
     )
 
 
+def reconcile_order_totals(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """The orders whose header rows and lines do not add up to the same amount, with the likely ``cause``.
+
+    Revenue reports sum the headers and menu reports the lines, so these orders are why the two
+    disagree. Both tables go through one aggregate; nothing is joined.
+    """
+    headers = header.select("order_id", "order_total", F.lit(True).alias("is_header"))
+    lines = detail.select("order_id", "total_revenue_usd", F.lit(False).alias("is_header"))
+    difference = F.coalesce("header_total", F.lit(0)) - F.coalesce("line_total", F.lit(0))
+    cause = (
+        F.when(F.col("header_rows") == 0, "no_header")
+        .when(F.col("line_rows") == 0, "no_lines")
+        .when(F.col("header_rows") > 1, "repeated_header")
+        .otherwise("amounts_differ")
+    )
+    return (
+        union_all([headers, lines])
+        .groupBy("order_id")
+        .agg(
+            F.count_if("is_header").alias("header_rows"),
+            F.count_if(~F.col("is_header")).alias("line_rows"),
+            sum_money("order_total").alias("header_total"),
+            sum_money("total_revenue_usd").alias("line_total"),
+        )
+        .withColumns({"difference": difference.cast(MONEY_TOTAL), "cause": cause})
+        .where(F.col("difference") != 0)
+    )
+
+
 def _check_link(
     star: SalesStar, source: str, target: str, problem: str, usable: Column | bool = True, optional: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import since
+from tallyhouse.functions.amounts import sum_credits
 from tallyhouse.functions.statements import (
     FULL_SCAN_SHARE,
     HEAVY_SPILL_FACTOR,
@@ -14,7 +15,8 @@ from tallyhouse.functions.statements import (
     query_shape,
 )
 from tallyhouse.functions.times import last_days, month_ago, month_ago_whole_days
-from tallyhouse.operators.objects import WAREHOUSE_LOAD, service_log
+from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.objects import WAREHOUSE_LOAD, WAREHOUSE_METERING, WAREHOUSE_SIZES, service_log, undeleted
 
 
 def multi_role_warehouses(queries: DataFrame, as_of: datetime) -> DataFrame:
@@ -148,6 +150,33 @@ def warehouse_scaling_advice(usage: DataFrame, queries: DataFrame, as_of: dateti
     )
 
 
+def oversized_warehouses(objects: DataFrame, usage: DataFrame, queries: DataFrame, as_of: datetime) -> DataFrame:
+    """Warehouses that ran queries last month without any spilling or queueing, so a smaller size may do.
+
+    The next size down bills half as much per hour, so it can save up to half of the month's ``credits``.
+    """
+    month = month_ago_whole_days(as_of)
+    spilled = F.col("bytes_spilled_to_remote_storage") > 0
+    calm = (
+        since(queries, "start_time", month)
+        .groupBy("warehouse_name")
+        .agg(F.count("*").alias("query_count"), F.count_if(spilled).alias("spills"))
+        .where(F.col("spills") == 0)
+        .join(queued_warehouse_days(usage, as_of), "warehouse_name", "left_anti")
+    )
+    metered = since(service_log(usage, WAREHOUSE_METERING), "start_time", month)
+    bills = metered.groupBy("entity_name").agg(sum_credits("credits_used")).toDF("warehouse_name", "credits")
+
+    sizes = F.lit(list(WAREHOUSE_SIZES))
+    smaller = F.get(sizes, F.array_position(sizes, F.col("warehouse_size")).cast("int") - 2)
+    shrinkable = undeleted(objects, "WAREHOUSE").where(smaller.isNotNull())
+    shrinkable = shrinkable.select(
+        "object_id", F.col("object_name").alias("warehouse_name"), "warehouse_size", smaller.alias("smaller_size")
+    )
+    found = skew_safe_join(shrinkable, calm.join(bills, "warehouse_name", "left"), ["warehouse_name"])
+    return found.select(*shrinkable.columns, "query_count", "credits")
+
+
 def full_scan_query_shapes(queries: DataFrame, threshold: float = FULL_SCAN_SHARE) -> DataFrame:
     """Full scans grouped by their text without literals, to find the recurring ones worth tuning."""
     return (

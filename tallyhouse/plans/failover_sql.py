@@ -60,8 +60,9 @@ WITH refreshes AS (
     FROM usage_history WHERE service_type = 'REPLICATION' AND start_time <= TIMESTAMP '2025-06-18 12:00:00'
 )
 SELECT object_name AS group_name, max(start_time) AS last_refresh_at,
-       date_diff('hour', last_refresh_at, TIMESTAMP '2025-06-18 12:00:00') AS lag_hours, max(gap) AS longest_gap_hours,
-       count(*) FILTER (gap > 3) AS late_refreshes, (lag_hours <= 3) IS NOT TRUE AS is_overdue
+       date_diff('hour', last_refresh_at, TIMESTAMP '2025-06-18 12:00:00') AS lag_hours,
+       max(gap) FILTER (gap > 0) AS longest_gap_hours, count(*) FILTER (gap > 3) AS late_refreshes,
+       (lag_hours <= 3) IS NOT TRUE AS is_overdue
 FROM (SELECT DISTINCT object_name FROM {live("FAILOVER_GROUP")}) LEFT JOIN refreshes USING (object_name) GROUP BY 1
 """
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import count_rows
 from tallyhouse.jobs.governance import GovernedReader, publish_share, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping, segment_mapping
-from tallyhouse.operators import access, governance
+from tallyhouse.operators import access, governance, grants
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import (
     CUSTOMER_POLICY,
@@ -90,7 +90,7 @@ def publish_sales_share(
 
 def share_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that shares open to outsiders, and whether they hold personal data without a mask."""
-    return access.share_exposure(*read_tables(spark, data_dir, "account_grants", "account_objects"))
+    return grants.share_exposure(*read_tables(spark, data_dir, "account_grants", "account_objects"))
 
 
 def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant statements spelled out as single privileges on single objects."""
-    return access.expand_grants(*read_tables(spark, data_dir, "account_grants", "account_objects"))
+    return grants.expand_grants(*read_tables(spark, data_dir, "account_grants", "account_objects"))
 
 
 def effective_privileges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,10 +121,20 @@ def effective_privileges(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def inactive_users_with_sensitive_access(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Unused logins that could still read personal data."""
-    objects, grants = read_tables(spark, data_dir, "account_objects", "account_grants")
-    return access.inactive_users_with_sensitive_access(objects, grants, as_of)
+    tables = read_tables(spark, data_dir, "account_objects", "account_grants")
+    return access.inactive_users_with_sensitive_access(*tables, as_of)
 
 
 def unused_role_memberships(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Role grants that their users have not used for a month, as candidates for revoking."""
     return access.unused_role_memberships(*read_tables(spark, data_dir, "account_grants", "query_history"), as_of)
+
+
+def unusable_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privileges on tables and views that do nothing because the role may not use their schema or database."""
+    return access.unusable_grants(*read_tables(spark, data_dir, "account_grants", "account_objects"))
+
+
+def orphaned_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants left behind by a user, role or object that is gone."""
+    return grants.orphaned_grants(*read_tables(spark, data_dir, "account_grants", "account_objects"))

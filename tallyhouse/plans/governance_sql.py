@@ -165,3 +165,31 @@ FROM account_grants LEFT JOIN query_history q ON q.user_name = grantee_name AND
 WHERE grantee_type = 'USER' AND object_type = 'ROLE'
 GROUP BY grantee_name, target_name HAVING (last_used_at > {MONTH_AGO}) IS NOT TRUE
 """
+
+_OWN_AND_PUBLIC = "SELECT grantee_name, unnest([grantee_name, 'PUBLIC']), 0 FROM account_grants"
+
+UNUSABLE_GRANTS = f"""
+WITH privileges AS ({EXPAND_GRANTS}), needs AS (
+    SELECT role_name, object_type, object_name, unnest(['DATABASE', 'SCHEMA']) AS container_type,
+           unnest([root_name, parent_name]) AS container_name
+    FROM privileges JOIN {_UNDELETED} USING (object_type, object_name) WHERE object_type IN ('TABLE', 'VIEW')
+), usable(role_name, container_type, container_name) AS (
+    SELECT origin, object_type, object_name
+    FROM {walk(_OWN_AND_PUBLIC, _INHERITS)} JOIN privileges ON role_name = node WHERE privilege = 'USAGE'
+)
+SELECT DISTINCT * FROM needs ANTI JOIN usable USING (role_name, container_type, container_name)
+WHERE container_name IS NOT NULL
+"""
+
+ORPHANED_GRANTS = f"""
+WITH known(kind, name) AS (SELECT object_type, object_name FROM {_UNDELETED} UNION SELECT 'ROLE', 'PUBLIC'),
+checked AS (
+    SELECT *, NOT EXISTS (FROM known WHERE kind = grantee_type AND name = grantee_name) AS no_grantee,
+           NOT EXISTS (
+               FROM known WHERE name = target_name
+               AND if(grant_scope = 'DIRECT', kind = object_type, kind IN ('DATABASE', 'SCHEMA'))
+           ) AS no_target
+    FROM account_grants
+)
+SELECT DISTINCT * FROM checked WHERE no_grantee OR no_target
+"""

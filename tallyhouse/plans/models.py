@@ -11,7 +11,7 @@ from tallyhouse.sources.parquet import read_table, read_tables
 
 
 def predict_remote_spill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How likely each of last month's queries was to spill, judged by the queries before that month."""
+    """How likely each of last month's queries was to spill, as learned from the queries before that month."""
     return spill.predict_remote_spill(read_table(spark, data_dir, "query_history"), months_before(as_of, 1))
 
 

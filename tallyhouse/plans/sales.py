@@ -101,6 +101,11 @@ def validate_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.validate_sales_star(_read_star(spark, data_dir))
 
 
+def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose total differs from the sum of their lines, and why."""
+    return star.reconcile_order_totals(*read_tables(spark, data_dir, "order_header_fact", "order_detail_fact"))
+
+
 def export_orders_csv(
     spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS, output_dir: str | None = None
 ) -> DataFrame:

@@ -138,6 +138,18 @@ VALIDATE_SALES_STAR = " UNION ALL ".join(
     ]
 )
 
+RECONCILE_ORDER_TOTALS = f"""
+WITH headers AS (SELECT order_id, count(*) AS n, {_REVENUE} AS total FROM order_header_fact GROUP BY 1),
+lines AS (
+    SELECT order_id, count(*) AS n, sum(total_revenue_usd)::DECIMAL(28, 2) AS total FROM order_detail_fact GROUP BY 1
+)
+SELECT order_id, coalesce(h.n, 0) AS header_rows, coalesce(l.n, 0) AS line_rows, h.total AS header_total,
+       l.total AS line_total, (coalesce(h.total, 0) - coalesce(l.total, 0))::DECIMAL(28, 2) AS difference,
+       CASE WHEN h.n IS NULL THEN 'no_header' WHEN l.n IS NULL THEN 'no_lines'
+            WHEN h.n = 1 THEN 'amounts_differ' ELSE 'repeated_header' END AS cause
+FROM headers h FULL JOIN lines l USING (order_id) WHERE difference <> 0
+"""
+
 EXPORT_ORDERS_CSV = f"""
 SELECT * REPLACE (nullif(city, '') AS city, nullif(country, '') AS country, nullif(order_channel, '') AS order_channel)
 FROM {_LISTING}

@@ -70,6 +70,12 @@ def warehouse_scaling_advice(spark: SparkSession, data_dir: str, as_of: datetime
     return workload.warehouse_scaling_advice(*read_tables(spark, data_dir, "usage_history", "query_history"), as_of)
 
 
+def oversized_warehouses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Warehouses that neither spilled nor queued last month, as candidates for a smaller size."""
+    objects, usage, queries = read_tables(spark, data_dir, "account_objects", "usage_history", "query_history")
+    return workload.oversized_warehouses(objects, usage, queries, as_of)
+
+
 def warehouse_cold_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each warehouse's suspend delay makes a query start with an empty cache."""
     return activity.warehouse_cold_starts(*read_tables(spark, data_dir, "query_history", "account_objects"))

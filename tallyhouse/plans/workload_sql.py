@@ -93,6 +93,22 @@ SELECT warehouse_name, coalesce(days, 0) AS queued_days, coalesce(spills, 0) AS
 FROM queueing FULL JOIN spilling USING (warehouse_name) WHERE warehouse_name IS NOT NULL
 """
 
+OVERSIZED_WAREHOUSES = f"""
+WITH steps(warehouse_size, smaller_size) AS (
+    VALUES ('Small', 'X-Small'), ('Medium', 'Small'), ('Large', 'Medium'), ('X-Large', 'Large'), ('2X-Large', 'X-Large')
+    UNION ALL SELECT n || 'X-Large', (n - 1) || 'X-Large' FROM range(3, 7) sizes(n)
+), calm AS (
+    SELECT warehouse_name, count(*) AS query_count FROM query_history WHERE {_IN_WHOLE_DAYS}
+    GROUP BY 1 HAVING (max(bytes_spilled_to_remote_storage) > 0) IS NOT TRUE
+)
+SELECT object_id, warehouse_name, warehouse_size, smaller_size, query_count, (
+    SELECT sum(credits_used)::DECIMAL(28, 6) FROM usage_history
+    WHERE service_type = 'WAREHOUSE_METERING' AND entity_name = warehouse_name AND {_IN_WHOLE_DAYS}
+) AS credits
+FROM {live("WAREHOUSE")} JOIN steps USING (warehouse_size) JOIN calm ON warehouse_name = object_name
+ANTI JOIN ({QUEUED_WAREHOUSE_DAYS}) USING (warehouse_name)
+"""
+
 WAREHOUSE_COLD_STARTS = f"""
 WITH arrivals AS (
     SELECT object_id, warehouse_name, auto_suspend, percentage_scanned_from_cache AS cached,

@@ -24,9 +24,9 @@ _EXPORT_DIALECT = {
 def read_delimited(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """Query plain or compressed delimited files where they lie, as typed rows.
 
-    This is one lazy pass for files that are expected to be clean: blank lines are skipped, and a
-    malformed value fails the query that reads it. To set bad files aside and load the others, use
-    ``jobs.loading.LoadedTable``.
+    This is one lazy pass for files that are expected to be clean. Blank lines are skipped, even
+    before the header, and a malformed value fails the query that reads it. To set bad files aside
+    and load the others, use ``jobs.loading.LoadedTable``.
     """
     names = file_format.schema.names
     text = spark.read.csv(

@@ -2,7 +2,11 @@
 
 Any plain or compressed text file put there counts, under its path within the stage.
 ``stage_files`` writes gzip files from a table of lines. Only one task can read a gzip file,
-so it cuts a long file into pieces, which readers put together again under the file's name.
+so it cuts a long file into pieces, which readers put together again under the file's name::
+
+    <stage>/west/hires.csv.gz                                    the file west/hires.csv.gz
+    <stage>/<delivery>/shard=7/piece=0-staff.csv.gz/part-*.gz    the first lines of staff.csv.gz
+    <stage>/<delivery>/shard=3/piece=1-staff.csv.gz/part-*.gz    its next lines
 """
 
 from collections.abc import Iterator
@@ -80,8 +84,10 @@ def numbered_lines(raw: DataFrame, stage: str) -> Iterator[DataFrame]:
 
     A task reads each split of a file in order, so a line's number is its offset in the split
     plus the lines of the earlier splits. Only the splits' counts are sorted, never the text.
-    If a name was staged more than once, the newest file counts. The lines are cached until the
-    block ends.
+    If a name was staged more than once, the newest file counts.
+
+    The lines are cached until the block ends. No shuffle comes before their positions, so a
+    lost part of the cache is read again from the same splits and gets the same numbers.
     """
     positioned = raw.withColumn("position", F.monotonically_increasing_id())
     with cached(positioned, StorageLevel.DISK_ONLY), cached(_line_offsets(positioned, stage)) as offsets:
@@ -122,11 +128,14 @@ def _named(files: DataFrame, stage: str) -> DataFrame:
     """Add ``file_name``, ``piece`` and ``copy``, which is the same for all pieces of one staged file."""
     folder, number, escaped = (F.regexp_extract("path", _PIECE_PATH, group) for group in (1, 2, 3))
     is_piece = F.col("path").rlike(_PIECE_PATH)
+    # A path is a URI: a scheme, maybe a host, the folders down to the stage, and then the file's own name.
     stage_prefix = rf"\A[^/]*(//[^/]*)?+(/[^/]+){{{folders.depth(files.sparkSession, stage)}}}/"
-    within_stage = F.regexp_replace("path", stage_prefix, "")
+    own_name = _unescape(F.regexp_replace("path", stage_prefix, ""))
+    # A piece's name was escaped twice: as a partition value, and as part of the URI.
+    piece_name = _unescape(_unescape(escaped))
     return files.withColumns(
         {
-            "file_name": F.when(is_piece, _unescape(_unescape(escaped))).otherwise(_unescape(within_stage)),
+            "file_name": F.when(is_piece, piece_name).otherwise(own_name),
             "piece": F.when(is_piece, number.try_cast("bigint")).otherwise(0),
             "copy": F.when(is_piece, folder).otherwise(F.col("path")),
         }

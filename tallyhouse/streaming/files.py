@@ -11,7 +11,8 @@ def load_new_files(table: LoadedTable, stage: str, every: str | None = None) ->
     """Watch the stage and load each new file into ``table``; a bad file does not stop the others.
 
     The checkpoint remembers which files were read. If a batch is repeated after a stop, the
-    table's receipts keep its files from loading twice.
+    table's receipts keep its files from loading twice. A stream never reads a path again, so use
+    ``table.load_files`` for a failed file that was repaired in place.
     """
     arrivals = watch_stage(table.spark, stage)
     writer = arrivals.writeStream.foreachBatch(lambda raw, _: table.load_lines(raw, stage))

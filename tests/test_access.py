@@ -1,6 +1,7 @@
 import pytest
 
 from tallyhouse.operators import access
+from tallyhouse.operators.grants import expand_grants, orphaned_grants, share_exposure
 from tallyhouse.plans import AS_OF
 from tests.support import assert_rows, at, make_rows, make_table
 
@@ -60,7 +61,7 @@ def test_all_covers_objects_up_to_the_grant_and_future_those_after_it(spark, obj
         ("SHARE", "NOTHING", "select", "DIRECT", "TABLE", "D.S.OLD"),
     )
     expected = [("PAST", "SELECT", "TABLE", "D.S.OLD"), ("LATER", "CREATE VIEW", "TABLE", "D.S.NEW")]
-    assert_rows(access.expand_grants(given, objects), expected)
+    assert_rows(expand_grants(given, objects), expected)
 
 
 def test_users_hold_what_their_roles_and_public_inherit(hierarchy, objects):
@@ -81,6 +82,33 @@ def test_membership_last_used_on_the_cutoff_is_unused(spark):
     assert_rows(unused, [("ANN", "A", GRANTED, cutoff), ("ANN", "C", GRANTED, None)])
 
 
+def test_a_table_privilege_needs_usage_on_schema_and_database_from_any_held_role(spark, objects):
+    schema = make_rows(spark, "account_objects", "object_type object_name", ("SCHEMA", "D.S"))
+    given = grants(
+        spark,
+        ("ROLE", "PUBLIC", "usage", "DIRECT", "DATABASE", "D"),
+        ("ROLE", "BROWSER", "usage", "DIRECT", "SCHEMA", "D.S"),
+        ("ROLE", "LEAD", "select", "DIRECT", "TABLE", "D.S.OLD"),
+        membership("ROLE", "LEAD", "BROWSER"),
+        ("ROLE", "CLERK", "select,insert", "DIRECT", "TABLE", "D.S.OLD"),
+        ("ROLE", "CLERK", "modify", "DIRECT", "SCHEMA", "D.S"),
+    )
+    assert_rows(access.unusable_grants(given, objects.union(schema)), [("CLERK", "TABLE", "D.S.OLD", "SCHEMA", "D.S")])
+
+
+def test_grants_are_orphaned_by_either_end(spark, objects):
+    given = grants(
+        spark,
+        membership("USER", "ANN", "PUBLIC"),
+        membership("USER", "GONE", "PUBLIC"),
+        ("ROLE", "PUBLIC", "select", "ALL", "TABLE", "D"),
+        ("ROLE", "PUBLIC", "select", "DIRECT", "TABLE", "D.S.DROPPED"),
+        ("ROLE", "ANN", "select", "DIRECT", "TABLE", "D"),
+    )
+    orphans = orphaned_grants(given, objects).select("grantee_name", "no_grantee", "no_target")
+    assert_rows(orphans, [("GONE", True, False), ("PUBLIC", False, True), ("ANN", True, True)])
+
+
 def test_shares_show_their_unmasked_personal_columns(spark, objects):
     given = grants(
         spark,
@@ -89,5 +117,5 @@ def test_shares_show_their_unmasked_personal_columns(spark, objects):
         ("SHARE", "SHUT", "select", "DIRECT", "TABLE", "D.S.NEW"),
         ("ROLE", "SHUT", "usage", "DIRECT", "DATABASE", "D"),
     )
-    exposed = access.share_exposure(given, objects).drop("object_id")
+    exposed = share_exposure(given, objects).drop("object_id")
     assert_rows(exposed, [("OPEN", "D.S.OLD", True, True, 1), ("SHUT", "D.S.NEW", False, False, 0)])

@@ -3,7 +3,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs.loading import employee_table
 from tallyhouse.operators.sales import OrderSelection
-from tallyhouse.plans import catalog, sales
+from tallyhouse.plans import registry, sales
 from tallyhouse.streaming.registry import open_stream_job
 from tests.support import assert_rows, at, make_rows
 
@@ -16,7 +16,7 @@ def shared_session(spark, monkeypatch):
 def test_list_gives_every_query_its_purpose(capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out
-    assert all(f"  {name}: " in listing for name in catalog.named_queries())
+    assert all(f"  {name}: " in listing for name in registry.named_queries())
 
 
 def test_run_passes_the_readers_choices_and_saves_without_replacing(spark, sample_dir, folder):

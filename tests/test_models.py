@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out rows and on made-up logs with known answers."""
+"""Learned models, measured on held-out rows and on made-up logs with known answers."""
 
 import random
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
 from tallyhouse.models import anomalies, clustering, forecast, segments, spill
-from tallyhouse.plans import AS_OF, catalog, models
+from tallyhouse.plans import AS_OF, models, registry
 from tallyhouse.sources.parquet import read_table
 from tests.support import assert_rows, at, data_dir, listed, make_rows, run_sql
 
@@ -32,7 +32,7 @@ def usage_of(spark, days: int, **entities: Callable[[int], float | None]):
     return make_rows(spark, "usage_history", "entity_name start_time credits_used", *rows, service_type="PIPE")
 
 
-@pytest.mark.parametrize("name", catalog.queries_in(models))
+@pytest.mark.parametrize("name", registry.queries_in(models))
 def test_models_cope_with_rough_and_empty_tables(spark, no_broadcast, rough_dir, empty_dir, name):
     query = getattr(models, name)
     assert query(spark, rough_dir).collect()
@@ -140,7 +140,11 @@ def test_a_rise_shared_by_noisy_entities_is_one_surge(spark):
     assert_rows(surges.select("service_type", "entity_name", "usage_date"), [("PIPE", None, day(45))])
 
 
-def test_clustering_advice_follows_the_filters_that_scan_most(spark):
+@pytest.mark.parametrize(
+    "upkeep, for_new, for_clustered",
+    [("0.5", "cluster", "change_key"), ("2", "cluster", "review_cost"), ("5", "leave", "review_cost")],
+)
+def test_clustering_advice_weighs_the_filters_that_scan_most_against_upkeep(spark, upkeep, for_new, for_clustered):
     scans = [
         *[("select * from d.s.sales where day = '2025-01-01' -- and note = 1", 100)] * 3,
         *[("SELECT * FROM D.S.SALES WHERE shop > 7 AND note LIKE 'where x = 1'", 100)] * 3,
@@ -150,7 +154,7 @@ def test_clustering_advice_follows_the_filters_that_scan_most(spark):
     ]
     shared = {"start_time": AS_OF, "partitions_total": 100, "execution_time": 1000}
     queries = make_rows(spark, "query_history", "query_text partitions_scanned", *scans, **shared)
-    billed = [("WAREHOUSE_METERING", "BI", Decimal(13)), ("AUTO_CLUSTERING", "D.S.STOCK", Decimal(5))]
+    billed = [("WAREHOUSE_METERING", "BI", Decimal(13)), ("AUTO_CLUSTERING", "D.S.STOCK", Decimal(upkeep))]
     usage = make_rows(spark, "usage_history", "service_type entity_name credits_used", *billed, start_time=AS_OF)
     names = [(f"D.S.{name}",) for name in ("SALES", "STOCK", "PRUNED", "ONCE")]
     objects = make_rows(spark, "account_objects", "object_name", *names, object_type="TABLE")
@@ -158,6 +162,6 @@ def test_clustering_advice_follows_the_filters_that_scan_most(spark):
     advice = clustering.recommend_clustering_keys(queries, usage, objects)
     assert_rows(
         advice.select("table_name", "column_name", "runner_up", "avoidable_credits", "advice"),
-        [("D.S.SALES", "DAY", "SHOP", 2.94, "cluster"), ("D.S.STOCK", "ITEM", None, 0.75, "review_cost")],
+        [("D.S.SALES", "DAY", "SHOP", 2.94, for_new), ("D.S.STOCK", "ITEM", None, 0.75, for_clustered)],
         ordered=True,
     )

@@ -11,11 +11,11 @@ from importlib import import_module
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans import catalog, models
+from tallyhouse.plans import models, registry
 from tests.support import NO_BROADCAST, assert_matches_sql, settings
 
-QUERIES = catalog.named_queries()
-EXACT = [name for name in QUERIES if not name.startswith("approx_") and name not in catalog.queries_in(models)]
+QUERIES = registry.named_queries()
+EXACT = [name for name in QUERIES if not name.startswith("approx_") and name not in registry.queries_in(models)]
 
 
 def compare(spark: SparkSession, name: str, tables: str, min_rows: int) -> None:

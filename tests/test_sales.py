@@ -11,7 +11,7 @@ from tallyhouse.jobs.daily_revenue import DailyRevenueTable
 from tallyhouse.jobs.reports import refresh_sales_dashboard
 from tallyhouse.operators import sales
 from tallyhouse.operators.sales import OrderSelection
-from tallyhouse.operators.star import SalesStar, validate_sales_star
+from tallyhouse.operators.star import SalesStar, reconcile_order_totals, validate_sales_star
 from tallyhouse.plans import AS_OF
 from tallyhouse.sources.incremental import DeliveryOrderError, PartitionedTable
 from tests.support import assert_rows, at, listed, make_rows, stopping_after
@@ -129,6 +129,19 @@ def test_validation_counts_each_problem(star):
     }
 
 
+def test_orders_that_differ_from_their_lines_get_a_cause(star):
+    differing = reconcile_order_totals(star.order_header_fact.where("order_id <= 4"), star.order_detail_fact)
+    assert_rows(
+        differing.select("order_id", "difference", "cause"),
+        [
+            (1, Decimal("10.00"), "repeated_header"),
+            (2, Decimal("-9.99"), "amounts_differ"),
+            (4, Decimal("7.00"), "no_lines"),
+            (8, Decimal("-1.00"), "no_header"),
+        ],
+    )
+
+
 def test_missing_columns_are_named(star):
     with pytest.raises(MissingColumnsError, match="location_dim lacks the columns: city, country"):
         replace(star, location_dim=star.location_dim.select("location_id"))

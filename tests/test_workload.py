@@ -56,6 +56,18 @@ def test_cache_share_is_weighted_by_all_bytes_read(spark):
     assert_rows(workload.warehouse_cache_usage(queries, AS_OF), [(None, 2, 400, 50.0, 0.125)])
 
 
+def test_only_used_warehouses_without_spills_or_queues_can_shrink(spark):
+    sizes = [("CALM", "2X-Large"), ("SPILLS", "Large"), ("QUEUES", "Large"), ("TINY", "X-Small"), ("UNUSED", "Large")]
+    objects = make_rows(spark, "account_objects", "object_name warehouse_size", *sizes, object_type="WAREHOUSE")
+    spills = [("CALM", 0), ("CALM", None), ("SPILLS", 0), ("SPILLS", 1), ("QUEUES", 0), ("TINY", 0)]
+    columns = "warehouse_name bytes_spilled_to_remote_storage"
+    queries = make_rows(spark, "query_history", columns, *spills, start_time=AS_OF)
+    load = ("WAREHOUSE_LOAD", "QUEUES", AS_OF, 0.1)
+    usage = make_rows(spark, "usage_history", "service_type entity_name start_time avg_queued_load", load)
+    found = workload.oversized_warehouses(objects, usage, queries, AS_OF)
+    assert_rows(found, [(None, "CALM", "2X-Large", "X-Large", 2, None)])
+
+
 def test_a_start_is_cold_only_beyond_the_delay_after_all_earlier_queries(spark):
     queries = runs(spark, (0, 500), (10, 20), (560, 561), (621.000001, 622))
     starts = activity.warehouse_cold_starts(queries, warehouse(spark, 60))
