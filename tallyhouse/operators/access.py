@@ -11,7 +11,7 @@ from tallyhouse.operators.grants import PUBLIC_ROLE, expand_grants
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import sensitive_tables, undeleted
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.parquet import materialize
+from tallyhouse.sources.parquet import materialize, materialize_if_large
 
 _CONTAINER = ("container_type", "container_name")
 
@@ -75,7 +75,7 @@ def unusable_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     needs = skew_safe_join(granted, containers.dropna().distinct(), ["object_type", "object_name"])
 
     seeds = granted.select("role_name", F.explode(F.array("role_name", F.lit(PUBLIC_ROLE)))).toDF("origin", "node")
-    held = materialize(graph.reachable(seeds, _inheritance(grants)), "held-roles")
+    held = materialize_if_large(graph.reachable(seeds, _inheritance(grants)), "held-roles")
     usage = privileges.where(F.col("privilege") == "USAGE").drop("privilege").toDF("node", *_CONTAINER)
     usable = skew_safe_join(held, usage, ["node"], many_to_many=True).withColumnRenamed("origin", "role_name")
 
@@ -91,7 +91,7 @@ def _through_roles(users: DataFrame, grants: DataFrame, privileges: DataFrame) -
     """Each row of ``privileges`` for every user who holds its role, with ``user_name`` in place of ``role_name``."""
     held, granted = side_by_side(
         users.sparkSession,
-        lambda: materialize(held_roles(users, grants), "held-roles"),
+        lambda: materialize_if_large(held_roles(users, grants), "held-roles"),
         lambda: materialize(privileges, "role-privileges"),
     )
     return skew_safe_join(held, granted, ["role_name"], many_to_many=True).drop("role_name")

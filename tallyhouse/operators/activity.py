@@ -10,7 +10,7 @@ from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros, whole_un
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import undeleted
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.sources.parquet import materialize
+from tallyhouse.sources.parquet import materialize_if_large
 
 DEFAULT_AUTO_SUSPEND = timedelta(seconds=180)
 
@@ -87,7 +87,7 @@ def recommend_auto_suspend(queries: DataFrame, objects: DataFrame) -> DataFrame:
     advised = warehouses.join(warehouse_workloads(queries), "warehouse_name").select(
         "object_id", "warehouse_name", "workload", "auto_suspend", delays[F.col("workload")].alias("new_auto_suspend")
     )
-    advised = materialize(advised, "suspend-advice")
+    advised = materialize_if_large(advised, "suspend-advice")
     gap = F.greatest("idle_seconds", F.lit(0.0))
 
     def effects(delay: Column, prefix: str) -> list[Column]:

@@ -16,6 +16,7 @@ from tallyhouse.frames import since, union_all
 from tallyhouse.functions.times import month_ago
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import WAREHOUSE_METERING, service_log, undeleted
+from tallyhouse.sources.parquet import materialize_if_large
 
 PARAMETER_LEVELS = ("ACCOUNT", "WAREHOUSE", "USER")
 TIMEOUT_PARAMETER = "STATEMENT_TIMEOUT_IN_SECONDS"
@@ -146,10 +147,11 @@ def with_timeout(rows: DataFrame, objects: DataFrame) -> DataFrame:
     malformed values count as not set.
     """
     timeouts = _timeouts(objects)
-    joined = rows
+    joined = stored = materialize_if_large(rows, "timed-rows")
     for level in ("user", "warehouse"):
         lowest = timeouts.where(F.col("level") == level.upper()).groupBy("object_name").agg(F.min("seconds"))
-        joined = skew_safe_join(joined, lowest.toDF(f"{level}_name", f"{level}_timeout"), [f"{level}_name"], "left")
+        lowest = lowest.toDF(f"{level}_name", f"{level}_timeout")
+        joined = skew_safe_join(joined, lowest, [f"{level}_name"], "left", keys_like=stored)
     fallback = timeouts.where(F.col("level") == "ACCOUNT").agg(F.min("seconds")).scalar()
     timeout = F.coalesce(F.least("user_timeout", "warehouse_timeout"), fallback)
     return joined.select(*rows.columns, timeout.alias("timeout_seconds"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import PIPE, service_log
+from tallyhouse.sources.parquet import materialize_if_large
 
 # Load outcomes, and the labels of bulk and piped loads, as the load log's readers know them.
 LOADED = "LOADED"
@@ -78,6 +79,7 @@ def ingest_credits_per_tb(loads: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy("pipe_name", *loaded_table())
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
     )
+    routes = materialize_if_large(routes, "pipe-routes")
     billed = service_log(usage, PIPE).select(F.col("entity_name").alias("pipe_name"), "credits_used")
     credits = F.coalesce(F.sum("credits_used").cast("double"), F.lit(0.0))
     prices = (

@@ -17,6 +17,8 @@ from tallyhouse.functions.amounts import mean_money, sum_money
 from tallyhouse.functions.bitmaps import count_ids, id_bitmap, id_block
 from tallyhouse.functions.times import midnight, months_before, timestamp
 from tallyhouse.operators.joins import skew_safe_join, within_range
+from tallyhouse.session import is_small
+from tallyhouse.sources.parquet import materialize
 
 # The periods that a reader can choose.
 PERIODS = ("7d", "30d", "90d", "1y", "all")
@@ -180,12 +182,15 @@ def with_customer_names(orders: DataFrame, customer: DataFrame) -> DataFrame:
 def recent_orders(orders: DataFrame, customer: DataFrame, n: int = 100) -> DataFrame:
     """The latest ``n`` rows of the order listing.
 
-    Only orders at or after the ``n``-th latest time can be among them, so only those are
-    joined to the customers.
+    Only orders at or after the ``n``-th latest time can be among them. They are usually few, so
+    a large customer table is narrowed to theirs before it is joined, instead of being shuffled.
     """
     latest = orders.select("order_ts").orderBy(F.desc_nulls_last("order_ts")).limit(n)
     earliest = latest.agg(F.when(F.count("order_ts") == n, F.min("order_ts"))).scalar()
     candidates = orders.where(earliest.isNull() | (F.col("order_ts") >= earliest))
+    if not is_small(customer):
+        candidates = materialize(candidates, "latest-orders")
+        customer = skew_safe_join(customer, candidates.select("customer_id"), ["customer_id"], "left_semi")
     ties = map(F.asc_nulls_last, ["order_id", "order_channel", "order_total", "customer_name", "city", "country"])
     return with_customer_names(candidates, customer).orderBy(F.desc_nulls_last("order_ts"), *ties).limit(n)
 

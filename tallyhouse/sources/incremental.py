@@ -6,6 +6,7 @@ numbered from 0 without gaps, and a table has one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,8 @@ class MergedTable(PartitionedTable):
         if not self.is_due(delivery):
             return
         begun, copy = f"{self.path}/begun/{delivery}", f"{self.path}/before"
-        with cached(changes):
+        # The first delivery, which is often all of history, meets nothing stored and is read only once.
+        with cached(changes) if delivery else nullcontext():
             if not folders.exists(self.spark, begun):
                 if touched := self._touched(changes, onward_from):
                     write_table(self.read(touched), copy)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.frames import require_columns
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import is_small, run_concurrently
 from tallyhouse.sources import folders
 
 
@@ -64,3 +64,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     real size of the result.
     """
     return write_table(rows, folders.scratch_folder(rows.sparkSession, label))
+
+
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize``, unless ``rows`` are known to be small and so cheap to compute again."""
+    return rows if is_small(rows) else materialize(rows, label)

@@ -42,13 +42,9 @@ def stage_files(
     target, draft = folders.child(stage, delivery), f"{stage}/_{delivery}"
     if folders.exists(spark, target):
         return
-    number = F.call_function("div", F.col("line_no") - 1, F.lit(lines_per_piece))
-    pieces = lines.select(F.concat_ws("-", number, "file_name").alias("piece"), "line_no", "line_text")
-    continuations = pieces.where((F.col("line_no") > 1) & ((F.col("line_no") - 1) % lines_per_piece == 0))
-    headers = continuations.select("piece", F.lit(0), F.lit(file_format.separator.join(file_format.schema.names)))
     tasks = shuffle_partitions(spark)
     (
-        pieces.union(headers)
+        _in_pieces(lines, file_format, lines_per_piece)
         .withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(max(tasks, MIN_SHARDS))))
         .repartition(tasks, "shard")
         .sortWithinPartitions("shard", "piece", "line_no")
@@ -98,6 +94,17 @@ def numbered_lines(raw: DataFrame, stage: str) -> Iterator[DataFrame]:
         )
 
 
+def _in_pieces(lines: DataFrame, file_format: FileFormat, lines_per_piece: int) -> DataFrame:
+    """Name each line's ``piece``, and add a header as line 0 of every piece that continues a file."""
+    index = F.col("line_no") - 1
+    piece = F.concat_ws("-", F.call_function("div", index, F.lit(lines_per_piece)), "file_name")
+    continues_file = (index > 0) & (index % lines_per_piece == 0)
+    header = file_format.separator.join(file_format.schema.names)
+    numbers = F.when(continues_file, F.array(F.lit(0), "line_no")).otherwise(F.array("line_no"))
+    with_headers = lines.select(piece.alias("piece"), "line_text", F.explode(numbers).alias("line_no"))
+    return with_headers.withColumn("line_text", F.when(F.col("line_no") == 0, header).otherwise(F.col("line_text")))
+
+
 def _line_offsets(positioned: DataFrame, stage: str) -> DataFrame:
     """Per split: the position of its ``first`` own line, and the ``offset`` from position to line number."""
     splits = positioned.groupBy("path", "split", "staged_at").agg(

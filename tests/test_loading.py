@@ -106,6 +106,18 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, stage):
             assert_rows(lines, [(number, str(number)) for number in range(2, 3001)])
 
 
+def test_line_numbers_survive_the_loss_of_cached_lines(spark, stage):
+    for name in "abc":
+        put(stage, f"{name}.csv.gz", "2", "3")
+    with numbered_lines(read_stage(spark, stage), stage) as numbered:
+        [lines] = [key for key, rdd in spark._jsc.getPersistentRDDs().items() if not rdd.getStorageLevel().useMemory()]
+        blocks, lost = spark._jsc.env().blockManager(), spark._jvm.org.apache.spark.storage.RDDBlockId(lines, 0)
+        assert blocks.getStatus(lost).isDefined()
+        blocks.removeBlock(lost, True)
+        assert blocks.getStatus(lost).isEmpty()
+        assert_rows(numbered.where("line_no > 1").select("line_no", "line_text"), [(2, "2"), (3, "3")] * 3)
+
+
 def test_no_file_loads_twice_and_a_failed_one_loads_once_repaired(table, stage, caplog):
     put(stage, "a.csv.gz", "Ann,,1", "Ann,,1", age_seconds=100)
     put(stage, "b.csv.gz", "Bo,,1", "broken", age_seconds=100)

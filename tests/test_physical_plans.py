@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import audit, credits, sales, workload
 from tallyhouse.sources.parquet import read_table, write_table
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, settings
 
 
 def executed(query, spark, tables: str) -> str:
@@ -65,5 +65,10 @@ def test_grand_totals_reuse_the_scan_of_their_report(spark, sample_dir, query):
     assert re.search(r"ReusedExchange .*Exchange hashpartitioning", executed(query, spark, sample_dir))
 
 
+def test_latest_orders_do_not_shuffle_a_large_customer_table(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12kb"}):
+        assert re.search(r"BroadcastHashJoin \[customer_id.*LeftSemi", executed(sales.recent_orders, spark, sample_dir))
+
+
 def test_star_validation_joins_nothing(spark, sample_dir):
     assert "Join" not in executed(sales.validate_sales_star, spark, sample_dir)
