@@ -97,7 +97,7 @@ class LoadedTable:
 
     def _loads(self) -> int:
         """The number of committed loads, which are numbered from 0."""
-        begun = sum(name.startswith("load=") for name in folders.list_names(self.spark, f"{self.folder}/history"))
+        begun = len(folders.numbered(self.spark, f"{self.folder}/history", "load="))
         if begun and not is_complete(self.spark, f"{self.folder}/history/load={begun - 1}"):
             return begun - 1
         return begun

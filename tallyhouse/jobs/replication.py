@@ -11,6 +11,7 @@ from tallyhouse.frames import literal_table, union_all
 from tallyhouse.jobs.governance import POLICY_TABLE, stored_policies
 from tallyhouse.operators.changes import DELETE, INSERT, changed_copies, count_changes, replica_diff
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import materialize
 from tallyhouse.sources.site import Site
 
@@ -100,11 +101,13 @@ def fail_back(standby: Site, primary: Site, table_name: str, by: Column) -> Data
     )
 
 
-def rehearse_failover(primary: Site, standby: Site, table_name: str, outage: Outage, by: Column) -> DataFrame:
-    """Take a table through an outage at two spare sites, and return the account from ``fail_back``.
+def rehearse_failover(table_name: str, outage: Outage, by: Column) -> DataFrame:
+    """Take a table's rows through an outage at two scratch sites, and return the account from ``fail_back``.
 
     A drill with real rows shows what a gap between refreshes costs, and that the way back works.
     """
+    spark = outage.replicated.sparkSession
+    primary, standby = (Site(spark, scratch_folder(spark, label)) for label in ("drill-primary", "drill-standby"))
     primary.table(table_name).replace(outage.replicated)
     refresh_replica(primary, standby, [table_name])
     primary.table(table_name).append(outage.stranded, "before-outage")

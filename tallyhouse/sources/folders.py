@@ -1,6 +1,6 @@
 """Folders and small marker files, on any file system that Spark can reach.
 
-The library never deletes a path. Scratch folders live under ``spark.checkpoint.dir`` and
+Nothing here deletes a path. Scratch folders live under ``spark.checkpoint.dir`` and
 expire with whatever retention the cluster applies there.
 """
 
@@ -55,6 +55,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def numbered(spark: SparkSession, folder: str, prefix: str = "") -> dict[int, str]:
+    """The paths inside ``folder`` whose name is ``prefix`` and a number, by that number."""
+    matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in list_names(spark, folder))
+    return {int(match[1]): f"{folder}/{match[0]}" for match in matches if match}
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its file system to ``path``."""
     file_system, location = _resolve(spark, path)

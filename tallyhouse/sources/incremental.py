@@ -60,8 +60,7 @@ class PartitionedTable:
 
     def partitions(self) -> set[int]:
         """The partitions that are stored."""
-        names = folders.list_names(self.spark, f"{self.path}/rows")
-        return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
+        return set(folders.numbered(self.spark, f"{self.path}/rows", "part="))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those given."""

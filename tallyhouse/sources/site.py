@@ -27,8 +27,7 @@ class SiteTable:
     @property
     def version(self) -> int:
         """How often the table has been replaced; 0 if it does not exist."""
-        markers = folders.list_names(self.spark, f"{self.path}/versions")
-        return max((int(name) for name in markers if name.isdigit()), default=0)
+        return max(folders.numbered(self.spark, f"{self.path}/versions"), default=0)
 
     def exists(self) -> bool:
         """Whether a write of the table has ever finished."""

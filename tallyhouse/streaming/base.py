@@ -75,23 +75,25 @@ class StreamJob(ABC):
         """Feed stored history through the job in order of arrival, and return the result.
 
         History is cut into deliveries at ``cutoffs``, and the stream runs once after each has
-        landed. Afterwards ``start`` continues from the same checkpoint with live files. To resume
-        a stopped backfill, call it again with the same arguments.
+        landed. Afterwards ``start`` continues from the same checkpoint with live files. Calling
+        this again completes a stopped backfill, and never feeds history a second time.
         """
-        run_concurrently(self.spark, lambda name: self._cut(tables[name], name, landing, cutoffs), self.inputs)
-        for number in range(len(cutoffs) + 1):
-            for table in self.inputs:
-                waiting = f"{landing}/waiting/{table}/delivery={number}"
-                if folders.exists(self.spark, waiting):
-                    folders.publish(self.spark, waiting, f"{landing}/{table}/backfill-{number}")
+        cuts = run_concurrently(self.spark, lambda name: self._cut(tables[name], name, landing, cutoffs), self.inputs)
+        waiting = dict(zip(self.inputs, cuts, strict=True))
+        # With nothing left to land, one run still finishes a batch that was interrupted.
+        for number in sorted(set().union(*cuts)) or [0]:
+            for table, deliveries in waiting.items():
+                if number in deliveries:
+                    folders.publish(self.spark, deliveries[number], f"{landing}/{table}/backfill-{number}")
             self.start(landing).awaitTermination()
         return self.result()
 
-    def _cut(self, history: DataFrame, table: str, landing: str, cutoffs: Sequence[datetime]) -> None:
-        """Write a table's deliveries in one pass, to where the stream does not see them yet."""
+    def _cut(self, history: DataFrame, table: str, landing: str, cutoffs: Sequence[datetime]) -> dict[int, str]:
+        """Write a table's deliveries in one pass, out of the stream's sight. Returns those yet to land."""
         columns, arrival = self.inputs[table], schemas.STREAMED_TABLES[table].names[-1]
         require_columns(history, table, [*columns, arrival])
-        waiting = f"{landing}/waiting/{table}"
-        if not is_complete(self.spark, waiting):
+        folder = f"{landing}/waiting/{table}"
+        if not is_complete(self.spark, folder):
             numbered = history.select(*columns, delivery_number(arrival, cutoffs).alias("delivery"))
-            write_table(numbered, waiting, partition_by=["delivery"])
+            write_table(numbered, folder, partition_by=["delivery"])
+        return folders.numbered(self.spark, folder, "delivery=")

@@ -126,12 +126,12 @@ class QueryAlertStream(StreamJob):
     }
 
     def writer(self, queries: DataFrame) -> DataStreamWriter:
-        return query_alerts(queries).writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return query_alerts(queries).writeStream.format("parquet").option("path", f"{self.folder}/table/rows")
 
     def result(self) -> DataFrame:
-        folders.make_folder(self.spark, f"{self.folder}/table")
+        folders.make_folder(self.spark, f"{self.folder}/table/rows")
         schema = "query_id string, alert string, user_name string, warehouse_name string, start_time timestamp_ntz"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/table")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/table/rows")
 
 
 class WarehouseSessionStream(StreamJob):

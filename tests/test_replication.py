@@ -130,10 +130,10 @@ def test_failback_accounts_for_rows_gained_and_lost(spark, primary, replica):
     assert_rows(primary.read("numbers"), replica.read("numbers"))
 
 
-def test_a_drill_loses_only_the_stranded_rows_and_can_be_repeated(spark, primary, replica):
+def test_a_drill_loses_only_the_stranded_rows_and_can_be_repeated(spark):
     outage = replication.Outage(replicated=spark.range(4), stranded=spark.range(4, 6), diverted=spark.range(6, 7))
     for _ in range(2):
-        account = replication.rehearse_failover(primary, replica, "numbers", outage, by=F.lit("all").alias("scope"))
+        account = replication.rehearse_failover("numbers", outage, by=F.lit("all").alias("scope"))
         assert_rows(account, [("all", 6, 1, 2, 5)])
 
 
