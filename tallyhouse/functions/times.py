@@ -82,9 +82,9 @@ def epoch_micros(moment: Column) -> Column:
     return F.call_function("div", moment - timestamp(_EPOCH), F.expr(_MICROSECOND))
 
 
-def whole_units(micros: Column, unit: int) -> Column:
-    """How many whole units of ``unit`` microseconds lie before ``micros``, rounding down."""
-    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+def whole_units(amount: Column, unit: int) -> Column:
+    """``amount`` divided by ``unit``, rounding down also before 1970, where amounts are negative."""
+    return F.call_function("div", amount - F.pmod(amount, F.lit(unit)), F.lit(unit))
 
 
 def clock_hour(moment: Column) -> Column:

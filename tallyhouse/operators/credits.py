@@ -19,6 +19,8 @@ from tallyhouse.operators.objects import (
     undeleted,
 )
 
+HOURS_PER_WEEK = 7 * 24
+
 
 def daily_credits(usage: DataFrame, *by: str) -> DataFrame:
     """``credits`` per service, further ``by`` columns and ``usage_date``."""
@@ -120,7 +122,7 @@ def quota_alerts(metering: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def _hourly_run_time(queries: DataFrame, metered: DataFrame) -> DataFrame:
-    """At most two rows per warehouse, role and clock hour, which add up to the ``micros`` run in it."""
+    """At most two rows per warehouse, role and hour. For a metered hour they add up to the ``micros`` run in it."""
     start, end = epoch_micros(F.col("start_time")), epoch_micros(F.col("end_time"))
     runs = queries.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") > F.col("start_time"))).select(
         "warehouse_name",
@@ -145,23 +147,26 @@ def _first_and_last_hours(runs: DataFrame) -> DataFrame:
 
 
 def _hours_between(runs: DataFrame, metered: DataFrame) -> DataFrame:
-    """The whole hours inside long queries, from a running count per role rather than query by query.
+    """The metered hours that long queries ran right through.
 
-    Only the metered span can be charged. Cutting to it keeps a wild timestamp from expanding
-    into centuries of hours.
+    A running count per role turns those queries into stretches that do not overlap. A stretch
+    finds its metered hours week by week, so neither its length nor its queries multiply the rows.
     """
-    role, first, last = ["warehouse_name", "role_name"], F.col("first_hour"), F.col("last_hour")
-    changes = (
+    role, hour, first, last = ["warehouse_name", "role_name"], F.col("hour"), F.col("first_hour"), F.col("last_hour")
+    in_order = Window.partitionBy(*role).orderBy("since")
+    weeks = F.sequence(whole_units(F.col("since"), HOURS_PER_WEEK), whole_units(F.col("until"), HOURS_PER_WEEK))
+    stretches = (
         runs.where(last - first > 1)
-        .select(*role, F.stack(F.lit(2), first + 1, F.lit(1), last, F.lit(-1)).alias("hour", "change"))
-        .groupBy(*role, "hour")
+        .select(*role, F.stack(F.lit(2), first + 1, F.lit(1), last, F.lit(-1)).alias("since", "change"))
+        .groupBy(*role, "since")
         .agg(F.sum("change").alias("change"))
+        .withColumns({"running": F.sum("change").over(in_order), "until": F.lead("since").over(in_order)})
+        .where(F.col("running") > 0)
+        .withColumn("week", F.explode(weeks))
+    )
+    hours = metered.select("warehouse_name", hour).distinct().withColumn("week", whole_units(hour, HOURS_PER_WEEK))
+    return (
+        stretches.join(hours, ["warehouse_name", "week"])
+        .where((hour >= F.col("since")) & (hour < F.col("until")))
+        .select(*role, hour, (F.col("running").cast("double") * MICROS_PER_HOUR).alias("micros"))
     )
-    in_order = Window.partitionBy(*role).orderBy("hour")
-    stretches = changes.withColumns({"running": F.sum("change").over(in_order), "until": F.lead("hour").over(in_order)})
-
-    span = metered.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
-    overlaps = (F.col("hour") <= span["last"]) & (F.col("until") > span["first"])
-    hours = F.when(overlaps, F.sequence(F.greatest("hour", span["first"]), F.least(F.col("until") - 1, span["last"])))
-    micros = F.col("running").cast("double") * MICROS_PER_HOUR
-    return stretches.where(F.col("running") > 0).select(*role, F.explode(hours).alias("hour"), micros.alias("micros"))
