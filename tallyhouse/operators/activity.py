@@ -1,6 +1,7 @@
 """When warehouses are busy: cold starts, suspend delays, peak concurrency and periods of activity."""
 
 from datetime import timedelta
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros, whole_un
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import undeleted
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.sources.parquet import materialize_if_large
+from tallyhouse.sources.parquet import materialize
 
 DEFAULT_AUTO_SUSPEND = timedelta(seconds=180)
 
@@ -46,20 +47,13 @@ def warehouse_cold_starts(queries: DataFrame, objects: DataFrame) -> DataFrame:
         weight = F.when(chosen & (scanned > 0) & cached.isNotNull(), scanned.cast("double"))
         return F.sum(weight * cached) / F.sum(weight)
 
-    arrivals = with_idle_seconds(queries).select("warehouse_name", "idle_seconds", cached, scanned)
-    # Queries meet each distinct delay once, however many warehouses share a name.
-    delays = warehouses.drop("object_id").distinct()
-    starts = (
-        skew_safe_join(arrivals, delays, ["warehouse_name"], keys_like=queries)
-        .groupBy(*delays.columns)
-        .agg(
-            F.count("*").alias("query_count"),
-            F.count_if(is_cold).alias("cold_starts"),
-            cache_share(is_cold).alias("cold_cache_share"),
-            cache_share(~is_cold).alias("warm_cache_share"),
-        )
-    )
-    return skew_safe_join(warehouses, starts, delays.columns).select("object_id", *starts.columns)
+    figures = {
+        "query_count": F.count("*"),
+        "cold_starts": F.count_if(is_cold),
+        "cold_cache_share": cache_share(is_cold),
+        "warm_cache_share": cache_share(~is_cold),
+    }
+    return _with_figures(warehouses, ["auto_suspend"], queries, [cached, scanned], figures)
 
 
 def warehouse_workloads(queries: DataFrame) -> DataFrame:
@@ -87,20 +81,18 @@ def recommend_auto_suspend(queries: DataFrame, objects: DataFrame) -> DataFrame:
     advised = warehouses.join(warehouse_workloads(queries), "warehouse_name").select(
         "object_id", "warehouse_name", "workload", "auto_suspend", delays[F.col("workload")].alias("new_auto_suspend")
     )
-    advised = materialize_if_large(advised, "suspend-advice")
-    gap = F.greatest("idle_seconds", F.lit(0.0))
-
-    def effects(delay: Column, prefix: str) -> list[Column]:
-        idle_hours = F.sum(F.least(gap, delay)) / 3600
-        return [idle_hours.alias(f"{prefix}idle_hours"), F.count_if(gap > delay).alias(f"{prefix}resumes")]
+    # A warehouse that never suspends stays up through every gap.
+    present_delay = F.when(F.col("auto_suspend") > 0, F.col("auto_suspend").cast("double")).otherwise(inf)
+    advised = materialize(advised, "suspend-advice").withColumn("delay", present_delay)
 
-    present_delay = F.when(F.col("auto_suspend") > 0, F.col("auto_suspend"))
-    gaps = with_idle_seconds(queries).select("warehouse_name", "idle_seconds")
-    return (
-        skew_safe_join(gaps, advised, ["warehouse_name"], keys_like=queries)
-        .groupBy(*advised.columns)
-        .agg(*effects(present_delay, ""), *effects(F.col("new_auto_suspend"), "new_"))
-    )
+    gap = F.greatest("idle_seconds", F.lit(0.0))
+    figures = {
+        "idle_hours": F.sum(F.least(gap, "delay")) / 3600,
+        "resumes": F.count_if(gap > F.col("delay")),
+        "new_idle_hours": F.sum(F.least(gap, "new_auto_suspend")) / 3600,
+        "new_resumes": F.count_if(gap > F.col("new_auto_suspend")),
+    }
+    return _with_figures(advised, ["delay", "new_auto_suspend"], queries, [], figures).drop("delay")
 
 
 def warehouse_peak_concurrency(queries: DataFrame) -> DataFrame:
@@ -167,3 +159,20 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
         .groupBy("warehouse_name", F.col("awake_since").alias("session_start"))
         .agg(F.max(end).alias("session_end"), F.sum("query_count").alias("query_count"))
     )
+
+
+def _with_figures(
+    warehouses: DataFrame, settings: list[str], queries: DataFrame, measures: list[Column], figures: dict[str, Column]
+) -> DataFrame:
+    """The used ``warehouses``, with ``figures`` aggregated over their queries' ``idle_seconds`` and ``measures``.
+
+    Queries meet each distinct combination of ``settings`` once, however many warehouses share a name.
+    """
+    keys = ["warehouse_name", *settings]
+    arrivals = with_idle_seconds(queries).select("warehouse_name", "idle_seconds", *measures)
+    totals = (
+        skew_safe_join(arrivals, warehouses.select(keys).distinct(), ["warehouse_name"], keys_like=queries)
+        .groupBy(keys)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    return skew_safe_join(warehouses, totals, keys).select(*warehouses.columns, *figures)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import since
@@ -17,6 +17,7 @@ from tallyhouse.functions.statements import (
 from tallyhouse.functions.times import last_days, month_ago, month_ago_whole_days
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import WAREHOUSE_LOAD, WAREHOUSE_METERING, WAREHOUSE_SIZES, service_log, undeleted
+from tallyhouse.sources.parquet import materialize_if_large
 
 
 def multi_role_warehouses(queries: DataFrame, as_of: datetime) -> DataFrame:
@@ -30,9 +31,12 @@ def multi_role_warehouses(queries: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy("warehouse_name", "role_name")
         .agg(F.avg("execution_time").alias("average_execution_time"), F.count("*").alias("count_of_queries"))
     )
+    # Wrapped in an array, the missing warehouse name matches itself in the join.
+    roles = materialize_if_large(roles, "warehouse-roles").withColumn("warehouse", F.array("warehouse_name"))
+    counts = roles.groupBy("warehouse").agg(F.count("role_name").alias("roles_per_warehouse"))
     return (
-        roles.withColumn("roles_per_warehouse", F.count("role_name").over(Window.partitionBy("warehouse_name")))
-        .where(F.col("roles_per_warehouse") > 1)
+        skew_safe_join(roles, counts.where(F.col("roles_per_warehouse") > 1), ["warehouse"])
+        .drop("warehouse")
         .orderBy(F.desc("roles_per_warehouse"), F.asc_nulls_last("warehouse_name"), F.asc_nulls_last("role_name"))
     )
 
