@@ -46,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``. Runs no job."""
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows``, or else all that it reads, is within the broadcast threshold. Runs no job.
 
@@ -60,6 +65,17 @@ def is_small(rows: DataFrame) -> bool:
     return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())) <= threshold
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. The lineage stays, so a lost part is computed again."""

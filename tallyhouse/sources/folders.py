@@ -90,14 +90,14 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+def write_marker(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file that appears whole or not at all."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     publish(spark, draft, path)
