@@ -67,6 +67,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)
