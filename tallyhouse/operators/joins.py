@@ -34,8 +34,8 @@ def skew_safe_join(
 ) -> DataFrame:
     """``left.join(right, on, how)`` without sending a hot key of ``left`` to one task.
 
-    A side under the session's broadcast threshold is left for Spark to broadcast, and nothing
-    runs yet. Beyond that size, one extra pass over the keys finds those that would overfill a
+    If a side is known to be under the session's broadcast threshold, the join is left to Spark and nothing
+    runs yet. Otherwise, one extra pass over the keys finds those that would overfill a
     task. Their rows are salted across several tasks, and their matches are copied to each.
 
     Args:
@@ -52,7 +52,7 @@ def skew_safe_join(
         # Two small tables are read by few tasks, yet may pair into very many rows.
         tasks = left.sparkSession.sparkContext.defaultParallelism
         return left.repartition(tasks).join(right.repartition(tasks), keys)
-    if is_small(right) or (how == "inner" and is_small(left)):
+    if is_small(right) or is_small(left):
         return left.join(right, keys, how)
 
     if how in _FILTERING_JOINS:

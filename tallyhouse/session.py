@@ -18,14 +18,7 @@ STARTUP_SETTINGS = {
 }
 
 # These apply only where neither the caller nor the cluster has chosen a value.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state is never evicted, so it belongs on the executors' disks rather than in their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -52,17 +45,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows``, or else all that it reads, is within the broadcast threshold. Runs no job.
+    """Whether ``rows`` are known to be within the broadcast threshold. Runs no job.
 
-    The planner's estimate multiplies at every join, so the size of the inputs is the better
-    guide for derived rows. Spark checks their real size again before it broadcasts them.
+    The planner's estimate allows for joins that multiply their inputs, but not for exploded rows, so those
+    never count as small. To have derived rows judged by their real size, ``materialize`` them first.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    spark = rows.sparkSession
     plan = rows._jdf.queryExecution().optimizedPlan()
-    if _estimated_bytes(plan) <= threshold:
-        return True
-    inputs = plan.collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())) <= threshold
+    if _estimated_bytes(plan) > spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return False
+    return not plan.containsPattern(getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE())
 
 
 @contextmanager

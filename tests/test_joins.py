@@ -74,6 +74,13 @@ def test_size_check_follows_the_session_threshold(spark, skewed):
         assert not is_small(skewed)
 
 
+def test_rows_that_small_tables_multiply_into_are_not_small(spark, skewed, lookup):
+    joined = skewed.join(lookup.withColumn("key", F.col("key") % 8), "key")
+    exploded = lookup.withColumn("copy", F.explode(F.sequence(F.lit(0), "right_id")))
+    assert is_small(skewed) and not is_small(joined) and not is_small(exploded)
+    assert "_left_salt" in final_plan(skew_safe_join(joined, exploded, ["key"], "left_semi").agg(F.count("*")))
+
+
 @pytest.mark.parametrize("how, many_to_many", [("full", False), ("right", False), ("left", True)])
 def test_joins_that_salting_would_change_are_refused(skewed, lookup, how, many_to_many):
     with pytest.raises(ValueError, match="cannot split"):
