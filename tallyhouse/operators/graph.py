@@ -6,18 +6,23 @@ survive a lost executor. There is no depth limit: the loops end when nothing new
 """
 
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.parquet import materialize
+from tallyhouse.sources.folders import scratch_folder
+from tallyhouse.sources.parquet import materialize, write_table
 
-# Shortcuts are doubled in length only while that joins at most so many rows. This affects
-# the number of steps, never the result.
+# Shortcuts are doubled in length only while that joins at most so many rows, and they stop at a hub,
+# which is a node with more pairs of an incoming and an outgoing edge than this. These numbers
+# affect how many steps a search takes, never its result.
 SHORTCUT_ROWS_PER_EDGE = 16
 MIN_SHORTCUT_ROWS = 200_000
+HUB_PAIRS = 1000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -25,23 +30,38 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     A node is not paired with itself.
     """
-    shortcuts = _find_shortcuts(edges)
-    if shortcuts.is_complete:
-        return shortcuts.paths
-    return _walk(shortcuts.paths, shortcuts.length, shortcuts).where(F.col("src") != F.col("dst"))
+    reached = reachable(edges.select("src", "dst").toDF("origin", "node"), edges)
+    paths = reached.select("origin", "node", F.col("depth") + 1).toDF("src", "dst", "depth")
+    return paths.where(F.col("src") != F.col("dst"))
 
 
-def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable(seeds: DataFrame, edges: DataFrame, barrier: Column | None = None) -> DataFrame:
     """Every ``node`` that each ``origin`` reaches from its seed nodes, with the fewest edges as ``depth``.
 
-    ``seeds`` has the columns ``origin`` and ``node``, and comes back with depth 0.
+    ``seeds`` has the columns ``origin`` and ``node``, and comes back with depth 0. ``barrier`` is an
+    expression of ``origin`` that names a node which its paths may not enter, or is null.
+
+    Each step writes only what it newly found. The longer a search lasts, the more it spends on shortcuts.
     """
-    seeds = seeds.select("origin", "node", F.lit(0)).toDF("src", "dst", "depth").dropna().distinct()
-    starts, shortcuts = side_by_side(
-        edges.sparkSession, lambda: materialize(seeds, "seeds"), lambda: _find_shortcuts(edges)
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "search")
+    may_enter = F.lit(True) if barrier is None else ~F.col("node").eqNullSafe(barrier)
+    seeds = seeds.select("origin", "node").dropna().where(may_enter).distinct()
+    frontier, shortcuts = side_by_side(
+        spark,
+        lambda: write_table(seeds.withColumns({"depth": F.lit(0), "is_open": F.lit(True)}), f"{folder}/0"),
+        lambda: _Shortcuts.of_edges(edges, None if barrier is None else seeds.select(barrier)),
     )
-    reached = _extend(starts, 0, shortcuts.paths) if shortcuts.is_complete else _walk(starts, 0, shortcuts)
-    return reached.toDF("origin", "node", "depth")
+    found, edge_count = frontier, shortcuts.count
+    for step in count(1):
+        budget = max(min(step, SHORTCUT_ROWS_PER_EDGE) * edge_count, MIN_SHORTCUT_ROWS)
+        frontier, shortcuts = side_by_side(
+            spark,
+            lambda: write_table(_advance(frontier, found, shortcuts, may_enter), f"{folder}/{step}"),
+            lambda: shortcuts.doubled(budget),
+        )
+        found = spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
+        if frontier.where("is_open").isEmpty():
+            return found.groupBy("origin", "node").agg(F.min("depth").alias("depth"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -64,65 +84,77 @@ def components(edges: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Shortcuts:
-    """All ``count`` shortest paths of at most ``length`` edges. Doubling that would join ``next_join`` rows."""
+    """The ``count`` shortest paths of at most ``length`` edges that pass through no hub.
+
+    With them, a chain of n edges takes about log n steps wherever else the graph has hubs.
+    Doubling their length would join ``next_join`` rows.
+    """
 
     paths: DataFrame
     length: int
     count: int
     next_join: float
 
+    @classmethod
+    def of_edges(cls, edges: DataFrame, stops: DataFrame | None) -> "_Shortcuts":
+        """The edges themselves. The nodes in ``stops`` count as hubs, so that no search can jump over them."""
+        edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "edges")
+        hubs = _degrees(edges, edges).where(F.col("pairs") > HUB_PAIRS).select("node")
+        hubs = (hubs if stops is None else hubs.union(stops).distinct()).toDF("dst").withColumn("at_hub", F.lit(True))
+        marked = skew_safe_join(edges, hubs, ["dst"], "left").fillna({"at_hub": False})
+        return cls.store(marked.select("src", "dst", F.lit(1).alias("depth"), "at_hub"), length=1)
+
     @classmethod
     def store(cls, paths: DataFrame, length: int) -> "_Shortcuts":
         """Write the paths, and size the next join from the degrees at each node without making its rows."""
         paths = materialize(paths.where(F.col("src") != F.col("dst")), "shortcuts")
-        arriving = paths.where(F.col("depth") == length).select("dst", F.lit(True)).toDF("node", "arrives")
-        degrees = (
-            arriving.union(paths.select("src", F.lit(False)))
-            .groupBy("node")
-            .agg(F.count_if("arrives").cast("double").alias("heads"), F.count_if(~F.col("arrives")).alias("tails"))
-        )
-        count, next_join = degrees.agg(F.sum("tails"), F.sum(F.col("heads") * F.col("tails"))).first()
-        return cls(paths, length, count or 0, next_join or 0)
+        total, next_join = _degrees(_extendable(paths, length), paths).agg(F.sum("leaving"), F.sum("pairs")).first()
+        return cls(paths, length, total or 0, next_join or 0)
 
-    @property
-    def is_complete(self) -> bool:
-        """Whether no shortest path is longer."""
-        return self.next_join == 0
+    def doubled(self, budget: float) -> "_Shortcuts":
+        """Shortcuts of twice the length, unless there are no longer ones or they would exceed the ``budget``."""
+        if not 0 < self.next_join <= budget:
+            return self
+        longer = self.continuing(_extendable(self.paths, self.length).drop("at_hub")).drop("tail")
+        shortest = self.paths.union(longer).groupBy("src", "dst").agg(F.min("depth"), F.max("at_hub"))
+        return self.store(shortest.toDF(*self.paths.columns), 2 * self.length)
 
+    def continuing(self, heads: DataFrame) -> DataFrame:
+        """Each path of ``heads``, as start, end and depth, continued by each shortcut, which has ``tail`` edges."""
+        heads, tails = heads.toDF("origin", "via", "head"), self.paths.toDF("via", "node", "tail", "at_hub")
+        joined = skew_safe_join(heads, tails, ["via"], many_to_many=True)
+        return joined.select("origin", "node", (F.col("head") + F.col("tail")).alias("depth"), "at_hub", "tail")
 
-def _find_shortcuts(edges: DataFrame) -> _Shortcuts:
-    """Paths that cross many edges at once, so that a chain of n edges takes about log n steps.
 
-    Around a hub, or in a large cycle, they can be far more numerous than the edges. They then
-    stay shorter, and the search takes more steps instead.
-    """
-    shortcuts = _Shortcuts.store(edges.select("src", "dst", F.lit(1).alias("depth")).distinct(), length=1)
-    budget = max(SHORTCUT_ROWS_PER_EDGE * shortcuts.count, MIN_SHORTCUT_ROWS)
-    while not shortcuts.is_complete and shortcuts.next_join <= budget:
-        balance = shortcuts.count + shortcuts.next_join > MIN_SHORTCUT_ROWS
-        doubled = _extend(shortcuts.paths, shortcuts.length, shortcuts.paths, balance)
-        shortcuts = _Shortcuts.store(doubled, 2 * shortcuts.length)
-    return shortcuts
+def _extendable(paths: DataFrame, length: int) -> DataFrame:
+    return paths.where((F.col("depth") == length) & ~F.col("at_hub"))
 
 
-def _walk(paths: DataFrame, length: int, shortcuts: _Shortcuts) -> DataFrame:
-    """Continue the shortest ``paths`` of at most ``length`` edges breadth first, one shortcut to a step."""
-    while not paths.where(F.col("depth") == length).isEmpty():
-        paths = materialize(_extend(paths, length, shortcuts.paths), "paths")
-        length += shortcuts.length
-    return paths
+def _degrees(arriving: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Per ``node``: the paths ``leaving`` it, and their ``pairs`` with those that arrive."""
+    ends = arriving.select("dst", F.lit(False)).union(leaving.select("src", F.lit(True))).toDF("node", "leaves")
+    pairs = F.count_if("leaves").cast("double") * F.count_if(~F.col("leaves"))
+    return ends.groupBy("node").agg(F.count_if("leaves").alias("leaving"), pairs.alias("pairs"))
 
 
-def _extend(paths: DataFrame, length: int, tails: DataFrame, balance: bool = True) -> DataFrame:
-    """Add each path of exactly ``length`` edges continued by each tail, keeping the shortest per pair.
+def _advance(frontier: DataFrame, found: DataFrame, shortcuts: _Shortcuts, may_enter: Column) -> DataFrame:
+    """The paths one shortcut beyond the frontier that reach a new node, or a known one by fewer edges.
 
-    Every longer shortest path begins with one of those. A join known to be small needs no ``balance``.
+    A path stays open only if its shortcut was cut off, by a hub or by its length. Otherwise longer
+    shortcuts from the same node have already carried it on.
     """
-    heads = paths.where(F.col("depth") == length).toDF("src", "via", "head")
-    tails = tails.toDF("via", "dst", "tail")
-    joined = skew_safe_join(heads, tails, ["via"], many_to_many=True) if balance else heads.join(tails, "via")
-    continued = joined.select("src", "dst", F.col("head") + F.col("tail"))
-    return paths.union(continued).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+    heads = frontier.where("is_open").drop("is_open")
+    is_open = F.col("at_hub") | (F.col("tail") == shortcuts.length)
+    continued = shortcuts.continuing(heads).where(may_enter).select("origin", "node", "depth", is_open.alias("is_open"))
+    known = skew_safe_join(found, heads.select("origin"), ["origin"], "left_semi")
+    return (
+        union_all([continued, known.select("origin", "node", F.col("depth").alias("known"))])
+        .groupBy("origin", "node")
+        .agg(F.min("depth"), F.min_by("is_open", "depth"), F.min("known"))
+        .toDF(*continued.columns, "known")
+        .where(F.col("known").isNull() | (F.col("depth") < F.col("known")))
+        .drop("known")
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import literal_table
 from tallyhouse.operators import graph
-from tallyhouse.sources.parquet import materialize
+from tallyhouse.sources.parquet import materialize, write_table
 from tests.support import assert_rows
 
 
@@ -73,6 +74,34 @@ def test_a_hub_does_not_pair_up_its_neighbours(spark, monkeypatch):
     assert max(rows.count() for rows in stored) == 2000
 
 
+def test_a_chain_beside_a_hub_takes_few_steps_and_writes_little_more_than_its_result(spark, monkeypatch):
+    written = []
+
+    def record(rows, path):
+        stored = write_table(rows, path)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "write_table", record)
+    hub = [(node, 0) for node in range(1, 501)] + [(0, node) for node in range(501, 1001)]
+    paths = graph.shortest_paths(edge_table(spark, hub + [(node, node + 1) for node in range(2000, 2100)]))
+    assert tuple(paths.agg(F.count("*"), F.max("depth")).first()) == (251_000 + 5050, 100)
+    assert len(written) <= 10 and sum(written) < 1.1 * paths.count()
+
+
+def test_a_path_through_hubs_corrects_a_longer_one_that_was_found_first(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_PAIRS", 1)
+    through_hubs = [(node, other) for node in range(6) for other in (node + 1, node + 100)]
+    edges = [*through_hubs, (0, 20), *((node, node + 1) for node in range(20, 27)), (27, 6), (6, 7)]
+    assert_rows(graph.shortest_paths(edge_table(spark, edges)), all_paths(edges))
+
+
+def test_no_path_enters_the_barrier_of_its_origin(spark):
+    seeds = literal_table(spark, [(20, 33), (33, 33), (-1, 3)], "origin int, node int")
+    reached = graph.reachable(seeds, edge_table(spark, GRAPHS["chain"]), barrier=F.col("origin"))
+    assert_rows(reached, [(20, 33 - step, step) for step in range(13)] + [(-1, 3 - step, step) for step in range(4)])
+
+
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_are_named_after_their_lowest_node(spark, shape):
     edges = GRAPHS[shape]
