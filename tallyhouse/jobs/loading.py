@@ -8,15 +8,20 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 
 from tallyhouse.operators.ingest import LOAD_FAILED, LOADED
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.records import FileFormat, load_receipts, typed_records
+from tallyhouse.operators.records import FileFormat, parsed_lines
 from tallyhouse.policies import EMPLOYEE_FILES, EMPLOYEE_TABLE
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import is_complete, write_table
+from tallyhouse.sources.delimited import numbered_lines, read_lines
+from tallyhouse.sources.parquet import is_complete, materialize, write_table
 from tallyhouse.sources.schemas import BIGINT, TEXT, columns
-from tallyhouse.sources.stage import numbered_lines, read_stage, staged_files
+from tallyhouse.sources.stage import file_receipts, split_totals, staged_files
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 100_000
+# A load's paths are broadcast if its files were read in at most so many splits, which takes under 100 MB.
+MAX_BROADCAST_SPLITS = 250_000
+
 RECEIPT = columns(
     file_name=TEXT,
     staged_at=TimestampType(),
@@ -59,29 +64,39 @@ class LoadedTable:
         loaded = history.where(F.col("status") == LOADED).select("file_name")
         return history.where(F.col("status") == LOAD_FAILED).join(loaded, "file_name", "left_anti")
 
-    def load_files(self, stage: str) -> int:
-        """Create the table if it is missing, load what is new in the stage, and return the files tried.
+    def load_files(self, stage: str, max_files: int = FILES_PER_LOAD) -> int:
+        """Load what is new in the stage, up to the oldest ``max_files`` files, and return how many were tried.
 
-        Files staged before the oldest new one are not opened.
+        Call it until it returns 0 to work off a backlog. Files staged before or after those are not opened.
         """
-        if self._loads() == 0:
-            return self.load_lines(read_stage(self.spark, stage), stage)
-        oldest = self._unsettled(staged_files(self.spark, stage)).agg(F.min(F.unix_micros("staged_at"))).first()[0]
-        if oldest is None:
+        files = staged_files(self.spark, stage).groupBy("file_name")
+        files = files.agg(F.min("staged_at").alias("begun_at"), F.max("staged_at").alias("staged_at"))
+        due = materialize(self._unsettled(files).orderBy("staged_at", "file_name").limit(max_files), "due-files")
+        bounds = due.agg(F.unix_micros(F.min("begun_at")), F.unix_micros(F.max("staged_at"))).first()
+        if bounds[0] is None:
             return 0
-        is_recent = F.col("staged_at") >= F.timestamp_micros(F.lit(oldest))
-        return self.load_lines(read_stage(self.spark, stage).where(is_recent), stage)
+        in_time = F.col("staged_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+        return self.load_lines(read_lines(self.spark, stage).where(in_time), stage, due.select("file_name"))
+
+    def load_lines(self, lines: DataFrame, stage: str, names: DataFrame) -> int:
+        """Load the files with the given ``names``, which ``lines`` must hold whole, and return how many were tried.
 
-    def load_lines(self, raw: DataFrame, stage: str) -> int:
-        """Load the whole files in ``raw``, which are rows from ``read_stage``, and return the files tried."""
+        Each line is read and parsed once. Receipts and rows both come from the parsed lines, which are not shuffled.
+        """
         load, is_good = self._loads(), F.col("status") == LOADED
-        with numbered_lines(raw, stage) as lines:
-            receipts = self._unsettled(load_receipts(lines, self.file_format, by=["staged_at"]))
-            receipts = write_table(receipts, f"{self.folder}/checked")
-            good = skew_safe_join(lines, receipts.where(is_good).select("file_name"), ["file_name"], "left_semi")
-            write_table(typed_records(good, self.file_format).to(self.schema), f"{self.folder}/rows/load={load}")
+        parsed = write_table(parsed_lines(numbered_lines(lines), self.file_format), f"{self.folder}/parsed")
+        splits = materialize(split_totals(parsed, stage).join(names, "file_name", "left_semi"), "splits")
+        receipts = file_receipts(splits)
+        good = splits.join(receipts.where(is_good), "file_name", "left_semi").select("path", "file_name").distinct()
+        records = parsed.where("is_record").select("path", "record")
+        if splits.count() <= MAX_BROADCAST_SPLITS:
+            records = records.join(F.broadcast(good), "path")
+        else:
+            records = skew_safe_join(records, good, ["path"])
+        write_table(records.select("file_name", "record.*"), f"{self.folder}/rows/load={load}")
+
         history = f"{self.folder}/history/load={load}"
-        write_table(receipts.withColumn("last_load_time", F.current_timestamp()), history)
+        receipts = write_table(receipts.withColumn("last_load_time", F.current_timestamp()), history)
         tried, failed = receipts.agg(F.count("*"), F.count_if(~is_good)).first()
         if failed:
             logger.warning("%d of %d files failed to load; their receipts are in %s", failed, tried, history)

@@ -6,7 +6,6 @@ file loads whole or not at all: one bad line fails it.
 """
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,26 +34,48 @@ def rejected_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     return _with_reason(lines, file_format).select("file_name", "line_no", reason, "line_text")
 
 
-def load_receipts(lines: DataFrame, file_format: FileFormat, by: Sequence[str] = ()) -> DataFrame:
-    """One row per file: its uncompressed size, its records and bad lines, and whether it loads.
+def load_receipts(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """One row per file: its uncompressed size, its records and bad lines, and whether it loads."""
+    return with_outcome(parsed_lines(lines, file_format).groupBy("file_name").agg(*line_totals()))
 
-    ``by`` names further columns to keep, which must be the same on all lines of a file.
-    """
-    is_good = F.col("errors_seen") == 0
-    return (
-        _with_reason(lines, file_format)
-        .groupBy("file_name", *by)
-        .agg(
-            F.sum(F.octet_length("line_text") + 1).alias("file_size"),
-            F.count_if(_is_record(file_format)).alias("rows_parsed"),
-            F.count("reason").alias("errors_seen"),
-            F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_error_line"),
-        )
-        .withColumn("status", F.when(is_good, LOADED).otherwise(LOAD_FAILED))
-        .withColumn("row_count", F.when(is_good, F.col("rows_parsed")).otherwise(0))
+
+def parsed_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Every line with its ``size``, ``is_record``, ``reason`` and typed ``record`` in place of ``line_text``."""
+    return _with_reason(lines, file_format).select(
+        *(name for name in lines.columns if name != "line_text"),
+        (F.octet_length("line_text") + 1).alias("size"),
+        _is_record(file_format).alias("is_record"),
+        "reason",
+        F.struct(*_typed_fields(file_format)).alias("record"),
     )
 
 
+def line_totals() -> list[Column]:
+    """The aggregates over ``parsed_lines`` that make a receipt."""
+    return [
+        F.sum("size").alias("file_size"),
+        F.count_if("is_record").alias("rows_parsed"),
+        F.count("reason").alias("errors_seen"),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_error_line"),
+    ]
+
+
+def with_outcome(totals: DataFrame) -> DataFrame:
+    """Add to each file's ``line_totals`` its ``status`` and the ``row_count`` that it loads."""
+    is_good = F.col("errors_seen") == 0
+    status = F.when(is_good, LOADED).otherwise(LOAD_FAILED)
+    return totals.withColumns({"status": status, "row_count": F.when(is_good, F.col("rows_parsed")).otherwise(0)})
+
+
+def strict_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The typed records alone. A bad line fails the query that reads them, whichever columns it selects."""
+    message = F.format_string("a line of %s is malformed: %s does not fit", "file_name", "reason")
+    # Exploding decides how many rows there are, so the planner can neither prune the check nor move filters before it.
+    gate = F.explode(F.when(F.col("reason").isNull(), F.array("_fields")).otherwise(F.raise_error(message)))
+    checked = _with_reason(lines.where(_is_record(file_format)), file_format).select(gate.alias("_fields"))
+    return checked.select(*_typed_fields(file_format))
+
+
 def accepted_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """The lines of the files without a bad line.
 
@@ -72,12 +93,13 @@ def accepted_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
 
 def typed_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """The lines of files known to be good, without headers and with typed fields in place of ``line_text``."""
-    fields = [
-        _field(index, file_format).try_cast(column.dataType).alias(column.name)
-        for index, column in enumerate(file_format.schema)
-    ]
     records = _split(lines.where(_is_record(file_format)), file_format)
-    return records.select(*(name for name in lines.columns if name != "line_text"), *fields)
+    return records.select(*(name for name in lines.columns if name != "line_text"), *_typed_fields(file_format))
+
+
+def _typed_fields(file_format: FileFormat) -> list[Column]:
+    columns = enumerate(file_format.schema)
+    return [_field(index, file_format).try_cast(column.dataType).alias(column.name) for index, column in columns]
 
 
 def _is_record(file_format: FileFormat) -> Column:

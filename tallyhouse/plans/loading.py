@@ -15,18 +15,18 @@ from tallyhouse.policies import EMPLOYEE_FILES
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import read_table, read_tables, write_table
 from tallyhouse.sources.site import Site
-from tallyhouse.sources.stage import stage_files
+from tallyhouse.sources.stage import stage_new_files
 
 
 def load_employee_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the employee lines as gzip files, load the good ones, and return the typed table.
+    """Stage the employee files that are new as gzip CSV, load the good ones, and return the typed table.
 
     Failed files are logged and keep a receipt in the table's history. The load runs again until
     it finds nothing new, which picks up files staged in the meantime and loads none twice.
     """
     folder = output_dir or scratch_folder(spark, "employee-load")
     stage = f"{folder}/stage"
-    stage_files(read_table(spark, data_dir, "employee_stage"), stage, "employee_stage", EMPLOYEE_FILES)
+    stage_new_files(read_table(spark, data_dir, "employee_stage"), stage, f"{folder}/staged", EMPLOYEE_FILES)
     table = employee_table(spark, folder)
     while table.load_files(stage):
         continue

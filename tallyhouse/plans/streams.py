@@ -1,8 +1,8 @@
 """Named queries that build each streaming job's table from stored history.
 
 History is fed through the job in order of arrival: first all that arrived before the month of
-``as_of``, then the rest. The job's checkpoint and landing folder stay in ``output_dir``, from
-where it can go on with live files.
+``as_of``, then the rest. The job's checkpoint and landing folder stay in ``output_dir``. From
+there, another run takes the rows that the tables have gained since, or the job goes on with live files.
 """
 
 from datetime import datetime
@@ -16,7 +16,7 @@ from tallyhouse.plans import AS_OF
 from tallyhouse.policies import EMPLOYEE_FILES
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import read_table, read_tables
-from tallyhouse.sources.stage import stage_files
+from tallyhouse.sources.stage import stage_new_files
 from tallyhouse.streaming.files import load_new_files
 from tallyhouse.streaming.registry import open_stream_job
 
@@ -28,8 +28,8 @@ def stream_employee_files(
     folder = output_dir or scratch_folder(spark, "stream")
     stage, table = f"{folder}/stage", employee_table(spark, folder)
     lines = read_table(spark, data_dir, "employee_stage")
-    for number, arrived in enumerate(split_by_arrival(lines, "staged_at", [start_of_month(as_of)])):
-        stage_files(arrived, stage, f"backfill-{number}", EMPLOYEE_FILES)
+    for arrived in split_by_arrival(lines, "staged_at", [start_of_month(as_of)]):
+        stage_new_files(arrived, stage, f"{folder}/staged", EMPLOYEE_FILES)
         load_new_files(table, stage).awaitTermination()
     return table.rows()
 

@@ -1,13 +1,15 @@
 """Reading delimited files directly, and CSV downloads that keep every character and every digit."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import conform
-from tallyhouse.operators.records import FileFormat
-from tallyhouse.sources import folders, schemas
+from tallyhouse.operators.records import FileFormat, strict_records
+from tallyhouse.sources import folders
 
 # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character.
 _EXPORT_DIALECT = {
@@ -24,23 +26,44 @@ _EXPORT_DIALECT = {
 def read_delimited(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """Query plain or compressed delimited files where they lie, as typed rows.
 
-    This is one lazy pass for files that are expected to be clean. Blank lines are skipped, even
-    before the header, and a malformed value fails the query that reads it. To set bad files aside
-    and load the others, use ``jobs.loading.LoadedTable``.
+    This is one lazy pass for files that are expected to be clean. The header is a file's first line, even if that
+    is blank. Any other line that would fail a load fails the query. To set bad files aside and load the others,
+    use ``jobs.loading.LoadedTable``.
     """
-    names = file_format.schema.names
-    text = spark.read.csv(
-        path,
-        schemas.columns(**dict.fromkeys(names, schemas.TEXT)),
-        sep=file_format.separator,
-        header=file_format.header,
-        quote="",
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-    )
-    # The reader knows only one spelling of null, so the others are mapped before any cast.
-    values = {name: F.when(~F.col(name).isin(*file_format.null_tokens), F.col(name)) for name in names}
-    return conform(text.withColumns(values), file_format.schema)
+    return strict_records(numbered_lines(read_lines(spark, path)).withColumnRenamed("path", "file_name"), file_format)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line_text`` under ``path``, with the ``file_columns`` and the offset of its ``split``."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(*file_columns(), split, F.col("value").alias("line_text"))
+
+
+def file_columns() -> list[Column]:
+    """The ``path`` of the file that a row comes from, and its modification time as ``staged_at``."""
+    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("staged_at")]
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to the result of ``read_lines``. It counts from 1 in a file's first split, and from 2 in others.
+
+    So line 1 is always the header. Text files have no row index, and a window would shuffle all lines. A task reads
+    each split in order, though, so it is enough to count until the split changes. Only its hash goes to Python.
+    """
+
+    @F.arrow_udf("bigint")
+    def position(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, counted = None, 0
+        for splits in (batch.to_numpy() for batch in batches if len(batch)):
+            places = np.arange(len(splits))
+            begins = np.append(splits[0] != current, splits[1:] != splits[:-1])
+            positions = places + 1 - np.maximum.accumulate(np.where(begins, places, -counted))
+            current, counted = splits[-1], positions[-1]
+            yield pa.array(positions)
+
+    in_split = position.asNondeterministic()(F.xxhash64("path", "split"))
+    return lines.withColumn("line_no", in_split + (F.col("split") > 0).cast("int"))
 
 
 def export_csv(rows: DataFrame, folder: str, as_of: datetime, prefix: str = "orders") -> DataFrame:

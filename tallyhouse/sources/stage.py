@@ -9,17 +9,17 @@ so it cuts a long file into pieces, which readers put together again under the f
     <stage>/<delivery>/shard=3/piece=1-staff.csv.gz/part-*.gz    its next lines
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.records import FileFormat
-from tallyhouse.session import cached, shuffle_partitions
+from tallyhouse.operators.records import FileFormat, line_totals, with_outcome
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import folders
+from tallyhouse.sources.delimited import file_columns
+from tallyhouse.sources.parquet import append_once, materialize
 
 LINES_PER_PIECE = 100_000
 # Pieces are spread over at least this many folders. Spark then lists a delivery with one task
@@ -57,78 +57,82 @@ def stage_files(
     folders.publish(spark, draft, target)
 
 
-def staged_files(spark: SparkSession, stage: str) -> DataFrame:
-    """``file_name`` and ``staged_at`` of every file or piece in the stage, without opening any."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage)
-    return _named(listing.select(*_file_columns()), stage).select("file_name", "staged_at")
+def stage_new_files(lines: DataFrame, stage: str, register: str, file_format: FileFormat) -> None:
+    """Stage the files in ``lines`` whose ``file_name`` and ``staged_at`` are not yet in the table at ``register``.
+
+    They are registered afterwards. A stop in between only stages them once more, and no name is loaded twice.
+    """
+    spark, key = lines.sparkSession, ["file_name", "staged_at"]
+    if folders.exists(spark, register):
+        known = spark.read.schema(lines.select(key).schema).parquet(register, recursiveFileLookup=True)
+        unknown = materialize(lines.select(key).subtract(known).select("file_name"), "new-files")
+        lines = skew_safe_join(lines, unknown, ["file_name"], "left_semi")
+    if not lines.isEmpty():
+        delivery = uuid.uuid4().hex
+        stage_files(lines, stage, delivery, file_format)
+        append_once(lines.select(key).distinct(), register, delivery)
 
 
-def read_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """The raw lines of all files in the stage, for ``numbered_lines``."""
+def staged_files(spark: SparkSession, stage: str) -> DataFrame:
+    """``file_name`` and ``staged_at`` of every file or piece in the stage, without opening any."""
     folders.make_folder(spark, stage)
-    return _raw_lines(spark.read.text(stage, recursiveFileLookup=True))
+    return _listed(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage), stage)
 
 
 def watch_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """``read_stage`` as a stream. Batches are not limited in size, so none holds only some pieces of a file."""
-    return _raw_lines(folders.watch(spark, stage).load(format="text"))
+    """``staged_files`` as a stream."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _listed(folders.watch(spark, stage).load(format="binaryFile", schema=schema), stage)
 
 
-@contextmanager
-def numbered_lines(raw: DataFrame, stage: str) -> Iterator[DataFrame]:
-    """The lines from ``read_stage`` with ``file_name``, ``staged_at`` and ``line_no``.
+def split_totals(parsed: DataFrame, stage: str) -> DataFrame:
+    """The ``line_totals`` of each split of the ``parsed`` lines of staged files, with its ``path`` and ``file_name``.
 
-    A task reads each split of a file in order, so a line's number is its offset in the split
-    plus the lines of the earlier splits. Only the splits' counts are sorted, never the text.
-    If a name was staged more than once, the newest file counts.
-
-    The lines are cached until the block ends. No shuffle comes before their positions, so a
-    lost part of the cache is read again from the same splits and gets the same numbers.
+    ``first_error_line`` is counted from the start of the whole file, by adding the lines of the splits before.
+    Only these totals are sorted, never the lines. If a name was staged more than once, the newest file counts.
     """
-    positioned = raw.withColumn("position", F.monotonically_increasing_id())
-    with cached(positioned, StorageLevel.DISK_ONLY), cached(_line_offsets(positioned, stage)) as offsets:
-        offsets.count()
-        lines = skew_safe_join(positioned.drop("staged_at"), offsets, ["path", "split"])
-        yield lines.where(F.col("position") >= F.col("first")).select(
-            "file_name", "staged_at", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
-        )
+    splits = parsed.groupBy("path", "split", "staged_at").agg(
+        *line_totals(),
+        F.count("*").alias("lines"),
+        F.max("line_no").alias("last_line"),
+        F.sum(F.when(F.col("line_no") == 1, F.col("size")).otherwise(0)).alias("header_size"),
+    )
+    repeats_header = ((F.col("piece") > 0) & (F.col("lines") > F.col("rows_parsed"))).cast("int")
+    newest = F.max(F.struct("staged_at", "copy")).over(Window.partitionBy("file_name"))
+    in_order = Window.partitionBy("file_name").orderBy("piece", "split")
+    lines_so_far = F.sum(F.col("lines") - repeats_header).over(in_order)
+    current = _named(splits, stage).withColumn("newest", newest).where(F.col("copy") == F.col("newest.copy"))
+    return current.select(
+        "path",
+        "file_name",
+        "newest.staged_at",
+        (F.col("file_size") - repeats_header * F.col("header_size")).alias("file_size"),
+        "rows_parsed",
+        "errors_seen",
+        (F.col("first_error_line") + lines_so_far - F.col("last_line")).alias("first_error_line"),
+    )
+
+
+def file_receipts(splits: DataFrame) -> DataFrame:
+    """A receipt for each file, from its ``split_totals``."""
+    sums = (F.sum(name).alias(name) for name in ("file_size", "rows_parsed", "errors_seen"))
+    first_error = F.min("first_error_line").alias("first_error_line")
+    return with_outcome(splits.groupBy("file_name", "staged_at").agg(*sums, first_error))
 
 
 def _in_pieces(lines: DataFrame, file_format: FileFormat, lines_per_piece: int) -> DataFrame:
     """Name each line's ``piece``, and add a header as line 0 of every piece that continues a file."""
     index = F.col("line_no") - 1
     piece = F.concat_ws("-", F.call_function("div", index, F.lit(lines_per_piece)), "file_name")
-    continues_file = (index > 0) & (index % lines_per_piece == 0)
+    continues_file = (index > 0) & (index % lines_per_piece == 0) & file_format.header
     header = file_format.separator.join(file_format.schema.names)
     numbers = F.when(continues_file, F.array(F.lit(0), "line_no")).otherwise(F.array("line_no"))
     with_headers = lines.select(piece.alias("piece"), "line_text", F.explode(numbers).alias("line_no"))
     return with_headers.withColumn("line_text", F.when(F.col("line_no") == 0, header).otherwise(F.col("line_text")))
 
 
-def _line_offsets(positioned: DataFrame, stage: str) -> DataFrame:
-    """Per split: the position of its ``first`` own line, and the ``offset`` from position to line number."""
-    splits = positioned.groupBy("path", "split", "staged_at").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
-    repeats_header = (F.col("piece") > 0) & (F.col("split") == 0)
-    newest = F.max(F.struct("staged_at", "copy")).over(Window.partitionBy("file_name"))
-    in_order = Window.partitionBy("file_name").orderBy("piece", "split")
-    return (
-        _named(splits, stage)
-        .withColumns({"first": F.col("first") + repeats_header.cast("int"), "newest": newest})
-        .where(F.col("copy") == F.col("newest.copy"))
-        .withColumn("offset", F.sum(F.col("last") - F.col("first") + 1).over(in_order) - F.col("last"))
-        .select("path", "split", "file_name", "newest.staged_at", "first", "offset")
-    )
-
-
-def _raw_lines(text: DataFrame) -> DataFrame:
-    split = F.col("_metadata.file_block_start").alias("split")
-    return text.select(*_file_columns(), split, F.col("value").alias("line_text"))
-
-
-def _file_columns() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("staged_at")]
+def _listed(listing: DataFrame, stage: str) -> DataFrame:
+    return _named(listing.select(*file_columns()), stage).select("file_name", "staged_at")
 
 
 def _named(files: DataFrame, stage: str) -> DataFrame:

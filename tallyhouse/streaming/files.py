@@ -1,19 +1,25 @@
 """Loading staged files continuously."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.jobs.loading import LoadedTable
+from tallyhouse.jobs.loading import FILES_PER_LOAD, LoadedTable
 from tallyhouse.sources.stage import watch_stage
 from tallyhouse.streaming.base import run_stream
 
 
-def load_new_files(table: LoadedTable, stage: str, every: str | None = None) -> StreamingQuery:
+def load_new_files(
+    table: LoadedTable, stage: str, every: str | None = None, max_files: int = FILES_PER_LOAD
+) -> StreamingQuery:
     """Watch the stage and load each new file into ``table``; a bad file does not stop the others.
 
-    The checkpoint remembers which files were read. If a batch is repeated after a stop, the
-    table's receipts keep its files from loading twice. A stream never reads a path again, so use
-    ``table.load_files`` for a failed file that was repaired in place.
+    A backlog is taken in loads of at most ``max_files`` whole files, each committed by itself. The table's receipts
+    decide which are due, so a batch that is repeated after a stop loads nothing twice. A failed file that was
+    repaired in place is no arrival, and is tried again along with the next one.
     """
-    arrivals = watch_stage(table.spark, stage)
-    writer = arrivals.writeStream.foreachBatch(lambda raw, _: table.load_lines(raw, stage))
-    return run_stream(writer, table.folder, every)
+
+    def load(arrivals: DataFrame, batch: int) -> None:
+        while table.load_files(stage, max_files) == max_files:
+            continue
+
+    return run_stream(watch_stage(table.spark, stage).writeStream.foreachBatch(load), table.folder, every)

@@ -16,9 +16,9 @@ from tallyhouse.operators import records
 from tallyhouse.operators.records import FileFormat
 from tallyhouse.sources.delimited import read_delimited
 from tallyhouse.sources.schemas import DATE, NUMBER, TEXT, columns
-from tallyhouse.sources.stage import numbered_lines, read_stage, stage_files
+from tallyhouse.sources.stage import stage_files
 from tallyhouse.streaming.files import load_new_files
-from tests.support import Stopped, assert_rows, settings, stopping_after
+from tests.support import Stopped, assert_rows, final_plan, settings, stopping_after
 
 PEOPLE = FileFormat(columns(name=TEXT, born=DATE, pay=NUMBER))
 HEADER = "﻿NAME,BORN,PAY"
@@ -88,34 +88,50 @@ def test_a_file_loads_whole_or_not_at_all_and_text_is_kept_as_it_is(spark):
 
 
 @pytest.mark.parametrize("lines_per_piece", [1, 3, 1000])
-def test_staged_lines_come_back_exactly_however_a_file_is_cut(spark, stage, lines_per_piece):
-    texts = ["", "﻿marked", " a ", "", "🚚", "\x00", "x" * 70_000, ""]
-    lines = lines_of(spark, {"plain.csv.gz": texts, "_odd 50%+=:[*].csv.gz": texts[:2], "7-bare.csv.gz": []})
+def test_staged_lines_come_back_exactly_however_a_file_is_cut(spark, folder, stage, lines_per_piece):
+    texts = ["", "\ufeffmarked", " a ", "", "🚚", "\x00", "x" * 70_000, ""]
+    files = {"plain.csv.gz": texts, "_odd 50%+=:[*].csv.gz": texts[:2], "7-bare.csv.gz": []}
+    lines = lines_of(spark, files | {"bad.csv.gz": [*texts, "two,fields", "", "two,fields"]})
+    whole_lines = FileFormat(columns(line_text=TEXT), null_tokens=("NULL",))
     for _ in range(2):
-        stage_files(lines, stage, "first", PEOPLE, lines_per_piece)
+        stage_files(lines, stage, "first", whole_lines, lines_per_piece)
     assert all(path.suffix == ".gz" for path in Path(stage).rglob("part-*"))
-    with numbered_lines(read_stage(spark, stage), stage) as numbered:
-        assert_rows(numbered.select(lines.columns), lines)
 
+    table, expected = LoadedTable(spark, f"{folder}/lines", whole_lines), records.load_receipts(lines, whole_lines)
+    assert table.load_files(stage) == 4
+    assert_rows(table.rows(), [(name, text) for name in files for text in files[name]])
+    assert_rows(table.history().select(expected.columns), expected)
 
-def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, stage):
-    put(stage, "large.csv", *map(str, range(2, 3001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        with numbered_lines(read_stage(spark, stage), stage) as numbered:
-            lines = numbered.where("line_no > 1").select("line_no", "line_text")
-            assert_rows(lines, [(number, str(number)) for number in range(2, 3001)])
 
+def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, table, stage):
+    put(stage, "good.csv", *(f"{number},," for number in range(2, 3001)))
+    put(stage, "bad.csv", *("broken" if number in (2345, 2900) else ",," for number in range(2, 3001)))
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small):
+        table.load_files(stage)
+    assert loaded(table) == sorted(("good.csv", str(number)) for number in range(2, 3001))
+    assert_rows(table.failed_files().select("rows_parsed", "errors_seen", "first_error_line"), [(2999, 2, 2345)])
+
+
+def test_a_load_shuffles_neither_lines_nor_records(no_broadcast, table, stage, monkeypatch):
+    write_table, plans = loading.write_table, {}
 
-def test_line_numbers_survive_the_loss_of_cached_lines(spark, stage):
-    for name in "abc":
-        put(stage, f"{name}.csv.gz", "2", "3")
-    with numbered_lines(read_stage(spark, stage), stage) as numbered:
-        [lines] = [key for key, rdd in spark._jsc.getPersistentRDDs().items() if not rdd.getStorageLevel().useMemory()]
-        blocks, lost = spark._jsc.env().blockManager(), spark._jvm.org.apache.spark.storage.RDDBlockId(lines, 0)
-        assert blocks.getStatus(lost).isDefined()
-        blocks.removeBlock(lost, True)
-        assert blocks.getStatus(lost).isEmpty()
-        assert_rows(numbered.where("line_no > 1").select("line_no", "line_text"), [(2, "2"), (3, "3")] * 3)
+    def explained(rows, path):
+        plans[path.removeprefix(table.folder)] = final_plan(rows)
+        return write_table(rows, path)
+
+    put(stage, "a.csv.gz", "Ann,,1")
+    monkeypatch.setattr(loading, "write_table", explained)
+    table.load_files(stage)
+    assert "Exchange" not in plans["/parsed"]
+    assert "Exchange" not in plans["/rows/load=0"].partition("BroadcastQueryStage")[0]
+
+
+def test_a_backlog_is_loaded_in_batches_of_whole_files(spark, table, stage):
+    stage_files(lines_of(spark, dict.fromkeys("abc", ["Ann,,1", "Bo,,1"])), stage, "backlog", PEOPLE, lines_per_piece=1)
+    assert table.load_files(stage, max_files=1) == 1 and table.rows().count() == 2
+    load_new_files(table, stage, max_files=1).awaitTermination()
+    assert loaded(table) == [(file, name) for file in "abc" for name in ("Ann", "Bo")]
 
 
 def test_no_file_loads_twice_and_a_failed_one_loads_once_repaired(table, stage, caplog):
@@ -169,8 +185,27 @@ def test_files_can_be_queried_where_they_lie(spark, stage):
     assert_rows(read_delimited(spark, stage, PEOPLE), [(' "Ann', date(2000, 2, 29), Decimal(7)), (None, None, None)])
 
 
-@pytest.mark.parametrize("line, error", [("Ann,2001-02-29,1", "born does not fit"), ("Ann,", "MALFORMED_RECORD")])
-def test_a_malformed_line_fails_a_direct_read(spark, stage, line, error):
+@pytest.mark.parametrize(
+    "line, reason",
+    [
+        ("Ann,2001-02-29,1", "born"),
+        ("Ann,2024,1", "born"),
+        ("Ann,2024-01-02 junk,1", "born"),
+        ("Ann,,1.5", "pay"),
+        ("Ann,,1e3", "pay"),
+        ("Ann,", "field_count"),
+        ("Ann,,1,", "field_count"),
+        ("", "field_count"),
+    ],
+)
+def test_a_malformed_line_fails_a_direct_read_of_any_columns(spark, stage, line, reason):
     put(stage, "a.csv", line)
-    with pytest.raises(Exception, match=error):
-        read_delimited(spark, stage, PEOPLE).collect()
+    rows = read_delimited(spark, stage, PEOPLE)
+    for action in (rows.collect, rows.select("name").collect, rows.where("name = 'Bo'").count):
+        with pytest.raises(Exception, match=f"a.csv is malformed: {reason} does not fit"):
+            action()
+
+
+def test_a_blank_header_costs_no_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\nAnn,,1\nBo,,2\n")
+    assert_rows(read_delimited(spark, str(tmp_path), PEOPLE).select("name"), [("Ann",), ("Bo",)])
