@@ -41,7 +41,7 @@ def refresh_sales_dashboard(star: SalesStar, selection: OrderSelection, folder:
     reports by name.
     """
     header = star.order_header_fact.select(*STAR_COLUMNS["order_header_fact"])
-    with cached(OrderSelection(selection.as_of, selection.period).orders(header, star.location_dim)) as everywhere:
+    with cached(selection.everywhere().orders(header, star.location_dim)) as everywhere:
         everywhere.count()
         orders = sales.filter_location(everywhere, selection.city, selection.country)
         reports = {

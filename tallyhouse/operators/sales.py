@@ -98,6 +98,10 @@ class OrderSelection:
     city: str | None = None
     country: str | None = None
 
+    def everywhere(self) -> "OrderSelection":
+        """The same period without a choice of place."""
+        return OrderSelection(self.as_of, self.period)
+
     def orders(self, header: DataFrame, location: DataFrame) -> DataFrame:
         """The chosen orders with their places. Both sides are filtered before they are joined."""
         return orders_with_geography(

@@ -10,9 +10,9 @@ from tallyhouse.functions.times import start_of_month
 from tallyhouse.jobs import reports
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
 from tallyhouse.operators import estimates, sales, star
-from tallyhouse.operators.changes import split_by_arrival
 from tallyhouse.operators.sales import OrderSelection
 from tallyhouse.plans import AS_OF
+from tallyhouse.sources.arrivals import deliveries
 from tallyhouse.sources.delimited import export_csv
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import read_table, read_tables
@@ -30,7 +30,7 @@ def orders_with_geography(spark: SparkSession, data_dir: str, selection: OrderSe
 
 def location_options(spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS) -> DataFrame:
     """The places that a reader can filter by: those with orders in the period."""
-    return sales.location_options(orders_with_geography(spark, data_dir, selection))
+    return sales.location_options(orders_with_geography(spark, data_dir, selection.everywhere()))
 
 
 def sales_kpis(spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS) -> DataFrame:
@@ -43,10 +43,12 @@ def daily_revenue(spark: SparkSession, data_dir: str, selection: OrderSelection
     return sales.daily_revenue(orders_with_geography(spark, data_dir, selection))
 
 
-def top_menu_items(spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS) -> DataFrame:
+def top_menu_items(
+    spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS, top: int = 10
+) -> DataFrame:
     """The period's ten best-selling menu items by revenue."""
     detail, menu_item = read_tables(spark, data_dir, "order_detail_fact", "menu_item_dim")
-    return sales.top_menu_items(orders_with_geography(spark, data_dir, selection), detail, menu_item)
+    return sales.top_menu_items(orders_with_geography(spark, data_dir, selection), detail, menu_item, top)
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS) -> DataFrame:
@@ -54,9 +56,11 @@ def revenue_by_country(spark: SparkSession, data_dir: str, selection: OrderSelec
     return sales.revenue_by_country(orders_with_geography(spark, data_dir, selection))
 
 
-def top_cities(spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS) -> DataFrame:
+def top_cities(
+    spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS, top: int = 10
+) -> DataFrame:
     """The period's ten strongest cities by revenue."""
-    return sales.top_cities(orders_with_geography(spark, data_dir, selection))
+    return sales.top_cities(orders_with_geography(spark, data_dir, selection), top)
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str, selection: OrderSelection = LAST_30_DAYS) -> DataFrame:
@@ -69,10 +73,12 @@ def orders_by_channel(spark: SparkSession, data_dir: str, selection: OrderSelect
     return sales.orders_by_channel(orders_with_geography(spark, data_dir, selection))
 
 
-def recent_orders(spark: SparkSession, data_dir: str, selection: OrderSelection = HOME_CITY) -> DataFrame:
+def recent_orders(
+    spark: SparkSession, data_dir: str, selection: OrderSelection = HOME_CITY, top: int = 100
+) -> DataFrame:
     """A city's 100 latest orders, with the names of their customers."""
     orders = orders_with_geography(spark, data_dir, selection)
-    return sales.recent_orders(orders, read_table(spark, data_dir, "customer_dim"))
+    return sales.recent_orders(orders, read_table(spark, data_dir, "customer_dim"), top)
 
 
 def sales_kpis_all_filters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -80,10 +86,12 @@ def sales_kpis_all_filters(spark: SparkSession, data_dir: str, as_of: datetime =
     return sales.sales_kpis_all_filters(orders_with_geography(spark, data_dir, ALL_TIME), as_of)
 
 
-def top_menu_items_per_city(spark: SparkSession, data_dir: str, selection: OrderSelection = ALL_TIME) -> DataFrame:
+def top_menu_items_per_city(
+    spark: SparkSession, data_dir: str, selection: OrderSelection = ALL_TIME, top: int = 10
+) -> DataFrame:
     """Each city's ten best-selling menu items of all time."""
     detail, menu_item = read_tables(spark, data_dir, "order_detail_fact", "menu_item_dim")
-    return sales.top_menu_items_per_city(orders_with_geography(spark, data_dir, selection), detail, menu_item)
+    return sales.top_menu_items_per_city(orders_with_geography(spark, data_dir, selection), detail, menu_item, top)
 
 
 def approx_sales_kpis(spark: SparkSession, data_dir: str, selection: OrderSelection = ALL_TIME) -> DataFrame:
@@ -141,12 +149,14 @@ def refresh_sales_dashboard(
 def upsert_daily_revenue(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily revenue per city from earlier arrivals, merge in this month's, and show what changed."""
+    """Keep daily revenue per city stored, merge in what arrived since the last run, and show this month's changes."""
     header, location = read_tables(spark, data_dir, "order_header_fact", "location_dim")
-    table = DailyRevenueTable(spark, output_dir or scratch_folder(spark, "daily-revenue"), by=["city", "country"])
-    for delivery, arrived in enumerate(split_by_arrival(header, "loaded_at", [start_of_month(as_of)])):
-        table.merge(sales.orders_with_geography(arrived, location), delivery)
-    return table.read_with_actions(since=1)
+    folder, month = output_dir or scratch_folder(spark, "daily-revenue"), start_of_month(as_of)
+    table = DailyRevenueTable(spark, folder, by=["city", "country"])
+    arrived = deliveries(header, "loaded_at", f"{folder}/deliveries", [month])
+    for delivery in arrived:
+        table.merge(sales.orders_with_geography(delivery.rows, location), delivery.number)
+    return table.read_with_actions(since=sum(delivery.until < month for delivery in arrived))
 
 
 def _read_star(spark: SparkSession, data_dir: str) -> star.SalesStar:

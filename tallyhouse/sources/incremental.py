@@ -38,11 +38,6 @@ def by_day(column: str) -> Column:
     return by_month(column) * 100 + F.dayofmonth(column)
 
 
-def upsert(keys: Sequence[str]) -> Combine:
-    """Changed rows replace the stored rows with the same non-null keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
 def accumulate(keys: Sequence[str], **aggregates: Column) -> Combine:
     """Stored and changed rows are partial results, to be aggregated together per key."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -5,19 +5,20 @@ late row.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
+from itertools import zip_longest
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.frames import require_columns
-from tallyhouse.operators.changes import delivery_number
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import folders, schemas
-from tallyhouse.sources.incremental import Combine, MergedTable
-from tallyhouse.sources.parquet import is_complete, write_table
+from tallyhouse.sources.arrivals import deliveries
+from tallyhouse.sources.parquet import append_once
 
 
 def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -26,19 +27,6 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> Stre
     return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def store_updates(aggregate: DataFrame, table: MergedTable, combine: Combine) -> DataStreamWriter:
-    """Merge into ``table`` the rows of a streaming aggregate that each batch changed."""
-
-    def merge(changed: DataFrame, batch: int) -> None:
-        if table.is_due(batch):
-            table.merge(changed, batch, combine)
-        else:
-            # A repeated batch must still be computed, or Spark would not save the aggregate's state.
-            changed.write.format("noop").mode("append").save()
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(merge)
-
-
 class StreamJob(ABC):
     """Follows Parquet files that land in ``<landing>/<table>`` and keeps a result under ``folder``.
 
@@ -74,26 +62,24 @@ class StreamJob(ABC):
     def backfill(self, tables: Mapping[str, DataFrame], landing: str, cutoffs: Sequence[datetime] = ()) -> DataFrame:
         """Feed stored history through the job in order of arrival, and return the result.
 
-        History is cut into deliveries at ``cutoffs``, and the stream runs once after each has
-        landed. Afterwards ``start`` continues from the same checkpoint with live files. Calling
-        this again completes a stopped backfill, and never feeds history a second time.
+        History is cut into deliveries at ``cutoffs``, and the stream runs once after each has landed.
+        Calling this again completes a stopped backfill and feeds the rows that arrived since, but none a
+        second time. Alternatively, ``start`` continues from the same checkpoint with live files.
         """
-        cuts = run_concurrently(self.spark, lambda name: self._cut(tables[name], name, landing, cutoffs), self.inputs)
-        waiting = dict(zip(self.inputs, cuts, strict=True))
+        waiting = [self._waiting(tables[name], name, landing, cutoffs) for name in self.inputs]
         # With nothing left to land, one run still finishes a batch that was interrupted.
-        for number in sorted(set().union(*cuts)) or [0]:
-            for table, deliveries in waiting.items():
-                if number in deliveries:
-                    folders.publish(self.spark, deliveries[number], f"{landing}/{table}/backfill-{number}")
+        for landings in list(zip_longest(*waiting)) or [()]:
+            side_by_side(self.spark, *filter(None, landings))
             self.start(landing).awaitTermination()
         return self.result()
 
-    def _cut(self, history: DataFrame, table: str, landing: str, cutoffs: Sequence[datetime]) -> dict[int, str]:
-        """Write a table's deliveries in one pass, out of the stream's sight. Returns those yet to land."""
+    def _waiting(self, history: DataFrame, table: str, landing: str, cutoffs: Sequence[datetime]) -> list[Callable]:
+        """For each delivery of a table that has not landed yet, a job that lands it all at once."""
         columns, arrival = self.inputs[table], schemas.STREAMED_TABLES[table].names[-1]
         require_columns(history, table, [*columns, arrival])
-        folder = f"{landing}/waiting/{table}"
-        if not is_complete(self.spark, folder):
-            numbered = history.select(*columns, delivery_number(arrival, cutoffs).alias("delivery"))
-            write_table(numbered, folder, partition_by=["delivery"])
-        return folders.numbered(self.spark, folder, "delivery=")
+        landed = folders.numbered(self.spark, f"{landing}/{table}", "backfill-")
+        return [
+            partial(append_once, rows.select(*columns), f"{landing}/{table}", f"backfill-{number}")
+            for number, _, rows in deliveries(history, arrival, f"{self.folder}/deliveries/{table}", cutoffs)
+            if number not in landed
+        ]

@@ -4,6 +4,7 @@ A batch rewrites the partitions of the result that it touches. Where a job takes
 ``partitioning``, choose it for the size of the table before the first run and then keep it.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,14 @@ from tallyhouse.operators.objects import WAREHOUSE_METERING, service_log
 from tallyhouse.operators.tasks import combine_statuses, task_status
 from tallyhouse.operators.workload import load_windows, query_alerts
 from tallyhouse.sources import folders
-from tallyhouse.sources.incremental import Ledger, MergedTable, PartitionedTable, Partitioning, by_month, upsert
-from tallyhouse.streaming.base import StreamJob, store_updates
+from tallyhouse.sources.incremental import Ledger, MergedTable, PartitionedTable, Partitioning, accumulate, by_month
+from tallyhouse.streaming.base import StreamJob
 
 
 class IngestVolumeStream(StreamJob):
     """Daily load attempts, failures and volume per table.
 
-    A streaming aggregate holds one row of state per result row and emits those that changed.
+    Each batch's totals are added to the stored ones, so the stream holds no state of its own.
     """
 
     inputs = {
@@ -50,7 +51,7 @@ class IngestVolumeStream(StreamJob):
         self.table = MergedTable(spark, f"{folder}/table", schema, partitioning("load_date"))
 
     def writer(self, loads: DataFrame) -> DataStreamWriter:
-        return store_updates(ingest_volume(loads), self.table, upsert(["load_date", *TABLE_KEY]))
+        return _add_up(loads, ingest_volume, self.table, ["load_date", *TABLE_KEY])
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -59,7 +60,7 @@ class IngestVolumeStream(StreamJob):
 class QueueWindowStream(StreamJob):
     """The sliding hours in which queries had to wait, per warehouse.
 
-    A streaming aggregate follows every window; only those with queueing are stored.
+    All windows are stored, because a late sample can bring queueing to any of them. The stream holds no state.
     """
 
     inputs = {"usage_history": ("service_type", "entity_name", "start_time", "avg_running", "avg_queued_load")}
@@ -70,13 +71,10 @@ class QueueWindowStream(StreamJob):
         self.table = MergedTable(spark, f"{folder}/table", schema, partitioning("window_start"))
 
     def writer(self, usage: DataFrame) -> DataStreamWriter:
-        def keep_queued(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return upsert(["warehouse_name", "window_start"])(stored, changed).where(F.col("sum_queued") > 0)
-
-        return store_updates(load_windows(usage), self.table, keep_queued)
+        return _add_up(usage, load_windows, self.table, ["warehouse_name", "window_start"])
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where(F.col("sum_queued") > 0)
 
 
 class TaskStatusStream(StreamJob):
@@ -201,3 +199,11 @@ class CreditQuotaStream(StreamJob):
         months = new.agg(F.collect_set("month")).first()[0]
         known = new.union(self.metering.earlier(batch, new).where(F.col("month").isin(months)))
         self.table.overwrite(quota_alerts(known, self.objects), months)
+
+
+def _add_up(
+    stream: DataFrame, totals: Callable[[DataFrame], DataFrame], table: MergedTable, keys: list[str]
+) -> DataStreamWriter:
+    """Add the ``totals`` of each batch to ``table``, in which all columns but the ``keys`` are sums."""
+    combine = accumulate(keys, **{name: F.sum(name) for name in table.schema.names if name not in keys})
+    return stream.writeStream.foreachBatch(lambda rows, batch: table.merge(totals(rows), batch, combine))

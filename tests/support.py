@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
+from importlib import import_module
 from pathlib import Path
 from unittest.mock import patch
 
@@ -111,6 +112,11 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Sequence[tuple], ordere
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
+def sql_of(query) -> str:
+    """The SQL that lies beside a named query and states its result."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with a view for each table in ``folder``."""
     with duckdb.connect() as connection:

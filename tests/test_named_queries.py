@@ -6,13 +6,12 @@ keys. For the rough ones broadcasting is off, so that joins take the path they t
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans import models, registry
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, settings, sql_of
 
 QUERIES = registry.named_queries()
 EXACT = [name for name in QUERIES if not name.startswith("approx_") and name not in registry.queries_in(models)]
@@ -20,8 +19,7 @@ EXACT = [name for name in QUERIES if not name.startswith("approx_") and name not
 
 def compare(spark: SparkSession, name: str, tables: str, min_rows: int) -> None:
     query = QUERIES[name]
-    sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
-    assert assert_matches_sql(query(spark, tables), sql, tables) >= min_rows
+    assert assert_matches_sql(query(spark, tables), sql_of(query), tables) >= min_rows
 
 
 @pytest.fixture(scope="module", params=["sample", "rough", "empty"])

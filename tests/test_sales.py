@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import MissingColumnsError, literal_table
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
@@ -181,3 +182,44 @@ def test_daily_revenue_takes_each_delivery_once_and_counts_a_resent_id_once(spar
             (date(2025, 6, 2), None, Decimal(1), 1, "inserted"),
         ],
     )
+
+
+def placed(spark, *rows: tuple):
+    """Orders with ``order_id``, ``order_ts``, ``city`` and ``order_total``, all of one customer and country."""
+    orders = literal_table(spark, rows, "order_id long, order_ts timestamp_ntz, city string, order_total decimal(18,2)")
+    ids = {"customer_id": F.lit(1), "location_id": F.lit(1), "truck_id": F.lit(None)}
+    return orders.withColumns({name: value.cast("long") for name, value in ids.items()} | {"country": F.lit("X")})
+
+
+def test_top_cities_break_ties_by_name_and_put_missing_revenue_last(spark):
+    totals = {"b": Decimal(2), "a": Decimal(2), "B": Decimal(2), "c": Decimal(1), "A": None}
+    orders = placed(spark, *((1, None, city, total) for city, total in totals.items()))
+    top = sales.top_cities(orders).select("location", "total_revenue")
+    assert_rows(top, [("B, X", 2), ("a, X", 2), ("b, X", 2), ("c, X", 1), ("A, X", None)], ordered=True)
+    assert_rows(sales.top_cities(orders, n=1).select("city"), [("B",)])
+
+
+def test_an_hour_counts_distinct_orders_but_averages_all_priced_rows(spark):
+    cent, late = Decimal("0.01"), at("2025-03-09 02:59:59.999999")
+    rows = [(1, at("2025-06-01 02:00"), "a", cent), (1, late, "a", 2 * cent), (2, late, "a", None)]
+    rows += [(3, AS_OF, "a", None)]
+    assert_rows(sales.orders_by_hour(placed(spark, *rows)), [(2, 2, 2 * cent), (12, 1, None)], ordered=True)
+
+
+def test_every_period_has_its_own_bound_and_an_overall_row_even_when_empty(spark):
+    rows = [(1, at("2025-05-19"), "a", Decimal(4)), (1, at("2025-05-18 23:59"), "b", Decimal(2)), (2, None, "b", None)]
+    figures = sales.sales_kpis_all_filters(placed(spark, *rows), AS_OF).where("period NOT IN ('90d', '1y')")
+    expected = [("7d", None, 0, None, 0), ("30d", None, 1, 4, 1), ("30d", "a", 1, 4, 1)]
+    expected += [("all", None, 2, 3, 1), ("all", "a", 1, 4, 1), ("all", "b", 2, 2, 1)]
+    average = F.col("avg_order_value").cast("int")
+    assert_rows(figures.select("period", "city", "total_orders", average, "unique_customers"), expected)
+
+
+def test_items_are_ranked_within_each_city_and_count_once_per_header_row(spark):
+    orders = placed(spark, (1, None, "a", None), (1, None, "a", None), (2, None, "b", None))
+    lines = [(1, 1, Decimal(3)), (1, 2, Decimal(3)), (1, 3, Decimal(3)), (2, 1, None), (2, 3, Decimal(-1))]
+    detail = make_rows(spark, "order_detail_fact", "order_id menu_item_id total_revenue_usd", *lines, quantity=1)
+    menu = make_rows(spark, "menu_item_dim", "menu_item_id menu_item_name", (1, "Tea"), (2, None), (3, "Soup"))
+    ranked = sales.top_menu_items_per_city(orders, detail, menu, n=2).drop("country").orderBy("city", "item_rank")
+    expected = [("a", 1, "Soup", 6, 2), ("a", 2, "Tea", 6, 2), ("b", 1, "Soup", -1, 1), ("b", 2, "Tea", None, 1)]
+    assert_rows(ranked, expected, ordered=True)

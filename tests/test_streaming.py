@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans import streams_sql
 from tallyhouse.sources.incremental import by_day, by_month
@@ -16,16 +17,18 @@ from tests.support import assert_matches_sql, assert_rows, at, data_dir, make_ro
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
-def deliver(job: StreamJob, **tables) -> None:
+def deliver(job: StreamJob, **tables) -> StreamingQuery:
     """Land rows and run the job until it has caught up."""
     for name, rows in tables.items():
         rows.coalesce(1).write.parquet(f"{job.folder}/landing/{name}", mode="append")
-    job.start(f"{job.folder}/landing").awaitTermination()
+    query = job.start(f"{job.folder}/landing")
+    query.awaitTermination()
+    return query
 
 
 def forget_commit(job: StreamJob, batch: int) -> None:
@@ -106,3 +109,37 @@ def test_late_metering_moves_an_alert_and_a_refund_withdraws_it(spark, folder):
     assert_rows(job.result().select("reached_at", "month_credits"), [(at("2025-06-10"), Decimal(14))])
     deliver(job, usage_history=metering(1, -5))
     assert job.result().isEmpty()
+
+
+def test_a_late_queued_sample_brings_in_windows_with_their_earlier_running_load(spark, folder):
+    def sample(minute: int, running: float | None, queued: float | None):
+        row = ("WAREHOUSE_LOAD", "BI", at("2025-06-01") + timedelta(minutes=minute), running, queued)
+        return make_rows(spark, "usage_history", "service_type entity_name start_time avg_running avg_queued_load", row)
+
+    job = monitoring.QueueWindowStream(spark, folder)
+    deliver(job, usage_history=sample(30, 2.0, None))
+    assert job.result().isEmpty()
+    assert not deliver(job, usage_history=sample(0, None, 0.5)).lastProgress.stateOperators
+    running = {"05-31 23:15": None, "05-31 23:30": None, "05-31 23:45": 2.0, "06-01 00:00": 2.0}
+    assert_rows(job.result(), [("BI", at(f"2025-{start}"), load, 0.5) for start, load in running.items()])
+
+
+def test_ingest_volume_adds_up_over_batches_and_stays_null_without_values(spark, folder):
+    def loads(*rows: tuple):
+        return make_rows(spark, "copy_history", "status pipe_name file_size", *rows, last_load_time=at("2025-06-01"))
+
+    job = monitoring.IngestVolumeStream(spark, folder)
+    deliver(job, copy_history=loads(("LOAD_FAILED", None, None)))
+    query = deliver(job, copy_history=loads(("LOADED", "", 5), ("LOADED", "", 5), ("PARTIALLY_LOADED", None, None)))
+    assert not query.lastProgress.stateOperators
+    assert_rows(job.result(), [(date(2025, 6, 1), None, None, None, 4, 1, 2, None, 10)])
+
+
+def test_task_status_counts_a_run_once_and_breaks_ties_by_run_id(spark, folder):
+    def runs(*rows: tuple):
+        return make_rows(spark, "task_history", "run_id state scheduled_time", *rows, task_name="T")
+
+    job, earlier, later = monitoring.TaskStatusStream(spark, folder), at("2025-06-01"), at("2025-06-02")
+    deliver(job, task_history=runs((5, "FAILED", later)))
+    deliver(job, task_history=runs((5, "FAILED", later), (4, "SKIPPED", later), (9, "SUCCEEDED", earlier)))
+    assert_rows(job.result(), [("T", 5, "FAILED", later, 3, 1, earlier)])
