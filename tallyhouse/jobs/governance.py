@@ -1,15 +1,17 @@
 """Storing policies beside the tables they protect, reading through them, and publishing shares."""
 
+import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.frames import literal_table
 from tallyhouse.operators.governance import ColumnMask, RowPolicy, TablePolicy, Tag, apply_policy
 from tallyhouse.policies import ALLOWED_TAG_VALUES
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import write_table, write_tables
+from tallyhouse.sources.parquet import write_tables
 from tallyhouse.sources.site import Site
 
 # One row per governed table. It is an ordinary table of the site, so it replicates like any other.
@@ -63,21 +65,42 @@ def publish_share(
     role: str,
     destination: str,
 ) -> dict[str, DataFrame]:
-    """Write each member to ``<destination>/<name>`` as ``role`` sees it, and return them as stored.
+    """Replace the share at ``destination`` by the ``members`` as ``role`` sees them, and return them as stored.
 
-    ``tables`` also supplies the mappings that row policies need; those are not shared. Tables of
-    an earlier publication that are no longer members are emptied first. Nothing else in the
-    destination is touched.
+    ``tables`` also supplies the mappings that row policies need; those are not shared. Publication ``n`` has a
+    folder per member in ``<destination>/<n>``, and becomes current by one marker once all are written. The
+    tables of earlier publications are then replaced by empty ones, since the consumer may have lost the right
+    to their rows.
     """
     shared = {name: apply_policy(tables[name], policies.get(name, TablePolicy()), role, tables.get) for name in members}
     spark = next(iter(tables.values())).sparkSession
-    register = f"{destination}/_published"
-    earlier = {name for name in folders.list_names(spark, register) if not name.startswith(".")}
-    for name in earlier - shared.keys():
-        write_table(literal_table(spark, [], "withdrawn boolean"), folders.child(destination, name))
-    for name in shared.keys() - earlier:
-        folders.write_marker(spark, folders.child(register, name))
-    return write_tables(spark, shared, destination)
+    begun = folders.numbered(spark, f"{destination}/_begun")
+    number = max(begun, default=0) + 1
+    contents = json.dumps({name: rows.schema.json() for name, rows in shared.items()})
+    folders.write_marker(spark, f"{destination}/_begun/{number}", contents)
+    published = write_tables(spark, shared, f"{destination}/{number}")
+    folders.write_marker(spark, f"{destination}/_current/{number}", contents)
+
+    for earlier in sorted(begun.keys() - folders.numbered(spark, f"{destination}/_withdrawn").keys()):
+        listed = _listed_tables(spark, begun[earlier])
+        empty = {name: literal_table(spark, [], schema) for name, schema in listed.items()}
+        write_tables(spark, empty, f"{destination}/{earlier}")
+        folders.write_marker(spark, f"{destination}/_withdrawn/{earlier}")
+    return published
+
+
+def read_share(spark: SparkSession, destination: str) -> dict[str, DataFrame]:
+    """The tables of a share's current publication, by name."""
+    publications = folders.numbered(spark, f"{destination}/_current")
+    if not publications:
+        raise FileNotFoundError(f"nothing has been published at {destination}")
+    folder, listed = f"{destination}/{max(publications)}", _listed_tables(spark, publications[max(publications)])
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in listed.items()}
+
+
+def _listed_tables(spark: SparkSession, marker: str) -> dict[str, StructType]:
+    listed = json.loads(folders.read_marker(spark, marker))
+    return {name: StructType.fromJson(json.loads(schema)) for name, schema in listed.items()}
 
 
 def _policy(row: Row) -> TablePolicy:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import literal_table, union_all
 from tallyhouse.jobs.governance import POLICY_TABLE, stored_policies
-from tallyhouse.operators.changes import DELETE, INSERT, changed_copies, count_changes, replica_diff
+from tallyhouse.operators.changes import changes_by, count_changes
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import materialize
@@ -81,15 +81,15 @@ def fail_back(standby: Site, primary: Site, table_name: str, by: Column) -> Data
 
     Returns a row per value of ``by`` with the primary's ``rows_before``, ``rows_gained``,
     ``rows_lost`` (writes that never reached the standby) and ``rows_after``. One comparison
-    serves both the account and the refresh; a second verifies that the sites ended equal.
+    serves both the account and the refresh; a second verifies that the sites ended equal. If the
+    standby's schema changed, all rows count as replaced, as they do in ``refresh_replica``.
     """
     current, before = standby.read(table_name), primary.read(table_name)
-    changes = replica_diff(current, before).groupBy(by)
-    changes = changes.agg(changed_copies(INSERT).alias("rows_gained"), changed_copies(DELETE).alias("rows_lost"))
+    changes = changes_by(current, before, by).withColumnsRenamed({"inserted": "rows_gained", "deleted": "rows_lost"})
     account = materialize(union_all([before.groupBy(by).agg(F.count("*").alias("rows_before")), changes]), "failback")
 
     after = before
-    if not account.where(F.col("rows_gained") + F.col("rows_lost") > 0).isEmpty():
+    if current.dtypes != before.dtypes or not account.where(F.col("rows_gained") + F.col("rows_lost") > 0).isEmpty():
         after = primary.table(table_name).replace(current)
         verify_replica(standby, primary, table_name)
 

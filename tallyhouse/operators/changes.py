@@ -68,16 +68,18 @@ def replica_diff(primary: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def changed_copies(change: str) -> Column:
-    """Aggregate for the result of ``replica_diff``: the number of rows with the given change."""
-    return F.coalesce(F.sum(F.when(F.col("change") == change, F.col("copies"))), F.lit(0))
+def changes_by(primary: DataFrame, replica: DataFrame, by: Column) -> DataFrame:
+    """Per value of ``by``: the rows that ``replica`` lacks as ``inserted``, and those it has in excess as ``deleted``.
+
+    Under another schema, all rows differ.
+    """
+    # As one struct, a table's own columns cannot clash with ``change`` and ``copies``.
+    contents = [F.struct("*")] * 2 if primary.dtypes == replica.dtypes else [F.lit("primary"), F.lit("replica")]
+    sides = (rows.select(by, content).toDF("group", "row") for rows, content in zip((primary, replica), contents))
+    totals = (F.sum(F.when(F.col("change") == change, F.col("copies")).otherwise(0)) for change in (INSERT, DELETE))
+    return replica_diff(*sides).groupBy("group").agg(*totals).toDF(*primary.select(by).columns, "inserted", "deleted")
 
 
 def count_changes(primary: DataFrame, replica: DataFrame) -> tuple[int, int]:
-    """How many rows ``replica`` lacks and how many it has in excess. Under another schema, all rows differ."""
-    if primary.dtypes != replica.dtypes:
-        return primary.count(), replica.count()
-    # Neutral names keep a table's own columns from clashing with ``change`` and ``copies``.
-    names = [f"column_{index}" for index in range(len(primary.columns))]
-    diff = replica_diff(primary.toDF(*names), replica.toDF(*names))
-    return tuple(diff.agg(changed_copies(INSERT), changed_copies(DELETE)).first())
+    """``changes_by`` for whole tables."""
+    return tuple(changes_by(primary, replica, F.lit(0).alias("all")).drop("all").first() or (0, 0))

@@ -7,7 +7,7 @@ bypass them. Hand readers the governed DataFrame or a published share instead.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import require_columns, union_all
@@ -68,6 +68,19 @@ def apply_masks(rows: DataFrame, masks: Iterable[ColumnMask], role: str | None)
     )
 
 
+def mask_for_roles(rows: DataFrame, masks: Iterable[ColumnMask], roles: Iterable[str]) -> DataFrame:
+    """``apply_masks`` for several roles in one pass, told apart by a leading ``reader_role`` column."""
+    masks = {bound.column_name: bound for bound in masks}
+    require_columns(rows, "the masked table", masks)
+
+    def seen_by(role: str) -> Column:
+        masked = (MASKS[bound.mask](F.col(name), role, bound.exempt_roles).alias(name) for name, bound in masks.items())
+        return F.struct(F.lit(role).alias("reader_role"), *masked)
+
+    stacked = rows.select(*rows.drop(*masks).columns, F.inline(F.array(*map(seen_by, roles))))
+    return stacked.select("reader_role", *rows.columns)
+
+
 def apply_row_policy(rows: DataFrame, policy: RowPolicy, mapping: DataFrame, role: str | None) -> DataFrame:
     """The rows that ``role`` may see. An unmapped or missing role sees none."""
     if is_one_of(role, policy.exempt_roles):

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import MissingColumnsError, literal_table
 from tallyhouse.functions.masks import mask_email
-from tallyhouse.jobs.governance import GovernedReader, publish_share, store_policies, stored_policies
+from tallyhouse.jobs.governance import GovernedReader, publish_share, read_share, store_policies, stored_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping, segment_mapping
 from tallyhouse.operators import governance
 from tallyhouse.operators.governance import ColumnMask, TablePolicy, Tag
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import CUSTOMER_POLICY, EMPLOYEE_POLICY, SEGMENT_MAPPING_TABLE, SEGMENT_POLICY
 from tallyhouse.sources.site import Site
-from tests.support import assert_rows, make_rows
+from tests.support import assert_rows, failing_at, make_rows
 
 EMPLOYEES = [("Ann", "ann@example.org", "000-00-0001", "XX00", "0000", Decimal(5)), ("Bo", *[None] * 5)]
 HIDDEN = ("********", "********", "********", Decimal(0))
@@ -106,6 +106,31 @@ def test_a_new_publication_withdraws_what_the_consumer_may_no_longer_see(spark,
     publish_share(tables, {"customer": CUSTOMER_POLICY}, ["customer"], "SALES_ANALYST", folder)
     everything = spark.read.schema(customers.schema).option("recursiveFileLookup", "true").parquet(folder)
     assert keys(everything) == [0]
+    assert {name: keys(rows) for name, rows in read_share(spark, folder).items()} == {"customer": [0]}
+
+
+def test_a_failed_publication_leaves_the_earlier_one_whole(spark, folder):
+    publish_share({"a": spark.range(1), "b": spark.range(2)}, {}, ["a", "b"], "ANYONE", folder)
+    with pytest.raises(Exception, match="stopped"):
+        publish_share({"a": spark.range(5), "b": failing_at(spark.range(5), "id", 3)}, {}, ["a", "b"], "ANYONE", folder)
+    assert {name: rows.count() for name, rows in read_share(spark, folder).items()} == {"a": 1, "b": 2}
+    publish_share({"c": spark.range(3)}, {}, ["c"], "ANYONE", folder)
+    assert spark.read.parquet(folder, recursiveFileLookup=True).count() == read_share(spark, folder)["c"].count() == 3
+
+
+def test_payroll_totals_see_only_masked_values(employees):
+    cooks = employees.withColumn("occupation", F.lit("Cook"))
+    seen = governance.mask_for_roles(cooks, EMPLOYEE_POLICY.masks, ["HR_ADMIN", "CLERK"])
+    summary = governance.payroll_summary(seen, "reader_role").drop("occupation").orderBy("reader_role")
+    assert_rows(summary, [("CLERK", 2, 2, 0, 1, 1), ("HR_ADMIN", 2, 1, 5, 1, 1)], ordered=True)
+
+
+def test_segment_revenue_counts_only_visible_customers_with_orders(spark, customers):
+    placed = customers.withColumn("c_nationkey", F.lit(7))
+    visible = governance.apply_row_policy(placed, SEGMENT_POLICY, segment_mapping(spark), "SALES_ADMIN")
+    orders = make_rows(spark, "orders", "o_custkey o_totalprice", (0, 1.5), (0, 2.0), (0, None), (2, 9.0), (None, 9.0))
+    revenue = governance.segment_revenue(visible, orders, make_rows(spark, "nation", "n_nationkey n_name", (7, "N")))
+    assert_rows(revenue, [("N", "AUTOMOBILE", 1, 3, 3.5)])
 
 
 def test_tags_are_checked_against_their_definition_and_the_masks(spark):
