@@ -19,11 +19,12 @@ _LITERAL = r"'[^']*+'|\b[0-9]++(?:\.[0-9]++)?\b"
 _COMMENT = r"--[^\n]*+|/\*.*?\*/"
 _NAME = r"[A-Z_][A-Z0-9_$]*+"
 _CLAUSES = "WHERE|JOIN|USING|ON|SET|INNER|LEFT|RIGHT|FULL|CROSS|GROUP|ORDER|LIMIT|UNION"
-# A table that is read (group 1) and its alias (2).
-_TABLE = (
-    rf"\b(?:FROM|JOIN|USING|UPDATE|MERGE INTO) ({_NAME}(?:\.{_NAME}){{0,2}})"
-    rf"(?: (?:AS )?(?!(?:{_CLAUSES})\b)({_NAME}))?"
+# What comes before a table: a keyword, or a comma right after the table before it or after a named subquery.
+_BEFORE_TABLE = (
+    rf"\b(?:FROM|JOIN|USING|UPDATE|MERGE INTO) |\G(?!\A), |\) ?(?:AS )?{_NAME}, (?={_NAME}\.{_NAME}\.{_NAME})"
 )
+# A table that is read (group 1) and its alias (2).
+_TABLE = rf"(?:{_BEFORE_TABLE})({_NAME}(?:\.{_NAME}){{0,2}})(?: (?:AS )?(?!(?:{_CLAUSES})\b)({_NAME}))?"
 # A filtered column's qualifier (1) and name (2), the operator (3), and another column it equals (4, 5).
 _FILTER = (
     rf"\b(?:WHERE|AND|ON)[ (]++(?:({_NAME})\.)?({_NAME}) ?(<=|>=|=|<(?!>)|>|IN\b|BETWEEN\b) ?(?:({_NAME})\.({_NAME}))?"
@@ -111,7 +112,8 @@ def _column_savings(queries: DataFrame) -> DataFrame:
 
 def _bare_statement(text: Column) -> Column:
     """Upper case with single spaces, without literals and comments. One pass keeps either from hiding the other."""
-    return F.upper(F.regexp_replace(F.regexp_replace(text, f"(?s){_LITERAL}|{_COMMENT}", " "), r"[\s,]++", " "))
+    spaced = F.regexp_replace(F.regexp_replace(text, f"(?s){_LITERAL}|{_COMMENT}", " "), r"\s++", " ")
+    return F.upper(F.regexp_replace(spaced, " ?,[ ,]*+", ", "))
 
 
 def _found(pattern: str, group: int) -> Column:

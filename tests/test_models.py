@@ -165,3 +165,22 @@ def test_clustering_advice_weighs_the_filters_that_scan_most_against_upkeep(spar
         [("D.S.SALES", "DAY", "SHOP", 2.94, for_new), ("D.S.STOCK", "ITEM", None, 0.75, for_clustered)],
         ordered=True,
     )
+
+
+@pytest.mark.parametrize(
+    "statement, credited",
+    [
+        ("select * from d.s.a, d.s.b where k = 1", []),
+        ("select * from (select 1 from d.s.a) x, d.s.b where k = 1", []),
+        ("select p, q from d.s.a x ,d.s.b y where y.k = 1", [("D.S.B", "K")]),
+        ("select * from d.s.c, d.s.a as x, d.s.b where b.k = 1 and x.j > 2", [("D.S.A", "J"), ("D.S.B", "K")]),
+        ("select sum(p) total, q from d.s.a where k in (1, 2) group by q, r", [("D.S.A", "K")]),
+    ],
+)
+def test_a_list_of_tables_credits_a_filter_only_to_its_own(spark, statement, credited):
+    scan = {"partitions_scanned": 100, "partitions_total": 100, "execution_time": 1}
+    queries = make_rows(spark, "query_history", "query_text", (statement,), **scan)
+    objects = make_rows(spark, "account_objects", "object_name", *((f"D.S.{n}",) for n in "ABC"), object_type="TABLE")
+    usage = make_rows(spark, "usage_history", "")
+    advice = clustering.recommend_clustering_keys(queries, usage, objects, min_queries=1)
+    assert_rows(advice.select("table_name", "column_name"), credited)
