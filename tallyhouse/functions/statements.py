@@ -43,6 +43,11 @@ def is_write() -> Column:
     return F.col("query_type").rlike(f"^({'|'.join(WRITING_TYPES)})")
 
 
+def is_plain_read() -> Column:
+    """Whether a query is a SELECT whose text is known and has no window function."""
+    return (F.col("query_type") == "SELECT") & ~F.col("query_text").rlike(r"(?i)\)\s*OVER\b")
+
+
 def query_shape(text: Column) -> Column:
     """A statement with ``?`` for its literals and uniform spacing and case, so that reruns compare equal."""
     for pattern, replacement in _SHAPE_REWRITES:

@@ -1,15 +1,22 @@
-"""When warehouses are busy: cold starts, suspend delays, peak concurrency and periods of activity."""
+"""When warehouses are busy: cold starts, suspend delays, peak concurrency, contention and periods of activity."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.statements import is_write, query_shape
-from tallyhouse.functions.times import MICROS_PER_SECOND, epoch_micros, whole_units
+from tallyhouse.frames import since, union_all
+from tallyhouse.functions.statements import is_plain_read, is_write
+from tallyhouse.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    month_ago_whole_days,
+    whole_units,
+)
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.objects import undeleted
+from tallyhouse.operators.objects import WAREHOUSE_LOAD, service_log, undeleted
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.parquet import materialize
 
@@ -59,12 +66,13 @@ def warehouse_cold_starts(queries: DataFrame, objects: DataFrame) -> DataFrame:
 def warehouse_workloads(queries: DataFrame) -> DataFrame:
     """Each warehouse's kind of ``workload``.
 
-    It is ``loading`` if most queries write, ``reporting`` if at least half of them repeat the
-    shape of an earlier one, and otherwise ``ad_hoc``.
+    It is ``loading`` if most queries write, and ``reporting`` if at least four in five are plain reads. The rest is
+    ``ad_hoc``: analysts who build tables and run window functions in between. Both tests are shares of the
+    statement mix, so how busy a warehouse is does not affect its kind.
     """
     runs = F.count("*")
-    repeats = F.count("query_text") - F.count_distinct(query_shape(F.col("query_text")))
-    workload = F.when(2 * F.count_if(is_write()) > runs, "loading").when(2 * repeats >= runs, "reporting")
+    workload = F.when(2 * F.count_if(is_write()) > runs, "loading")
+    workload = workload.when(5 * F.count_if(is_plain_read()) >= 4 * runs, "reporting")
     named = queries.where(F.col("warehouse_name").isNotNull())
     return named.groupBy("warehouse_name").agg(workload.otherwise("ad_hoc").alias("workload"))
 
@@ -123,6 +131,29 @@ def warehouse_peak_concurrency(queries: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_contention_by_user(usage: DataFrame, queries: DataFrame, as_of: datetime) -> DataFrame:
+    """Per day of the last month, warehouse and user: how long their queries ran while other work was queued.
+
+    The queued load of each sampled interval is split among the users by their running time in it, so
+    ``queued_load`` is the part of the queueing that a user answers for.
+    """
+    interval, day = ["warehouse_name", "opens", "closes"], ["date", "warehouse_name", "user_name"]
+    overlaps = materialize(_runs_while_queued(usage, queries, month_ago_whole_days(as_of)), "contention")
+    per_user = overlaps.groupBy(*interval, "date", "load", "user_name").agg(F.sum("seconds").alias("seconds"))
+    share = F.col("load") * F.col("seconds") / F.sum("seconds").over(Window.partitionBy(interval))
+    shares = per_user.select(*day, "seconds", share.alias("share"))
+    return (
+        union_all([shares, overlaps.select(*day, "query_id").distinct()])
+        .groupBy(day)
+        .agg(
+            F.count("seconds").alias("queued_intervals"),
+            F.count("query_id").alias("query_count"),
+            F.sum("seconds").alias("running_seconds"),
+            F.sum("share").alias("queued_load"),
+        )
+    )
+
+
 def awake_spans(queries: DataFrame, auto_suspend: timedelta = DEFAULT_AUTO_SUSPEND) -> DataFrame:
     """Stretches in which a warehouse is awake: from a query's start until ``auto_suspend`` after its end.
 
@@ -161,6 +192,36 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
+def _runs_while_queued(usage: DataFrame, queries: DataFrame, start: Column) -> DataFrame:
+    """The ``seconds`` that each query ran within each queued interval from ``start`` on.
+
+    Runs and intervals meet by warehouse and clock hour. A pair counts in the hour in which its overlap begins.
+    """
+    opens, closes = (epoch_micros(F.col(name)) for name in ("start_time", "end_time"))
+    samples = since(service_log(usage, WAREHOUSE_LOAD), "start_time", start)
+    intervals = samples.groupBy("entity_name", F.to_date("start_time"), opens, closes).agg(F.sum("avg_queued_load"))
+    intervals = intervals.toDF("warehouse_name", "date", "opens", "closes", "load")
+    intervals = materialize(intervals.where(F.col("load") > 0), "queued-intervals")
+    first, last = intervals.agg(F.min("opens"), F.max("closes")).fillna(0).first()
+
+    # Decimals keep an absurd execution time from overflowing.
+    began = F.greatest(closes - F.col("execution_time").cast("decimal(19)") * 1000, opens, F.lit(first))
+    span = began.cast("long").alias("began"), F.least(closes, F.lit(last)).alias("ended")
+    runs = queries.where((F.col("execution_time") > 0) & (F.col("end_time") > start))
+    runs = runs.select("query_id", "user_name", "warehouse_name", *span)
+
+    def by_hour(spans: DataFrame, begin: str, end: str) -> DataFrame:
+        hours = F.sequence(whole_units(F.col(begin), MICROS_PER_HOUR), whole_units(F.col(end) - 1, MICROS_PER_HOUR))
+        return spans.where(F.col(begin) < F.col(end)).withColumn("hour", F.explode(hours))
+
+    queued_hours = materialize(by_hour(intervals, "opens", "closes"), "queued-hours")
+    pairs = skew_safe_join(by_hour(runs, "began", "ended"), queued_hours, ["warehouse_name", "hour"])
+    overlap_start = F.greatest("began", "opens")
+    pairs = pairs.withColumn("seconds", (F.least("ended", "closes") - overlap_start) / MICROS_PER_SECOND)
+    counts_here = (F.col("seconds") > 0) & (whole_units(overlap_start, MICROS_PER_HOUR) == F.col("hour"))
+    return pairs.where(counts_here).drop("hour", "began", "ended")
+
+
 def _with_figures(
     warehouses: DataFrame, settings: list[str], queries: DataFrame, measures: list[Column], figures: dict[str, Column]
 ) -> DataFrame:

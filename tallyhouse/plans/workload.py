@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.frames import count_rows
+from tallyhouse.functions.statements import FULL_SCAN_SHARE, HEAVY_SPILL_FACTOR
 from tallyhouse.jobs import reports
 from tallyhouse.operators import activity, estimates, ingest, workload
 from tallyhouse.plans import AS_OF
@@ -30,9 +31,9 @@ def queued_warehouse_days(spark: SparkSession, data_dir: str, as_of: datetime =
     return workload.queued_warehouse_days(read_table(spark, data_dir, "usage_history"), as_of)
 
 
-def spill_heavy_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def spill_heavy_queries(spark: SparkSession, data_dir: str, factor: float = HEAVY_SPILL_FACTOR) -> DataFrame:
     """Queries that spilled over twice the bytes they read and needed a larger warehouse."""
-    return workload.spill_heavy_queries(read_table(spark, data_dir, "query_history"))
+    return workload.spill_heavy_queries(read_table(spark, data_dir, "query_history"), factor)
 
 
 def warehouse_cache_usage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -40,29 +41,35 @@ def warehouse_cache_usage(spark: SparkSession, data_dir: str, as_of: datetime =
     return workload.warehouse_cache_usage(read_table(spark, data_dir, "query_history"), as_of)
 
 
-def heavy_scanners(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def heavy_scanners(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 45) -> DataFrame:
     """Users and warehouses ranked by how much of a table their queries tend to scan."""
-    return workload.heavy_scanners(read_table(spark, data_dir, "query_history"), as_of)
+    return workload.heavy_scanners(read_table(spark, data_dir, "query_history"), as_of, days)
 
 
-def full_scans_by_user(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def full_scans_by_user(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, threshold: float = FULL_SCAN_SHARE
+) -> DataFrame:
     """Who scanned nearly whole tables last month, and how often."""
-    return workload.full_scans_by_user(read_table(spark, data_dir, "query_history"), as_of)
+    return workload.full_scans_by_user(read_table(spark, data_dir, "query_history"), as_of, threshold)
 
 
-def top_full_scans(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def top_full_scans(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, threshold: float = FULL_SCAN_SHARE, top: int = 50
+) -> DataFrame:
     """Last month's 50 largest scans of nearly whole tables."""
-    return workload.top_full_scans(read_table(spark, data_dir, "query_history"), as_of)
+    return workload.top_full_scans(read_table(spark, data_dir, "query_history"), as_of, threshold, top)
 
 
-def full_scan_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_scan_query_shapes(spark: SparkSession, data_dir: str, threshold: float = FULL_SCAN_SHARE) -> DataFrame:
     """Full scans grouped by statement, ignoring literals, so that recurring ones stand out."""
-    return workload.full_scan_query_shapes(read_table(spark, data_dir, "query_history"))
+    return workload.full_scan_query_shapes(read_table(spark, data_dir, "query_history"), threshold)
 
 
-def top_remote_spillers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def top_remote_spillers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 45, top: int = 10
+) -> DataFrame:
     """The ten largest spills to remote storage in the last 45 days."""
-    return workload.top_remote_spillers(read_table(spark, data_dir, "query_history"), as_of)
+    return workload.top_remote_spillers(read_table(spark, data_dir, "query_history"), as_of, days, top)
 
 
 def warehouse_scaling_advice(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -91,6 +98,11 @@ def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.warehouse_peak_concurrency(read_table(spark, data_dir, "query_history"))
 
 
+def warehouse_contention_by_user(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whose queries kept each warehouse busy while other work waited, for every day of the last month."""
+    return activity.warehouse_contention_by_user(*read_tables(spark, data_dir, "usage_history", "query_history"), as_of)
+
+
 def approx_execution_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50th, 95th and 99th percentile of execution time per warehouse and role."""
     return estimates.approx_execution_time_quantiles(read_table(spark, data_dir, "query_history"))

@@ -130,7 +130,8 @@ RECOMMEND_AUTO_SUSPEND = f"""
 WITH kinds AS (
     SELECT warehouse_name, CASE
         WHEN avg((query_type ~ '(COPY|CREATE|DELETE|INSERT|MERGE|UPDATE).*' IS TRUE)::INTEGER) > 0.5 THEN 'loading'
-        WHEN (count(query_text) - count(DISTINCT {_SHAPE})) / count(*) >= 0.5 THEN 'reporting'
+        WHEN count(*) FILTER (query_type = 'SELECT' AND query_text !~ '(?is).*\\)\\s*OVER\\b.*') / count(*) >= 0.8
+            THEN 'reporting'
         ELSE 'ad_hoc'
     END AS workload
     FROM query_history GROUP BY 1
@@ -200,3 +201,19 @@ REVIEW_WORKLOAD = " UNION ALL ".join(
         "weekly_service_credits": WEEKLY_SERVICE_CREDITS,
     }.items()
 )
+
+WAREHOUSE_CONTENTION_BY_USER = f"""
+WITH queued AS (
+    SELECT entity_name AS warehouse_name, start_time AS opens, end_time AS closes, fsum(avg_queued_load) AS waiting
+    FROM usage_history WHERE service_type = 'WAREHOUSE_LOAD' AND {_IN_WHOLE_DAYS} GROUP BY ALL HAVING waiting > 0
+), shared AS (
+    SELECT warehouse_name, user_name, query_id, opens, closes, waiting,
+        (epoch_us(least(end_time, closes))
+            - greatest(epoch_us(end_time) - 1000 * execution_time, epoch_us(start_time), epoch_us(opens))) / 1e6 AS ran
+    FROM queued JOIN query_history USING (warehouse_name) WHERE execution_time IS NOT NULL AND end_time IS NOT NULL
+)
+SELECT opens::DATE AS date, warehouse_name, user_name, count(DISTINCT (opens, closes)) AS queued_intervals,
+       count(DISTINCT query_id) AS query_count, fsum(ran) AS running_seconds, fsum(waiting * ran / total) AS queued_load
+FROM (SELECT *, sum(ran) OVER (PARTITION BY warehouse_name, opens, closes) AS total FROM shared WHERE ran > 0)
+GROUP BY ALL
+"""

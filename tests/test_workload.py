@@ -6,8 +6,8 @@ from tallyhouse.frames import MissingColumnsError
 from tallyhouse.jobs.reports import review_workload
 from tallyhouse.operators import activity, ingest, workload
 from tallyhouse.plans import AS_OF
-from tallyhouse.sources.parquet import read_tables
-from tests.support import assert_rows, at, make_rows, make_table
+from tallyhouse.sources.parquet import read_table, read_tables
+from tests.support import assert_rows, at, data_dir, listed, make_rows, make_table
 
 
 def second(number: float) -> datetime:
@@ -101,6 +101,82 @@ def test_suspend_delay_follows_the_workload(spark, query_type, text, advice, idl
     assert_rows(activity.recommend_auto_suspend(queries, warehouse(spark, 0)), expected)
 
 
+@pytest.mark.parametrize("repeats", [1, 10])
+def test_a_kind_of_workload_depends_on_the_mix_of_statements_and_not_their_number(spark, repeats):
+    reads = [("SELECT", f"SELECT a FROM T{number}") for number in range(4)]
+    analysis = [("SELECT", "select rank() over (order by a) from T"), ("CREATE_TABLE_AS_SELECT", "CREATE TABLE T")]
+    rows = [("A", *row) for row in reads + analysis[:1]] + [("B", *row) for row in reads + analysis]
+    queries = make_rows(spark, "query_history", "warehouse_name query_type query_text", *rows * repeats)
+    assert_rows(activity.warehouse_workloads(queries), [("A", "reporting"), ("B", "ad_hoc")])
+
+
+def test_sample_warehouses_are_mostly_classed_as_their_names_say(spark):
+    kinds = listed(activity.warehouse_workloads(read_table(spark, data_dir("sf0.1"), "query_history")))
+    # Many lab warehouses ran only a handful of queries, all of them plain reads.
+    for part, expected, share in (("_BI_", "reporting", 0.8), ("_LOAD_", "loading", 0.8), ("_LAB_", "ad_hoc", 0.6)):
+        named = [kind for name, kind in kinds if part in name]
+        assert named.count(expected) > share * len(named)
+
+
+def test_queued_load_is_split_by_running_time(spark):
+    samples = [(second(-150), second(150), 1.0), (second(-150), second(150), 2.0), (second(150), second(450), 4.0)]
+    samples += [(second(450), second(750), 0.0), (second(750), second(900), 9.0)]
+    load = {"service_type": "WAREHOUSE_LOAD", "entity_name": "BI"}
+    usage = make_rows(spark, "usage_history", "start_time end_time avg_queued_load", *samples, **load)
+    queries = make_rows(
+        spark,
+        "query_history",
+        "query_id user_name start_time end_time execution_time",
+        ("waited", "ANN", second(-900), second(750), 800_000),
+        ("overstated", None, second(0), second(100), 2**62),
+        ("unmeasured", "BO", second(0), second(100), None),
+        warehouse_name="BI",
+    )
+    first, following = date(2025, 6, 1), date(2025, 6, 2)
+    expected = [(first, "ANN", 1, 1, 200.0, 2.0), (first, None, 1, 1, 100.0, 1.0), (following, "ANN", 1, 1, 300.0, 4.0)]
+    assert_rows(activity.warehouse_contention_by_user(usage, queries, AS_OF).drop("warehouse_name"), expected)
+
+
+def test_top_full_scans_exceed_the_threshold_and_break_ties_by_id(spark):
+    rows = [("c", "SELECT", 96), ("b", "MERGE", 96), ("z", "SELECT", 100), ("at", "SELECT", 95)]
+    rows += [("created", "CREATE_VIEW", 100), ("untyped", None, 100), ("unmeasured", "SELECT", None)]
+    columns = "query_id query_type partitions_scanned"
+    queries = make_rows(spark, "query_history", columns, *rows, partitions_total=100, start_time=AS_OF)
+    assert_rows(workload.top_full_scans(queries, AS_OF).select("query_id"), [("z",), ("b",), ("c",)], ordered=True)
+    assert_rows(workload.top_full_scans(queries, AS_OF, n=2).select("query_id"), [("z",), ("b",)], ordered=True)
+
+
+def test_top_spillers_show_fifty_characters_and_seconds(spark):
+    bound = at("2025-05-05")
+    rows = [("b", bound, 7, "🚚" * 60, 1500), ("a", AS_OF, 7, None, None), ("none", AS_OF, 0, "", 1)]
+    rows += [("early", bound - timedelta(microseconds=1), 9, "", 1)]
+    columns = "query_id start_time bytes_spilled_to_remote_storage query_text total_elapsed_time"
+    top = workload.top_remote_spillers(make_rows(spark, "query_history", columns, *rows), AS_OF)
+    expected = [("a", None, None), ("b", "🚚" * 50, 1.5)]
+    assert_rows(top.select("query_id", "partial_query_text", "total_elapsed_time"), expected, ordered=True)
+
+
+def test_scaling_advice_follows_queueing_and_spilling(spark):
+    early = at("2025-05-18 23:59")
+    samples = [("OUT", AS_OF, 0.5), ("OUT", AS_OF, 0.5), ("BOTH", second(0), 0.1)]
+    samples += [("UP", AS_OF, 0.0), ("UP", early, 1.0)]
+    columns = "entity_name start_time avg_queued_load"
+    usage = make_rows(spark, "usage_history", columns, *samples, (None, AS_OF, 1.0), service_type="WAREHOUSE_LOAD")
+    spills = [("UP", AS_OF, 3), ("UP", AS_OF, 3), ("BOTH", AS_OF, 3), ("OUT", AS_OF, 2), ("OUT", early, 3)]
+    columns = "warehouse_name start_time bytes_spilled_to_remote_storage"
+    queries = make_rows(spark, "query_history", columns, *spills, bytes_scanned=1)
+    expected = [("OUT", 1, 0, "scale_out"), ("UP", 0, 2, "scale_up"), ("BOTH", 1, 1, "both")]
+    assert_rows(workload.warehouse_scaling_advice(usage, queries, AS_OF), expected)
+
+
+def test_ingest_summary_skips_missing_sizes_and_counts_an_unnamed_pipe_as_a_pipe(spark):
+    rows = [(None, 1024, 5), (None, 2048, None), (None, None, 1), ("", None, None)]
+    loads = make_rows(spark, "copy_history", "pipe_name file_size row_count", *rows, last_load_time=AS_OF)
+    shown = ["ingest_method", "row_count", "avg_file_size_bytes", "total_file_size_kb"]
+    summary = ingest.ingest_summary(loads).select(shown)
+    assert_rows(summary, [(ingest.BULK_METHOD, 6, 1536.0, 3.0), (ingest.PIPED_METHOD, None, None, None)], ordered=True)
+
+
 def test_a_file_is_missing_until_it_loads_whole_into_the_same_table(spark):
     loads = make_rows(
         spark,
