@@ -5,20 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.times import month_ago
 from tallyhouse.operators import graph
 from tallyhouse.operators.grants import PUBLIC_ROLE, expand_grants
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import sensitive_tables, undeleted
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.parquet import materialize, materialize_if_large
+from tallyhouse.sources.parquet import materialize
 
 _CONTAINER = ("container_type", "container_name")
 
 
-def role_grants(grants: DataFrame, grantee_type: str) -> DataFrame:
+def role_grants(grants: DataFrame, *grantee_types: str) -> DataFrame:
     """The grants that give the role ``target_name`` to a user or to another role."""
-    return grants.where((F.col("grantee_type") == grantee_type) & (F.col("object_type") == "ROLE"))
+    return grants.where(F.col("grantee_type").isin(*grantee_types) & (F.col("object_type") == "ROLE"))
 
 
 def role_closure(grants: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def unusable_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     needs = skew_safe_join(granted, containers.dropna().distinct(), ["object_type", "object_name"])
 
     seeds = granted.select("role_name", F.explode(F.array("role_name", F.lit(PUBLIC_ROLE)))).toDF("origin", "node")
-    held = materialize_if_large(graph.reachable(seeds, _inheritance(grants)), "held-roles")
+    held = materialize(graph.reachable(seeds, _inheritance(grants)), "held-roles")
     usage = privileges.where(F.col("privilege") == "USAGE").drop("privilege").toDF("node", *_CONTAINER)
     usable = skew_safe_join(held, usage, ["node"], many_to_many=True).withColumnRenamed("origin", "role_name")
 
@@ -83,6 +84,61 @@ def unusable_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     return blocked.select(*granted.columns, *_CONTAINER).distinct()
 
 
+def redundant_role_grants(grants: DataFrame) -> DataFrame:
+    """Role grants whose grantee would hold the role without them, by a path of ``other_depth`` grants.
+
+    Each is judged with all others in place, so two that excuse each other cannot both be revoked. Another path
+    starts with another of the grantee's roles, and never needs to come back through the grantee.
+    """
+    grantee, is_user = ["grantee_type", "grantee_name"], F.col("grantee_type") == "USER"
+    given = role_grants(grants, "USER", "ROLE").groupBy(*grantee, F.col("target_name").alias("role_name"))
+    given = materialize(given.agg(F.count("*").alias("statements")), "role-grants")
+    several = given.groupBy(grantee).count().where(F.col("count") > 1)
+    firsts = skew_safe_join(given, several, grantee, "left_semi").select(*grantee, F.col("role_name").alias("first"))
+    # A null first role stands for the public one, which takes no grant.
+    firsts = union_all([firsts, given.where(is_user).select(grantee)])
+    seeds = firsts.select(F.struct("*").alias("origin"), F.coalesce("first", F.lit(PUBLIC_ROLE)).alias("node"))
+    itself = F.when(F.col("origin.grantee_type") == "ROLE", F.col("origin.grantee_name"))
+    held = graph.reachable(seeds, _inheritance(grants), barrier=itself).select("origin.*", "node", "depth")
+
+    depth = F.col("depth") + F.col("first").isNotNull().cast("int")
+    others = held.where(~F.col("first").eqNullSafe(F.col("node")))
+    others = others.select(*grantee, F.col("node").alias("role_name"), depth.alias("depth"))
+    own = given.withColumn("depth", F.when(~is_user & (F.col("grantee_name") == F.col("role_name")), 0))
+    judged = union_all([own, others]).groupBy(*grantee, "role_name")
+    return judged.agg(F.max("statements").alias("statements"), F.min("depth").alias("other_depth")).dropna()
+
+
+def without_roles(grants: DataFrame, retired: DataFrame) -> DataFrame:
+    """The distinct grants once the roles named in ``retired`` are gone, with their ``origin``.
+
+    Whoever held a retired role, directly or through retired ones only, takes over what it was granted: a role
+    everything, and a user the remaining roles. So no remaining role loses a privilege. Such rows are
+    ``taken_over``, unless the same row was there before and is ``kept``.
+    """
+    gives_role, to_role = F.col("object_type") == "ROLE", F.col("grantee_type") == "ROLE"
+    flagged = grants
+    for key, flag in ((["object_type", "target_name"], "gives"), (["grantee_type", "grantee_name"], "is_held_by")):
+        names = retired.select(F.lit("ROLE"), "role_name", F.lit(True)).distinct().toDF(*key, flag)
+        flagged = skew_safe_join(flagged, names, key, "left", keys_like=grants).fillna({flag: False})
+    flagged = materialize(flagged, "flagged-grants")
+    gives_retired, held_by_retired = F.col("gives"), F.col("is_held_by")
+
+    heirs = flagged.where(gives_retired & ~held_by_retired & F.col("grantee_type").isin("USER", "ROLE"))
+    inherited = graph.reachable(
+        heirs.select(F.struct("grantee_type", "grantee_name").alias("origin"), F.col("target_name").alias("node")),
+        _inheritance(flagged.where(gives_retired & held_by_retired)),
+    )
+    inherited = materialize(inherited.select("origin.*", "node"), "heirs")
+    estates = flagged.where(held_by_retired & ~gives_retired).withColumnRenamed("grantee_name", "node")
+    taken = skew_safe_join(inherited, estates.drop("grantee_type"), ["node"], many_to_many=True).drop("node")
+    gives_itself = gives_role & (F.col("target_name") == F.col("grantee_name"))
+    taken = taken.where(F.when(to_role, ~gives_itself).otherwise(gives_role))
+
+    result = flagged.where(~gives_retired & ~held_by_retired).unionByName(taken).groupBy(grants.columns)
+    return result.agg(F.when(F.bool_and(held_by_retired), "taken_over").otherwise("kept").alias("origin"))
+
+
 def _inheritance(grants: DataFrame) -> DataFrame:
     return role_grants(grants, "ROLE").select(F.col("grantee_name").alias("src"), F.col("target_name").alias("dst"))
 
@@ -91,7 +147,7 @@ def _through_roles(users: DataFrame, grants: DataFrame, privileges: DataFrame) -
     """Each row of ``privileges`` for every user who holds its role, with ``user_name`` in place of ``role_name``."""
     held, granted = side_by_side(
         users.sparkSession,
-        lambda: materialize_if_large(held_roles(users, grants), "held-roles"),
+        lambda: materialize(held_roles(users, grants), "held-roles"),
         lambda: materialize(privileges, "role-privileges"),
     )
     return skew_safe_join(held, granted, ["role_name"], many_to_many=True).drop("role_name")

@@ -10,6 +10,7 @@ from tallyhouse.frames import count_rows
 from tallyhouse.jobs.governance import GovernedReader, publish_share, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping, segment_mapping
 from tallyhouse.operators import access, governance, grants
+from tallyhouse.operators.audit import idle_roles
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import (
     CUSTOMER_POLICY,
@@ -43,8 +44,7 @@ def masked_payroll_summary(
 ) -> DataFrame:
     """Payroll totals per occupation, computed from only what each role is allowed to see."""
     employees = employee_records(read_table(spark, data_dir, "employee_stage"))
-    seen = governance.for_each_role(roles, lambda role: governance.apply_masks(employees, EMPLOYEE_POLICY.masks, role))
-    return governance.payroll_summary(seen, "reader_role")
+    return governance.payroll_summary(governance.mask_for_roles(employees, EMPLOYEE_POLICY.masks, roles), "reader_role")
 
 
 def customer_row_policy(
@@ -130,6 +130,22 @@ def unused_role_memberships(spark: SparkSession, data_dir: str, as_of: datetime
     return access.unused_role_memberships(*read_tables(spark, data_dir, "account_grants", "query_history"), as_of)
 
 
+def redundant_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role grants that could each be revoked without effect, because the grantee also gets the role another way."""
+    return access.redundant_role_grants(read_table(spark, data_dir, "account_grants"))
+
+
+def retire_idle_roles(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Store the grants as they would be without the roles unused for a month, and the list of those roles."""
+    objects, statements, queries = read_tables(spark, data_dir, "account_objects", "account_grants", "query_history")
+    folder = output_dir or scratch_folder(spark, "retirement")
+    idle = idle_roles(objects, queries, as_of).select("role_name").where(F.col("role_name") != grants.PUBLIC_ROLE)
+    retired = write_table(idle.distinct(), f"{folder}/retired_roles")
+    return write_table(access.without_roles(statements, retired), f"{folder}/cleaned_grants")
+
+
 def unusable_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Privileges on tables and views that do nothing because the role may not use their schema or database."""
     return access.unusable_grants(*read_tables(spark, data_dir, "account_grants", "account_objects"))

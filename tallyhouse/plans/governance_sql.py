@@ -193,3 +193,45 @@ checked AS (
 )
 SELECT DISTINCT * FROM checked WHERE no_grantee OR no_target
 """
+
+REDUNDANT_ROLE_GRANTS = """
+WITH RECURSIVE given AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, grantee_type, grantee_name, target_name AS role_name, count(*) AS statements
+    FROM account_grants WHERE object_type = 'ROLE' AND grantee_type IN ('USER', 'ROLE') GROUP BY 2, 3, 4
+), held(revoked, kind, name, depth) USING KEY (revoked, kind, name) AS (
+    FROM (
+        SELECT id, grantee_type, grantee_name, 0 FROM given
+        UNION SELECT id, 'ROLE', 'PUBLIC', 0 FROM given WHERE grantee_type = 'USER'
+    )
+    UNION ALL
+    SELECT DISTINCT h.revoked, 'ROLE', g.role_name, h.depth + 1
+    FROM held h JOIN given g ON g.grantee_type = h.kind AND g.grantee_name = h.name AND g.id <> h.revoked
+    WHERE NOT EXISTS (FROM recurring.held k WHERE k.revoked = h.revoked AND k.kind = 'ROLE' AND k.name = g.role_name)
+)
+SELECT grantee_type, grantee_name, role_name, statements, depth AS other_depth
+FROM given JOIN held ON revoked = id AND kind = 'ROLE' AND name = role_name
+"""
+
+_HEIRS = """
+    SELECT [grantee_type, grantee_name], target_name, 0 FROM flagged
+    WHERE gives_idle AND NOT of_idle AND grantee_type IN ('USER', 'ROLE')
+"""
+
+RETIRE_IDLE_ROLES = f"""
+WITH idle AS (
+    SELECT object_name FROM {live("ROLE")} WHERE object_name <> 'PUBLIC'
+    EXCEPT SELECT role_name FROM query_history WHERE start_time > {MONTH_AGO}
+), flagged AS (
+    SELECT *, object_type = 'ROLE' AND target_name IN (FROM idle) AS gives_idle,
+        grantee_type = 'ROLE' AND grantee_name IN (FROM idle) AS of_idle
+    FROM account_grants
+), taken AS (
+    SELECT origin[1], origin[2], privilege_list, grant_scope, object_type, target_name, granted_at
+    FROM {walk(_HEIRS, "SELECT grantee_name, target_name FROM flagged WHERE gives_idle AND of_idle")}
+    JOIN flagged ON of_idle AND grantee_name = node AND NOT gives_idle
+    WHERE if(object_type = 'ROLE', origin <> ['ROLE', target_name], origin[1] = 'ROLE')
+)
+SELECT DISTINCT * EXCLUDE (gives_idle, of_idle), 'kept' AS origin FROM flagged WHERE NOT gives_idle AND NOT of_idle
+UNION ALL
+SELECT *, 'taken_over' FROM (FROM taken EXCEPT FROM account_grants)
+"""

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_table
 from tallyhouse.operators import access
 from tallyhouse.operators.grants import expand_grants, orphaned_grants, share_exposure
 from tallyhouse.plans import AS_OF
-from tests.support import assert_rows, at, make_rows, make_table
+from tests.support import assert_rows, at, make_rows, make_table, settings
 
 GRANTED = at("2025-01-01")
 
@@ -119,3 +121,36 @@ def test_shares_show_their_unmasked_personal_columns(spark, objects):
     )
     exposed = share_exposure(given, objects).drop("object_id")
     assert_rows(exposed, [("OPEN", "D.S.OLD", True, True, 1), ("SHUT", "D.S.NEW", False, False, 0)])
+
+
+def test_a_role_with_a_third_of_the_grants_is_spread_over_many_tasks(spark, no_broadcast):
+    users = make_rows(spark, "account_objects", "object_name", *((f"U{number}",) for number in range(60)))
+    memberships = grants(spark, *(membership("USER", f"U{n}", role) for n in range(60) for role in ("HOT", f"R{n}")))
+    role = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.concat(F.lit("R"), (F.col("id") % 60).cast("string")))
+    privileges = spark.range(3000).withColumn("role_name", role)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        held = access._through_roles(users, memberships, privileges).where("id % 3 = 0")
+        sizes = [row["count"] for row in held.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_grant_is_redundant_only_by_a_path_that_does_not_need_it(spark):
+    diamond = ["TOP A", "TOP B", "A LOW", "B LOW", "TOP LOW", "TOP LOW"]
+    cycle = ["X Y", "Y X", "X Z", "X Z", "SELF SELF", "PUBLIC B"]
+    of_users = ["TOP PUBLIC", "TOP B", "X Z"]
+    rows = [membership("ROLE", *pair.split()) for pair in diamond + cycle]
+    redundant = access.redundant_role_grants(grants(spark, *rows, *(membership("USER", *p.split()) for p in of_users)))
+    of_roles = [("ROLE", "TOP", "LOW", 2, 2), ("ROLE", "SELF", "SELF", 1, 0)]
+    assert_rows(redundant, [*of_roles, ("USER", "TOP", "PUBLIC", 1, 0), ("USER", "TOP", "B", 1, 1)])
+
+
+def test_heirs_take_over_what_they_held_through_retired_roles(spark):
+    chain = ["BOSS OLD", "OLD OLDER", "OLDER OLD", "OLDER CLERK", "OLDER BOSS", "BOSS CLERK"]
+    rows = [membership("ROLE", *pair.split()) for pair in chain]
+    rows += [membership("USER", "ANN", "OLD"), membership("SHARE", "OUT", "OLD"), membership("USER", "OLD", "CLERK")]
+    rows += [("ROLE", "OLDER", "select", "DIRECT", "TABLE", "T"), ("ROLE", "CLERK", "select", "DIRECT", "TABLE", "OLD")]
+    retired = literal_table(spark, [("OLD",), ("OLDER",)], "role_name string")
+    cleaned = access.without_roles(grants(spark, *rows), retired)
+    kept = [("BOSS", "CLERK", "kept"), ("OLD", "CLERK", "kept"), ("CLERK", "OLD", "kept")]
+    taken = [("BOSS", "T", "taken_over"), ("ANN", "CLERK", "taken_over"), ("ANN", "BOSS", "taken_over")]
+    assert_rows(cleaned.select("grantee_name", "target_name", "origin"), kept + taken)
