@@ -5,10 +5,11 @@ Dropped objects are ignored throughout.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import clock_hour, timestamp
+from tallyhouse.frames import since
+from tallyhouse.functions.times import clock_hour, month_ago, timestamp
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import REPLICATION, service_log, undeleted
@@ -17,6 +18,9 @@ from tallyhouse.sources.parquet import materialize
 # How often a group is meant to be refreshed.
 REPLICATION_SCHEDULE = timedelta(minutes=180)
 
+# The columns that decide whether a grant lies within a group.
+GRANT_ENDS = ("grantee_type", "grantee_name", "target_name")
+
 
 def replication_members(objects: DataFrame) -> DataFrame:
     """The objects of each group.
@@ -41,6 +45,60 @@ def dangling_references(objects: DataFrame) -> DataFrame:
     return checked.select(*references.columns, F.col("found").isNotNull().alias("target_exists")).distinct()
 
 
+def group_members(objects: DataFrame, groups: DataFrame) -> DataFrame:
+    """The whole listing rows of the objects that the rules of any of ``groups`` admit."""
+    return objects.join(_members(objects, groups).select("object_id"), "object_id", "left_semi").select(objects.columns)
+
+
+def grants_within(grants: DataFrame, members: DataFrame) -> DataFrame:
+    """The grants whose grantee is one of ``members`` and whose target names one."""
+    grantees = members.select("object_type", "object_name").toDF(*GRANT_ENDS[:2])
+    held = skew_safe_join(grants, grantees, GRANT_ENDS[:2], "left_semi")
+    targets = members.select(F.col("object_name").alias("target_name"))
+    return skew_safe_join(held, targets, ["target_name"], "left_semi", keys_like=grants).select(grants.columns)
+
+
+def references_out(members: DataFrame) -> DataFrame:
+    """Each member's ``object_id`` with the distinct names that it depends on and that name no member."""
+    needed = F.explode(F.array_distinct(F.array_compact("depends_on")))
+    references = members.select("object_id", needed.alias("object_name"))
+    return skew_safe_join(references, members.select("object_name"), ["object_name"], "left_anti")
+
+
+def unreplicated_objects_in_use(queries: DataFrame, objects: DataFrame, as_of: datetime) -> DataFrame:
+    """The objects that last month's queries needed but no group replicates, with how many queries and users that hits.
+
+    A query needs its user, role and warehouse, each table and view that a word of its text names, and whatever those
+    depend on at any depth. Dependencies are followed backwards from the unreplicated objects, once, so that the
+    log is joined only to the result.
+    """
+    live, kind = undeleted(objects), F.when(F.col("object_type") == "VIEW", "TABLE").otherwise(F.col("object_type"))
+    # A query names an object together with its kind, whereas a dependency names every object so called.
+    handles = F.array(_handle(kind, "object_name"), _handle(F.lit(""), "object_name"))
+    exposed = live.join(_members(objects).select("object_id"), "object_id", "left_anti")
+    dependents = live.select(F.explode("depends_on").alias("needed"), handles.alias("handles"))
+    needed_by = graph.reachable(
+        exposed.select(F.col("object_id").alias("origin"), F.explode(handles).alias("node")),
+        dependents.select(_handle(F.lit(""), "needed").alias("src"), F.explode("handles").alias("dst")),
+    )
+    needed_by = materialize(needed_by.where(~F.col("node").startswith(":")).drop("depth"), "needed-objects")
+
+    words = F.regexp_extract_all(F.coalesce("query_text", F.lit("")), F.lit("[A-Za-z0-9_.]+"), 0)
+    session = F.array(*(_handle(F.lit(name.upper()), f"{name}_name") for name in ("user", "role", "warehouse")))
+    named = F.array_union(session, F.transform(words, lambda word: _handle(F.lit("TABLE"), F.upper(word))))
+    recent = since(queries, "start_time", month_ago(as_of))
+    mentions = recent.select("query_id", "user_name", "start_time", F.explode(named).alias("node"))
+    uses = (
+        skew_safe_join(mentions, needed_by, ["node"], many_to_many=True)
+        .groupBy(F.col("origin").alias("object_id"), "user_name")
+        .agg(F.count_distinct("query_id").alias("queries"), F.max("start_time").alias("latest"))
+        .groupBy("object_id")
+        .agg(F.sum("queries"), F.count("user_name"), F.max("latest"))
+        .toDF("object_id", "query_count", "user_count", "last_used_at")
+    )
+    return live.select("object_id", "object_type", "object_name").join(uses, "object_id")
+
+
 def database_needs(objects: DataFrame) -> DataFrame:
     """An edge from database ``src`` to ``dst`` wherever an object of one depends on an object of the other."""
     contents = undeleted(objects).where(F.col("root_name").isNotNull())
@@ -113,12 +171,16 @@ def replication_lag(
     )
 
 
-def _members(objects: DataFrame) -> DataFrame:
-    """Member objects with their ``group_name``. One that several rules admit comes several times."""
-    columns = ["group_name", "object_type", "object_name", "depends_on"]
-    candidates = undeleted(objects).select("object_type", "object_name", "root_name", "depends_on")
+def _handle(kind: Column, name: Column | str) -> Column:
+    return F.concat(kind, F.lit(":"), name)
+
+
+def _members(objects: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The members of ``groups``, or of all, with their ``group_name``. Each comes once per rule that admits it."""
+    columns = ["group_name", "object_id", "object_type", "object_name", "depends_on"]
+    candidates = undeleted(objects).select(*columns[1:], "root_name")
     rules = (
-        undeleted(objects, "FAILOVER_GROUP")
+        undeleted(objects if groups is None else groups, "FAILOVER_GROUP")
         .select(F.col("object_name").alias("group_name"), F.inline("group_rules"))
         .withColumnRenamed("allowed_name", "object_name")
         .distinct()

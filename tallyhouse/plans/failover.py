@@ -45,6 +45,12 @@ def database_dependency_clusters(spark: SparkSession, data_dir: str) -> DataFram
     return failover.database_dependency_clusters(read_table(spark, data_dir, "account_objects"))
 
 
+def unreplicated_objects_in_use(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What last month's queries needed that no failover group replicates, and so whose work an outage would stop."""
+    queries, objects = read_tables(spark, data_dir, "query_history", "account_objects")
+    return failover.unreplicated_objects_in_use(queries, objects, as_of)
+
+
 def replication_lag(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many hours of changes each failover group would lose in an outage, now and at its worst."""
     return failover.replication_lag(*read_tables(spark, data_dir, "usage_history", "account_objects"), as_of)

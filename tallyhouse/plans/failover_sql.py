@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the failover queries."""
 
-from tallyhouse.plans.audit_sql import live
+from tallyhouse.plans.audit_sql import MONTH_AGO, live
 from tallyhouse.plans.governance_sql import ADMIN_SEGMENTS, ANALYST_SEGMENTS, walk
 from tallyhouse.plans.loading_sql import LOAD_EMPLOYEE_FILES
 
@@ -8,7 +8,7 @@ _LIVE = "(FROM account_objects WHERE deleted_on IS NULL)"
 _RULES = f"""(
     SELECT object_id AS group_id, object_name AS group_name, unnest(group_rules) AS rule FROM {live("FAILOVER_GROUP")}
 )"""
-_MEMBERS = f"""
+MEMBERS = f"""
 admitted AS (
     SELECT group_name, o.* FROM {_RULES} JOIN {_LIVE} o ON o.object_type = rule.object_type
     WHERE rule.allowed_name IS NULL OR rule.allowed_name = o.object_name
@@ -18,10 +18,10 @@ admitted AS (
     SELECT group_name, o.* FROM admitted a JOIN {_LIVE} o ON o.root_name = a.object_name AND a.object_type = 'DATABASE'
 )"""
 
-REPLICATION_MEMBERS = f"WITH {_MEMBERS} SELECT DISTINCT group_name, object_type, object_name FROM members"
+REPLICATION_MEMBERS = f"WITH {MEMBERS} SELECT DISTINCT group_name, object_type, object_name FROM members"
 
 DANGLING_REFERENCES = f"""
-WITH {_MEMBERS}
+WITH {MEMBERS}
 SELECT DISTINCT *, referenced_name IN (SELECT object_name FROM {_LIVE}) AS target_exists
 FROM (SELECT group_name, object_name, unnest(depends_on) AS referenced_name FROM members) r
 WHERE referenced_name IS NOT NULL
@@ -80,3 +80,23 @@ RECOVER_GOVERNED_TABLES = " UNION ALL ".join(
         ("PRODUCT_MANAGER", "salary", "true"),
     )
 )
+
+_DEPENDENCIES = f"""
+    SELECT a.object_id, b.object_id
+    FROM (SELECT object_id, unnest(depends_on) AS needed FROM {_LIVE}) a JOIN {_LIVE} b ON b.object_name = needed
+"""
+
+UNREPLICATED_OBJECTS_IN_USE = f"""
+WITH {MEMBERS},
+recent AS (FROM query_history WHERE start_time >= {MONTH_AGO}),
+words AS (SELECT query_id, upper(unnest(regexp_extract_all(query_text, '[A-Za-z0-9_.]+'))) AS word FROM recent),
+named(query_id, object_type, object_name) AS (
+    SELECT query_id, unnest(['USER', 'ROLE', 'WAREHOUSE']), unnest([user_name, role_name, warehouse_name]) FROM recent
+    UNION SELECT query_id, unnest(['TABLE', 'VIEW']), word FROM words
+)
+SELECT object_id, object_type, object_name, count(*) AS query_count, count(DISTINCT user_name) AS user_count,
+       max(start_time) AS last_used_at
+FROM {walk(f"SELECT query_id, object_id, 0 FROM named JOIN {_LIVE} USING (object_type, object_name)", _DEPENDENCIES)}
+JOIN recent ON query_id = origin JOIN {_LIVE} ON object_id = node
+WHERE object_id NOT IN (SELECT object_id FROM members) GROUP BY ALL
+"""

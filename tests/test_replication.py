@@ -71,6 +71,15 @@ def test_needs_are_followed_through_other_databases(objects):
     assert_rows(clusters, [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1)])
 
 
+def test_queries_need_what_they_name_and_all_that_it_depends_on(spark, objects):
+    numbered = objects.where("object_name != 'WHOLE'").withColumn("object_id", F.xxhash64("object_name"))
+    rows = [("q1", "ANN", AS_OF, "select * from a.v, B.V"), ("q2", None, at("2025-05-18 12:00"), "-- 'c.v'")]
+    rows += [("q3", "ANN", AS_OF, "select C.V.col from D"), ("q4", "BO", at("2025-05-18 11:59"), "from B.V")]
+    queries = make_rows(spark, "query_history", "query_id user_name start_time query_text", *rows, role_name="B.V")
+    used = failover.unreplicated_objects_in_use(queries, numbered, AS_OF).drop("object_id")
+    assert_rows(used, [("VIEW", "B.V", 2, 1, AS_OF), ("VIEW", "C.V", 2, 1, AS_OF)])
+
+
 def test_lag_ignores_later_refreshes_and_flags_groups_without_any(spark, objects):
     starts = [(at(f"2025-06-18 {hour:02}:00"),) for hour in (1, 4, 4, 9, 13)]
     usage = make_rows(spark, "usage_history", "start_time", *starts, service_type="REPLICATION", entity_name="PART")
@@ -130,6 +139,15 @@ def test_failback_accounts_for_rows_gained_and_lost(spark, primary, replica):
     assert_rows(primary.read("numbers"), replica.read("numbers"))
 
 
+@pytest.mark.parametrize("rows", [0, 2])
+def test_failback_carries_over_a_column_that_the_standby_gained(spark, primary, replica, rows):
+    primary.table("numbers").replace(spark.range(rows))
+    replica.table("numbers").replace(spark.range(rows).withColumn("note", F.lit("new")))
+    account = replication.fail_back(replica, primary, "numbers", by=F.col("id"))
+    assert_rows(account, [(number, 1, 1, 1, 1) for number in range(rows)])
+    replication.verify_replica(replica, primary, "numbers")
+
+
 def test_a_drill_loses_only_the_stranded_rows_and_can_be_repeated(spark):
     outage = replication.Outage(replicated=spark.range(4), stranded=spark.range(4, 6), diverted=spark.range(6, 7))
     for _ in range(2):
