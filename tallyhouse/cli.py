@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, or keep a streaming job going."""
+"""The command line: list the named queries, run one, refresh a replica, or keep a streaming job going."""
 
 import argparse
 import inspect
@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import datetime, timezone
 
+from tallyhouse.jobs.group_replication import replicate_group
 from tallyhouse.jobs.loading import employee_table
-from tallyhouse.operators.sales import PERIODS, OrderSelection
+from tallyhouse.operators.sales import PERIODS, PLACE, OrderSelection
 from tallyhouse.plans import registry
 from tallyhouse.session import build_session
+from tallyhouse.sources.account import Account
 from tallyhouse.streaming.files import load_new_files
 from tallyhouse.streaming.registry import STREAM_JOBS, open_stream_job
 
-_QUERY_OPTIONS = ("as_of", "period", "city", "country", "role", "roles", "output_dir")
+# The options of ``run`` that are not passed on to the query.
+_RUN_OPTIONS = ("command", "query", "data_dir", "save")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +34,8 @@ def query_arguments(query: registry.Query, chosen: dict) -> dict:
     arguments = {name: value for name, value in chosen.items() if value is not None}
     if "selection" in parameters:
         parts = {field.name: arguments.pop(field.name) for field in fields(OrderSelection) if field.name in arguments}
-        arguments["selection"] = replace(parameters["selection"].default, **parts)
+        default = parameters["selection"].default
+        arguments["selection"] = replace(default.everywhere() if parts.keys() & set(PLACE) else default, **parts)
     if unknown := sorted(arguments.keys() - parameters.keys()):
         flags = ", ".join(f"--{name.replace('_', '-')}" for name in unknown)
         raise SystemExit(f"{query.__name__} does not take {flags}")
@@ -53,7 +57,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     query = registry.named_queries()[options.query]
-    arguments = query_arguments(query, {name: getattr(options, name) for name in _QUERY_OPTIONS})
+    chosen = {name: value for name, value in vars(options).items() if name not in _RUN_OPTIONS}
+    arguments = query_arguments(query, chosen)
     result = query(build_session(), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
@@ -61,6 +66,12 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _replicate(options: argparse.Namespace) -> None:
+    spark = build_session()
+    report = replicate_group(options.group, Account(spark, options.source), Account(spark, options.target))
+    report.orderBy(report["dangling_count"].desc(), "object_id").show(truncate=False)
+
+
 def _follow(options: argparse.Namespace) -> None:
     job = open_stream_job(options.job, build_session(), options.data_dir, options.output_dir)
     job.start(f"{options.output_dir}/landing", options.every, options.max_files).awaitTermination()
@@ -88,6 +99,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--country", help="the country of a sales report")
     run.add_argument("--role", help="the role that reads governed data")
     run.add_argument("--roles", nargs="+", help="the roles whose views of governed data are compared")
+    run.add_argument("--top", type=int, help="how many rows a top list has")
+    run.add_argument("--days", type=int, help="how many days a report on scans, spills or tasks looks back")
+    run.add_argument("--factor", type=float, help="how many times the bytes it read a query must spill")
+    run.add_argument("--threshold", type=float, help="the share of its partitions that a full scan exceeds")
+    run.add_argument("--min-seconds", type=int, help="the shortest suspend delay to list")
+    run.add_argument("--patterns", nargs="+", help="LIKE patterns for the names of parameters")
+    run.add_argument("--members", nargs="+", help="the tables of a share")
+
+    replicate = commands.add_parser("replicate", help="refresh a failover group from one site to another")
+    replicate.set_defaults(command=_replicate)
+    replicate.add_argument("group", help="the name of a failover group that the source defines or has received")
+    replicate.add_argument("--source", required=True, help="the folder of the site to copy from")
+    replicate.add_argument("--target", required=True, help="the folder of the site to refresh")
 
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--output-dir", required=True, help="holds the job's input files, checkpoint and result")

@@ -1,5 +1,6 @@
 """Named queries that audit the account's warehouses, users, roles, streams and tasks."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,9 @@ def warehouses_without_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.warehouses_without_monitor(read_table(spark, data_dir, "account_objects"))
 
 
-def warehouse_suspend_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_suspend_settings(spark: SparkSession, data_dir: str, min_seconds: int | None = None) -> DataFrame:
     """How long each warehouse idles before it suspends, longest first."""
-    return audit.warehouse_suspend_settings(read_table(spark, data_dir, "account_objects"))
+    return audit.warehouse_suspend_settings(read_table(spark, data_dir, "account_objects"), min_seconds)
 
 
 def inactive_users(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -74,9 +75,11 @@ def stale_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stale_streams(read_table(spark, data_dir, "account_objects"))
 
 
-def find_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_parameters(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = (audit.TIMEOUT_PARAMETER, "%NETWORK%")
+) -> DataFrame:
     """The timeout and network settings of the account, its warehouses and its users."""
-    return audit.find_parameters(read_table(spark, data_dir, "account_objects"), [audit.TIMEOUT_PARAMETER, "%NETWORK%"])
+    return audit.find_parameters(read_table(spark, data_dir, "account_objects"), patterns)
 
 
 def effective_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +92,14 @@ def queries_over_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.queries_over_timeout(*read_tables(spark, data_dir, "query_history", "account_objects"))
 
 
-def failed_tasks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def failed_tasks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Last week's failed task runs, newest first."""
-    return tasks.failed_tasks(read_table(spark, data_dir, "task_history"), as_of)
+    return tasks.failed_tasks(read_table(spark, data_dir, "task_history"), as_of, days)
 
 
-def long_running_tasks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def long_running_tasks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Last week's successful task runs, slowest first."""
-    return tasks.long_running_tasks(read_table(spark, data_dir, "task_history"), as_of)
+    return tasks.long_running_tasks(read_table(spark, data_dir, "task_history"), as_of, days)
 
 
 def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,27 @@ def test_run_passes_the_readers_choices_and_saves_without_replacing(spark, sampl
     assert_rows(spark.read.parquet(f"{folder}/daily"), sales.daily_revenue(spark, sample_dir, selection))
 
 
+def test_a_chosen_city_replaces_the_default_place_but_does_not_narrow_the_options(spark, sample_dir):
+    selection = cli.query_arguments(sales.recent_orders, {"city": "Elsewhere", "country": None})["selection"]
+    assert (selection.city, selection.country) == ("Elsewhere", None)
+    assert_rows(sales.location_options(spark, sample_dir, selection), sales.location_options(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "name, options",
+    [
+        ("top_full_scans", "--top 3 --threshold 0.99"),
+        ("spill_heavy_queries", "--factor 5"),
+        ("warehouse_suspend_settings", "--min-seconds 600"),
+        ("find_parameters", "--patterns %NETWORK%"),
+        ("long_running_tasks", "--days 1"),
+    ],
+)
+def test_thresholds_reach_the_query(spark, sample_dir, folder, name, options):
+    cli.main(["run", name, "--data-dir", sample_dir, "--save", f"{folder}/rows", *options.split()])
+    assert 0 < spark.read.parquet(f"{folder}/rows").count() < registry.named_queries()[name](spark, sample_dir).count()
+
+
 def test_run_refuses_options_that_the_query_would_ignore(sample_dir):
     with pytest.raises(SystemExit, match="stale_streams does not take --as-of, --role"):
         cli.main(["run", "stale_streams", "--data-dir", sample_dir, "--as-of", "now", "--role", "CLERK"])
