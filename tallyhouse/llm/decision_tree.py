@@ -1,5 +1,6 @@
 """A small classification tree that a task can apply to the blocks of a page on the spot."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,19 +16,25 @@ class DecisionTree:
     branches: tuple["DecisionTree", ...] = ()
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> "DecisionTree":
-        """Grow a tree by the splits that most reduce Gini impurity. Ties go to the first feature."""
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, first: Sequence[int] = ()
+    ) -> "DecisionTree":
+        """Grow a tree by the splits that most reduce Gini impurity.
+
+        The features in ``first`` are tested in turn before any other. Greedy growth would otherwise bury a
+        flag that is decisive wherever it is set, under tests that merely happen to go with it.
+        """
         leaf = cls(bool(2 * labels.sum() > len(labels)))
-        if max_depth == 0 or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
+        if max_depth == 0 or labels.all() or not labels.any():
             return leaf
-        splits = [_best_split(values, labels, min_leaf) for values in features.T]
-        feature = min(range(len(splits)), key=lambda number: splits[number][0])
-        impurity, threshold = splits[feature]
-        if impurity == np.inf:
+        splits = [(*_best_split(values, labels, min_leaf), feature) for feature, values in enumerate(features.T)]
+        possible = [split for split in splits if split[0] < np.inf]
+        if not possible:
             return leaf
+        _, threshold, feature = next((splits[flag] for flag in first if splits[flag] in possible), min(possible))
         above = features[:, feature] > threshold
-        branches = tuple(cls.fit(features[side], labels[side], max_depth - 1, min_leaf) for side in (~above, above))
-        return branches[0] if branches[0] == branches[1] else cls(leaf.label, feature, threshold, branches)
+        branches = [cls.fit(features[side], labels[side], max_depth - 1, min_leaf, first) for side in (~above, above)]
+        return branches[0] if branches[0] == branches[1] else cls(leaf.label, feature, threshold, tuple(branches))
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The label of each row."""

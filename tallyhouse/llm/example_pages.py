@@ -1,8 +1,8 @@
 """The labelled table that the default block classifier learns from: made-up pages, each with its article.
 
 The classifier never sees words, only their numbers and markup, so the texts are filler. The layouts are the
-common ones of news sites and blogs, in three styles: with HTML5 landmarks, with named divisions, and with
-divisions whose names say nothing.
+common ones of news sites and blogs, in four styles: with HTML5 landmarks, with named divisions, with divisions
+whose names say nothing, and with an article that has no element of its own.
 """
 
 from itertools import count
@@ -22,10 +22,10 @@ _MARKUP = {
     "comments": ('section id="comments"', 'div class="comments"'),
     "footer": ("footer", 'div id="footer"'),
 }
-_STYLES = ("landmarks", "names", "anonymous")
+_STYLES = ("landmarks", "names", "anonymous", "flat")
 
 
-def example_pages(pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(pages: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and the text of its article."""
     random = Random(seed)
     return [_Page(_STYLES[number % len(_STYLES)], random).render() for number in range(pages)]
@@ -36,10 +36,11 @@ class _Page:
         self._style, self._random, self._numbers, self._article = style, random, count(), []
 
     def render(self) -> tuple[str, str]:
-        is_marked = self._style != "anonymous"
+        is_marked = self._style in _STYLES[:2]
+        site_name = self._words(1, 4) if is_marked else self._link()
         top = self._some(
             self._part("notice", f"<p>{self._words(8, 40)} {self._link()}</p>"),
-            self._part("masthead", f"{self._link()}<p>{self._words(2, 8)}</p>"),
+            self._part("masthead", self._some(f"<h1>{site_name}</h1>", self._link(), f"<p>{self._words(2, 8)}</p>")),
             self._part("menu", self._links()),
             self._advert(),
         )
@@ -60,7 +61,7 @@ class _Page:
         headline = self._kept("h1", 1, 14)
         headline = self._part("heading", headline) if self._random.random() < 0.3 else headline
         sections = []
-        for _ in range(self._random.choice([1, 1, 1, 3]) if is_marked else 1):
+        for _ in range(self._random.choice([1, 1, 1, 3])):
             passages = [self._kept("p", 1 if is_marked else 40, 150)]
             passages += [self._passage() for _ in range(self._random.randint(0, 8))]
             if is_marked and self._random.random() < 0.3:
@@ -89,14 +90,19 @@ class _Page:
         return self._kept(*shapes[kind])
 
     def _comments(self) -> str:
-        comments = (f"<div><div>{self._link()} {self._words(1, 4)}</div><p>{self._words(2, 70)}</p></div>" for _ in "123")
+        authors = (f"<div>{self._link()} {self._words(1, 4)}</div>" for _ in range(3))
+        comments = (f"<div>{author}<p>{self._words(2, 70)}</p></div>" for author in authors)
         return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{''.join(comments)}")
 
     def _advert(self) -> str:
         return self._part("advert", self._random.choice([self._words(2, 30), f"<p>{self._words(2, 30)}</p>"]))
 
     def _part(self, name: str, inner: str) -> str:
-        opening = "div" if self._style == "anonymous" else _MARKUP[name][_STYLES.index(self._style)]
+        if self._style == "flat" and name in ("columns", "article", "heading", "section"):
+            return inner
+        opening = dict(zip(_STYLES, _MARKUP[name])).get(self._style, "div")
+        wrappers = self._random.choice([0, 0, 0, 1, 2])
+        inner = "<div>" * wrappers + inner + "</div>" * wrappers
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _some(self, *parts: str) -> str:

@@ -25,6 +25,7 @@ FEATURES = (
     "in_article",
     "in_main_container",
     "page_has_article",
+    "page_has_container",
 )
 
 # Elements by how they lay out: those that start a new block, have no end tag, or show no text of the page.
@@ -34,7 +35,9 @@ _BLOCK = _PROSE | set(
     legend main menu nav ol search section summary table tbody tfoot thead tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements whose end tag may be left out before another of their kind.
 _SELF_CLOSING = set("a p li dt dd td th tr".split())
 
@@ -50,6 +53,11 @@ _FURNITURE_WORDS = set(
 _ARTICLE_TAGS = {"article", "main"}
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
+# A headline's element is a mere heading if it holds fewer words than this beside it, such as a byline.
+_ARTICLE_MIN_WORDS = 30
+
+# A character reference far beyond Unicode, with more digits than Python would convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -63,9 +71,9 @@ class _Element:
     in_furniture: bool = False
     in_article: bool = False
     in_main_container: bool = False
-    # Words outside links in all blocks below the element, and in the paragraphs that it holds directly.
+    # Words outside links: in all blocks below the element, and in its own paragraphs plus half of its sections'.
     words_below: int = 0
-    paragraph_words: int = 0
+    paragraph_words: float = 0
     holds_headline: bool = False
 
 
@@ -84,17 +92,19 @@ class _Block:
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The text of each visible block in page order, and a row of ``FEATURES`` for each."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
-    _mark_context(reader.elements, reader.blocks)
+    _mark_regions(reader.elements, reader.blocks)
+    _mark_main_container(reader.elements, [block for block in reader.blocks if not block.element.in_furniture])
 
     has_article = any(block.element.in_article and not block.element.in_furniture for block in reader.blocks)
+    has_container = any(block.element.in_main_container for block in reader.blocks)
     shallow = [(0, 0), *((block.words, block.link_density) for block in reader.blocks), (0, 0)]
     rows = []
     for index, block in enumerate(reader.blocks):
         element = block.element
         kind = element.tag == "h1", element.tag in _PROSE
-        place = element.in_furniture, element.in_article, element.in_main_container, has_article
+        place = element.in_furniture, element.in_article, element.in_main_container, has_article, has_container
         rows.append((*shallow[index + 1], *shallow[index], *shallow[index + 2], *kind, *place))
     return [block.text for block in reader.blocks], np.array(rows, float).reshape(-1, len(FEATURES))
 
@@ -152,8 +162,8 @@ class _BlockReader(HTMLParser):
         is_link = tag == "a" and "href" in attributes
         element = _Element(tag, parent, unseen=parent.unseen or bool(hidden), in_link=parent.in_link or is_link)
         if tag in _BLOCK:
-            names = "" if tag in ("html", "body") else " ".join(attributes.get(key, "") for key in ("id", "class", "role"))
-            words = {word.lower() for word in _NAME_PART.findall(names)}
+            names = " ".join(attributes.get(key, "") for key in ("id", "class", "role"))
+            words = set() if tag in ("html", "body") else {word.lower() for word in _NAME_PART.findall(names)}
             is_site_header = (tag == "header" or "header" in words) and not (
                 words & _ARTICLE_WORDS or any(self._open_tags[name] for name in _ARTICLE_TAGS)
             )
@@ -171,8 +181,8 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked_words, self._after_break = [], 0, False
 
 
-def _mark_context(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Hand each element's marks down to those inside it, and find the container with the most running text.
+def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Hand each element's marks down to those inside it.
 
     An element that holds the headline and most of the page's words is a wrapper, whatever its name suggests.
     """
@@ -187,10 +197,23 @@ def _mark_context(elements: list[_Element], blocks: list[_Block]) -> None:
         element.in_furniture = element.parent.in_furniture or (element.in_furniture and not is_wrapper)
         element.in_article |= element.parent.in_article
 
+
+def _mark_main_container(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Mark the element with the most running text. That which stands with the headline counts fourfold."""
     for block in blocks:
-        if not block.element.in_furniture:
-            container = block.element.parent if block.element.tag in _PROSE else block.element
-            container.paragraph_words += block.plain_words
-    main = max(elements, key=lambda element: element.paragraph_words * (4 if element.holds_headline else 1))
-    for element in elements:
-        element.in_main_container = element is main or (element.parent is not None and element.parent.in_main_container)
+        is_whole_element = block.element.parent and block.element.words_below == block.plain_words
+        container = block.element.parent if is_whole_element else block.element
+        container.paragraph_words += block.plain_words
+        if container.parent and not container.holds_headline:
+            container.parent.paragraph_words += block.plain_words / 2
+    if headlines := [block for block in blocks if block.element.tag == "h1"]:
+        headline = max(headlines, key=lambda block: block.plain_words)
+        container = headline.element
+        while container.parent and container.words_below < headline.plain_words + _ARTICLE_MIN_WORDS:
+            container = container.parent
+        container.paragraph_words *= 4
+    main = max(elements, key=lambda element: element.paragraph_words)
+    # The page as a whole sets nothing apart.
+    main.in_main_container = main.tag not in ("", "html", "body")
+    for element in elements[1:]:
+        element.in_main_container |= element.parent.in_main_container

@@ -13,8 +13,11 @@ from tallyhouse.llm.example_pages import example_pages
 from tallyhouse.llm.html_blocks import FEATURES, page_blocks
 from tallyhouse.llm.tasks import map_texts, spread, text_of
 
-MAX_DEPTH = 8
-MIN_LEAF_BLOCKS = 20
+MAX_DEPTH = 11
+MIN_LEAF_BLOCKS = 10
+
+# What a page says about its own parts is tested before the shape of its text.
+_MARKUP_FLAGS = [*map(FEATURES.index, ("in_furniture", "in_article", "page_has_article", "page_has_container"))]
 
 
 def extract_text(pages: DataFrame, classifier: DecisionTree | None = None) -> DataFrame:
@@ -61,4 +64,4 @@ def _fit(pages: Iterable[tuple[str, str]]) -> DecisionTree:
         (texts, rows), lines = page_blocks(html), set(article.split("\n"))
         features.append(rows)
         labels += [text in lines for text in texts]
-    return DecisionTree.fit(np.vstack(features), np.array(labels, bool), MAX_DEPTH, MIN_LEAF_BLOCKS)
+    return DecisionTree.fit(np.vstack(features), np.array(labels, bool), MAX_DEPTH, MIN_LEAF_BLOCKS, _MARKUP_FLAGS)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.frames import literal_table
+from tests.support import listed
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """anchor bucket checksum component_id ends fingerprint formatted host is_toxic kept layout line_hash
-    lines loss_spans matches node page page_key part query_id rank removed score shard site starts token_ids turns""".split()
+    lines loss_spans matches node page part query_id rank removed score shard site slots starts token_ids
+    turns""".split()
 
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "two words here", "nul\0byte", "é" * 70, "日本語😀" * 20, "A b " * 40]
 
@@ -26,11 +28,12 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in [*CLASHING_NAMES, "dotted.name"]})
+    names = [name for name in [*CLASHING_NAMES, "dotted.name"] if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return listed(pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)))
 
 
 def prose(random: Random, words: int, vocabulary: int = 5000) -> str:
@@ -43,7 +46,8 @@ def overlapping_corpus(seed: int = 0) -> list[tuple]:
     passages = [prose(random, random.randint(3, 60)).replace("7", "ü") for _ in range(25)]
 
     def patchwork(parts: int) -> str:
-        chosen = (random.choice([random.choice(passages)[random.randrange(9) :], prose(random, 9)]) for _ in range(parts))
+        shared = (random.choice(passages)[random.randrange(9) :] for _ in range(parts))
+        chosen = (random.choice([passage, prose(random, 9)]) for passage in shared)
         return random.choice([" ", "\n", " \t "]).join(chosen)
 
     texts = [patchwork(random.randint(1, 8)) for _ in range(120)] + ODD_TEXTS * 2 + [patchwork(4000)]
