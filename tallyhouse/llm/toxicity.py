@@ -176,7 +176,11 @@ def _examples(texts: DataFrame, cues: np.ndarray) -> DataFrame:
 
 
 def _fit(examples: pa.Table, cue_count: int, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk by Adam. Cues can only raise a score, and those of little use fall to zero."""
+    """Minimise the non-negative risk by Adam.
+
+    Cues can only raise a score, and those of little use fall to zero. Length can only lower it, to offset the
+    cues that a long text has by chance.
+    """
     weights = np.zeros(cue_count + 2)
     toxic, unlabelled = (examples[name].to_numpy() for name in ("is_toxic", "is_unlabelled"))
     if prior == 0 or not toxic.any():
@@ -194,7 +198,7 @@ def _fit(examples: pa.Table, cue_count: int, prior: float) -> np.ndarray:
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
         weights -= _LEARNING_RATE * (1 - step / _STEPS) * direction
-        weights[:cue_count] = np.maximum(weights[:cue_count], 0)
+        weights[:cue_count], weights[cue_count] = np.maximum(weights[:cue_count], 0), min(weights[cue_count], 0)
     return weights
 
 
