@@ -26,7 +26,8 @@ class ChatTemplate:
         before_text = self.start + self.separator
         if self.end in before_text or any(self.end.endswith(self.end[:size]) for size in range(1, len(self.end))):
             raise ValueError("end must not overlap itself or be part of the other markers")
-        if self.end[0] in self.separator or not all(re.match(r"[^\w.*+%-]", text) for text in (self.separator, self.end)):
+        stand_out = all(re.match(r"[^\w.*+%-]", marker) for marker in (self.separator, self.end))
+        if self.end[0] in self.separator or not stand_out:
             raise ValueError("separator and end must differ, and begin with characters that no encoded role has")
 
     def escape(self, text: Column) -> Column:
@@ -49,7 +50,8 @@ class ChatTemplate:
 
     def read_loss_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, as it was before escaping."""
-        texts = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        starts, ends = loss_spans["start"], loss_spans["end"]
+        texts = F.zip_with(starts, ends, lambda start, end: F.substr(formatted, start + 1, end - start))
         return F.array_join(F.transform(texts, self.unescape), "")
 
 

@@ -180,7 +180,7 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("vec_id", "embedding")
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return rows.dropna().where(is_finite & F.exists("embedding", lambda value: value != 0)).distinct()
 

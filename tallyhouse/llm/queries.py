@@ -111,7 +111,8 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeated_windows(read_table(spark, data_dir, "documents"))
     # Single spaces are by far the most common gap, and need no replacing.
     words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", _covered("removed").alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
+    removed = _covered("removed").alias("n_removed")
+    return cut.select("doc_id", "n_words", removed, F.sha2(words, 256).alias("kept_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,10 @@ def texts(folder: str) -> list[tuple[int, str]]:
 def test_tokens_are_those_of_tiktoken(spark, sample_dir):
     ranks = queries.default_vocabulary().ranks()
     encoding = tiktoken.Encoding("sample", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = [(doc_id, text, encoding.encode_ordinary(text)) for doc_id, text in texts(sample_dir)]
-    expected = [(key, len(ids), plain.digest(" ".join(map(str, ids))), plain.digest(text)) for key, text, ids in encoded]
+    expected = []
+    for doc_id, text in texts(sample_dir):
+        ids = encoding.encode_ordinary(text)
+        expected.append((doc_id, len(ids), plain.digest(" ".join(map(str, ids))), plain.digest(text)))
     assert_rows(queries.token_digests(spark, sample_dir), expected)
 
 
@@ -96,5 +98,4 @@ def test_neighbours_reach_the_recall_with_exact_scores(spark, sample_dir):
         assert ranks == tuple(range(1, 21))
         assert np.allclose(scores, np.sort(exact[np.isin(ids, chosen)])[::-1], rtol=1e-12, atol=0)
         hits += np.isin(ids[np.lexsort((ids, -exact))[:20]], chosen).sum()
-    print("recall", hits / 20 / len(found))
     assert hits >= 0.95 * 20 * len(found)
