@@ -39,7 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text again."""
     encoded = bpe.round_trip(docs, default_vocabulary())
-    return encoded.select("doc_id", F.array_size("token_ids").cast("long").alias("n_tokens"), "token_ids", "is_lossless")
+    count = F.array_size("token_ids").cast("long")
+    return encoded.select("doc_id", count.alias("n_tokens"), "token_ids", "is_lossless")
 
 
 STAGES = [
