@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.parquet import materialize
 
 MAX_RATIO = 0.01
@@ -29,6 +30,8 @@ def boilerplate_lines(
     Returns:
         ``host``, ``line_hash``, the number of ``pages`` with the line, and their ``ratio`` to the host's pages.
     """
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be above 0")
     keyed = _keyed(pages, host)
     totals = materialize(keyed.groupBy("host", "site").agg(F.count("*").alias("total")), "hosts")
     lines = keyed.select("site", F.explode(F.array_distinct(_line_hashes())).alias("line_hash")).dropna()
@@ -61,39 +64,42 @@ def drop_boilerplate_lines(
 
 
 def _cleaned(pages: DataFrame, host: Column | str, max_ratio: float, min_pages: int) -> DataFrame:
-    """Only hashes and line numbers are shuffled until the last join, and no step gathers a host in one task."""
-    boilerplate = boilerplate_lines(pages, host, max_ratio, min_pages).select(_site(F.col("host")), "line_hash")
-    boilerplate = materialize(boilerplate, "boilerplate")
+    """Hand each page its host's boilerplate, by broadcast if that is small and else by a join that salts hot hosts.
 
-    keyed = _keyed(pages, host)
-    lines = keyed.select("site", "page_key", F.posexplode(_line_hashes()).alias("number", "line_hash")).dropna()
-    hits = lines.join(boilerplate, ["site", "line_hash"], "left_semi")
-    removals = materialize(hits.groupBy("page_key").agg(F.sort_array(F.collect_set("number")).alias("removed")), "cuts")
-
-    cut = keyed.join(removals, "page_key", "left").select(
-        "page", _lines().alias("lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
+    However many pages a host has, it has fewer boilerplate lines than its mean page has lines, over ``max_ratio``.
+    They are put in about as many slots as each slot has lines, which keeps lookups short.
+    """
+    by_site = boilerplate_lines(pages, host, max_ratio, min_pages).groupBy(_site(F.col("host")))
+    by_site = by_site.agg(F.collect_list("line_hash").alias("hashes"), F.ceil(F.sqrt(F.count("*"))).alias("width"))
+    slots = F.transform(
+        F.sequence(F.lit(0), F.col("width") - 1),
+        lambda slot: F.filter("hashes", lambda line_hash: F.pmod(line_hash, F.col("width")) == slot),
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    return cut.select(
+    boilerplate = materialize(by_site.select("site", slots.alias("slots")), "boilerplate")
+
+    def is_boilerplate(line_hash: Column) -> Column:
+        slot = F.get("slots", F.pmod(line_hash, F.array_size("slots")).cast("int"))
+        return F.coalesce(F.array_contains(slot, line_hash), F.lit(False))
+
+    judged = skew_safe_join(_keyed(pages, host), boilerplate, ["site"], "left")
+    judged = judged.select("page", _lines().alias("lines"), F.transform(_line_hashes(), is_boilerplate).alias("goes"))
+    numbers = F.transform("goes", lambda goes, number: F.when(goes, number))
+    return judged.select(
         "page",
-        F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n").alias("text"),
+        F.array_join(F.filter("lines", lambda _, number: ~F.get("goes", number)), "\n").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
-        "removed",
+        F.coalesce(F.array_compact(numbers), F.array().cast("array<int>")).alias("removed"),
     )
 
 
 def _keyed(pages: DataFrame, host: Column | str) -> DataFrame:
-    """Each whole row as ``page``, so that its columns cannot clash with those added here.
-
-    Rows with the same ``page_key`` lose the same lines. The id is in it to spread out copies of one text.
-    """
+    """Each whole row as ``page``, so that its columns cannot clash with those added here."""
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
-    content = F.xxhash64(_site(host), F.col("text").cast("string"))
-    page_key = F.struct(F.xxhash64("doc_id").alias("id"), content.alias("content"))
-    return pages.select(F.struct("*").alias("page"), host.alias("host"), _site(host), page_key.alias("page_key"))
+    return pages.select(F.struct("*").alias("page"), host.alias("host"), _site(host))
 
 
 def _site(host: Column) -> Column:
+    """A join key that is short, and is not null for a null host."""
     return F.xxhash64(host).alias("site")
 
 
