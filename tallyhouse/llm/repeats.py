@@ -6,7 +6,7 @@ that a third of all documents share therefore weighs no more in its bucket than
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
-from tallyhouse.llm.arrays import as_lists, flattened, runs
+from tallyhouse.llm.arrays import as_lists, flattened, mix, runs
 from tallyhouse.llm.tasks import chunks, document_texts, map_batches, map_groups, settle
 from tallyhouse.session import shuffle_partitions
 
@@ -25,9 +25,9 @@ PIECES_IN_MEMORY = 1 << 19
 
 TEXT_KEY = ["doc_id", "checksum"]
 
+# A packet holds pieces that are yet to be counted, with their keys, or else spans that are settled as repeated.
 _PACKETS = """bucket long, settled boolean,
     doc_id array<long>, checksum array<int>, start array<int>, length array<int>, key array<long>"""
-_SPANS = "doc_id long, checksum int, starts array<int>, ends array<int>"
 
 
 class Pieces(NamedTuple):
@@ -52,6 +52,10 @@ class _Places(NamedTuple):
     start: np.ndarray
     length: np.ndarray
 
+    @classmethod
+    def of(cls, packets: pa.Table) -> "_Places":
+        return cls(*(flattened(packets[name]) for name in cls._fields))
+
     def take(self, chosen: np.ndarray) -> "_Places":
         return _Places(*(column[chosen] for column in self))
 
@@ -87,28 +91,25 @@ def repeated_spans(
     """
     texts = texts.where(F.col("doc_id").isNotNull())
     pieces = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_piece
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(pieces / passes / PIECES_IN_MEMORY))
+    buckets = _buckets(texts, pieces / passes)
 
     def count(share: int) -> DataFrame:
         pack = partial(_pack, cut=cut, with_first=with_first, buckets=buckets, share=share, passes=passes)
-        found = map_groups(map_batches(texts, pack, _PACKETS), "bucket", partial(_count, with_first=with_first), _SPANS)
-        return settle(merge_spans(found), "repeats")
+        tally = partial(_count, with_first=with_first, buckets=buckets)
+        return map_groups(map_batches(texts, pack, _PACKETS), "bucket", tally, _PACKETS)
 
-    return count(0) if passes == 1 else settle(merge_spans(union_all(map(count, range(passes)))), "repeats")
+    return _by_text(union_all([*(settle(count(share), "repeats") for share in range(1, passes)), count(0)]))
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """One row per text, in which spans that overlap or touch have become one.
+def merge_spans(spans: DataFrame, expected_rows: int) -> DataFrame:
+    """Merge rows of ``doc_id``, ``checksum``, ``start`` and ``length`` into the form that ``repeated_spans`` gives."""
+    buckets = _buckets(spans, expected_rows)
 
-    With starts and ends sorted separately, a gap lies wherever a start exceeds the end before it.
-    """
-    bounds = (F.sort_array(F.flatten(F.collect_list(name))) for name in ("starts", "ends"))
-    gathered = spans.groupBy(TEXT_KEY).agg(*bounds).toDF(*TEXT_KEY, "opens", "closes")
-    return gathered.select(
-        *TEXT_KEY,
-        F.filter("opens", lambda start, i: F.coalesce(start > F.get("closes", i - 1), F.lit(True))).alias("starts"),
-        F.filter("closes", lambda end, i: F.coalesce(end < F.get("opens", i + 1), F.lit(True))).alias("ends"),
-    )
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for columns in _in_loads([batch[name].to_numpy() for name in _Places._fields] for batch in batches):
+            yield _span_packets(_Places(*columns), buckets)
+
+    return _by_text(map_batches(spans, pack, _PACKETS))
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -132,27 +133,19 @@ def _tally(keys: np.ndarray, doc_ids: np.ndarray, with_first: bool) -> tuple[np.
     return order[np.repeat(counts > 1, counts) if with_first else later], order[~later]
 
 
-def _gather(
-    batches: Iterator[pa.RecordBatch], cut: Callable[[list[bytes]], Pieces], share: int, passes: int
-) -> Iterator[list[np.ndarray]]:
-    """This pass's pieces as route, key and place, a memory's worth at a time. Repeated rows give them once."""
-    held, count, seen = [], 0, set()
-    for chunk in chunks(batches, "text"):
-        rows = enumerate(zip(*(chunk[name].to_pylist() for name in TEXT_KEY), strict=True))
-        fresh = {key: index for index, key in rows if key not in seen}
-        if not fresh:
-            continue
-        seen.update(fresh)
-        chunk = chunk.take(list(fresh.values()))
-        pieces = cut(chunk["text"].to_pylist())
-        due = np.flatnonzero(pieces.route % passes == share)
-        ids = (chunk[name].to_numpy()[pieces.owner[due]] for name in TEXT_KEY)
-        extents = (column[due].astype(np.int32) for column in (pieces.start, pieces.length))
-        held.append((pieces.route[due] // passes, pieces.key[due].view(np.int64), *ids, *extents))
-        count += len(due) + len(fresh)
+def _buckets(rows: DataFrame, pieces: float) -> int:
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(pieces / PIECES_IN_MEMORY))
+
+
+def _in_loads(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Join the columns of small parts into a memory's worth at a time."""
+    held, count = [], 0
+    for columns in parts:
+        held.append(columns)
+        count += len(columns[0])
         if count >= PIECES_IN_MEMORY:
             yield [np.concatenate(column) for column in zip(*held, strict=True)]
-            held, count, seen = [], 0, set()
+            held, count = [], 0
     if held:
         yield [np.concatenate(column) for column in zip(*held, strict=True)]
 
@@ -160,32 +153,66 @@ def _gather(
 def _pack(
     batches: Iterator[pa.RecordBatch], cut: Callable, with_first: bool, buckets: int, share: int, passes: int
 ) -> Iterator[list]:
-    """Packets of the pieces that still have to be counted, and of the spans that are settled here already."""
+    """Count this pass's pieces within a task, and pack those that other tasks may have too."""
 
-    def packets(route: np.ndarray, settled: bool, *columns: np.ndarray) -> list:
-        bucket = (route % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts, _ = runs(bucket[order])
-        lists = (as_lists(column[order], starts) for column in columns)
-        return [bucket[order[starts]], np.full(len(starts), settled), *lists]
+    def located(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        pieces = cut(chunk["text"].to_pylist())
+        due = np.flatnonzero(pieces.route % passes == share)
+        ids = (chunk[name].to_numpy()[pieces.owner[due]] for name in TEXT_KEY)
+        extents = (column[due].astype(np.int32) for column in (pieces.start, pieces.length))
+        return [pieces.route[due] // passes, pieces.key[due].view(np.int64), *ids, *extents]
 
-    for routes, keys, *columns in _gather(batches, cut, share, passes):
+    for routes, keys, *columns in _in_loads(map(located, _without_repeated_rows(chunks(batches, "text")))):
         places = _Places(*columns)
         repeated, earliest = _tally(keys, places.doc_id, with_first)
         # In text order, the ids and positions in a packet compress well.
         earliest.sort()
-        yield packets(routes[earliest], False, *places.take(earliest), keys[earliest])
-        spans = places.take(repeated).merged()
-        yield packets(spans.doc_id, True, *spans, np.zeros_like(spans.doc_id))
+        yield _packets(routes[earliest], buckets, False, *places.take(earliest), keys[earliest])
+        yield _span_packets(places.take(repeated), buckets)
+
 
+def _without_repeated_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out rows that were seen shortly before. All copies of a row would tie for being the earliest."""
+    seen = set()
+    for part in parts:
+        keys = zip(*(part[name].to_pylist() for name in TEXT_KEY), strict=True)
+        if fresh := {key: index for index, key in enumerate(keys) if key not in seen}:
+            if len(seen) > PIECES_IN_MEMORY:
+                seen.clear()
+            seen.update(fresh)
+            yield part.take(list(fresh.values()))
 
-def _count(packets: pa.Table, with_first: bool) -> list:
+
+def _count(packets: pa.Table, with_first: bool, buckets: int) -> list:
     """The repeated pieces of one bucket, and the settled spans that came with them."""
-    places = _Places(*(flattened(packets[name]) for name in _Places._fields))
+    places = _Places.of(packets)
     settled = np.repeat(packets["settled"].to_numpy(), packets["key"].combine_chunks().value_lengths())
     pending = np.flatnonzero(~settled)
     repeated, _ = _tally(flattened(packets["key"])[pending], places.doc_id[pending], with_first)
-    spans = places.take(np.append(np.flatnonzero(settled), pending[repeated])).merged()
-    starts, _ = runs(spans.doc_id, spans.checksum)
-    lists = as_lists(spans.start, starts), as_lists(spans.start + spans.length, starts)
-    return [spans.doc_id[starts], spans.checksum[starts], *lists]
+    return _span_packets(places.take(np.append(np.flatnonzero(settled), pending[repeated])), buckets)
+
+
+def _packets(routes: np.ndarray, buckets: int, settled: bool, *columns: np.ndarray) -> list:
+    bucket = (routes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts, _ = runs(bucket[order])
+    return [bucket[order[starts]], np.full(len(starts), settled), *(as_lists(part[order], starts) for part in columns)]
+
+
+def _span_packets(places: _Places, buckets: int) -> list:
+    """Settled spans go to the bucket of their document."""
+    spans = places.merged()
+    return _packets(mix(spans.doc_id.view(np.uint64)), buckets, True, *spans, np.zeros_like(spans.doc_id))
+
+
+def _by_text(packets: DataFrame) -> DataFrame:
+    """One row per text with settled spans, in which those that overlap or touch have become one."""
+
+    def merge(bucket: pa.Table) -> list:
+        spans = _Places.of(bucket).merged()
+        firsts, _ = runs(spans.doc_id, spans.checksum)
+        bounds = as_lists(spans.start, firsts), as_lists(spans.start + spans.length, firsts)
+        return [spans.doc_id[firsts], spans.checksum[firsts], *bounds]
+
+    schema = "doc_id long, checksum int, starts array<int>, ends array<int>"
+    return settle(map_groups(packets.drop("key"), "bucket", merge, schema), "spans")

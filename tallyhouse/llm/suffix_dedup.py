@@ -60,18 +60,17 @@ def remove_repeated_bytes(
     spark, texts = documents.sparkSession, keyed_texts(documents)
     folder = folders.qualified(spark, work_dir or folders.scratch_folder(spark, "transforms"))
 
-    segments = _shared_segments(texts, min_bytes)
-    segments, count = _split_crowded_anchors(segments, min_bytes, collection_segments)
+    shared = _shared_segments(texts, min_bytes)
+    segments, count = _split_crowded_anchors(shared, min_bytes, collection_segments)
     segments = segments.withColumn("digest", F.xxhash64("segment"))
     collections = max(1, math.ceil(count / collection_segments))
     sort = partial(_earliest_holders, width=min_bytes, folder=folder)
     schema = "anchor long, digest long, first int, length int, holder long"
     holders = settle(map_groups(_deal(segments, collections), "collection", sort, schema), "holders")
 
-    start = F.col("start") + F.col("first")
     repeats = segments.join(holders, _SEGMENT_KEY).where(F.col("holder") < F.col("doc_id"))
-    repeats = repeats.select(*TEXT_KEY, F.array(start).alias("starts"), F.array(start + F.col("length")).alias("ends"))
-    cut = with_spans(texts, settle(merge_spans(repeats), "repeats")).withColumn("kept", _between_spans())
+    repeats = repeats.select(*TEXT_KEY, (F.col("start") + F.col("first")).alias("start"), "length")
+    cut = with_spans(texts, merge_spans(repeats, shared.count())).withColumn("kept", _between_spans())
     return cut.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
