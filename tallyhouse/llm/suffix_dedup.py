@@ -135,22 +135,20 @@ def _deal(segments: DataFrame, collections: int) -> DataFrame:
 
 def _earliest_holders(collection: pa.Table, width: int, folder: str) -> list:
     """The stretches of segments whose windows all have the same earliest ``holder``, where a later id has them too."""
-    collection = collection.take(pc.array_sort_indices(pc.binary_length(collection["segment"]), order="descending"))
-    segments = collection["segment"].to_pylist()
-    lengths = np.fromiter(map(len, segments), np.int64)
-    symbols, common_prefixes = bwt.transform(segments, folder)
-    window_of_row = np.cumsum(common_prefixes < width, dtype=np.int32)
+    lengths = pc.binary_length(collection["segment"]).to_numpy()
+    order = np.argsort(-lengths, kind="stable")
+    collection, counts = collection.take(order), lengths[order] - width + 1
+    owners = np.repeat(np.arange(len(collection)), counts)
+    holders = collection["earliest"].to_numpy()[owners]
+
+    # Equal windows have equal anchors, so a segment that is alone under its anchor has nothing to be sorted against.
+    _, anchors, company = np.unique(collection["anchor"], return_inverse=True, return_counts=True)
+    if (has_company := company[anchors] > 1).any():
+        windows = _window_classes(collection["segment"].filter(has_company).to_pylist(), width, folder)
+        earliest = np.full(windows.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(earliest, windows, holders[has_company[owners]])
+        holders[has_company[owners]] = earliest[windows]
 
-    counts = lengths - width + 1
-    ends, windows = np.cumsum(counts), np.empty(counts.sum(), np.int32)
-    for length, strings, rows in bwt.suffix_rows(symbols, lengths):
-        if length >= width:
-            windows[ends[strings] - 1 - (length - width)] = window_of_row[rows]
-
-    owners = np.repeat(np.arange(len(segments)), counts)
-    earliest = np.full(window_of_row[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, windows, collection["earliest"].to_numpy()[owners])
-    holders = earliest[windows]
     starts, sizes = runs(owners, holders)
     repeated = holders[starts] < collection["latest"].to_numpy()[owners[starts]]
     starts, sizes = starts[repeated], sizes[repeated]
@@ -158,6 +156,19 @@ def _earliest_holders(collection: pa.Table, width: int, folder: str) -> list:
     return [*keys, ranges(0, counts)[starts], sizes + width - 1, holders[starts]]
 
 
+def _window_classes(segments: list[bytes], width: int, folder: str) -> np.ndarray:
+    """For each window of each segment in turn, a number that it shares with exactly the equal windows."""
+    lengths = np.fromiter(map(len, segments), np.int64)
+    symbols, common_prefixes = bwt.transform(segments, folder)
+    class_of_row = np.cumsum(common_prefixes < width, dtype=np.int32)
+    ends = np.cumsum(lengths - width + 1)
+    classes = np.empty(ends[-1], np.int32)
+    for length, owners, rows in bwt.suffix_rows(symbols, lengths):
+        if length >= width:
+            classes[ends[owners] - 1 - (length - width)] = class_of_row[rows]
+    return classes
+
+
 def _segments(texts: list[bytes], width: int, anchor_bytes: int) -> Pieces:
     """The runs of windows that share an anchor, each as its first window and the number of them."""
     lengths = np.fromiter(map(len, texts), np.int64)
