@@ -86,7 +86,7 @@ def _cleaned(pages: DataFrame, host: Column | str, max_ratio: float, min_pages:
     numbers = F.transform("goes", lambda goes, number: F.when(goes, number))
     return judged.select(
         "page",
-        F.array_join(F.filter("lines", lambda _, number: ~F.get("goes", number)), "\n").alias("text"),
+        F.array_join(F.zip_with("lines", "goes", lambda line, goes: F.when(~goes, line)), "\n").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce(F.array_compact(numbers), F.array().cast("array<int>")).alias("removed"),
     )
