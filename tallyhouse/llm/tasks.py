@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, StructType
 import tallyhouse
 from tallyhouse.session import estimated_bytes, setting
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import materialize
 
 # Texts are worked on in chunks of about this size, so that arrays with an entry per byte stay in the CPU's cache.
 CHUNK_BYTES = 1 << 18
@@ -46,9 +45,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` compactly to the shared folder, and free the shuffle files, which nothing needs again."""
-    spark = rows.sparkSession
-    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
-        return materialize(rows, label)
+    spark, path = rows.sparkSession, folders.scratch_folder(rows.sparkSession, label)
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
