@@ -12,6 +12,7 @@ The vectors are dealt into shards of bounded size, each with its own forest. Blo
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -99,24 +100,31 @@ class Forest:
         order = np.argsort(labels, axis=None)
         self._sorted, self._rows = labels.ravel()[order], (order // options.trees).astype(np.int32)
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` candidates."""
-        length = _lengths(query[None])[0]
-        labels = self._labels(np.append(query / length, 0)[None])[0]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of its best ``k`` candidates."""
+        lengths = _lengths(queries)
+        labels = self._labels(np.pad(queries / lengths[:, None], ((0, 0), (0, 1))))
+        return map(partial(self._ascend, k=k), query_ids, queries, lengths, labels)
+
+    def _ascend(
+        self, query_id: int, query: np.ndarray, length: float, labels: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each step goes halfway up to the depth that the candidates so far call for, and better ones raise."""
         low = high = np.searchsorted(self._sorted, labels)
         seen, best = self._ids == query_id, (self._ids[:0], np.empty(0))
-        for depth in range(self._longest_match(labels, low), -1, -1):
+        depth, needed = LABEL_BITS + 1, 0
+        while depth > needed:
+            depth = (self._longest_match(labels, low, high) + needed + 1) // 2
             free_bits = np.uint64((1 << (LABEL_BITS - depth)) - 1)
             first = np.searchsorted(self._sorted, labels & ~free_bits)
             last = np.searchsorted(self._sorted, labels | free_bits, "right")
             in_view = seen.copy()
             in_view[self._rows[ranges(np.append(first, high), np.append(low - first, last - high))]] = True
             rows, seen, low, high = np.flatnonzero(in_view ^ seen), in_view, first, last
-            if len(rows):
-                scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-                best = _top(np.append(best[0], self._ids[rows]), np.append(best[1], scores), k)
-            if len(best[0]) == k and self._is_enough(best[1][-1] / length / self._length, depth):
-                break
+            scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            best = _top(np.append(best[0], self._ids[rows]), np.append(best[1], scores), k)
+            if len(best[0]) == k:
+                needed = self._sure_depth(best[1][-1] / length / self._length)
         return best
 
     def _labels(self, directions: np.ndarray) -> np.ndarray:
@@ -130,24 +138,30 @@ class Forest:
             labels[part, :, 1:] = np.packbits(sides).reshape(-1, trees, LABEL_BITS // 8)
         return labels.view(">u8")[:, :, 0].astype(np.uint64)
 
-    def _longest_match(self, labels: np.ndarray, places: np.ndarray) -> int:
-        """The descent. In a sorted array, the longest common prefix is that with a neighbour of the query's place."""
-        differences = self._sorted.take([places - 1, places], mode="clip") ^ labels
-        return LABEL_BITS - int(differences.min()).bit_length()
+    def _longest_match(self, labels: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
+        """The longest prefix that the query shares with a label outside each tree's range from ``low`` to ``high``.
+
+        In a sorted array that label lies next to the range. From empty ranges this is the descent, and from
+        then on it lets the ascent skip the depths at which nothing new would come into view.
+        """
+        places = np.stack([low - 1, high])
+        differences = (self._sorted.take(places, mode="clip") ^ labels)[(places >= 0) & (places < len(self._sorted))]
+        return LABEL_BITS - int(differences.min(initial=(1 << LABEL_BITS) - 1)).bit_length()
 
-    def _is_enough(self, cosine: float, depth: int) -> bool:
-        """Whether a vector at this angle shares ``depth`` bits with the query in some tree, surely enough."""
-        same_bit = 1 - math.acos(np.clip(cosine, -1, 1)) / math.pi
-        return (1 - same_bit**depth) ** self._options.trees < 1 - self._options.target_recall
+    def _sure_depth(self, cosine: float) -> int:
+        """The longest prefix that a vector at this angle shares with the query in some tree, surely enough."""
+        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+        missed = (1 - same_bit ** np.arange(1, LABEL_BITS + 1)) ** self._options.trees
+        return int(np.count_nonzero(missed < 1 - self._options.target_recall))
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, options: ForestOptions) -> Iterator[pa.RecordBatch]:
     indexed, asking = _by_length(shard), _by_length(block)
     results = {}
     for length in indexed.keys() & asking.keys():
-        forest = Forest(*indexed[length], options)
-        for query_id, query in zip(*asking[length], strict=True):
-            results.setdefault(query_id, []).append(forest.search(query_id, query, k))
+        forest, (query_ids, queries) = Forest(*indexed[length], options), asking[length]
+        for query_id, best in zip(query_ids, forest.search(query_ids, queries, k), strict=True):
+            results.setdefault(query_id, []).append(best)
     for query_id, found in results.items():
         ids, scores = _top(*map(np.concatenate, zip(*found, strict=True)), k)
         yield pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)

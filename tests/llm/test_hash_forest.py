@@ -49,7 +49,8 @@ def test_a_full_ascent_over_many_shards_and_blocks_is_exact(spark):
 def test_a_search_among_clusters_scores_few_of_the_vectors(monkeypatch):
     scored, top = set(), hash_forest._top
     monkeypatch.setattr(hash_forest, "_top", lambda ids, *rest: scored.update(ids) or top(ids, *rest))
-    ids, _ = Forest(np.arange(3000), VECTORS["clustered"], ForestOptions()).search(0, VECTORS["clustered"][0], 10)
+    forest = Forest(np.arange(3000), VECTORS["clustered"], ForestOptions())
+    [(ids, _)] = forest.search(np.arange(1), VECTORS["clustered"][:1], 10)
     assert len(ids) == 10 and ids.max() < 100 and len(scored) < 1000
 
 
