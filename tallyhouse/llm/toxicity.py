@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, flattened, runs
-from tallyhouse.llm.tasks import chunks, document_texts, map_batches, map_texts, spread, text_of
+from tallyhouse.llm.tasks import chunks, document_texts, map_batches, map_texts, settle, spread, text_of
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.parquet import materialize
 
@@ -137,7 +137,7 @@ def _choose_cues(texts: DataFrame, max_cues: int) -> np.ndarray:
         yield [used, counts[0, used], counts[1, used]]
 
     counts = map_batches(texts, count, "slot int, overall int, toxic int").groupBy("slot")
-    counts = materialize(counts.agg(F.sum("overall").alias("overall"), F.sum("toxic").alias("toxic")), "terms")
+    counts = settle(counts.agg(F.sum("overall").alias("overall"), F.sum("toxic").alias("toxic")), "terms")
     totals = counts.where(F.col("slot") == TERM_SLOTS).agg(F.try_divide(F.sum("toxic"), F.sum("overall")))
     toxic, expected = F.col("toxic"), F.col("overall") * (totals.first()[0] or 1.0)
     surprise = toxic * F.log(toxic / expected) - toxic + expected
