@@ -11,6 +11,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.operators.credits import daily_credits
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.objects import credit_logs
@@ -50,11 +51,19 @@ def detect_credit_anomalies(
     - ``spike``: a single costly day of one entity;
     - ``step_up`` or ``step_down``: the first day of an entity's new level;
     - ``stopped``: the first day of a regular entity's silence;
+    - ``costly_start``: a day of a new entity, which has no normal yet, far above its service's usual days;
     - ``surge``: a day on which a service's entities were high together. It names no entity.
+
+    A service's usage without an entity name counts as one more entity.
     """
-    days = _with_spread(_with_baseline(usage)).where(F.col("known_days") >= MIN_BASELINE_DAYS)
-    findings = _entity_findings(days, spike_score, change_score)
-    return findings.unionByName(_surges(days, change_score), allowMissingColumns=True)
+    days, has_normal = _with_spread(_with_baseline(usage)), F.col("known_days") >= MIN_BASELINE_DAYS
+    return union_all(
+        [
+            _entity_findings(days.where(has_normal), spike_score, change_score),
+            _costly_starts(days.where(~has_normal), spike_score),
+            _surges(days.where(has_normal), change_score),
+        ]
+    )
 
 
 def _history() -> WindowSpec:
@@ -63,8 +72,8 @@ def _history() -> WindowSpec:
 
 def _with_baseline(usage: DataFrame) -> DataFrame:
     """Each entity's active days with their log ``level``, and statistics of the days around them."""
-    named = credit_logs(usage).where(F.col("entity_name").isNotNull())
-    days = daily_credits(named, "entity_name").where(F.col("credits") > 0).withColumn("level", F.ln("credits"))
+    days = daily_credits(credit_logs(usage), "entity_name").where(F.col("credits") > 0)
+    days = days.withColumn("level", F.ln("credits"))
     before, just_before = _history().rowsBetween(-BASELINE_DAYS, -1), _history().rowsBetween(-LASTING_DAYS, -1)
     ahead = _history().rowsBetween(0, LASTING_DAYS - 1)
     known_days = F.count("*").over(before)
@@ -81,12 +90,17 @@ def _with_baseline(usage: DataFrame) -> DataFrame:
 
 
 def _with_spread(days: DataFrame) -> DataFrame:
-    """Add the ``normal`` level, its ``spread``, and ``log_end``, the service's last day."""
+    """Add the ``normal`` level, its ``spread``, and the service's usual level and first and last day."""
     quartiles, known, own = F.col("quartiles"), F.col("known_days"), F.col("own_spread")
     days = days.withColumns({"normal": quartiles[1], "own_spread": (quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS})
     days = materialize(days.drop("quartiles"), "credit-baselines")
+    settled_level = F.when(known >= MIN_BASELINE_DAYS, F.col("level"))
     services = days.groupBy("service_type").agg(
-        F.avg(F.when(known >= PRIOR_DAYS, own)).alias("service_spread"), F.max("usage_date").alias("log_end")
+        F.avg(F.when(known >= PRIOR_DAYS, own)).alias("service_spread"),
+        F.avg(settled_level).alias("peer_level"),
+        F.stddev(settled_level).alias("peer_spread"),
+        F.min("usage_date").alias("log_start"),
+        F.max("usage_date").alias("log_end"),
     )
     pooled = (known * own**2 + PRIOR_DAYS * F.coalesce("service_spread", own) ** 2) / (known + PRIOR_DAYS)
     joined = skew_safe_join(days, materialize(services, "service-spreads"), ["service_type"])
@@ -127,6 +141,16 @@ def _entity_findings(days: DataFrame, spike_score: float, change_score: float) -
     return marked.select("service_type", "entity_name", F.inline(F.array_compact(findings)))
 
 
+def _costly_starts(first_days: DataFrame, min_score: float) -> DataFrame:
+    """Judge new entities by their peers. In the first days of a log every entity looks new, so none counts as such."""
+    score = (F.col("level") - F.col("normal")) / F.greatest("peer_spread", F.lit(MIN_SPREAD))
+    is_new = F.datediff("usage_date", "log_start") >= LASTING_DAYS
+    is_costly = is_new & _is_far("level") & (score >= min_score)
+    costly = first_days.withColumn("normal", F.col("peer_level")).where(is_costly)
+    finding = _finding("costly_start", F.col("usage_date"), F.col("credits"), score)
+    return costly.select("service_type", "entity_name", F.inline(F.array(finding)))
+
+
 def _finding(kind: str, day: Column, credits: Column, score: Column) -> Column:
     return F.struct(
         day.alias("usage_date"),

@@ -129,6 +129,19 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
     )
 
 
+def test_a_new_entity_is_judged_by_its_peers_and_unnamed_usage_by_its_own_past(spark):
+    usage = usage_of(
+        spark,
+        60,
+        OLD=lambda number: 10,
+        UNNAMED=lambda number: 200 if number == 30 else 20,
+        MODEST=lambda number: 15 if number >= 58 else None,
+        BURNING=lambda number: 900 if number >= 59 else None,
+    ).replace("UNNAMED", None)
+    found = anomalies.detect_credit_anomalies(usage).select("entity_name", "kind", "usage_date")
+    assert_rows(found, [("BURNING", "costly_start", day(59)), (None, "spike", day(30))])
+
+
 def test_a_rise_shared_by_noisy_entities_is_one_surge(spark):
     noise = random.Random(2)
 
