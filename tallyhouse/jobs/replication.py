@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import literal_table, union_all
 from tallyhouse.jobs.governance import POLICY_TABLE, stored_policies
-from tallyhouse.operators.changes import changes_by, count_changes
+from tallyhouse.operators.changes import changes_by, count_changes, have_same_digest
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.parquet import materialize
@@ -129,7 +129,7 @@ def _refresh_table(primary: Site, replica: Site, name: str) -> _Refresh:
         return _Refresh(name, inserted=count, deleted=0, row_count=count, rewritten=True)
 
     stored = target.read()
-    inserted, deleted = count_changes(rows, stored)
+    inserted, deleted = (0, 0) if have_same_digest(rows, stored) else count_changes(rows, stored)
     differs = inserted + deleted > 0 or rows.dtypes != stored.dtypes
     if differs:
         stored = target.replace(rows)

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallyhouse.frames import require_columns
 from tallyhouse.functions.times import timestamp, yesterday
@@ -83,3 +84,18 @@ def changes_by(primary: DataFrame, replica: DataFrame, by: Column) -> DataFrame:
 def count_changes(primary: DataFrame, replica: DataFrame) -> tuple[int, int]:
     """``changes_by`` for whole tables."""
     return tuple(changes_by(primary, replica, F.lit(0).alias("all")).drop("all").first() or (0, 0))
+
+
+def have_same_digest(primary: DataFrame, replica: DataFrame) -> bool:
+    """Whether two tables can be seen to be equal without a shuffle, by their counts and the sums of two row hashes.
+
+    Spark's hash skips nulls, so each column goes in with a flag. That does not reach the nulls inside nested
+    values, and tables that have such columns never pass.
+    """
+    is_flat = all(isinstance(column.dataType, AtomicType) for column in primary.schema)
+    if not is_flat or primary.dtypes != replica.dtypes or primary.count() != replica.count():
+        return False
+    names = [f"column_{index}" for index in range(len(primary.columns))]
+    flagged = [part for name in names for part in (F.isnull(name), F.col(name))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *flagged).cast("decimal(28)")) for seed in range(2)]
+    return primary.toDF(*names).agg(*sums).first() == replica.toDF(*names).agg(*sums).first()

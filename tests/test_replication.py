@@ -6,7 +6,7 @@ from tallyhouse.jobs import replication
 from tallyhouse.jobs.governance import POLICY_TABLE, GovernedReader, store_policies
 from tallyhouse.jobs.provisioning import reset_segment_mapping
 from tallyhouse.operators import failover
-from tallyhouse.operators.changes import count_changes, replica_diff
+from tallyhouse.operators.changes import count_changes, have_same_digest, replica_diff
 from tallyhouse.plans import AS_OF
 from tallyhouse.policies import CUSTOMER_POLICY, SEGMENT_MAPPING_TABLE
 from tallyhouse.sources import site
@@ -101,6 +101,16 @@ def test_changes_are_counted_whatever_the_columns_are_called(spark):
     assert count_changes(literal_table(spark, ours, schema), literal_table(spark, theirs, schema)) == (2, 1)
 
 
+def test_digests_ignore_order_but_not_where_nulls_lie_or_how_often_rows_repeat(spark):
+    def table(*rows: tuple):
+        return literal_table(spark, rows, "x string, y string")
+
+    one, other = ("a", None), (None, "a")
+    assert have_same_digest(table(one, other, other), table(other, one, other))
+    assert not have_same_digest(table(one, other, other), table(one, one, other))
+    assert not have_same_digest(*(table(row).select(F.array("x", "y")) for row in (one, other)))
+
+
 def test_refresh_rewrites_only_members_that_differ(spark, primary, replica):
     members = ["same", "grown", "retyped"]
     for name in [*members, "private"]:
