@@ -8,6 +8,7 @@ that a third of all documents share therefore weighs no more in its bucket than
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -92,6 +93,8 @@ def repeated_spans(
     texts = texts.where(F.col("doc_id").isNotNull())
     pieces = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_piece
     buckets = _buckets(texts, pieces / passes)
+    # Which pieces a task settles itself depends on their order, and a task that runs again must send the same.
+    texts = texts.sortWithinPartitions(TEXT_KEY)
 
     def count(share: int) -> DataFrame:
         pack = partial(_pack, cut=cut, with_first=with_first, buckets=buckets, share=share, passes=passes)
@@ -172,15 +175,13 @@ def _pack(
 
 
 def _without_repeated_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out rows that were seen shortly before. All copies of a row would tie for being the earliest."""
-    seen = set()
+    """Sorted rows, each once. All copies of a row would tie for being the earliest."""
+    last = None
     for part in parts:
-        keys = zip(*(part[name].to_pylist() for name in TEXT_KEY), strict=True)
-        if fresh := {key: index for index, key in enumerate(keys) if key not in seen}:
-            if len(seen) > PIECES_IN_MEMORY:
-                seen.clear()
-            seen.update(fresh)
-            yield part.take(list(fresh.values()))
+        keys = [last, *zip(*(part[name].to_pylist() for name in TEXT_KEY), strict=True)]
+        if keys[-1] != last:
+            yield part.filter([key != before for before, key in pairwise(keys)])
+        last = keys[-1]
 
 
 def _count(packets: pa.Table, with_first: bool, buckets: int) -> list:

@@ -59,7 +59,8 @@ def near_duplicates(
 
     tiles = materialize(_tiles(classes, shard_masks(classes.count(), radius, shard_size), tile_size), "tiles")
     links = map_batches(_tile_pairs(tiles, radius), partial(_link, radius=radius), "src long, dst long")
-    labels = classes.join(components(links), "node", "left")
+    # A task that runs again may choose other links for the same groups, so they are written before any shuffle.
+    labels = classes.join(components(materialize(links, "links")), "node", "left")
     labels = labels.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return members.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 

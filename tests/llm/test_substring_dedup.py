@@ -38,7 +38,7 @@ def test_windows_are_judged_on_the_input_and_the_rest_keeps_its_layout(spark):
 
 
 def test_a_task_sends_a_common_window_only_once():
-    copies = pa.record_batch({"doc_id": [*range(1000), *[0] * 1000], "checksum": [7] * 2000, "text": [b"a b c"] * 2000})
+    copies = pa.record_batch({"doc_id": [*[0] * 1000, *range(1000)], "checksum": [7] * 2000, "text": [b"a b c"] * 2000})
     cut = partial(substring_dedup._windows, width=3)
     pending, settled = repeats._pack(iter([copies]), cut, with_first=False, buckets=10, share=0, passes=1)
     assert pending[2].to_pylist() == [[0]]
