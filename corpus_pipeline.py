@@ -6,11 +6,14 @@ empty. Rows with a null or repeated id are judged by their text like any other,
 of one another.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, decontamination, line_dedup, simhash, toxicity
 from tallyhouse.llm.queries import default_vocabulary
+from tallyhouse.session import build_session
 from tallyhouse.sources import folders
 from tallyhouse.sources.parquet import read_table, write_table
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folders.child(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("--output-dir", required=True, help="where the result of each stage is stored")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
