@@ -21,7 +21,7 @@ from tallyhouse.llm.transducer import MergeTransducer, Utf8Stream
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker remembers the ids of up to so many pieces, none longer than this.
-CACHED_PIECES, CACHED_PIECE_CHARS = 300_000, 32
+CACHED_PIECES, CACHED_PIECE_CHARS = 200_000, 32
 _IDS_PER_FEED = 1024
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flattened, ranges
-from tallyhouse.llm.tasks import ship_library
+from tallyhouse.llm.tasks import prepare_workers
 
 LABEL_BITS = 56
 MAX_TREES = 1 << (64 - LABEL_BITS)
@@ -64,7 +64,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = _parts(vectors, options.shard_values, options), _parts(queries, options.block_values, options)
     indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))

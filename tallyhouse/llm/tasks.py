@@ -17,11 +17,13 @@ import tallyhouse
 from tallyhouse.session import estimated_bytes, setting
 from tallyhouse.sources import folders
 
+BATCH_BYTES = 4 << 20
 # Texts are worked on in chunks of about this size, so that arrays with an entry per byte stay in the CPU's cache.
 CHUNK_BYTES = 1 << 18
 # A table under this size may well be a single Parquet row group, which only one task can read.
 ONE_ROW_GROUP_BYTES = 64 << 20
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "tallyhouse.zip"
 
@@ -66,7 +68,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of ``schema``, as arrays or lists."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -77,7 +79,7 @@ def map_batches(
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that returns the columns of ``schema``. The caller bounds the groups."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -88,7 +90,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable],
 
 def map_texts(spark: SparkSession, text: Column, work: Callable[[list], Iterable], result_type: str) -> Column:
     """A column with one value for each text, computed by ``work`` from a chunk of texts at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
     layout = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -100,7 +102,17 @@ def map_texts(spark: SparkSession, text: Column, work: Callable[[list], Iterable
     return run(text)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session has chosen their size.
+
+    Spark's default batch is held several times over by the JVM and the worker, outside the heap.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted to them as an archive."""
     context, package = spark.sparkContext, Path(tallyhouse.__file__).parent
     if not package.is_dir() or any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):

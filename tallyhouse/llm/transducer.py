@@ -12,7 +12,7 @@ from itertools import pairwise
 from os.path import commonprefix
 
 # When so many transitions are known, all are forgotten. That bounds memory and never changes the output.
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 300_000
 
 _NEVER = 1 << 62
 
