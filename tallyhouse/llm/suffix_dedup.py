@@ -8,8 +8,9 @@ way that equal strings always share one:
    whose long anchors occur nowhere else cannot repeat, so it is left out.
 2. The rest is cut by short anchors, which give longer segments that overlap less. These are dealt out by
    anchor, each distinct segment once.
-3. Each collection's suffixes are sorted column by column (see ``bwt``). Neighbours with a common prefix
-   of ``min_bytes`` start with the same window, and the smallest id among them keeps it.
+3. In each collection, the suffixes of all segments that share an anchor are sorted column by column (see
+   ``bwt``). Neighbours with a common prefix of ``min_bytes`` start with the same window, and the smallest id
+   that holds any of them keeps it.
 """
 
 import math
