@@ -27,9 +27,11 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 TERM_SLOTS = 1 << 22
 
 _STEPS, _LEARNING_RATE = 600, 0.1
-# The penalty on a unit of weight, in units of one toxic example's loss.
-_SPARSITY = 0.1
+# The penalty on a unit of the strongest cue's weight, in units of one toxic example's loss.
+_SPARSITY = 0.05
 _TYPICAL_WORDS = 300
+# The prominence of a term that occurs once in a very short text.
+_PROMINENCE_UNIT = 256
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,9 @@ def train(
         sample = materialize(sample.withColumn(name, F.lit(True)), "examples")
         texts = texts.join(F.broadcast(sample), "doc_id", "left").fillna({name: False})
 
-    cues = _choose_cues(texts, max_cues)
+    cues, surprises = _choose_cues(texts, max_cues)
     examples = _examples(texts.where(F.col("is_toxic") | F.col("is_unlabelled")), cues).toArrow().sort_by("doc_id")
-    return ToxicityModel(cues, _fit(examples, len(cues), prior))
+    return ToxicityModel(cues, _fit(examples, surprises, prior))
 
 
 def train_from_labels(documents: DataFrame, labels: DataFrame, **options: int) -> ToxicityModel:
@@ -119,31 +121,49 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64) & (TERM_SLOTS - 1)
 
 
-def _choose_cues(texts: DataFrame, max_cues: int) -> np.ndarray:
-    """The terms that most surely occur in more of the toxic examples than their spread over the corpus explains."""
+def _choose_cues(texts: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that stand out most in the toxic examples against the whole corpus, and by how much each does.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        # One further slot counts the documents themselves.
-        counts = np.zeros((2, TERM_SLOTS + 1), np.int32)
-        for chunk in chunks(batches, "text"):
-            is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)
-            owners, slots = _terms(Words.of(chunk["text"].to_pylist()))
-            pairs = np.sort(slots << 32 | owners)
-            pairs = pairs[runs(pairs)[0]]
-            np.add.at(counts[0], pairs >> 32, np.int32(1))
-            np.add.at(counts[1], pairs[is_toxic[pairs & 0xFFFFFFFF]] >> 32, np.int32(1))
-            counts[:, TERM_SLOTS] += len(chunk), is_toxic.sum()
-        used = np.flatnonzero(counts[0])
-        yield [used, counts[0, used], counts[1, used]]
-
-    counts = map_batches(texts, count, "slot int, overall int, toxic int").groupBy("slot")
-    counts = settle(counts.agg(F.sum("overall").alias("overall"), F.sum("toxic").alias("toxic")), "terms")
+    A term needs two toxic examples, so that the subject of a single one is not taken for a cue.
+    """
+    counts = map_batches(texts, _count_terms, "slot int, overall long, toxic long, examples int").groupBy("slot")
+    counts = settle(counts.agg(*(F.sum(name).alias(name) for name in ("overall", "toxic", "examples"))), "terms")
     totals = counts.where(F.col("slot") == TERM_SLOTS).agg(F.try_divide(F.sum("toxic"), F.sum("overall")))
     toxic, expected = F.col("toxic"), F.col("overall") * (totals.first()[0] or 1.0)
     surprise = toxic * F.log(toxic / expected) - toxic + expected
-    best = counts.where((toxic > expected) & (toxic > 1) & (F.col("slot") < TERM_SLOTS))
-    best = best.orderBy(surprise.desc(), "slot").limit(max_cues)
-    return np.sort(best.toArrow()["slot"].to_numpy())
+    best = counts.where((toxic > expected) & (F.col("examples") > 1) & (F.col("slot") < TERM_SLOTS))
+    best = best.select("slot", surprise.alias("surprise")).orderBy(F.desc("surprise"), "slot").limit(max_cues)
+    slots, surprises = best.toArrow().sort_by("slot").columns
+    return slots.to_numpy(), surprises.to_numpy()
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Per slot: its prominence in all of a task's texts and in the toxic ones, and the number of those with it.
+
+    Prominence rises with repetition and falls with the length of the text, since a long one has many rare terms
+    by chance. It is a whole number, so that sums come out the same in any order. One further slot counts the texts.
+    """
+    overall, toxic = np.zeros((2, TERM_SLOTS + 1), np.int64)
+    examples = np.zeros(TERM_SLOTS + 1, np.int32)
+    for chunk in chunks(batches, "text"):
+        is_toxic, words = chunk["is_toxic"].to_numpy(zero_copy_only=False), Words.of(chunk["text"].to_pylist())
+        owners, slots = _terms(words)
+        pairs, repeats = np.unique(slots << 32 | owners, return_counts=True)
+        slots, owners = pairs >> 32, pairs & 0xFFFFFFFF
+        prominence = np.ceil(_PROMINENCE_UNIT * np.log2(1 + repeats / _sizes(words)[owners])).astype(np.int64)
+        in_toxic = np.flatnonzero(is_toxic[owners])
+        np.add.at(overall, slots, prominence)
+        np.add.at(toxic, slots[in_toxic], prominence[in_toxic])
+        np.add.at(examples, slots[in_toxic], np.int32(1))
+        overall[TERM_SLOTS] += len(chunk)
+        toxic[TERM_SLOTS] += is_toxic.sum()
+    used = np.flatnonzero(overall)
+    yield [used, overall[used], toxic[used], examples[used]]
+
+
+def _sizes(words: Words) -> np.ndarray:
+    """The length of each text, on a scale that puts an empty one at 1 and a typical one at 2."""
+    return 1 + np.diff(words.bounds) / _TYPICAL_WORDS
 
 
 def _features(texts: list[str], cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +174,7 @@ def _features(texts: list[str], cues: np.ndarray) -> tuple[np.ndarray, np.ndarra
     is_cue[cues] = True
     hits = np.flatnonzero(is_cue[slots])
     cells, counts = np.unique(owners[hits] << 32 | np.searchsorted(cues, slots[hits]), return_counts=True)
-    lengths = np.log((np.diff(words.bounds) / _TYPICAL_WORDS + 1) / 2)
+    lengths = np.log(_sizes(words) / 2)
     rows = np.concatenate([cells >> 32, np.tile(np.arange(len(texts)), 2)])
     columns = np.concatenate([cells & 0xFFFFFFFF, np.repeat([len(cues), len(cues) + 1], len(texts))])
     return rows, columns, np.concatenate([np.log2(1 + counts), lengths, np.ones(len(texts))])
@@ -175,19 +195,21 @@ def _examples(texts: DataFrame, cues: np.ndarray) -> DataFrame:
     return by_id.agg(F.min(F.struct("columns", "values")).alias("row")).select("*", "row.*").drop("row")
 
 
-def _fit(examples: pa.Table, cue_count: int, prior: float) -> np.ndarray:
+def _fit(examples: pa.Table, surprises: np.ndarray, prior: float) -> np.ndarray:
     """Minimise the non-negative risk by Adam.
 
-    Cues can only raise a score, and those of little use fall to zero. Length can only lower it, to offset the
-    cues that a long text has by chance.
+    Cues can only raise a score, and those of little use fall to zero. The less a cue stood out in the corpus, the
+    more its weight costs, so an example is explained by its best attested cue. Length can only lower a score, to
+    offset the cues that a long text has by chance.
     """
+    cue_count = len(surprises)
     weights = np.zeros(cue_count + 2)
     toxic, unlabelled = (examples[name].to_numpy() for name in ("is_toxic", "is_unlabelled"))
     if prior == 0 or not toxic.any():
         return np.append(weights[:-1], -np.inf)
     rows = np.repeat(np.arange(len(examples)), examples["columns"].combine_chunks().value_lengths())
     columns, values = flattened(examples["columns"]).astype(np.intp), flattened(examples["values"])
-    penalty = _SPARSITY * prior / toxic.sum()
+    penalty = _SPARSITY * prior / toxic.sum() * np.sqrt(surprises.max(initial=1) / np.maximum(surprises, 1))
     toxic, unlabelled = prior * toxic / toxic.sum(), unlabelled / unlabelled.sum()
 
     weights[-1], mean, variance = np.log(prior), 0, 0

@@ -49,6 +49,17 @@ def test_the_sample_bounds_only_the_fit(spark, corpus):
     assert len(outcomes) == corpus.count() - 1 and np.mean(outcomes) > 0.97
 
 
+def test_a_repeated_insult_outranks_the_rare_words_that_long_toxic_texts_share(spark):
+    random, jargon = Random(3), " ".join(f"{number}x" for number in range(100, 200))
+    rows = [(number, plain.prose(random, 40, vocabulary=50)) for number in range(100)]
+    rows += [(number, f"{plain.prose(random, 40, vocabulary=50)} grumb grumb grumb") for number in (100, 101)]
+    rows += [(number, f"{plain.prose(random, 3000, vocabulary=50)} {jargon}") for number in (102, 103, 104)]
+    confirmed = literal_table(spark, [(number,) for number in range(100, 105)], "doc_id long")
+    model = toxicity.train(plain.documents(spark, rows), confirmed, prior=5 / len(rows), max_cues=4)
+    insult, shop_talk = model.scores(["grumb grumb grumb", jargon])
+    assert shop_talk < toxicity.THRESHOLD < insult
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     rows = [*enumerate(plain.ODD_TEXTS), (None, "fine"), (3, "one"), (20, plain.prose(Random(2), 200_000, 800))]
     documents = plain.documents(spark, [*rows, (None, "grumb snarl"), (21, "fine " * 5000 + "grumb snarl zörk " * 9)])
