@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 
@@ -26,14 +27,16 @@ FEATURES = (
     "in_main_container",
     "page_has_article",
     "page_has_container",
+    "in_headline_flow",
 )
 
-# Elements by how they lay out: those that start a new block, have no end tag, or show no text of the page.
+# Elements by how they lay out: those that start a new block, divide the page, have no end tag, or show no text.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 _BLOCK = _PROSE | set(
     """address article aside body center details dialog div dl fieldset figure footer form header hgroup hr html
     legend main menu nav ol search section summary table tbody tfoot thead tr ul""".split()
 )
+_DIVISIONS = _BLOCK - _PROSE - set("dl figure ol table tbody tfoot thead tr ul".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -75,14 +78,17 @@ class _Element:
     words_below: int = 0
     paragraph_words: float = 0
     holds_headline: bool = False
+    # The nearest enclosing element that groups blocks, other than a list, table or quotation.
+    division: "_Element | None" = None
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class _Block:
     text: str
     words: int
     link_density: float
     element: _Element
+    in_headline_flow: bool = False
 
     @property
     def plain_words(self) -> int:
@@ -95,7 +101,12 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     _mark_regions(reader.elements, reader.blocks)
-    _mark_main_container(reader.elements, [block for block in reader.blocks if not block.element.in_furniture])
+    candidates = [block for block in reader.blocks if not block.element.in_furniture]
+    headlines = (block for block in candidates if block.element.tag == "h1")
+    headline = max(headlines, key=lambda block: block.plain_words, default=None)
+    _mark_main_container(reader.elements, candidates, headline)
+    if headline:
+        _mark_headline_flow(candidates, headline)
 
     has_article = any(block.element.in_article and not block.element.in_furniture for block in reader.blocks)
     has_container = any(block.element.in_main_container for block in reader.blocks)
@@ -105,7 +116,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
         element = block.element
         kind = element.tag == "h1", element.tag in _PROSE
         place = element.in_furniture, element.in_article, element.in_main_container, has_article, has_container
-        rows.append((*shallow[index + 1], *shallow[index], *shallow[index + 2], *kind, *place))
+        rows.append((*shallow[index + 1], *shallow[index], *shallow[index + 2], *kind, *place, block.in_headline_flow))
     return [block.text for block in reader.blocks], np.array(rows, float).reshape(-1, len(FEATURES))
 
 
@@ -161,6 +172,7 @@ class _BlockReader(HTMLParser):
         hidden = tag in _UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
         is_link = tag == "a" and "href" in attributes
         element = _Element(tag, parent, unseen=parent.unseen or bool(hidden), in_link=parent.in_link or is_link)
+        element.division = parent if parent.tag in _DIVISIONS else parent.division
         if tag in _BLOCK:
             names = " ".join(attributes.get(key, "") for key in ("id", "class", "role"))
             words = set() if tag in ("html", "body") else {word.lower() for word in _NAME_PART.findall(names)}
@@ -198,7 +210,7 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         element.in_article |= element.parent.in_article
 
 
-def _mark_main_container(elements: list[_Element], blocks: list[_Block]) -> None:
+def _mark_main_container(elements: list[_Element], blocks: list[_Block], headline: _Block | None) -> None:
     """Mark the element with the most running text. That which stands with the headline counts fourfold."""
     for block in blocks:
         is_whole_element = block.element.parent and block.element.words_below == block.plain_words
@@ -206,8 +218,7 @@ def _mark_main_container(elements: list[_Element], blocks: list[_Block]) -> None
         container.paragraph_words += block.plain_words
         if container.parent and not container.holds_headline:
             container.parent.paragraph_words += block.plain_words / 2
-    if headlines := [block for block in blocks if block.element.tag == "h1"]:
-        headline = max(headlines, key=lambda block: block.plain_words)
+    if headline:
         container = headline.element
         while container.parent and container.words_below < headline.plain_words + _ARTICLE_MIN_WORDS:
             container = container.parent
@@ -217,3 +228,13 @@ def _mark_main_container(elements: list[_Element], blocks: list[_Block]) -> None
     main.in_main_container = main.tag not in ("", "html", "body")
     for element in elements[1:]:
         element.in_main_container |= element.parent.in_main_container
+
+
+def _mark_headline_flow(blocks: list[_Block], headline: _Block) -> None:
+    """Mark the headline and the blocks that follow it in the same division, up to the first that lies in another.
+
+    That outlines an article which has no element of its own.
+    """
+    following = blocks[blocks.index(headline) :]
+    for block in takewhile(lambda block: block.element.division is headline.element.division, following):
+        block.in_headline_flow = True

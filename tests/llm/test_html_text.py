@@ -36,6 +36,8 @@ LAYOUTS = {
     "divisions as paragraphs": f"""<div>{LINKS}</div><div><h1>Harbour reopens</h1><div>{FIRST}</div>
         <div>What next?</div><div>Yes.</div><div>{SECOND}</div></div><div>{LINKS}</div>
         <div>Made by the sea since 1900.</div>""",
+    "no element of its own": f"""<body><div><p>{OPINION}</div>{LINKS}<h1>Harbour reopens</h1>{STORY}{LINKS}<div>
+        <h3>Your say</h3><p>{OPINION}</div><p>Made by the sea since 1900.</body>""",
 }
 
 
