@@ -10,13 +10,13 @@ from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.frames import literal_table
 from tallyhouse.operators.joins import within_range
 from tallyhouse.session import cached, is_small
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import write_once, write_table
+from tallyhouse.sources.parquet import is_complete, write_once, write_table
 
 # Turns the name of a time column into partition numbers that rise with time.
 Partitioning = Callable[[str], Column]
@@ -130,16 +130,23 @@ class Ledger:
     It takes the place of streaming state that could never be evicted. Rows are stored sorted by
     ``key``, a column that grows with time and in which matching rows are equal, such as a date
     or an order number.
+
+    Every ``fan_in`` deliveries are compacted into one span, every ``fan_in`` of those into a longer one, and so
+    on. The folders that a delivery reads, and the times that a row is copied, thus grow only with the logarithm
+    of the number of deliveries. Delivery 0, which is often all of history, is never copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.path = path
         self.key = key
+        self.fan_in = fan_in
 
     def record(self, rows: DataFrame, delivery: int) -> DataFrame:
         """Store a delivery's rows unless they are stored already, and return them."""
-        return write_once(rows.sortWithinPartitions(self.key), f"{self.path}/delivery={delivery}")
+        return write_once(rows.sortWithinPartitions(self.key), self._folder(range(delivery, delivery + 1)))
 
     def earlier(self, delivery: int, recorded: DataFrame) -> DataFrame:
         """The rows from before ``delivery`` that share a key with its ``recorded`` rows, and maybe others.
@@ -149,8 +156,29 @@ class Ledger:
         """
         if delivery == 0:
             return recorded.limit(0)
-        schema = StructType([*recorded.schema, StructField("delivery", LongType())])
-        stored = self.spark.read.schema(schema).parquet(self.path).where(F.col("delivery") < delivery)
-        near = within_range(stored, recorded, self.key)
+        near = within_range(self._read(self._spans_before(delivery), recorded.schema), recorded, self.key)
         keys = recorded.select(self.key)
         return (near.join(keys, self.key, "left_semi") if is_small(keys) else near).select(recorded.columns)
+
+    def _spans_before(self, delivery: int) -> list[range]:
+        """The fewest spans that hold each earlier delivery once. They follow from the number, without a listing."""
+        spans, end, size = [range(1)], delivery, 1
+        while end > 1:
+            if (end - 1) % (size * self.fan_in) == 0:
+                size *= self.fan_in
+            else:
+                spans.append(range(end - size, end))
+                end -= size
+        return spans
+
+    def _read(self, spans: Sequence[range], schema: StructType) -> DataFrame:
+        """The rows of ``spans``. One that is missing, or whose compaction was stopped, is first made from its parts."""
+        for span in spans:
+            if len(span) > 1 and not is_complete(self.spark, self._folder(span)):
+                size = len(span) // self.fan_in
+                parts = self._read([range(first, first + size) for first in span[::size]], schema)
+                write_table(parts.hint("rebalance", self.key).sortWithinPartitions(self.key), self._folder(span))
+        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
+
+    def _folder(self, span: range) -> str:
+        return f"{self.path}/delivery={span[0]}" if len(span) == 1 else f"{self.path}/deliveries-{span[0]}-{span[-1]}"
