@@ -13,6 +13,7 @@ from tallyhouse.operators.sales import PERIODS, PLACE, OrderSelection
 from tallyhouse.plans import registry
 from tallyhouse.session import build_session
 from tallyhouse.sources.account import Account
+from tallyhouse.sources.folders import temporary_scratch
 from tallyhouse.streaming.files import load_new_files
 from tallyhouse.streaming.registry import STREAM_JOBS, open_stream_job
 
@@ -59,11 +60,13 @@ def _run(options: argparse.Namespace) -> None:
     query = registry.named_queries()[options.query]
     chosen = {name: value for name, value in vars(options).items() if name not in _RUN_OPTIONS}
     arguments = query_arguments(query, chosen)
-    result = query(build_session(), options.data_dir, **arguments)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=False)
+    spark = build_session()
+    with temporary_scratch(spark):
+        result = query(spark, options.data_dir, **arguments)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(truncate=False)
 
 
 def _replicate(options: argparse.Namespace) -> None:

@@ -71,12 +71,14 @@ class LoadedTable:
         """
         files = staged_files(self.spark, stage).groupBy("file_name")
         files = files.agg(F.min("staged_at").alias("begun_at"), F.max("staged_at").alias("staged_at"))
-        due = materialize(self._unsettled(files).orderBy("staged_at", "file_name").limit(max_files), "due-files")
-        bounds = due.agg(F.unix_micros(F.min("begun_at")), F.unix_micros(F.max("staged_at"))).first()
-        if bounds[0] is None:
-            return 0
-        in_time = F.col("staged_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
-        return self.load_lines(read_lines(self.spark, stage).where(in_time), stage, due.select("file_name"))
+        oldest = self._unsettled(files).orderBy("staged_at", "file_name").limit(max_files)
+        with folders.temporary_scratch(self.spark):
+            due = materialize(oldest, "due-files")
+            bounds = due.agg(F.unix_micros(F.min("begun_at")), F.unix_micros(F.max("staged_at"))).first()
+            if bounds[0] is None:
+                return 0
+            in_time = F.col("staged_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+            return self.load_lines(read_lines(self.spark, stage).where(in_time), stage, due.select("file_name"))
 
     def load_lines(self, lines: DataFrame, stage: str, names: DataFrame) -> int:
         """Load the files with the given ``names``, which ``lines`` must hold whole, and return how many were tried.

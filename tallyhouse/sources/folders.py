@@ -1,12 +1,14 @@
 """Folders and small marker files, on any file system that Spark can reach.
 
-Nothing here deletes a path. Scratch folders live under ``spark.checkpoint.dir`` and
-expire with whatever retention the cluster applies there.
+Scratch folders live under ``spark.checkpoint.dir``. Those made inside a ``temporary_scratch`` block go when it
+ends, and the others expire with whatever retention the cluster applies there. Nothing else is ever deleted here.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -16,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A stream forgets files older than this, and would then ignore one that lands with an old date.
 MAX_FILE_AGE = "36500d"
 
+# A local property of the Spark context, which belongs to one thread and to the jobs that it starts side by side.
+_TEMPORARY_FOLDER = "tallyhouse.temporaryFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share and that outlives any one of them."""
@@ -29,9 +34,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A path in the shared folder that nothing has used before. A ``lasting`` one outlives ``temporary_scratch``."""
+    context = spark.sparkContext
+    temporary = None if lasting else context.getLocalProperty(_TEMPORARY_FOLDER)
+    parent = temporary or f"{shared_folder(spark)}/tallyhouse-{context.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the intermediate tables of a block, and remove it when the block ends or fails.
+
+    DataFrames built in the block may read those tables, so store their rows before it ends. Blocks can be nested,
+    and those of different threads leave each other alone.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "step", lasting=True)
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    context.setLocalProperty(_TEMPORARY_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        file_system.delete(location, True)
 
 
 def child(folder: str, name: str) -> str:

@@ -27,6 +27,16 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> Stre
     return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``store`` with each batch and its number, and then release the intermediate tables that it wrote."""
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with folders.temporary_scratch(rows.sparkSession):
+            store(rows, batch)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 class StreamJob(ABC):
     """Follows Parquet files that land in ``<landing>/<table>`` and keeps a result under ``folder``.
 

@@ -20,7 +20,7 @@ from tallyhouse.operators.tasks import combine_statuses, task_status
 from tallyhouse.operators.workload import load_windows, query_alerts
 from tallyhouse.sources import folders
 from tallyhouse.sources.incremental import Ledger, MergedTable, PartitionedTable, Partitioning, accumulate, by_month
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import StreamJob, for_each_batch
 
 
 class IngestVolumeStream(StreamJob):
@@ -95,7 +95,7 @@ class TaskStatusStream(StreamJob):
         self.table = MergedTable(spark, f"{folder}/table", schema, F.pmod(F.hash("task_name"), F.lit(buckets)))
 
     def writer(self, runs: DataFrame) -> DataStreamWriter:
-        return runs.select(*self.inputs["task_history"]).writeStream.foreachBatch(self._merge)
+        return for_each_batch(runs.select(*self.inputs["task_history"]), self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -155,7 +155,7 @@ class WarehouseSessionStream(StreamJob):
         self.table = MergedTable(spark, f"{folder}/table", schema, partitioning("session_end"))
 
     def writer(self, queries: DataFrame) -> DataStreamWriter:
-        return queries.writeStream.foreachBatch(self._merge)
+        return for_each_batch(queries, self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -188,7 +188,7 @@ class CreditQuotaStream(StreamJob):
         self.table = PartitionedTable(spark, f"{folder}/table", schema, by_month("month_start"))
 
     def writer(self, usage: DataFrame) -> DataStreamWriter:
-        return service_log(usage, WAREHOUSE_METERING).writeStream.foreachBatch(self._merge)
+        return for_each_batch(service_log(usage, WAREHOUSE_METERING), self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -206,4 +206,4 @@ def _add_up(
 ) -> DataStreamWriter:
     """Add the ``totals`` of each batch to ``table``, in which all columns but the ``keys`` are sums."""
     combine = accumulate(keys, **{name: F.sum(name) for name in table.schema.names if name not in keys})
-    return stream.writeStream.foreachBatch(lambda rows, batch: table.merge(totals(rows), batch, combine))
+    return for_each_batch(stream, lambda rows, batch: table.merge(totals(rows), batch, combine))

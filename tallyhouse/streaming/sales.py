@@ -10,7 +10,7 @@ from tallyhouse.functions.times import month_start
 from tallyhouse.jobs.daily_revenue import DailyRevenueTable
 from tallyhouse.operators.sales import header_matches, menu_item_sales, orders_with_geography
 from tallyhouse.sources.incremental import Ledger, MergedTable, accumulate
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import StreamJob, for_each_batch
 
 
 class DailyRevenueStream(StreamJob):
@@ -25,7 +25,7 @@ class DailyRevenueStream(StreamJob):
         self.table = DailyRevenueTable(spark, folder, by=["country"])
 
     def writer(self, header: DataFrame) -> DataStreamWriter:
-        return header.writeStream.foreachBatch(self._merge)
+        return for_each_batch(header, self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -58,7 +58,7 @@ class MenuItemRevenueStream(StreamJob):
     def writer(self, header: DataFrame, detail: DataFrame) -> DataStreamWriter:
         headers = header.select("order_id", month_start("order_ts").alias("month_start")).dropna()
         lines = detail.select(*self.inputs["order_detail_fact"]).where(F.col("menu_item_id").isNotNull())
-        return union_all([headers, lines]).writeStream.foreachBatch(self._merge)
+        return for_each_batch(union_all([headers, lines]), self._merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
