@@ -59,12 +59,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Run all stages over ``documents`` and return the tokens.
 
     Each stage's result replaces ``<output_dir>/<stage>`` and is read from there by the next. Without
-    ``output_dir``, a fresh folder under ``spark.checkpoint.dir`` is used.
+    ``output_dir``, a fresh folder under ``spark.checkpoint.dir`` is used. A stage's intermediate tables are
+    removed once its result is stored.
     """
     folder = output_dir or folders.scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folders.child(folder, name))
+        with folders.temporary_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folders.child(folder, name))
     return docs
 
 

@@ -121,6 +121,6 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{folders.scratch_folder(spark, 'library')}/{_ARCHIVE}"
+    path = f"{folders.scratch_folder(spark, 'library', lasting=True)}/{_ARCHIVE}"
     folders.write_marker(spark, path, content.getvalue())
     context.addPyFile(folders.qualified(spark, path))
