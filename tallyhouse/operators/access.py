@@ -32,7 +32,7 @@ def held_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
     names = users.select(F.col("object_name").alias("origin"))
     granted = role_grants(grants, "USER").select("grantee_name", "target_name").toDF("origin", "node")
     public = names.withColumn("node", F.lit(PUBLIC_ROLE))
-    direct = skew_safe_join(granted, names, ["origin"], "left_semi").union(public)
+    direct = skew_safe_join(granted, names, ["origin"], "left_semi", compressible=True).union(public)
     return graph.reachable(direct, _inheritance(grants)).select("origin", "node").toDF("user_name", "role_name")
 
 
@@ -73,12 +73,13 @@ def unusable_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     granted = privileges.where(F.col("object_type").isin("TABLE", "VIEW")).drop("privilege")
     above = F.stack(F.lit(2), F.lit("DATABASE"), "root_name", F.lit("SCHEMA"), "parent_name")
     containers = undeleted(objects, "TABLE", "VIEW").select("object_type", "object_name", above.alias(*_CONTAINER))
-    needs = skew_safe_join(granted, containers.dropna().distinct(), ["object_type", "object_name"])
+    needs = skew_safe_join(granted, containers.dropna().distinct(), ["object_type", "object_name"], compressible=True)
 
     seeds = granted.select("role_name", F.explode(F.array("role_name", F.lit(PUBLIC_ROLE)))).toDF("origin", "node")
     held = materialize(graph.reachable(seeds, _inheritance(grants)), "held-roles")
     usage = privileges.where(F.col("privilege") == "USAGE").drop("privilege").toDF("node", *_CONTAINER)
-    usable = skew_safe_join(held, usage, ["node"], many_to_many=True).withColumnRenamed("origin", "role_name")
+    usable = skew_safe_join(held, usage, ["node"], many_to_many=True, compressible=True)
+    usable = usable.withColumnRenamed("origin", "role_name")
 
     blocked = skew_safe_join(needs, usable, ["role_name", *_CONTAINER], "left_anti")
     return blocked.select(*granted.columns, *_CONTAINER).distinct()
@@ -150,4 +151,4 @@ def _through_roles(users: DataFrame, grants: DataFrame, privileges: DataFrame) -
         lambda: materialize(held_roles(users, grants), "held-roles"),
         lambda: materialize(privileges, "role-privileges"),
     )
-    return skew_safe_join(held, granted, ["role_name"], many_to_many=True).drop("role_name")
+    return skew_safe_join(held, granted, ["role_name"], many_to_many=True, compressible=True).drop("role_name")

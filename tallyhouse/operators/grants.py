@@ -61,10 +61,11 @@ def share_exposure(grants: DataFrame, objects: DataFrame) -> DataFrame:
         (F.size(sensitive) > 0).alias("is_sensitive"),
         F.size(unmasked).alias("unmasked_columns"),
     )
-    shared = skew_safe_join(tables, granted("SELECT", "TABLE", "table_name"), ["table_name"], many_to_many=True)
+    readable = granted("SELECT", "TABLE", "table_name")
+    shared = skew_safe_join(tables, readable, ["table_name"], many_to_many=True, compressible=True)
     usable = granted("USAGE", "DATABASE", "root_name").withColumn("is_reachable", F.lit(True))
     return (
-        skew_safe_join(shared, usable, ["share_name", "root_name"], "left")
+        skew_safe_join(shared, usable, ["share_name", "root_name"], "left", compressible=True)
         .fillna(False, ["is_reachable"])
         .select("share_name", "object_id", "table_name", "is_reachable", "is_sensitive", "unmasked_columns")
     )
@@ -75,8 +76,9 @@ def _privileges(grants: DataFrame, objects: DataFrame, grantee_type: str) -> Dat
     on_objects = grants.where((F.col("grantee_type") == grantee_type) & (F.col("object_type") != "ROLE"))
     existed = F.col("first_created_at") <= F.col("all_granted_at")
     came_later = F.col("last_created_at") > F.col("future_granted_at")
+    targets, given = _grant_targets(objects), _single_grants(on_objects)
     return (
-        skew_safe_join(_grant_targets(objects), _single_grants(on_objects), _TARGET, many_to_many=True)
+        skew_safe_join(targets, given, _TARGET, many_to_many=True, compressible=True)
         .where(F.col("is_direct") | existed | came_later)
         .select("grantee_name", "privilege", "object_type", "object_name")
         .distinct()

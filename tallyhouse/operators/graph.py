@@ -122,7 +122,7 @@ class _Shortcuts:
     def continuing(self, heads: DataFrame) -> DataFrame:
         """Each path of ``heads``, as start, end and depth, continued by each shortcut, which has ``tail`` edges."""
         heads, tails = heads.toDF("origin", "via", "head"), self.paths.toDF("via", "node", "tail", "at_hub")
-        joined = skew_safe_join(heads, tails, ["via"], many_to_many=True)
+        joined = skew_safe_join(heads, tails, ["via"], many_to_many=True, compressible=True)
         return joined.select("origin", "node", (F.col("head") + F.col("tail")).alias("depth"), "at_hub", "tail")
 
 
@@ -146,7 +146,7 @@ def _advance(frontier: DataFrame, found: DataFrame, shortcuts: _Shortcuts, may_e
     heads = frontier.where("is_open").drop("is_open")
     is_open = F.col("at_hub") | (F.col("tail") == shortcuts.length)
     continued = shortcuts.continuing(heads).where(may_enter).select("origin", "node", "depth", is_open.alias("is_open"))
-    known = skew_safe_join(found, heads.select("origin"), ["origin"], "left_semi")
+    known = skew_safe_join(found, heads.select("origin"), ["origin"], "left_semi", compressible=True)
     return (
         union_all([continued, known.select("origin", "node", F.col("depth").alias("known"))])
         .groupBy("origin", "node")

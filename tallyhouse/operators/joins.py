@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import literal_table
-from tallyhouse.session import is_small, shuffle_partitions
+from tallyhouse.session import fits_broadcast, is_small, shuffle_partitions
 
 # Hot keys are found in a sample. It only steers where rows go; every row is joined.
 SAMPLE_FRACTION = 0.01
@@ -31,6 +31,7 @@ def skew_safe_join(
     *,
     many_to_many: bool = False,
     keys_like: DataFrame | None = None,
+    compressible: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` without sending a hot key of ``left`` to one task.
 
@@ -44,16 +45,25 @@ def skew_safe_join(
             produces, and split on whichever side has more of it. Only for inner joins.
         keys_like: where to look for hot keys when ``left`` is costly to compute: a cheaper
             table with about the same spread of keys.
+        compressible: the rows are mostly repeated names. Spark, which goes by the size of their files,
+            would broadcast hundreds of megabytes of them. A side that looks small is then measured,
+            and broadcast only if it fits. Otherwise both are shuffled.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS) or (many_to_many and how != "inner"):
         raise ValueError(f"cannot split the hot keys of this {how} join")
     keys = list(on)
-    if many_to_many and is_small(left) and is_small(right):
-        # Two small tables are read by few tasks, yet may pair into very many rows.
-        tasks = left.sparkSession.sparkContext.defaultParallelism
-        return left.repartition(tasks).join(right.repartition(tasks), keys)
-    if is_small(right) or is_small(left):
-        return left.join(right, keys, how)
+    fits = fits_broadcast if compressible else is_small
+    right_fits = fits(right)
+    if right_fits or fits(left):
+        if many_to_many and is_small(left) and is_small(right):
+            # Two small tables are read by few tasks, yet may pair into very many rows.
+            tasks = left.sparkSession.sparkContext.defaultParallelism
+            left, right = left.repartition(tasks), right.repartition(tasks)
+        if not compressible:
+            return left.join(right, keys, how)
+        if how == "inner" and not right_fits:
+            return F.broadcast(left).join(right, keys)
+        return left.join(right.hint("broadcast" if right_fits else "merge"), keys, how)
 
     if how in _FILTERING_JOINS:
         right = right.select(keys).distinct()
@@ -72,7 +82,7 @@ def skew_safe_join(
     if hot_right:
         right, left = _salt(right, left, key_hash, hot_right, "_right_salt")
         salts.append("_right_salt")
-    return left.join(right, keys + salts, how).drop(*salts)
+    return left.join(right.hint("merge") if compressible else right, keys + salts, how).drop(*salts)
 
 
 def within_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,11 +53,23 @@ def is_small(rows: DataFrame) -> bool:
     """
     spark = rows.sparkSession
     plan = rows._jdf.queryExecution().optimizedPlan()
-    if _estimated_bytes(plan) > spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if _estimated_bytes(plan) > _broadcast_threshold(spark):
         return False
     return not plan.containsPattern(getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the broadcast threshold once uncompressed. Runs a job if they look small.
+
+    ``is_small`` goes by the size of their files, which can be a hundredth of that. The measure here is their
+    length as JSON, where the column names stand in for the room that Spark needs around each value.
+    """
+    if not is_small(rows):
+        return False
+    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= _broadcast_threshold(rows.sparkSession)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""
@@ -93,5 +106,9 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     return run_concurrently(spark, lambda job: job(), jobs)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
