repeated_byte_removal: shuffle repeated segments once

Symptom: Removing repeated bytes (op4) shuffled 10.1 times its input.
Fix: Segments go to their collection once, with their places, four collections to a task. Later copies are set aside on both sides of that shuffle, so a common passage does not pile up, and exact counts are made only for anchors in overfull lots. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1264 -> 1146 s, shuffle 6.82 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.31 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 302 -> 136 MB; at 6 GB of input CPU 12645 -> 11648 s, shuffle 99.51 -> 66.10 GB, spill 19.20 -> 2.77 GB, read 43.59 -> 51.81 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 1074 -> 918 MB; with hot keys, at 0.6 GB of input CPU 519 -> 540 s, shuffle 1.42 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.25 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 138 -> 84 MB.

@@ -7,7 +7,8 @@ way that equal strings always share one:
    Consecutive windows with the same anchor form a segment. Long anchors seldom recur by chance, and text
    whose long anchors occur nowhere else cannot repeat, so it is left out.
 2. The rest is cut by short anchors, which give longer segments that overlap less. These are dealt out by
-   anchor, each distinct segment once.
+   anchor, with their places, in one shuffle. A later copy of a segment is repeated as a whole. It is set aside
+   as soon as it meets an earlier one, before the shuffle or after it, so common segments do not pile up.
 3. In each collection, the suffixes of all segments that share an anchor are sorted column by column (see
    ``bwt``). Neighbours with a common prefix of ``min_bytes`` start with the same window, and the smallest id
    that holds any of them keeps it.
@@ -23,15 +24,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.llm import bwt
 from tallyhouse.llm.arrays import GOLDEN, mix, ranges, runs
 from tallyhouse.llm.repeats import TEXT_KEY, Pieces, keyed_texts, merge_spans, repeated_spans, span_structs, with_spans
-from tallyhouse.llm.tasks import chunks, map_batches, map_groups, settle
+from tallyhouse.llm.tasks import chunks, map_batches, map_group_batches, settle
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import folders
 
 COLLECTION_SEGMENTS = 16_384
+_COLLECTIONS_PER_TASK = 4
+# Where segments come more often than this on average, a collection gets fewer distinct ones.
+_COPIES_PER_SEGMENT = 3
+# Before the shuffle, later copies are looked for within about so much text at a time.
+_LOAD_BYTES = 1 << 20
 _SLICE_WINDOWS = 1 << 16
-_SEGMENT_KEY = ["anchor", "digest"]
+_SEGMENT_KEY = ["anchor", "segment"]
+_PLACE = [*TEXT_KEY, "start", "length"]
+_PLACES = "doc_id long, checksum int, start int, length int"
 
 
 def remove_repeated_bytes(
@@ -62,16 +72,15 @@ def remove_repeated_bytes(
     folder = folders.qualified(spark, work_dir or folders.scratch_folder(spark, "transforms"))
 
     shared = _shared_segments(texts, min_bytes)
-    segments, count = _split_crowded_anchors(shared, min_bytes, collection_segments)
-    segments = segments.withColumn("digest", F.xxhash64("segment"))
-    collections = max(1, math.ceil(count / collection_segments))
-    sort = partial(_earliest_holders, width=min_bytes, folder=folder)
-    schema = "anchor long, digest long, first int, length int, holder long"
-    holders = settle(map_groups(_deal(segments, collections), "collection", sort, schema), "holders")
-
-    repeats = segments.join(holders, _SEGMENT_KEY).where(F.col("holder") < F.col("doc_id"))
-    repeats = repeats.select(*TEXT_KEY, (F.col("start") + F.col("first")).alias("start"), "length")
-    cut = with_spans(texts, merge_spans(repeats, shared.count())).withColumn("kept", _between_spans())
+    count, distinct = shared.agg(F.count("*"), F.approx_count_distinct("segment")).first()
+    is_copy = F.col("anchor").isNull()
+    segments, windows = _split_crowded_anchors(shared.where(~is_copy), count, min_bytes, collection_segments)
+    collections = max(1, math.ceil(max(distinct, count / _COPIES_PER_SEGMENT) / collection_segments))
+    sort = partial(_repeats_in_collection, width=min_bytes, folder=folder)
+    found = settle(map_group_batches(_deal(segments, collections), "collection", sort, _PLACES), "repeats")
+
+    repeats = union_all([shared.where(is_copy).select(_PLACE), found, _repeated_windows(windows, min_bytes)])
+    cut = with_spans(texts, merge_spans(repeats, count)).withColumn("kept", _between_spans())
     return cut.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
@@ -82,79 +91,126 @@ def remove_repeated_bytes(
 
 
 def _shared_segments(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``segment`` whose ``anchor`` occurs twice in the corpus, with its text and its ``start`` there."""
+    """Each ``segment`` whose ``anchor`` occurs twice in the corpus, with its place.
+
+    Both are null where the segment is already known to be a later copy.
+    """
     long_anchor = min(2 * _anchor_bytes(width), width)
     cut = partial(_segments, width=width, anchor_bytes=long_anchor)
     shared = repeated_spans(texts, cut, bytes_per_piece=(width - long_anchor + 2) / 2, with_first=True)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in chunks(batches, "text"):
-            whole, rows = chunk["text"].to_pylist(), chunk["starts"].value_parent_indices().to_numpy()
-            starts, ends = (chunk[name].flatten().to_numpy() for name in ("starts", "ends"))
-            passages = _substrings(whole, rows, starts, ends + width - 1)
-            found = _segments(passages, width, _anchor_bytes(width))
-            ids = (chunk[name].take(rows[found.owner]) for name in TEXT_KEY)
-            segments = _substrings(passages, found.owner, found.start, found.start + found.length + width - 1)
-            yield [*ids, starts[found.owner] + found.start, found.key.view(np.int64), segments]
-
-    schema = "doc_id long, checksum int, start int, anchor long, segment binary"
+        for load in chunks(batches, "text", _LOAD_BYTES):
+            # A row that comes many times is cut once. All its copies would tie for being the earliest.
+            _, firsts = np.unique(np.column_stack([load[name] for name in TEXT_KEY]), axis=0, return_index=True)
+            segments = pa.concat_tables(_span_segments(chunk, width) for chunk in chunks([load.take(firsts)], "text"))
+            for batch in pa.concat_tables(_split_copies(segments), promote_options="default").to_batches():
+                yield batch.columns
+
+    schema = f"{_PLACES}, anchor long, segment binary"
     return settle(map_batches(texts.join(shared, TEXT_KEY), cut_out, schema), "segments")
 
 
-def _split_crowded_anchors(segments: DataFrame, width: int, limit: int) -> tuple[DataFrame, int]:
-    """Break up the segments of anchors that would overfill a collection, and count the distinct segments.
+def _span_segments(texts: pa.RecordBatch, width: int) -> pa.Table:
+    """The place, short ``anchor`` and ``segment`` for all windows that begin between ``starts`` and ``ends``."""
+    rows = texts["starts"].value_parent_indices().to_numpy()
+    starts, ends = (texts[name].flatten().to_numpy() for name in ("starts", "ends"))
+    passages = _substrings(texts["text"].to_pylist(), rows, starts, ends + width - 1)
+    found = _segments(passages, width, _anchor_bytes(width))
+    ids, lengths = (texts[name].take(rows[found.owner]) for name in TEXT_KEY), found.length + width - 1
+    segments = pa.array(_substrings(passages, found.owner, found.start, found.start + lengths), pa.binary())
+    columns = [*ids, starts[found.owner] + found.start, lengths, found.key.view(np.int64), segments]
+    return pa.table(columns, [*_PLACE, *_SEGMENT_KEY])
+
+
+def _split_copies(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows of the smallest id that has each ``segment``, and the places of all other rows."""
+    ids, classes = segments["doc_id"].to_numpy(), segments["segment"].dictionary_encode().combine_chunks().indices
+    is_later = ids > _smallest_in_class(ids, classes.to_numpy())
+    return segments.filter(~is_later), segments.select(_PLACE).filter(is_later)
+
+
+def _split_crowded_anchors(segments: DataFrame, count: int, width: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The segments of anchors that fit a collection, and each single ``window`` of the others with its place.
 
-    A stock phrase has one anchor in countless surroundings. Its windows are dealt out singly instead,
-    by a hash of their whole content.
+    A stock phrase has one anchor in countless surroundings. A collection would have to hold each of those
+    segments, as often as one document has it.
     """
-    sizes = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("segment")).alias("size"))
-    # All other anchors add up in one row, in which the anchor is null.
-    crowded = F.when(F.col("size") > limit, F.col("anchor")).alias("anchor")
-    sizes = settle(sizes.groupBy(crowded).agg(F.sum("size").alias("size")), "anchors")
-    pieces = F.when(F.col("anchor").isNull(), 1).otherwise(width - _anchor_bytes(width) + 1)
-    count = sizes.agg(F.sum(F.col("size") * pieces)).first()[0] or 0
-
-    is_crowded = F.col("size").isNotNull()
-    offsets = F.sequence(F.lit(0), F.when(is_crowded, F.octet_length("segment") - width).otherwise(0))
-    window = F.substring("segment", F.col("offset") + 1, width)
-    split = segments.join(sizes, "anchor", "left").withColumn("offset", F.explode(offsets))
-    return split.select(
+    # The ``count`` rows first go into lots of half the limit. Only an overfull lot can have a crowded anchor.
+    lot = F.pmod("anchor", F.lit(2 * count // limit + 1)).alias("lot")
+    overfull = settle(segments.groupBy(lot).count().where(F.col("count") > limit), "lots")
+    digests = segments.select(lot, "anchor", F.xxhash64("segment").alias("digest"), "doc_id")
+    copies = digests.join(overfull, "lot", "semi").groupBy("anchor", "digest", "doc_id").count()
+    held = copies.groupBy("anchor", "digest").agg(F.max("count").alias("size"))
+    crowded = settle(held.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > limit), "anchors")
+
+    offsets = F.explode(F.sequence(F.lit(0), F.octet_length("segment") - width))
+    split = settle(segments.join(crowded, "anchor", "semi"), "crowded").withColumn("offset", offsets)
+    return segments.join(crowded, "anchor", "anti"), split.select(
         *TEXT_KEY,
         (F.col("start") + F.col("offset")).alias("start"),
-        F.when(is_crowded, F.xxhash64(window)).otherwise(F.col("anchor")).alias("anchor"),
-        F.when(is_crowded, window).otherwise(F.col("segment")).alias("segment"),
-    ), count
+        F.substring("segment", F.col("offset") + 1, width).alias("window"),
+    )
 
 
-def _deal(segments: DataFrame, collections: int) -> DataFrame:
-    """Each distinct segment with its ``collection``, and the smallest and largest id that holds it."""
-    distinct = segments.groupBy("anchor", "segment").agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
-    )
-    return distinct.withColumns({"digest": F.xxhash64("segment"), "collection": F.pmod("anchor", F.lit(collections))})
+def _repeated_windows(windows: DataFrame, width: int) -> DataFrame:
+    """The places of the single windows that a smaller id has too."""
+    holders = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    holders = settle(holders.where(F.col("earliest") < F.col("latest")), "holders")
+    # Windows that share a phrase compress so well that Spark would take a large table of them for a small one.
+    repeats = windows.join(holders.hint("merge"), "window").where(F.col("earliest") < F.col("doc_id"))
+    return repeats.select(*TEXT_KEY, "start", F.lit(width).alias("length"))
 
 
-def _earliest_holders(collection: pa.Table, width: int, folder: str) -> list:
-    """The stretches of segments whose windows all have the same earliest ``holder``, where a later id has them too."""
+def _deal(segments: DataFrame, collections: int) -> DataFrame:
+    """Each segment with its ``collection``, in so many partitions that a task gets only a few collections."""
+    tasks = max(shuffle_partitions(segments.sparkSession), math.ceil(collections / _COLLECTIONS_PER_TASK))
+    collection = F.pmod("anchor", F.lit(collections)).cast("int").alias("collection")
+    return segments.select(*TEXT_KEY, "start", *_SEGMENT_KEY, collection).repartitionById(tasks, "collection")
+
+
+def _repeats_in_collection(batches: Iterator[pa.RecordBatch], width: int, folder: str) -> Iterator[list]:
+    """The places of a collection's windows that a smaller id has too. Only earliest copies stay in memory."""
+    held = []
+    for batch in batches:
+        arrived = batch.append_column("length", pc.binary_length(batch["segment"]))
+        earliest, later = _split_copies(pa.Table.from_batches([*held, arrived]))
+        held = earliest.combine_chunks().to_batches()
+        yield from (places.columns for places in later.to_batches())
+
+    distinct = earliest.group_by([*_SEGMENT_KEY, "doc_id"], use_threads=False).aggregate([])
+    stretches = _earliest_holders(distinct, width, folder)
+    placed = earliest.drop_columns("length").join(stretches, _SEGMENT_KEY, join_type="inner", use_threads=False)
+    for found in placed.to_batches():
+        yield [*found.select(TEXT_KEY).columns, pc.add(found["start"], found["first"]), found["length"]]
+
+
+def _earliest_holders(collection: pa.Table, width: int, folder: str) -> pa.Table:
+    """The stretches of distinct segments whose windows have an earlier holder than the segment's ``doc_id``."""
     lengths = pc.binary_length(collection["segment"]).to_numpy()
     order = np.argsort(-lengths, kind="stable")
     collection, counts = collection.take(order), lengths[order] - width + 1
     owners = np.repeat(np.arange(len(collection)), counts)
-    holders = collection["earliest"].to_numpy()[owners]
+    repeated = np.zeros(len(owners), bool)
 
     # Equal windows have equal anchors, so a segment that is alone under its anchor has nothing to be sorted against.
     _, anchors, company = np.unique(collection["anchor"], return_inverse=True, return_counts=True)
     if (has_company := company[anchors] > 1).any():
         windows = _window_classes(collection["segment"].filter(has_company).to_pylist(), width, folder)
-        earliest = np.full(windows.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, windows, holders[has_company[owners]])
-        holders[has_company[owners]] = earliest[windows]
+        ids = np.repeat(collection["doc_id"].to_numpy()[has_company], counts[has_company])
+        repeated[has_company[owners]] = ids > _smallest_in_class(ids, windows)
 
-    starts, sizes = runs(owners, holders)
-    repeated = holders[starts] < collection["latest"].to_numpy()[owners[starts]]
-    starts, sizes = starts[repeated], sizes[repeated]
+    starts, sizes = runs(owners, repeated)
+    starts, sizes = starts[repeated[starts]], sizes[repeated[starts]]
     keys = (collection[name].take(owners[starts]) for name in _SEGMENT_KEY)
-    return [*keys, ranges(0, counts)[starts], sizes + width - 1, holders[starts]]
+    return pa.table([*keys, ranges(0, counts)[starts], sizes + width - 1], [*_SEGMENT_KEY, "first", "length"])
+
+
+def _smallest_in_class(ids: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """For each id, the smallest one that has the same class. Classes are numbered from 0."""
+    smallest = np.full(classes.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, classes, ids)
+    return smallest[classes]
 
 
 def _window_classes(segments: list[bytes], width: int, folder: str) -> np.ndarray:

@@ -88,6 +88,19 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable],
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def map_group_batches(
+    rows: DataFrame, key: str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
+) -> DataFrame:
+    """``map_batches`` over one group at a time, for groups that need not fit in memory as a whole."""
+    prepare_workers(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), schema=layout) for columns in work(batches))
+
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
 def map_texts(spark: SparkSession, text: Column, work: Callable[[list], Iterable], result_type: str) -> Column:
     """A column with one value for each text, computed by ``work`` from a chunk of texts at a time."""
     prepare_workers(spark)

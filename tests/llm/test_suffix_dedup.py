@@ -2,12 +2,13 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import bwt
+from tallyhouse.llm import bwt, repeats, suffix_dedup, tasks
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import plain
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled
 
 
 def expected_rows(rows: list[tuple], width: int) -> list[tuple]:
@@ -48,6 +49,38 @@ def test_a_phrase_in_many_surroundings_is_split_up_without_losing_a_match(spark,
     assert_rows(cut, expected_rows(rows, 50))
 
 
+def test_segments_cross_the_shuffle_once(spark, monkeypatch):
+    moved, stored = [], {}
+
+    def settle(rows, label):
+        moved.append(shuffled(rows, "shuffleRecordsWritten"))
+        stored[label] = tasks.settle(rows, label)
+        return stored[label]
+
+    for module in (repeats, suffix_dedup):
+        monkeypatch.setattr(module, "settle", settle)
+    texts = [plain.prose(Random(seed), 2000) for seed in range(15)]
+    remove_repeated_bytes(plain.documents(spark, list(enumerate(texts * 2))))
+    assert sum(moved) < 1.1 * stored["segments"].count()
+
+
+def test_odd_rows_and_periodic_texts_under_crowded_anchors(spark):
+    line, passage = "the same line, over and over. ", plain.prose(Random(0), 40)
+    rows = [(1, None), (None, passage), (2, "-" * 3000), (3, "-" * 60), (4, line * 60), (5, f"a {line * 3}"), (6, "")]
+    rows += [(7, passage)] * 30 + [(7, f"{passage} or {passage}"), (8, passage[20:] * 2), (8, None)]
+    assert_rows(remove_repeated_bytes(plain.documents(spark, rows), collection_segments=20), expected_rows(rows, 50))
+
+
+def test_a_collection_lets_go_of_later_copies_as_they_arrive(tmp_path):
+    def batch(*ids: int) -> pa.RecordBatch:
+        place = {"checksum": 0, "start": 0, "anchor": 0, "segment": b"x" * 60}
+        return pa.RecordBatch.from_pylist([place | {"doc_id": doc_id} for doc_id in ids])
+
+    batches = iter([batch(5, 4, 6), batch(2, 7), batch(3, 2)])
+    found = suffix_dedup._repeats_in_collection(batches, 50, tmp_path.as_uri())
+    assert [doc_id for ids, *_ in found for doc_id in ids.to_pylist()] == [5, 6, 4, 7, 3]
+
+
 def test_a_match_needs_all_its_bytes_within_one_earlier_document(spark):
     text = "".join(f"{number:02}" for number in range(50))
     rows = [(1, text[:49]), (2, text[49:]), (3, text[:98]), (4, f"<{text[:50]}>"), (5, text[::-1] * 2)]

@@ -96,6 +96,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Run ``rows`` and add up a metric of all shuffles, such as ``shuffleRecordsWritten`` or ``dataSize``."""
+
+    def total(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(total(plan.children().apply(index)) for index in range(plan.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def listed(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
