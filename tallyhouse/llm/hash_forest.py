embedding_neighbours: let queries ascend the forest together

Symptom: The nearest neighbour search (op9) spent 1,112 Python CPU seconds a GB.
Evidence: The search stage took 26 task seconds on 0.02 GB. A profile showed dozens of small NumPy calls for each query and step, and every candidate vector being copied, scored and ranked for each query alone.
Fix: A bounded group of queries takes each step together. One matrix product over their candidates rules out those that cannot reach a query's best, with room for rounding, and the rest are scored as before. Candidates, scores and ties are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 250 -> 194 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6588 -> 3123 s, shuffle 7.22 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 75 -> 36 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 193 -> 190 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -12,7 +12,6 @@ The vectors are dealt into shards of bounded size, each with its own forest. Blo
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,9 @@ LABEL_BITS = 56
 MAX_TREES = 1 << (64 - LABEL_BITS)
 
 _HASHED_AT_ONCE = 256
+# So many queries ascend together that they make about this many pairs with the vectors of a shard.
+_PAIRS_AT_ONCE = 1 << 19
+_BIT_VALUES = 1 << np.arange(LABEL_BITS, dtype=np.uint64)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -104,28 +106,35 @@ class Forest:
         """For each query, the ids and scores of its best ``k`` candidates."""
         lengths = _lengths(queries)
         labels = self._labels(np.pad(queries / lengths[:, None], ((0, 0), (0, 1))))
-        return map(partial(self._ascend, k=k), query_ids, queries, lengths, labels)
+        at_once = math.ceil(_PAIRS_AT_ONCE / len(self._ids))
+        for first in range(0, len(queries), at_once):
+            part = slice(first, first + at_once)
+            yield from self._ascend(query_ids[part], queries[part], lengths[part], labels[part], k)
 
     def _ascend(
-        self, query_id: int, query: np.ndarray, length: float, labels: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each step goes halfway up to the depth that the candidates so far call for, and better ones raise."""
-        low = high = np.searchsorted(self._sorted, labels)
-        seen, best = self._ids == query_id, (self._ids[:0], np.empty(0))
-        depth, needed = LABEL_BITS + 1, 0
-        while depth > needed:
-            depth = (self._longest_match(labels, low, high) + needed + 1) // 2
-            free_bits = np.uint64((1 << (LABEL_BITS - depth)) - 1)
-            first = np.searchsorted(self._sorted, labels & ~free_bits)
-            last = np.searchsorted(self._sorted, labels | free_bits, "right")
-            in_view = seen.copy()
-            in_view[self._rows[ranges(np.append(first, high), np.append(low - first, last - high))]] = True
-            rows, seen, low, high = np.flatnonzero(in_view ^ seen), in_view, first, last
-            scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            best = _top(np.append(best[0], self._ids[rows]), np.append(best[1], scores), k)
-            if len(best[0]) == k:
-                needed = self._sure_depth(best[1][-1] / length / self._length)
-        return best
+        self, query_ids: np.ndarray, queries: np.ndarray, lengths: np.ndarray, labels: np.ndarray, k: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each step takes a query halfway up to the depth that its candidates call for, and better ones raise."""
+        low = high = self._places(labels)
+        seen, ranking = self._ids == query_ids[:, None], _Ranking(self._ids, self._vectors, queries, k)
+        errors = _rounding_errors(lengths * self._length, queries.shape[1])
+        rising, needed = np.arange(len(queries)), 0
+        while len(rising):
+            depths = (self._longest_match(labels, low, high) + needed + 1) // 2
+            free_bits = ((1 << (LABEL_BITS - depths[:, None])) - 1).astype(np.uint64)
+            first, last = self._places(labels & ~free_bits), self._places(labels | free_bits, "right")
+            in_view, starts, sizes = seen.copy(), np.hstack([first, high]), np.hstack([low - first, last - high])
+            for query, places in zip(rising, map(ranges, starts, sizes), strict=True):
+                in_view[query][self._rows.take(places).astype(np.intp)] = True
+            ranking.add(in_view ^ seen, errors)
+            seen, needed = in_view, self._sure_depth(ranking.to_beat[rising] / lengths[rising] / self._length)
+            goes_on = depths > needed
+            rising, needed, labels, low, high = (values[goes_on] for values in (rising, needed, labels, first, last))
+        return ranking.best
+
+    def _places(self, labels: np.ndarray, side: str = "left") -> np.ndarray:
+        """Where the queries' labels belong in the sorted array. Going tree by tree keeps each in the CPU's cache."""
+        return np.searchsorted(self._sorted, labels.T, side).T
 
     def _labels(self, directions: np.ndarray) -> np.ndarray:
         """A label for each vector and tree."""
@@ -138,21 +147,54 @@ class Forest:
             labels[part, :, 1:] = np.packbits(sides).reshape(-1, trees, LABEL_BITS // 8)
         return labels.view(">u8")[:, :, 0].astype(np.uint64)
 
-    def _longest_match(self, labels: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
-        """The longest prefix that the query shares with a label outside each tree's range from ``low`` to ``high``.
+    def _longest_match(self, labels: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The longest prefix that each query shares with a label outside each tree's range from ``low`` to ``high``.
 
         In a sorted array that label lies next to the range. From empty ranges this is the descent, and from
         then on it lets the ascent skip the depths at which nothing new would come into view.
         """
         places = np.stack([low - 1, high])
-        differences = (self._sorted.take(places, mode="clip") ^ labels)[(places >= 0) & (places < len(self._sorted))]
-        return LABEL_BITS - int(differences.min(initial=(1 << LABEL_BITS) - 1)).bit_length()
+        differences = self._sorted.take(places, mode="clip") ^ labels
+        exists = (places >= 0) & (places < len(self._sorted))
+        least = differences.min(axis=(0, 2), where=exists, initial=(1 << LABEL_BITS) - 1)
+        return LABEL_BITS - np.searchsorted(_BIT_VALUES, least, "right")
 
-    def _sure_depth(self, cosine: float) -> int:
-        """The longest prefix that a vector at this angle shares with the query in some tree, surely enough."""
-        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        missed = (1 - same_bit ** np.arange(1, LABEL_BITS + 1)) ** self._options.trees
-        return int(np.count_nonzero(missed < 1 - self._options.target_recall))
+    def _sure_depth(self, cosines: np.ndarray) -> np.ndarray:
+        """The longest prefix that a vector at each angle shares with its query in some tree, surely enough."""
+        same_bit = 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi
+        missed = (1 - same_bit[:, None] ** np.arange(1, LABEL_BITS + 1)) ** self._options.trees
+        return np.count_nonzero(missed < 1 - self._options.target_recall, axis=1)
+
+
+class _Ranking:
+    """For each of some queries, its ``best`` candidates so far and the score that a new one has ``to_beat``.
+
+    Most candidates fall short, which a matrix product shows for all queries at once. Its rounding depends on where
+    a vector lies in the matrix and would break the ties between copies, so the others are scored query by query.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int) -> None:
+        self._ids, self._vectors, self._queries, self._k = ids, vectors, queries, k
+        self._products, self._multiplied = np.zeros((len(queries), len(ids))), np.zeros(len(ids), bool)
+        self.best, self.to_beat = [(ids[:0], np.empty(0))] * len(queries), np.full(len(queries), -np.inf)
+
+    def add(self, candidates: np.ndarray, errors: np.ndarray) -> None:
+        """Consider the vectors that are flagged for each query. Its products may be off by its entry in ``errors``."""
+        rows = np.flatnonzero(candidates.any(axis=0) & ~self._multiplied)
+        self._products[:, rows], self._multiplied[rows] = self._queries @ self._vectors.take(rows, axis=0).T, True
+        for query in np.flatnonzero(candidates.any(axis=1)):
+            falls_short = self._products[query] < self.to_beat[query] - errors[query]
+            if len(rows := np.flatnonzero(candidates[query] & ~falls_short)):
+                scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), self._queries[query])
+                self.best[query] = ids, scores = _best_of(self.best[query], (self._ids[rows], scores), self._k)
+                if len(ids) == self._k:
+                    self.to_beat[query] = scores[-1]
+
+
+def _rounding_errors(largest: np.ndarray, components: int) -> np.ndarray:
+    """How far two ways of summing a product can differ, if the lengths multiply to ``largest``; inf near overflow."""
+    limits = np.finfo(largest.dtype)
+    return 4 * largest * components * limits.eps + limits.tiny
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, options: ForestOptions) -> Iterator[pa.RecordBatch]:
@@ -161,10 +203,11 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, options: ForestOptio
     for length in indexed.keys() & asking.keys():
         forest, (query_ids, queries) = Forest(*indexed[length], options), asking[length]
         for query_id, best in zip(query_ids, forest.search(query_ids, queries, k), strict=True):
-            results.setdefault(query_id, []).append(best)
-    for query_id, found in results.items():
-        ids, scores = _top(*map(np.concatenate, zip(*found, strict=True)), k)
-        yield pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
+            results[query_id] = _best_of(results[query_id], best, k) if query_id in results else best
+    if results:
+        ids, scores = zip(*results.values(), strict=True)
+        query_ids = np.repeat(list(results), list(map(len, ids)))
+        yield pa.record_batch([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
 
 def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -174,6 +217,11 @@ def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {n: (part["vec_id"].to_numpy(), flattened(part["embedding"]).reshape(-1, n)) for n, part in parts.items()}
 
 
+def _best_of(some: tuple, others: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_top`` of two pairs of ids and scores."""
+    return _top(*map(np.concatenate, zip(some, others, strict=True)), k)
+
+
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` distinct ids with their scores, in order. Only as many as it takes are sorted."""
     wanted = k

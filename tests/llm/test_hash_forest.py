@@ -54,6 +54,44 @@ def test_a_search_among_clusters_scores_few_of_the_vectors(monkeypatch):
     assert len(ids) == 10 and ids.max() < 100 and len(scored) < 1000
 
 
+def test_queries_share_their_steps_and_rank_few_of_their_candidates(monkeypatch):
+    steps, ranked, match, top = [], [], Forest._longest_match, hash_forest._top
+    monkeypatch.setattr(Forest, "_longest_match", lambda *arguments: steps.append(1) or match(*arguments))
+    monkeypatch.setattr(hash_forest, "_top", lambda ids, *rest: ranked.extend(ids) or top(ids, *rest))
+    forest = Forest(np.arange(3000), VECTORS["uniform"], ForestOptions())
+    assert len(list(forest.search(np.arange(100), VECTORS["uniform"][:100], 10))) == 100
+    # About half of such vectors become candidates of a query.
+    assert len(ranked) < 100 * 3000 / 5 and len(steps) < 20
+
+
+def test_only_the_candidates_from_the_trees_are_multiplied(monkeypatch):
+    rankings, create = [], hash_forest._Ranking
+    monkeypatch.setattr(hash_forest, "_Ranking", lambda *arguments: rankings.append(create(*arguments)) or rankings[-1])
+    forest = Forest(np.arange(3000), VECTORS["clustered"], ForestOptions())
+    list(forest.search(np.arange(5), VECTORS["clustered"][:5], 10))
+    assert 10 <= sum(ranking._multiplied.sum() for ranking in rankings) < 1000
+
+
+@pytest.mark.parametrize("kind", VECTORS)
+def test_a_result_does_not_depend_on_the_other_queries(kind):
+    ids, vectors = np.arange(3000) % 2000, VECTORS[kind]
+    forest = Forest(ids, vectors, ForestOptions())
+    for query, together in enumerate(forest.search(ids[:200], vectors[:200], 10)):
+        [alone] = forest.search(ids[[query]], vectors[[query]], 10)
+        assert np.array_equal(together, alone)
+
+
+@pytest.mark.parametrize("scale", [1, 1e-161, 1e-170, 1e150])
+def test_rounding_hides_no_copy_or_near_copy(scale):
+    random = np.random.default_rng(1)
+    vectors = VECTORS["uniform"][:7].repeat(71, axis=0) * (1 + random.integers(2, size=(497, 1)) * 1e-15) * scale
+    ids = random.permutation(497)
+    found = Forest(ids, vectors, ForestOptions(target_recall=1)).search(ids[::9], vectors[::9], 100)
+    for query_id, query, (best, scores) in zip(ids[::9], vectors[::9], found, strict=True):
+        exact = sorted(zip(-np.einsum("ij,j->i", vectors, query), ids, strict=True))
+        assert list(zip(-scores, best, strict=True)) == [pair for pair in exact if pair[1] != query_id][:100]
+
+
 def test_copies_tie_by_id(spark):
     vectors = table(spark, [(number, [1.0, 2.0] if number % 3 else [2.0, -1.0]) for number in range(900)])
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 3, ForestOptions(shard_values=10_000))
