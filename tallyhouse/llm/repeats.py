repeated_byte_removal: shuffle shorter keys when looking for shared text

Symptom: Removing repeated bytes (op4) still shuffled 7.7 times its input.
Evidence: On 0.51 GB, the largest shuffle left was the first pass, with 1,428 of 3,923 MB. It sent a 64-bit hash for every ten bytes of text, though it only picks the text that is later compared byte by byte.
Fix: That pass sends 32-bit keys to its buckets. A chance match lets a little more text into the exact comparison and cannot hide a repeat, so results are unchanged. Word windows, which are decided by their hashes, keep all 64 bits.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1264 -> 1146 s, shuffle 6.82 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.31 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 302 -> 136 MB; at 6 GB of input CPU 12645 -> 11648 s, shuffle 99.51 -> 66.10 GB, spill 19.20 -> 2.77 GB, read 43.59 -> 51.81 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 1074 -> 918 MB; with hot keys, at 0.6 GB of input CPU 519 -> 540 s, shuffle 1.42 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.25 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 138 -> 84 MB.

@@ -28,7 +28,7 @@ TEXT_KEY = ["doc_id", "checksum"]
 
 # A packet holds pieces that are yet to be counted, with their keys, or else spans that are settled as repeated.
 _PACKETS = """bucket long, settled boolean,
-    doc_id array<long>, checksum array<int>, start array<int>, length array<int>, key array<long>"""
+    doc_id array<long>, checksum array<int>, start array<int>, length array<int>, key array<{key_type}>"""
 
 
 class Pieces(NamedTuple):
@@ -78,7 +78,12 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def repeated_spans(
-    texts: DataFrame, cut: Callable[[list[bytes]], Pieces], bytes_per_piece: float, with_first: bool, passes: int = 1
+    texts: DataFrame,
+    cut: Callable[[list[bytes]], Pieces],
+    bytes_per_piece: float,
+    with_first: bool,
+    passes: int = 1,
+    rough: bool = False,
 ) -> DataFrame:
     """The maximal spans of each text that repeated pieces cover, as sorted ``starts`` and ``ends``.
 
@@ -89,6 +94,8 @@ def repeated_spans(
         with_first: cover every piece that occurs twice. Otherwise, those that a smaller id has too.
         passes: count this many shares of the buckets in turn. Each pass reads all texts again, and
             needs only its share of the shuffle space.
+        rough: shuffle only half of each key, for callers that go on to compare the text itself. All repeated
+            pieces are still covered, and so is about one in 8,000 of the others.
     """
     texts = texts.where(F.col("doc_id").isNotNull())
     pieces = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_piece
@@ -97,9 +104,10 @@ def repeated_spans(
     texts = texts.sortWithinPartitions(TEXT_KEY)
 
     def count(share: int) -> DataFrame:
-        pack = partial(_pack, cut=cut, with_first=with_first, buckets=buckets, share=share, passes=passes)
+        pack = partial(_pack, cut=cut, with_first=with_first, buckets=buckets, share=share, passes=passes, rough=rough)
         tally = partial(_count, with_first=with_first, buckets=buckets)
-        return map_groups(map_batches(texts, pack, _PACKETS), "bucket", tally, _PACKETS)
+        schema = _PACKETS.format(key_type="int" if rough else "long")
+        return map_groups(map_batches(texts, pack, schema), "bucket", tally, schema)
 
     return _by_text(union_all([*(settle(count(share), "repeats") for share in range(1, passes)), count(0)]))
 
@@ -112,7 +120,7 @@ def merge_spans(spans: DataFrame, expected_rows: int) -> DataFrame:
         for columns in _in_loads([batch[name].to_numpy() for name in _Places._fields] for batch in batches):
             yield _span_packets(_Places(*columns), buckets)
 
-    return _by_text(map_batches(spans, pack, _PACKETS))
+    return _by_text(map_batches(spans, pack, _PACKETS.format(key_type="long")))
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -154,7 +162,13 @@ def _in_loads(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray
 
 
 def _pack(
-    batches: Iterator[pa.RecordBatch], cut: Callable, with_first: bool, buckets: int, share: int, passes: int
+    batches: Iterator[pa.RecordBatch],
+    cut: Callable,
+    with_first: bool,
+    buckets: int,
+    share: int,
+    passes: int,
+    rough: bool = False,
 ) -> Iterator[list]:
     """Count this pass's pieces within a task, and pack those that other tasks may have too."""
 
@@ -170,7 +184,9 @@ def _pack(
         repeated, earliest = _tally(keys, places.doc_id, with_first)
         # In text order, the ids and positions in a packet compress well.
         earliest.sort()
-        yield _packets(routes[earliest], buckets, False, *places.take(earliest), keys[earliest])
+        # Keys are shortened only after the count above, where a false match would hold a piece back from its bucket.
+        sent_keys = keys[earliest] >> 32 if rough else keys[earliest]
+        yield _packets(routes[earliest], buckets, False, *places.take(earliest), sent_keys)
         yield _span_packets(places.take(repeated), buckets)
 
 

@@ -97,7 +97,7 @@ def _shared_segments(texts: DataFrame, width: int) -> DataFrame:
     """
     long_anchor = min(2 * _anchor_bytes(width), width)
     cut = partial(_segments, width=width, anchor_bytes=long_anchor)
-    shared = repeated_spans(texts, cut, bytes_per_piece=(width - long_anchor + 2) / 2, with_first=True)
+    shared = repeated_spans(texts, cut, bytes_per_piece=(width - long_anchor + 2) / 2, with_first=True, rough=True)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for load in chunks(batches, "text", _LOAD_BYTES):

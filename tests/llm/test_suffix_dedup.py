@@ -64,6 +64,32 @@ def test_segments_cross_the_shuffle_once(spark, monkeypatch):
     assert sum(moved) < 1.1 * stored["segments"].count()
 
 
+def test_the_search_for_shared_text_shuffles_short_keys(spark, monkeypatch):
+    moved = []
+
+    def settle(rows, label):
+        moved.append(shuffled(rows, "dataSize"))
+        return tasks.settle(rows, label)
+
+    monkeypatch.setattr(repeats, "settle", settle)
+    monkeypatch.setattr(tasks, "ONE_ROW_GROUP_BYTES", 0)
+    texts = [plain.prose(Random(seed), 10_000) for seed in range(20)]
+    suffix_dedup._shared_segments(repeats.keyed_texts(plain.documents(spark, list(enumerate(texts)))), 50)
+    # There is a piece for every ten bytes. Uncompressed, it takes 24 bytes with half a key and 28 with a whole one.
+    assert sum(moved) < 2.6 * sum(map(len, texts))
+
+
+def test_keys_that_share_their_shuffled_half_lose_no_match(spark):
+    def cut(texts: list[bytes]) -> repeats.Pieces:
+        keys = np.array([int(text) for text in texts], np.uint64)
+        return repeats.Pieces(np.arange(len(keys)), np.zeros(len(keys)), np.ones(len(keys)), keys, keys)
+
+    texts = repeats.keyed_texts(plain.documents(spark, [(1, "1"), (2, "2"), (3, "2")]))
+    two_tasks = texts.repartitionById(2, (texts["doc_id"] == 3).cast("int"))
+    covered = repeats.repeated_spans(two_tasks, cut, bytes_per_piece=1, with_first=True, rough=True)
+    assert_rows(covered.select("doc_id"), [(2,), (3,)])
+
+
 def test_odd_rows_and_periodic_texts_under_crowded_anchors(spark):
     line, passage = "the same line, over and over. ", plain.prose(Random(0), 40)
     rows = [(1, None), (None, passage), (2, "-" * 3000), (3, "-" * 60), (4, line * 60), (5, f"a {line * 3}"), (6, "")]
